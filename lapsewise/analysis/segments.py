@@ -37,11 +37,14 @@ def _churn_counts() -> list[Column]:
     ]
 
 
-def _people_by_latest_order(history: History, **values: Column) -> DataFrame:
-    """Labelled people with values from their latest order; ties go to the smallest order id."""
-    latest_first = F.struct(-to_seconds(F.col(PURCHASED)), ORDER)
-    latest = F.min_by(F.struct(*(value.alias(name) for name, value in values.items())), latest_first)
-    return label_people(history, latest.alias("latest")).select(LABEL, "latest.*")
+def _people_by_latest_order(history: History, *details: str, **values: Column) -> DataFrame:
+    """Labelled people with customer details and other values from their latest order.
+
+    Among orders placed at the same time, the one with the smallest id counts.
+    """
+    wanted = F.struct(*details, *(value.alias(name) for name, value in values.items()))
+    latest = F.min_by(wanted, F.struct(-to_seconds(F.col(PURCHASED)), ORDER)).alias("latest")
+    return label_people(history, latest, details=details).select(LABEL, "latest.*")
 
 
 def _buyer_labels(orders: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def churn_by_place(history: History) -> DataFrame:
     place = ("customer_state", "customer_city")
     level = F.element_at(F.lit(["city", "state", "all"]), 1 + sum(map(F.grouping, place)))
     return (
-        _people_by_latest_order(history, **{name: F.col(name) for name in place})
+        _people_by_latest_order(history, *place)
         .rollup(*place)
         .agg(level.alias("level"), *_churn_counts())
         .select("level", *place, "people", "churned_people", "churn_rate")
@@ -72,8 +75,8 @@ def churn_by_postal_area(history: History) -> DataFrame:
     points = materialize(drop_incomplete(points))
     positions = group_medians(points, area, ["latitude", "longitude"])
     return (
-        _people_by_latest_order(history, **{area: F.col("customer_zip_code_prefix")})
-        .groupBy(area)
+        _people_by_latest_order(history, "customer_zip_code_prefix")
+        .groupBy(F.col("customer_zip_code_prefix").alias(area))
         .agg(*_churn_counts())
         .join(points.groupBy(area).agg(F.count("*").alias("point_count")), area, "left")
         .join(positions.toDF(area, "latitude", "longitude"), area, "left")
@@ -97,7 +100,7 @@ def churn_by_delivery(history: ExportHistory) -> DataFrame:
 
 def churn_by_category(history: History) -> DataFrame:
     """Per product category: its items, its buyers' churn, and the revenue from all and churned."""
-    orders = materialize(history.person_purchases.select(ORDER, PERSON, PURCHASED))
+    orders = materialize(history.person_purchases().select(ORDER, PERSON, PURCHASED))
     sales = (
         history.usable(ITEMS)
         .select(ORDER, "product_id", "price")

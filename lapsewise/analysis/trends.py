@@ -26,7 +26,7 @@ _SKETCH_BITS = 14
 
 
 def _purchases_of_people(history: History) -> DataFrame:
-    return history.person_purchases.where(F.col(PERSON).isNotNull())
+    return history.person_purchases().where(F.col(PERSON).isNotNull())
 
 
 def _month(time: Column) -> Column:
@@ -121,7 +121,7 @@ def estimate_active_people(history: History, idle_days: int = IDLE_DAYS) -> Data
             F.hll_sketch_agg(F.xxhash64(PERSON), _SKETCH_BITS).alias("buyers"),
         )
     )
-    calendar = daily.agg(F.explode(F.sequence(F.min(day), F.max(day))).alias("day"))
+    calendar = daily.agg(F.explode(F.sequence(F.min(day) - idle_days, F.max(day))).alias("day"))
     block = Window.partitionBy(F.floor(day / (idle_days + 1)))
     sketches = calendar.join(daily, "day", "left").select(
         day,
@@ -130,10 +130,10 @@ def estimate_active_people(history: History, idle_days: int = IDLE_DAYS) -> Data
         F.hll_union_agg("buyers", True).over(block.orderBy(day.desc())).alias("to_block_end"),
     )
     period_starts = sketches.select((day + idle_days).alias("day"), "to_block_end")
-    in_period = F.hll_union("since_block_start", F.coalesce("to_block_end", "since_block_start"), True)
+    in_period = F.hll_union("to_block_end", "since_block_start", True)
     return (
         sketches.drop("to_block_end")
-        .join(period_starts, "day", "left")
+        .join(period_starts, "day")
         .select(
             F.date_from_unix_date(day).alias("activity_date"),
             "order_count",

@@ -92,7 +92,8 @@ def kept_orders(raw: DataFrame, audit: Audit = NO_AUDIT) -> DataFrame:
 
     The key alone picks the row, so times are read first and cross the shuffle as eight bytes each.
     """
-    return kept_rows(with_parsed_times(raw, ORDER_TIMES), ORDER, audit)
+    times = [name for name in ORDER_TIMES if name in raw.columns]
+    return kept_rows(with_parsed_times(raw, times), ORDER, audit)
 
 
 def fill_order_times(orders: DataFrame) -> DataFrame:

@@ -21,13 +21,24 @@ from lapsewise.cleaning.tables import (
     checked_export,
     fill_order_times,
     kept_orders,
+    kept_rows,
     with_parsed_times,
+    with_uniform_place,
 )
 from lapsewise.operators.columns import require_columns, stack_tables
-from lapsewise.operators.joins import lookup
-from lapsewise.operators.missing import drop_incomplete
+from lapsewise.operators.joins import keep_keys, lookup
+from lapsewise.operators.missing import drop_incomplete, is_missing
 from lapsewise.operators.profiling import describe_columns
-from lapsewise.schema import APPROVED, CUSTOMER, DELIVERY_TIMES, ORDER, PERSON, PURCHASED, STATUS
+from lapsewise.schema import (
+    APPROVED,
+    CUSTOMER,
+    DELIVERY_TIMES,
+    ORDER,
+    PERSON,
+    PURCHASED,
+    ROW_NO,
+    STATUS,
+)
 from lapsewise.sources.parquet import ParquetFolder
 from lapsewise.sources.paths import PathLike
 from lapsewise.sources.scratch import materialize
@@ -83,10 +94,12 @@ class History:
         """The usable orders, for jobs that need their ids and purchase times."""
         return self.usable(ORDERS)
 
-    @cached_property
-    def person_purchases(self) -> DataFrame:
-        """The purchases with their usable customer record; the person is null if there is none."""
-        return lookup(self.purchases, self.usable(CUSTOMERS), CUSTOMER)
+    def person_purchases(self, *details: str) -> DataFrame:
+        """The purchases with the person and ``details`` of their usable customer, or with nulls."""
+        return lookup(self.purchases, self._usable_customers(CUSTOMER, PERSON, *details), CUSTOMER)
+
+    def _usable_customers(self, *columns: str) -> DataFrame:
+        return self.usable(CUSTOMERS).select(*columns)
 
     @property
     def as_of(self) -> Column:
@@ -120,6 +133,12 @@ class ExportHistory(History):
         """
         orders = self._kept_orders
         samples = orders.groupBy(STATUS).agg(*(F.max(name).alias(name) for name in DELIVERY_TIMES))
-        fillable = materialize(drop_incomplete(samples).select(STATUS))
+        fillable = drop_incomplete(samples).select(STATUS)
         never_filled = [name for name in orders.columns if name not in (APPROVED, *DELIVERY_TIMES)]
-        return lookup(drop_incomplete(orders, never_filled), fillable, STATUS, "left_semi")
+        return keep_keys(drop_incomplete(orders, never_filled), fillable)
+
+    def _usable_customers(self, *columns: str) -> DataFrame:
+        # Of the other columns it only matters whether they are null, so they are not shuffled.
+        raw = with_uniform_place(checked_export(self._tables, "raw_customers"), "customer")
+        narrow = raw.select(ROW_NO, *columns, is_missing(raw, *raw.columns).alias("has_gap"))
+        return kept_rows(narrow, CUSTOMER).where("NOT has_gap").drop("has_gap")

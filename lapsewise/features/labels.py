@@ -1,5 +1,7 @@
 """The churn rule: a person has churned after more than 180 days without a purchase."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +37,16 @@ def latest_purchase(rows: DataFrame) -> Column:
 
 
 def label_people(
-    history: History, *aggregates: Column, idle_days: int = IDLE_DAYS
+    history: History, *aggregates: Column, details: Sequence[str] = (), idle_days: int = IDLE_DAYS
 ) -> DataFrame:
     """One row per person with a usable order: last_purchase, days_since_last_order and the label.
 
-    Further ``aggregates`` over the person's purchases are computed in the same pass.
+    Further ``aggregates`` over the person's purchases are computed in the same pass. They may use
+    the columns of the customer record that ``details`` names.
     """
     return (
-        history.person_purchases.where(F.col(PERSON).isNotNull())
+        history.person_purchases(*details)
+        .where(F.col(PERSON).isNotNull())
         .groupBy(PERSON)
         .agg(F.max(PURCHASED).alias(LAST_PURCHASE), *aggregates)
         .select("*", *recency_and_label(history.as_of, idle_days))

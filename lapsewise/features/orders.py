@@ -9,40 +9,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.cleaning.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS
-from lapsewise.features.history import History
+from lapsewise.features.history import FEATURE_INPUTS, History
+from lapsewise.operators.columns import union_all
 from lapsewise.operators.joins import fan_out, join_children, lookup
 from lapsewise.schema import CUSTOMER, ORDER, PERSON, PURCHASED
 
 # The count column of each table that has many rows per order.
 CHILD_COUNTS = {ITEMS: "item_count", PAYMENTS: "payment_count", REVIEWS: "review_count"}
-
-
-def _child_summary(history: History, table: str) -> DataFrame:
-    measures = {
-        PAYMENTS: [
-            F.sum("payment_value").alias("payment_sum"),
-            F.max("payment_value").alias("largest_payment"),
-            F.sum(F.col("payment_installments").cast("double")).alias("installment_sum"),
-        ],
-        REVIEWS: [F.sum(F.col("review_score").cast("double")).alias("score_sum")],
-    }
-    return (
-        history.usable(table)
-        .groupBy(ORDER)
-        .agg(F.count("*").alias(CHILD_COUNTS[table]), *measures.get(table, []))
-    )
+# What else is summarised per order, from the columns that only that table has.
+_MEASURES = {
+    ITEMS: [],
+    PAYMENTS: [
+        "sum(payment_value) AS payment_sum",
+        "max(payment_value) AS largest_payment",
+        "sum(double(payment_installments)) AS installment_sum",
+    ],
+    REVIEWS: ["sum(double(review_score)) AS score_sum"],
+}
 
 
 def _with_children(orders: DataFrame, history: History, tables: tuple[str, ...]) -> DataFrame:
-    """Join one summary row per order and child table, so that no order can skew a join."""
-    for table in tables:
-        orders = orders.join(_child_summary(history, table), ORDER, "left")
-    return orders.fillna(0, [CHILD_COUNTS[table] for table in tables])
+    """Aggregate all child tables together and join one row per order, which no order can skew."""
+    counts = [CHILD_COUNTS[table] for table in tables]
+    children = union_all(
+        history.usable(table).select(*FEATURE_INPUTS[table], F.lit(True).alias(CHILD_COUNTS[table]))
+        for table in tables
+    )
+    summaries = children.groupBy(ORDER).agg(
+        *(F.count(count).alias(count) for count in counts),
+        *(F.expr(measure) for table in tables for measure in _MEASURES[table]),
+    )
+    return orders.join(summaries, ORDER, "left").fillna(0, counts)
 
 
 def summarize_orders(history: History, tables: tuple[str, ...] = tuple(CHILD_COUNTS)) -> DataFrame:
     """One row per usable order: its person, its purchase time, and counts and sums of ``tables``."""
-    return _with_children(history.person_purchases.select(ORDER, PERSON, PURCHASED), history, tables)
+    return _with_children(history.person_purchases().select(ORDER, PERSON, PURCHASED), history, tables)
 
 
 def joined_rows(per: str | None = None) -> Column:

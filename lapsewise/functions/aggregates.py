@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def row_count(weight: Column | None = None) -> Column:
+    """The number of rows, of which each stands for ``weight`` rows if that is given."""
+    return F.count("*") if weight is None else F.sum(weight)
+
+
 def total(amount: Column, where: Column | None = None) -> Column:
     """The sum of ``amount``, over the rows that meet ``where`` if given. A sum of nothing is 0."""
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))

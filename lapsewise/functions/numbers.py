@@ -20,7 +20,7 @@ def parse_number(text: Column, data_type: str) -> Column:
 
 def nan_to_null(number: Column) -> Column:
     """Treat NaN as missing. Spark would count it, and sort it above every number."""
-    return F.when(~F.isnan(number), number)
+    return F.nanvl(number, F.lit(None))
 
 
 def flag(condition: Column) -> Column:

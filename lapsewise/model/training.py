@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapsewise.cleaning.run import run_cleaning
 from lapsewise.features.history import History
 from lapsewise.features.rows import BALANCED_IDENTITY, FeatureRows
-from lapsewise.model.boosting import DEFAULT_SETTINGS, Booster, BoostingSettings
+from lapsewise.model.boosting import DEFAULT_SETTINGS, Booster, BoostingSettings, measure_losses
 from lapsewise.model.churn_model import PREDICTION, PROBABILITY
 from lapsewise.model.evaluation import log_class_report, report_on
 from lapsewise.model.store import ModelStore
@@ -47,9 +47,11 @@ def train_model(
             .groupBy("split", PERSON, *MODEL_FEATURES, LABEL)
             .agg(F.count("*").alias("copies"))
         )
-        train, test = (people.where(F.col("split") == side).drop("split") for side in ("train", "test"))
-        model, curve = Booster(train, rows.statistics, settings).fit_until_no_gain(test)
-        logger.info("Test loss after each tree: %s", " ".join(f"{loss:.5f}" for loss in curve.losses))
+        train, test = people.where("split = 'train'"), people.where("split = 'test'").drop("split")
+        largest = Booster(train, rows.statistics, settings).fit(settings.max_trees)
+        curve = measure_losses(largest, test, settings.patience)
+        model = largest.leading(curve.best_size)
+        logger.info("Test loss after each tree: %s", [round(loss, 5) for loss in curve.losses])
         counts = _row_counts(rows, people)
         reports = {
             "loss_curve": curve.to_table(spark).withColumn(

@@ -11,9 +11,14 @@ from lapsewise.errors import InputError
 from lapsewise.schema import ROW_NO
 
 
+def quoted(name: str) -> str:
+    """A name that Spark takes literally, even if a file header put dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if a file header put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
 
 
 def data_columns(rows: DataFrame) -> list[str]:
@@ -35,8 +40,8 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str = "The tab
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Append tables by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, tables)
+    """Append tables by column name, keeping repeated rows. A column that one lacks is null in it."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
 def stack_tables(tables: Mapping[str, DataFrame], name_column: str = "table_name") -> DataFrame:

@@ -10,9 +10,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.aggregates import total
+from lapsewise.functions.aggregates import row_count, total
 from lapsewise.functions.text import sorted_list_text
-from lapsewise.operators.columns import column, data_columns, require_columns
+from lapsewise.operators.columns import column, data_columns, quoted, require_columns
 from lapsewise.operators.missing import normalize_nulls
 from lapsewise.schema import ROW_NO
 
@@ -47,15 +47,16 @@ def group_duplicates(
         raise ValueError(f"keep must be one of {', '.join(_SURVIVOR)}, not {keep!r}")
     names = _key_names(rows, keys)
     others = [name for name in rows.columns if name not in names]
-    if others:
-        require_columns(rows, [ROW_NO])
-    survivor = [_SURVIVOR[keep](column(name), ROW_NO).alias(name) for name in others]
-    size = F.count("*") if weight is None else F.sum(weight)
+    groups = normalize_nulls(rows).groupBy(*map(quoted, names))
+    size = row_count(weight).alias(GROUP_SIZE)
+    if not others:
+        return groups.agg(size).select(*map(quoted, rows.columns), GROUP_SIZE)
+    require_columns(rows, [ROW_NO])
+    survivor = _SURVIVOR[keep](F.struct(*map(quoted, others)), ROW_NO)
     return (
-        normalize_nulls(rows)
-        .groupBy(*map(column, names))
-        .agg(size.alias(GROUP_SIZE), *survivor)
-        .select(*map(column, rows.columns), GROUP_SIZE)
+        groups.agg(size, survivor.alias("_survivor"))
+        .select("*", "_survivor.*")
+        .select(*map(quoted, rows.columns), GROUP_SIZE)
     )
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from lapsewise.functions.aggregates import total
 from lapsewise.operators.columns import column
 from lapsewise.session import shuffle_partitions
-from lapsewise.sources.scratch import materialize_and_count
+from lapsewise.sources.scratch import materialize, materialize_and_count
 
+LISTED_KEYS = 200
 ROWS_PER_SLICE = 100_000
 
 
@@ -41,6 +42,18 @@ def lookup(
     return rows.join(table.withColumnsRenamed(partners), matches, how).drop(*partners.values())
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame, listed_keys: int = LISTED_KEYS) -> DataFrame:
+    """Keep the rows whose key is in ``keys``, a table of one column without nulls.
+
+    Up to ``listed_keys`` keys become a filter that reaches the scan; more of them are joined.
+    """
+    (key,) = keys.columns
+    first = [value for (value,) in keys.take(listed_keys + 1)]
+    if len(first) <= listed_keys:
+        return rows.where(column(key).isin(first))
+    return lookup(rows, materialize(keys), key, "left_semi")
+
+
 def fan_out(*child_counts: str) -> Column:
     """How many rows a parent becomes when it is left-joined to children with these counts."""
     return reduce(mul, (F.greatest(F.col(count), F.lit(1)) for count in child_counts))

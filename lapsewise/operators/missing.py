@@ -2,30 +2,31 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from operator import add, and_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.numbers import nan_to_null
 from lapsewise.functions.text import percent_text
-from lapsewise.operators.columns import column, data_columns, one_row_each
+from lapsewise.operators.columns import column, data_columns, one_row_each, quoted
 
 
 def _can_be_nan(rows: DataFrame, name: str) -> bool:
     return rows.schema[name].dataType.typeName() in ("float", "double")
 
 
-def is_missing(rows: DataFrame, name: str) -> Column:
-    """Whether the named column of ``rows`` is null or NaN."""
-    value = column(name)
-    return value.isNull() | F.isnan(value) if _can_be_nan(rows, name) else value.isNull()
+def is_missing(rows: DataFrame, *names: str) -> Column:
+    """Whether any of the named columns of ``rows`` is null or NaN."""
+    tests = [f"isnull({quoted(name)})" for name in names]
+    tests += [f"isnan({quoted(name)})" for name in names if _can_be_nan(rows, name)]
+    return F.expr(" OR ".join(tests))
 
 
 def normalize_nulls(rows: DataFrame) -> DataFrame:
     """Turn every NaN into null, so that there is one kind of missing value."""
-    floats = [name for name in rows.columns if _can_be_nan(rows, name)]
-    return rows.withColumns({name: nan_to_null(column(name)) for name in floats}) if floats else rows
+    floats = {name: nan_to_null(column(name)) for name in rows.columns if _can_be_nan(rows, name)}
+    return rows.withColumns(floats) if floats else rows
 
 
 def drop_incomplete(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -33,8 +34,7 @@ def drop_incomplete(rows: DataFrame, columns: Iterable[str] | None = None) -> Da
 
     Unlike ``DataFrame.dropna`` this is one test per column, which Spark pushes into the scan.
     """
-    names = rows.columns if columns is None else columns
-    return rows.where(reduce(and_, (~is_missing(rows, name) for name in names)))
+    return rows.where(~is_missing(rows, *(rows.columns if columns is None else columns)))
 
 
 def missing_profile(rows: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Outliers by Tukey's rule: values more than 1.5 interquartile ranges beyond the quartiles."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.errors import InputError
 from lapsewise.functions.aggregates import total
 from lapsewise.functions.numbers import TOLERANCE, exceeds, nan_to_null
-from lapsewise.operators.columns import cells, column, numeric_columns, one_row_each, stack_tables
+from lapsewise.operators.columns import column, numeric_columns, one_row_each, union_all
 from lapsewise.operators.quantiles import SKETCH_ACCURACY, Distribution
 from lapsewise.schema import ROW_NO
 from lapsewise.sources.literals import literal_table
@@ -17,9 +19,6 @@ FENCE_DISTANCE = 1.5
 
 Fences = tuple[float | None, float | None]
 
-_COLUMN = ["table_name", "column_name"]
-_STATISTICS = ["q1", "q3", "lower_fence", "upper_fence"]
-
 
 def with_fences(quartiles: DataFrame) -> DataFrame:
     """Add lower_fence and upper_fence to a table with the columns q1 and q3."""
@@ -51,80 +50,88 @@ def _is_outlier() -> Column:
     return exceeds(F.col("lower_fence"), value) | exceeds(value, F.col("upper_fence"))
 
 
-def _numbers(rows: DataFrame) -> dict[str, Column]:
-    return {name: nan_to_null(column(name).cast("double")) for name in numeric_columns(rows)}
-
-
-def _numeric_cells(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
-    return stack_tables(
-        {
-            name: cells(rows, _numbers(rows), keep)
-            for name, rows in tables.items()
-            if numeric_columns(rows)
-        }
-    )
-
-
-def _beside_fences(values: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """Join each value to its column's fences: one row per column, whatever the tables' sizes."""
-    return values.join(F.broadcast(with_fences(quartiles)), _COLUMN)
+class NumericColumns:
+    """The numeric columns of several tables, examined for outliers all at once.
 
+    Cells carry a small number for their column instead of its names. Whatever is broadcast here
+    has one row per column, however large the tables are.
+    """
 
-def _summarize(
-    tables: Mapping[str, DataFrame], values: DataFrame, quartiles: DataFrame
-) -> DataFrame:
-    weight = F.col("weight")
-    counts = (
-        _beside_fences(values, quartiles)
-        .groupBy(*_COLUMN)
-        .agg(
-            total(weight, where=F.col("value").isNotNull()).alias("value_count"),
-            *(F.first(name).alias(name) for name in _STATISTICS),
-            total(weight, where=_is_outlier()).alias("outlier_count"),
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self._tables = tables
+        self._columns = [
+            (table, name) for table, rows in tables.items() for name in numeric_columns(rows)
+        ]
+        if not self._columns:
+            raise InputError("There is no numeric column to look for outliers in")
+
+    def summary(self) -> DataFrame:
+        """Per column: value_count, the exact q1, q3 and fences, and outlier_count.
+
+        The tables are scanned once; outliers are counted from the frequencies of their values.
+        """
+        distribution = Distribution(self._cells(), F.col("value"), by=["column_no"])
+        return self._summarize(distribution.counts, distribution.quantiles(QUARTILES))
+
+    def estimated_summary(self) -> DataFrame:
+        """Like :meth:`summary` with estimated quartiles: two scans, and no value is shuffled."""
+
+        def estimate(values: dict[int, Column]) -> Column:
+            pairs = {
+                number: F.percentile_approx(value, list(QUARTILES.values()), SKETCH_ACCURACY)
+                for number, value in values.items()
+            }
+            return one_row_each({no: {"both": pair} for no, pair in pairs.items()}, "column_no")
+
+        quartiles = union_all(rows.agg(estimate(values)) for rows, values in self._numbers())
+        return self._summarize(
+            self._cells().withColumn("weight", F.lit(1)),
+            quartiles.selectExpr("column_no", "both[0] AS q1", "both[1] AS q3"),
         )
-    )
-    # The columns of an empty table have no cells, but are listed all the same.
-    listed = literal_table(
-        values.sparkSession,
-        [(table, name) for table, rows in tables.items() for name in numeric_columns(rows)],
-        "table_name string, column_name string",
-    )
-    return listed.join(counts, _COLUMN, "left").fillna(0, ["value_count", "outlier_count"])
 
+    def outliers(self) -> DataFrame:
+        """Every cell outside its column's exact fences, with its row number and its side."""
+        quartiles = Distribution(self._cells(), F.col("value"), ["column_no"]).quantiles(QUARTILES)
+        side = F.when(F.col("value") < F.col("lower_fence"), "low").otherwise("high")
+        return (
+            self._cells(ROW_NO)
+            .join(F.broadcast(with_fences(quartiles)), "column_no")
+            .where(_is_outlier())
+            .join(F.broadcast(self._names()), "column_no")
+            .select("table_name", "column_name", ROW_NO, "value", side.alias("side"))
+        )
 
-def summarize_outliers(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per numeric column of each table: its exact quartiles and fences, and counts of both sides.
+    def _numbers(self) -> Iterator[tuple[DataFrame, dict[int, Column]]]:
+        """Each table that has numeric columns, with their values by column number."""
+        for table, columns in groupby(enumerate(self._columns), key=lambda entry: entry[1][0]):
+            values = {no: nan_to_null(column(name).cast("double")) for no, (_, name) in columns}
+            yield self._tables[table], values
 
-    The tables are scanned once; outliers are counted from the frequencies of their values.
-    """
-    distribution = Distribution(_numeric_cells(tables), F.col("value"), by=_COLUMN)
-    return _summarize(tables, distribution.counts, distribution.quantiles(QUARTILES))
+    def _cells(self, *keep: str) -> DataFrame:
+        def of_table(rows: DataFrame, values: dict[int, Column]) -> DataFrame:
+            spread = rows.select(*keep, F.posexplode(F.array(*values.values())))
+            return spread.selectExpr(*keep, f"pos + {min(values)} AS column_no", "col AS value")
 
+        return union_all(of_table(rows, values) for rows, values in self._numbers())
 
-def estimate_outliers(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Like :func:`summarize_outliers` with estimated quartiles: two scans, and no value shuffled."""
-
-    def sketch(rows: DataFrame) -> DataFrame:
-        estimates = {
-            name: F.percentile_approx(value, list(QUARTILES.values()), SKETCH_ACCURACY)
-            for name, value in _numbers(rows).items()
-        }
-        return rows.agg(
-            one_row_each({name: {"q1": both[0], "q3": both[1]} for name, both in estimates.items()})
+    def _names(self) -> DataFrame:
+        return literal_table(
+            next(iter(self._tables.values())).sparkSession,
+            [(number, *names) for number, names in enumerate(self._columns)],
+            "column_no int, table_name string, column_name string",
         )
 
-    quartiles = stack_tables(
-        {name: sketch(rows) for name, rows in tables.items() if numeric_columns(rows)}
-    )
-    return _summarize(tables, _numeric_cells(tables).withColumn("weight", F.lit(1)), quartiles)
-
-
-def list_outliers(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every numeric cell outside its column's exact fences, with its row number and side."""
-    quartiles = Distribution(_numeric_cells(tables), F.col("value"), by=_COLUMN).quantiles(QUARTILES)
-    side = F.when(F.col("value") < F.col("lower_fence"), "low").otherwise("high")
-    return (
-        _beside_fences(_numeric_cells(tables, keep=[ROW_NO]), quartiles)
-        .where(_is_outlier())
-        .select(*_COLUMN, ROW_NO, "value", side.alias("side"))
-    )
+    def _summarize(self, values: DataFrame, quartiles: DataFrame) -> DataFrame:
+        weight = F.col("weight")
+        counts = (
+            values.join(F.broadcast(with_fences(quartiles)), "column_no")
+            .groupBy("column_no")
+            .agg(
+                total(weight, where=F.col("value").isNotNull()).alias("value_count"),
+                *(F.first(name).alias(name) for name in ("q1", "q3", "lower_fence", "upper_fence")),
+                total(weight, where=_is_outlier()).alias("outlier_count"),
+            )
+        )
+        # The columns of an empty table have no cells, but are listed all the same.
+        listed = self._names().join(counts, "column_no", "left")
+        return listed.drop("column_no").fillna(0, ["value_count", "outlier_count"])

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.functions.aggregates import row_count
 from lapsewise.functions.numbers import nan_to_null
 from lapsewise.operators.joins import lookup
 from lapsewise.sources.scratch import materialize, materialize_and_count
@@ -40,11 +41,9 @@ class Distribution:
     ):
         self.by = list(by)
         self._values_per_task = max(values_per_task, 2)
-        occurrences = F.count("*") if weight is None else F.sum(weight)
+        number = nan_to_null(value.cast("double")).alias("value")
         self.counts, self._size = materialize_and_count(
-            rows.groupBy(*self.by, nan_to_null(value.cast("double")).alias("value")).agg(
-                occurrences.alias("weight")
-            )
+            rows.groupBy(*self.by, number).agg(row_count(weight).alias("weight"))
         )
 
     def quantiles(self, probabilities: Mapping[str, float], rank_error: float = 0.0) -> DataFrame:
@@ -59,7 +58,8 @@ class Distribution:
         ranges = self._narrow_ranges(values, probabilities, rank_error)
         if ranges is not None:
             bounds = F.map_from_entries(F.collect_list(F.struct("p", F.struct("low", "high"))))
-            values = lookup(values, materialize(ranges.groupBy("_group").agg(bounds.alias("_at"))), "_group")
+            per_group = materialize(ranges.groupBy("_group").agg(bounds.alias("_at")))
+            values = lookup(values, per_group, "_group")
             for name, p in probabilities.items():
                 around = F.try_element_at("_at", F.lit(float(p)))
                 clamped[name] = F.least(F.greatest("value", around["low"]), around["high"])

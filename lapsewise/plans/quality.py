@@ -14,7 +14,7 @@ from lapsewise.operators.duplicates import conflicting_ids, duplicate_report, es
 from lapsewise.operators.imputation import estimate_group_medians, with_group_medians
 from lapsewise.operators.joins import join_coverage
 from lapsewise.operators.missing import fill_effect, incomplete_row_profile, missing_profile
-from lapsewise.operators.outliers import estimate_outliers, list_outliers, summarize_outliers
+from lapsewise.operators.outliers import NumericColumns
 from lapsewise.operators.profiling import describe_columns, spelling_merges, unreadable_times
 from lapsewise.schema import (
     APPROVED,
@@ -27,6 +27,7 @@ from lapsewise.schema import (
     ORDER,
     ORDER_TIMES,
     PURCHASED,
+    ROW_NO,
     STATUS,
 )
 from lapsewise.sources.parquet import ParquetFolder
@@ -61,6 +62,12 @@ def _per_export(
     return stack_tables({name: report(name, rows) for name, rows in exports.items()})
 
 
+def _kept_deliveries(spark: SparkSession, data_dir: str, *other_times: str) -> DataFrame:
+    """The kept orders with only their status, their delivery times and ``other_times``."""
+    raw = ParquetFolder(spark, data_dir)["raw_orders"]
+    return tables.kept_orders(raw.select(ROW_NO, ORDER, STATUS, *other_times, *DELIVERY_TIMES))
+
+
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of every export, and the position and type of each of its columns."""
     return _per_export(spark, data_dir, EXPORT_COLUMNS, lambda _, rows: describe_columns(rows)).drop(
@@ -115,17 +122,17 @@ def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, outlier fences and outlier counts for every numeric column."""
-    return summarize_outliers(ParquetFolder(spark, data_dir).select(_WITH_NUMBERS))
+    return NumericColumns(ParquetFolder(spark, data_dir).select(_WITH_NUMBERS)).summary()
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and fences for every numeric column, with exact counts beyond them."""
-    return estimate_outliers(ParquetFolder(spark, data_dir).select(_WITH_NUMBERS))
+    return NumericColumns(ParquetFolder(spark, data_dir).select(_WITH_NUMBERS)).estimated_summary()
 
 
 def outlier_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric cell that lies outside the outlier fences of its column."""
-    return list_outliers(ParquetFolder(spark, data_dir).select(_WITH_NUMBERS))
+    return NumericColumns(ParquetFolder(spark, data_dir).select(_WITH_NUMBERS)).outliers()
 
 
 def city_spelling_merges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +147,7 @@ def fill_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column that cleaning fills: the gaps before, those closed, those opened and those left."""
     exports = ParquetFolder(spark, data_dir)
     products = tables.kept_products(exports["raw_products"], exports["raw_category_translation"])
-    orders = materialize(tables.kept_orders(exports["raw_orders"]).select(STATUS, *ORDER_TIMES))
+    orders = materialize(_kept_deliveries(spark, data_dir, PURCHASED, APPROVED).drop(ORDER))
     reviews = tables.kept_rows(exports["raw_reviews"])
     return union_all(
         [
@@ -153,8 +160,7 @@ def fill_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery times that cleaning fills with a median, marking those before the purchase."""
-    orders = tables.kept_orders(ParquetFolder(spark, data_dir)["raw_orders"])
-    orders = materialize(orders.select(ORDER, STATUS, PURCHASED, *DELIVERY_TIMES))
+    orders = materialize(_kept_deliveries(spark, data_dir, PURCHASED))
     fills = {name: F.when(F.col(name).isNull(), F.col(f"filled_{name}")) for name in DELIVERY_TIMES}
     filled = F.col("value")
     return (
@@ -173,8 +179,7 @@ def filled_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_status_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median delivery times that fill orders, per status, from a single pass."""
-    orders = tables.kept_orders(ParquetFolder(spark, data_dir)["raw_orders"])
-    medians = estimate_group_medians(orders, STATUS, DELIVERY_TIMES)
+    medians = estimate_group_medians(_kept_deliveries(spark, data_dir), STATUS, DELIVERY_TIMES)
     return medians.withColumnRenamed("median", "median_time")
 
 

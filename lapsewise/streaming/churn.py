@@ -49,7 +49,7 @@ def _relabel(labels: DataFrame, news: History) -> DataFrame:
     as_of = latest_purchase(labels.select(LAST_PURCHASE).union(news.purchases.select(PURCHASED)))
     return (
         labels.select(PERSON, LAST_PURCHASE)
-        .union(news.person_purchases.select(PERSON, PURCHASED))
+        .union(news.person_purchases().select(PERSON, PURCHASED))
         .groupBy(PERSON)
         .agg(F.max(LAST_PURCHASE).alias(LAST_PURCHASE))
         .select("*", *recency_and_label(as_of))
@@ -73,7 +73,7 @@ class ActivitySpells(StreamJob):
 
         def store(batch: str, new_orders: DataFrame) -> bool:
             news = History({ORDERS: new_orders, CUSTOMERS: customers})
-            return self._table.merge(batch, spell_parts(news.person_purchases))
+            return self._table.merge(batch, spell_parts(news.person_purchases()))
 
         return self._start_batches(orders, store)
 
