@@ -145,4 +145,5 @@ def churn_by_seller(history: History) -> DataFrame:
             F.try_divide(F.sum("scores"), F.sum("reviews")).alias("avg_review_score"),
         )
     )
-    return history.cleaned(SELLERS).select("seller_id", "seller_state").join(sellers, "seller_id", "right")
+    states = history.cleaned(SELLERS).select("seller_id", "seller_state")
+    return states.join(sellers, "seller_id", "right")

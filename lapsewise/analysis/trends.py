@@ -15,7 +15,7 @@ from lapsewise.analysis.spells import (
 from lapsewise.features.history import History
 from lapsewise.features.labels import IDLE_DAYS, LAST_PURCHASE, is_long_pause
 from lapsewise.functions.aggregates import total
-from lapsewise.functions.times import days
+from lapsewise.functions.times import days, month_of
 from lapsewise.operators.columns import one_row_each
 from lapsewise.schema import PERSON, PURCHASED
 from lapsewise.sources.scratch import materialize
@@ -25,17 +25,9 @@ IDLE_DAY_CHOICES = (30, 60, 90, 180, 270, 365)
 _SKETCH_BITS = 14
 
 
-def _purchases_of_people(history: History) -> DataFrame:
-    return history.person_purchases().where(F.col(PERSON).isNotNull())
-
-
-def _month(time: Column) -> Column:
-    return F.trunc(time.cast("date"), "month")
-
-
 def sweep_idle_days(history: History, choices: Sequence[int] = IDLE_DAY_CHOICES) -> DataFrame:
     """Per idle period: who would count as churned, and who once came back after such a pause."""
-    parts = with_next_purchase(spell_parts(_purchases_of_people(history), min(choices)))
+    parts = with_next_purchase(spell_parts(history.purchases_of_people(), min(choices)))
     people = parts.groupBy(PERSON).agg(
         F.max(LAST_PURCHASE).alias(LAST_PURCHASE),
         F.max(F.col("next_purchase") - F.col(LAST_PURCHASE)).alias("longest_pause"),
@@ -61,15 +53,15 @@ def monthly_churn(history: History, idle_days: int = IDLE_DAYS) -> DataFrame:
     People are not judged month by month. Each spell yields at most two events, its start and its
     lapse, and the months are running totals of the event counts.
     """
-    spells = unite_spells(spell_parts(_purchases_of_people(history), idle_days), idle_days)
+    spells = unite_spells(spell_parts(history.purchases_of_people(), idle_days), idle_days)
     # The month whose last second is the first to lie more than the idle period after the spell.
-    lapse = _month(F.col(LAST_PURCHASE) + days(idle_days) + F.expr("INTERVAL '1' SECOND"))
-    comeback = _month(F.col("next_purchase"))
+    lapse = month_of(F.col(LAST_PURCHASE) + days(idle_days) + F.expr("INTERVAL '1' SECOND"))
+    comeback = month_of(F.col("next_purchase"))
     # A person who is back before that month ends is never seen as churned.
     is_seen = (F.col("outcome") == "churned") | (lapse < comeback)
     is_first = F.row_number().over(Window.partitionBy(PERSON).orderBy(FIRST_PURCHASE)) == 1
     events = {
-        "new": {"month": F.when(F.col("is_first"), _month(F.col(FIRST_PURCHASE)))},
+        "new": {"month": F.when(F.col("is_first"), month_of(F.col(FIRST_PURCHASE)))},
         "lost": {"month": F.when(is_seen, lapse)},
         "won": {"month": F.when(is_seen, comeback)},
     }
@@ -89,7 +81,7 @@ def monthly_churn(history: History, idle_days: int = IDLE_DAYS) -> DataFrame:
         is_current = F.col("month") == F.col("month_start")
         return total(F.col("count"), where=(F.col("event") == event) & is_current)
 
-    months_left = F.months_between(_month(history.as_of), "month").cast("int")
+    months_left = F.months_between(month_of(history.as_of), "month").cast("int")
     return (
         event_counts.withColumn("months_left", months_left)
         .withColumn("age", F.explode(F.sequence(F.lit(0), "months_left")))
@@ -114,7 +106,7 @@ def estimate_active_people(history: History, idle_days: int = IDLE_DAYS) -> Data
     """
     day = F.col("day")
     daily = materialize(
-        _purchases_of_people(history)
+        history.purchases_of_people()
         .groupBy(F.unix_date(F.col(PURCHASED).cast("date")).alias("day"))
         .agg(
             F.count("*").alias("order_count"),

@@ -24,7 +24,10 @@ class OrderTable:
     def __init__(self, spark: SparkSession, folder: PathLike):
         folder = SharedPath(spark, folder)
         self._orders = VersionedTable(
-            spark, folder / "table", ddl(_COLUMNS), lambda rows: remove_duplicates(rows, ORDER, "last")
+            spark,
+            folder / "table",
+            ddl(_COLUMNS),
+            lambda rows: remove_duplicates(rows, ORDER, "last"),
         )
         self._quarantine = AppendedTable(spark, folder / "quarantine", export_schema("raw_orders"))
 

@@ -60,9 +60,9 @@ def run_cleaning(
     """Clean the exports into ``<output_folder>/<table>.parquet``, and return a report per table.
 
     All inputs are checked before anything is written. Up to ``workers`` tables are drafted at
-    once, and they are published in order. With ``resume``, a table that is complete and whose exports have not changed since is
-    left untouched. ``gate`` sees each report before its table is published, and may raise to
-    stop the run; the earlier table then stays in place.
+    once, and they are published in order. With ``resume``, a table that is complete and whose
+    exports have not changed since is left untouched. ``gate`` sees each report before its table
+    is published, and may raise to stop the run; the earlier table then stays in place.
     """
     spark, tables = exports.spark, list(tables)
     output = SharedPath(spark, output_folder)
@@ -99,7 +99,7 @@ def run_cleaning(
 def summarize_run(
     spark: SparkSession, output_folder: PathLike, reports: Sequence[TableReport]
 ) -> DataFrame:
-    """Per table: written_in_run, rows_read, and rows_written, column_count and null_cells as read back."""
+    """Per table: the run that wrote it, its raw rows, and its size and null cells as read back."""
     written = ParquetFolder(spark, output_folder).select(report.table for report in reports)
 
     def summarize(report: TableReport) -> DataFrame:
@@ -115,7 +115,9 @@ def summarize_run(
     return stack_tables({report.table: summarize(report) for report in reports})
 
 
-def clean_csv_folder(spark: SparkSession, input_folder: PathLike, output_folder: PathLike) -> DataFrame:
+def clean_csv_folder(
+    spark: SparkSession, input_folder: PathLike, output_folder: PathLike
+) -> DataFrame:
     """Turn a folder of the nine CSV exports into eight cleaned tables, and summarise them."""
     with scratch_scope(spark):
         reports = run_cleaning(CsvFolder(spark, input_folder), output_folder)
@@ -125,7 +127,7 @@ def clean_csv_folder(spark: SparkSession, input_folder: PathLike, output_folder:
 def write_deduplicated(
     rows: DataFrame, keys: Keys, keep: Keep, output_folder: PathLike, name: str
 ) -> DataFrame:
-    """Write any table without its duplicates, log how many there were, and return it as read back."""
+    """Write any table without its duplicates, log their number, and return it as read back."""
     audit = RecordingAudit()
     groups = audit.count_duplicates(group_duplicates(rows, keys, keep), keep)
     table = write_table(survivors(groups, keep), output_folder, name)
@@ -159,6 +161,7 @@ def _write_draft(exports: TableFolder, table: str, run: int, draft: Draft) -> Ta
         if (rejected := exports.rejected(name)) is not None:
             audit.add_finding(f"rejected_{name}", rejected)
     folder = draft.target.parent / FINDINGS_FOLDER / table
+    findings = {name: write_and_count(rows, folder, name) for name, rows in audit.findings.items()}
     duplicates = audit.duplicates()
     export, *lookups = cleaner.inputs
     return TableReport(
@@ -169,7 +172,7 @@ def _write_draft(exports: TableFolder, table: str, run: int, draft: Draft) -> Ta
         column_types=dict(cleaned.dtypes),
         duplicates=duplicates,
         missing_shares=audit.missing_shares(),
-        findings={name: write_and_count(rows, folder, name) for name, rows in audit.findings.items()},
+        findings=findings,
     )
 
 

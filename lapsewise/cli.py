@@ -1,6 +1,7 @@
 """The command line: ``python -m lapsewise <command>``, or the same through ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
@@ -16,6 +17,8 @@ from lapsewise.model.retraining import retrain_on_deliveries
 from lapsewise.model.scoring import score_customers
 from lapsewise.model.store import ModelStore
 from lapsewise.model.training import clean_and_train, train_model
+from lapsewise.operators.columns import stack_tables
+from lapsewise.plans import analysis, quality
 from lapsewise.schema import EXPORT_COLUMNS, LABEL
 from lapsewise.session import session_builder
 from lapsewise.sources.catalog import TableFolder
@@ -26,8 +29,15 @@ from lapsewise.sources.parquet import ParquetFolder, write_table
 logger = logging.getLogger(__name__)
 
 _FORMATS = {"csv": CsvFolder, "parquet": ParquetFolder}
+_REPORTS = {
+    name: job
+    for module in (quality, analysis)
+    for name, job in inspect.getmembers(module, inspect.isfunction)
+    if job.__module__ == module.__name__ and not name.startswith("_")
+}
 _PATH_HELP = {
     "exports": "folder of the raw exports",
+    "loaded": "folder of the raw exports as Parquet tables",
     "cleaned": "folder of the cleaned tables",
     "model": "folder of the saved models",
     "output": "folder to write to",
@@ -49,6 +59,21 @@ def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.groupBy("file_name", "status").count().orderBy("file_name", "status")
 
 
+def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store each export as a Parquet table with row numbers, and its bad records in rejected/."""
+    exports, sizes = _exports(spark, args), {}
+    for name, rows in exports.select(exports).items():
+        sizes[name] = write_table(rows, args.loaded, name).groupBy().count()
+        if (rejected := exports.rejected(name)) is not None:
+            write_table(rejected, f"{args.loaded}/rejected", name)
+    return stack_tables(sizes)
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write <name>.parquet: one of the reports on data quality or on churn."""
+    return write_table(_REPORTS[args.name](spark, args.loaded), args.output, args.name)
+
+
 def clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the nine exports into eight Parquet tables."""
     reports = run_cleaning(_exports(spark, args), args.cleaned, resume=args.resume)
@@ -85,6 +110,8 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 _COMMANDS = {
     check: ("inbox", "output"),
+    load: ("exports", "loaded"),
+    report: ("loaded", "output"),
     clean: ("exports", "cleaned"),
     features: ("cleaned", "output"),
     train: ("cleaned", "model"),
@@ -108,6 +135,8 @@ def build_parser() -> argparse.ArgumentParser:
     for job, paths in _COMMANDS.items():
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
+        if job is report:
+            command.add_argument("name", choices=_REPORTS, metavar="name", help=", ".join(_REPORTS))
         for path in paths:
             command.add_argument(path, help=_PATH_HELP[path])
         if "exports" in paths:

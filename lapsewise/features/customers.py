@@ -102,7 +102,8 @@ def features_of_totals(
 ) -> DataFrame:
     """One row per person, labelled as of the given time or else the totals' latest purchase."""
     as_of = latest_purchase(totals) if as_of is None else as_of
-    return totals.where(F.col(PERSON).isNotNull()).select(PERSON, *feature_columns(as_of, idle_days))
+    people = totals.where(F.col(PERSON).isNotNull())
+    return people.select(PERSON, *feature_columns(as_of, idle_days))
 
 
 def customer_features(history: History, idle_days: int = IDLE_DAYS) -> DataFrame:

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.features.customers import ADDITIVE_TOTALS, add_totals, feature_columns, totals_of_rows
+from lapsewise.features.customers import (
+    ADDITIVE_TOTALS,
+    add_totals,
+    feature_columns,
+    totals_of_rows,
+)
 from lapsewise.features.labels import IDLE_DAYS, LAST_PURCHASE, latest_purchase
 from lapsewise.operators.columns import require_columns
 from lapsewise.schema import FEATURE_COLUMNS, LABEL, PERSON, PURCHASED, ddl
@@ -11,7 +16,14 @@ from lapsewise.sources.paths import PathLike
 from lapsewise.sources.versions import VersionedTable
 
 # The columns of the wide join that a batch must have.
-JOINED_COLUMNS = (PERSON, PURCHASED, "payment_value", "payment_installments", "review_id", "review_score")
+JOINED_COLUMNS = (
+    PERSON,
+    PURCHASED,
+    "payment_value",
+    "payment_installments",
+    "review_id",
+    "review_score",
+)
 _SCHEMA = ddl({**FEATURE_COLUMNS, LAST_PURCHASE: "timestamp_ntz", **ADDITIVE_TOTALS})
 
 
@@ -32,7 +44,9 @@ class FeatureTable:
 
         def update(stored: DataFrame) -> DataFrame:
             new = totals_of_rows(joined_rows)
-            as_of = latest_purchase(stored.select(LAST_PURCHASE).union(joined_rows.select(PURCHASED)))
+            as_of = latest_purchase(
+                stored.select(LAST_PURCHASE).union(joined_rows.select(PURCHASED))
+            )
             totals = add_totals(stored.select(*new.columns).unionByName(new))
             return totals.select("*", *feature_columns(as_of, self._idle_days))
 

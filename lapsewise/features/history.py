@@ -5,7 +5,7 @@ A row is usable if it has no null in any column, whether or not a feature needs
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +39,7 @@ from lapsewise.schema import (
     ROW_NO,
     STATUS,
 )
+from lapsewise.session import run_concurrently
 from lapsewise.sources.parquet import ParquetFolder
 from lapsewise.sources.paths import PathLike
 from lapsewise.sources.scratch import materialize
@@ -85,6 +86,9 @@ class History:
         rows = self._tables[table]
         return with_parsed_times(rows, [PURCHASED]) if table == ORDERS else rows
 
+    def expect_rereading(self, tables: Iterable[str]) -> None:
+        """Announce that a job reads these tables more than once. Stored tables need no notice."""
+
     def usable(self, table: str) -> DataFrame:
         """The rows of a cleaned table that have no null."""
         return drop_incomplete(self.cleaned(table))
@@ -98,6 +102,10 @@ class History:
         """The purchases with the person and ``details`` of their usable customer, or with nulls."""
         return lookup(self.purchases, self._usable_customers(CUSTOMER, PERSON, *details), CUSTOMER)
 
+    def purchases_of_people(self, *details: str) -> DataFrame:
+        """Those of :meth:`person_purchases` that have a person."""
+        return self.person_purchases(*details).where(F.col(PERSON).isNotNull())
+
     def _usable_customers(self, *columns: str) -> DataFrame:
         return self.usable(CUSTOMERS).select(*columns)
 
@@ -110,16 +118,31 @@ class History:
 class ExportHistory(History):
     """The same history straight from raw exports, each cleaned only as far as a job needs it."""
 
+    def __init__(self, exports: Mapping[str, DataFrame]):
+        super().__init__(exports)
+        self._stored: dict[str, DataFrame] = {}
+
     @classmethod
     def read(cls, spark: SparkSession, folder: PathLike) -> ExportHistory:
         """Open a folder of raw exports in Parquet."""
         return cls(ParquetFolder(spark, folder))
 
     def cleaned(self, table: str) -> DataFrame:
+        if table in self._stored:
+            return self._stored[table]
         if table == ORDERS:
             return fill_order_times(self._kept_orders)
         return CLEANERS[table](self._tables)
 
+    def expect_rereading(self, tables: Iterable[str]) -> None:
+        """Clean these tables now, side by side, so that their duplicates are removed only once."""
+
+        def store(table: str) -> None:
+            self._stored[table] = materialize(self.cleaned(table))
+
+        pending = [table for table in tables if table not in self._stored]
+        run_concurrently(self._tables["raw_orders"].sparkSession, store, pending)
+
     @cached_property
     def _kept_orders(self) -> DataFrame:
         return materialize(kept_orders(checked_export(self._tables, "raw_orders")))

@@ -45,8 +45,7 @@ def label_people(
     the columns of the customer record that ``details`` names.
     """
     return (
-        history.person_purchases(*details)
-        .where(F.col(PERSON).isNotNull())
+        history.purchases_of_people(*details)
         .groupBy(PERSON)
         .agg(F.max(PURCHASED).alias(LAST_PURCHASE), *aggregates)
         .select("*", *recency_and_label(history.as_of, idle_days))

@@ -43,8 +43,9 @@ def _with_children(orders: DataFrame, history: History, tables: tuple[str, ...])
 
 
 def summarize_orders(history: History, tables: tuple[str, ...] = tuple(CHILD_COUNTS)) -> DataFrame:
-    """One row per usable order: its person, its purchase time, and counts and sums of ``tables``."""
-    return _with_children(history.person_purchases().select(ORDER, PERSON, PURCHASED), history, tables)
+    """One row per usable order: its person and purchase time, and counts and sums of ``tables``."""
+    orders = history.person_purchases().select(ORDER, PERSON, PURCHASED)
+    return _with_children(orders, history, tables)
 
 
 def joined_rows(per: str | None = None) -> Column:
@@ -65,6 +66,7 @@ def child_counts(history: History) -> DataFrame:
 
 def merge_order_rows(history: History) -> DataFrame:
     """The wide join itself: every usable order with its customer, items, payments and reviews."""
+    history.expect_rereading(CHILD_COUNTS)
     orders = lookup(history.usable(ORDERS), history.usable(CUSTOMERS), CUSTOMER)
     return expand_orders(orders, history, child_counts(history))
 

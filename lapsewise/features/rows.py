@@ -14,7 +14,7 @@ from lapsewise.cleaning.tables import PAYMENTS
 from lapsewise.features.customers import features_of_totals, row_weighted_totals
 from lapsewise.features.history import History
 from lapsewise.features.labels import IDLE_DAYS
-from lapsewise.features.orders import expand_orders, joined_rows, summarize_orders
+from lapsewise.features.orders import CHILD_COUNTS, expand_orders, joined_rows, summarize_orders
 from lapsewise.features.statistics import FeatureStatistics
 from lapsewise.functions.aggregates import total
 from lapsewise.functions.numbers import exceeds, flag
@@ -22,7 +22,7 @@ from lapsewise.operators.columns import one_row_each
 from lapsewise.operators.joins import lookup
 from lapsewise.operators.outliers import fit_fences, is_within
 from lapsewise.operators.quantiles import Distribution
-from lapsewise.operators.sampling import SEED, balance_classes, repeat_rows
+from lapsewise.operators.sampling import SEED, balance_classes, repeat_rows, split_rows
 from lapsewise.schema import (
     LABEL,
     MODEL_FEATURES,
@@ -73,6 +73,7 @@ class FeatureRows:
 
     def spending_threshold(self, rank_error: float = 0.0) -> Column:
         """The payment value above which the top tenth of the joined rows lies, as a constant."""
+        self._history.expect_rereading([PAYMENTS])
         repeats = self.orders.select(ORDER, joined_rows(per=PAYMENTS).alias("repeats"))
         payments = lookup(self._history.usable(PAYMENTS), repeats, ORDER, "inner")
         values = Distribution(payments, F.col("payment_value"), weight=F.col("repeats"))
@@ -81,15 +82,17 @@ class FeatureRows:
 
     def labelled(self) -> DataFrame:
         """Every joined row with its person's features and label, and its own is_high_spender."""
+        self._history.expect_rereading(CHILD_COUNTS)
         orders = lookup(self.orders.select(ORDER, PERSON), self.people, PERSON)
         is_high = flag(exceeds(F.col("payment_value"), self.spending_threshold()))
-        return expand_orders(orders, self._history, self.orders).withColumn("is_high_spender", is_high)
+        rows = expand_orders(orders, self._history, self.orders)
+        return rows.withColumn("is_high_spender", is_high)
 
     def lost_high_spenders(self) -> DataFrame:
         """The churned people with a payment above the threshold, and their orders that have one."""
-        largest = F.col("largest_payment")
+        largest, threshold = F.col("largest_payment"), self.spending_threshold()
         spenders = (
-            self.orders.where(exceeds(largest, self.spending_threshold()))
+            self.orders.where(exceeds(largest, threshold))
             .groupBy(PERSON)
             .agg(F.count("*").alias("high_orders"), F.max(largest).alias("largest_payment"))
         )
@@ -121,6 +124,14 @@ class FeatureRows:
         """The trimmed rows, with as many drawn from the active as there are churned."""
         return balance_classes(self.trimmed, LABEL, ROW_IDENTITY, resampled, seed)
 
+    def split_by_row(self, seed: int = SEED) -> DataFrame:
+        """The balanced rows split exactly 80 to 20, counted per split and person as ``copies``."""
+        return (
+            split_rows(materialize(self.balanced(seed=seed)), BALANCED_IDENTITY, seed=seed)
+            .groupBy("split", PERSON, *MODEL_FEATURES, LABEL)
+            .agg(F.count("*").alias("copies"))
+        )
+
     def standardized(self, rows: DataFrame) -> DataFrame:
         """Trimmed or balanced rows as the model sees them, with two ids that trace each row."""
         return self.statistics.standardize(rows).select(ORDER, PERSON, *MODEL_FEATURES, LABEL)
@@ -156,6 +167,31 @@ class FeatureRows:
         return self.people.agg(one_row_each(stages, "stage"))
 
 
+def split_leakage(sides: DataFrame) -> DataFrame:
+    """Per class: the test rows and people, and those of them that the model sees in training.
+
+    ``sides`` has split, person, label and copies. A person's rows are identical, so a model can
+    answer the leaked test rows from memory.
+    """
+    in_test, is_leaked = F.col("test"), F.col("train") > 0
+    return (
+        sides.groupBy(LABEL, PERSON)
+        .agg(
+            total(F.col("copies"), where=F.col("split") == "train").alias("train"),
+            total(F.col("copies"), where=F.col("split") == "test").alias("test"),
+        )
+        .where(in_test > 0)
+        .groupBy(LABEL)
+        .agg(
+            F.count("*").alias("test_people"),
+            F.count_if(is_leaked).alias("leaked_people"),
+            total(in_test).alias("test_rows"),
+            total(in_test, where=is_leaked).alias("leaked_rows"),
+        )
+        .withColumn("leaked_share", F.col("leaked_rows") / F.col("test_rows"))
+    )
+
+
 def read_training_set(spark: SparkSession, cleaned_folder: PathLike, seed: int = SEED) -> DataFrame:
     """The feature job: a standardised training set with equal classes, from cleaned tables.
 

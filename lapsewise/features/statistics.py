@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.errors import TrainingDataError
 from lapsewise.functions.aggregates import total, weighted_mean
-from lapsewise.operators.columns import cells
+from lapsewise.operators.columns import cells, quoted
 from lapsewise.operators.outliers import Fences, fit_fences, is_within
 from lapsewise.operators.quantiles import Distribution
 from lapsewise.schema import MODEL_FEATURES, SPENDING
@@ -42,16 +42,17 @@ class FeatureSummary:
     lower_fence: float | None = None
     upper_fence: float | None = None
 
-    def standardized_sql(self) -> str:
-        """SQL that fills the feature with its median and standardises it; 0 if it is constant."""
+    def filled_sql(self) -> str:
+        """SQL for the feature's value, or its median where that is missing."""
+        value = f"nanvl(double({quoted(self.feature)}), NULL)"
+        return f"coalesce({value}, double('{self.median_value!r}'))"
+
+    def standardized_sql(self, value: str | None = None) -> str:
+        """SQL that standardises ``value``, by default the filled feature; 0 if that is constant."""
         if self.deviation == 0:
-            return "CAST(0 AS DOUBLE)"
-        median, mean, deviation = (
-            f"CAST('{number!r}' AS DOUBLE)"
-            for number in (self.median_value, self.mean_value, self.deviation)
-        )
-        value = f"nanvl(CAST(`{self.feature}` AS DOUBLE), NULL)"
-        return f"(coalesce({value}, {median}) - {mean}) / {deviation}"
+            return "double(0)"
+        centred = f"{value or self.filled_sql()} - double('{self.mean_value!r}')"
+        return f"({centred}) / double('{self.deviation!r}')"
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,9 @@ class FeatureStatistics:
         if trim_by:
             fences[trim_by] = fit_fences(weighted, trim_by, F.col("_weight"))
             weighted = weighted.where(is_within(F.col(trim_by), fences[trim_by]))
-        values = cells(weighted, {name: F.col(name).cast("double") for name in features}, ["_weight"])
+        values = cells(
+            weighted, {name: F.col(name).cast("double") for name in features}, ["_weight"]
+        )
         fitted = {row[0]: row for row in _summarize(values).collect()}
         if empty := [name for name in features if name not in fitted]:
             raise TrainingDataError(f"These features have no value to fit on: {', '.join(empty)}")
@@ -119,7 +122,8 @@ def _summarize(values: DataFrame) -> DataFrame:
     offset = F.coalesce(value - median, F.lit(0.0))
     shift = weighted_mean(offset, weight)
     mean = median + shift
-    deviation = F.sqrt(F.greatest(weighted_mean(offset * offset, weight) - shift * shift, F.lit(0.0)))
+    variance = weighted_mean(offset * offset, weight) - shift * shift
+    deviation = F.sqrt(F.greatest(variance, F.lit(0.0)))
     # There is one median per feature.
     return (
         distribution.counts.join(F.broadcast(medians), "column_name")

@@ -27,6 +27,11 @@ def elapsed_days(start: Column, end: Column) -> Column:
     return F.extract(F.lit("DAY"), end - start).cast("bigint")
 
 
+def month_of(time: Column) -> Column:
+    """The date on which the month of ``time`` starts."""
+    return F.trunc(time.cast("date"), "month")
+
+
 def to_seconds(time: Column) -> Column:
     """A time as a double of seconds since 1970, so that numeric aggregates apply to it."""
     return (time - F.expr(_EPOCH)).cast("decimal(18, 6)").cast("double")

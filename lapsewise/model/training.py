@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from lapsewise.cleaning.run import run_cleaning
 from lapsewise.features.history import History
-from lapsewise.features.rows import BALANCED_IDENTITY, FeatureRows
+from lapsewise.features.rows import FeatureRows, split_leakage
 from lapsewise.model.boosting import DEFAULT_SETTINGS, Booster, BoostingSettings, measure_losses
 from lapsewise.model.churn_model import PREDICTION, PROBABILITY
 from lapsewise.model.evaluation import log_class_report, report_on
 from lapsewise.model.store import ModelStore
-from lapsewise.operators.sampling import number_rows, repeat_rows, split_rows
-from lapsewise.schema import LABEL, MODEL_FEATURES, PERSON, ddl
+from lapsewise.operators.sampling import number_rows, repeat_rows
+from lapsewise.schema import LABEL, PERSON, ddl
 from lapsewise.sources.catalog import TableFolder
 from lapsewise.sources.literals import literal_table
 from lapsewise.sources.paths import PathLike
@@ -35,18 +35,13 @@ def train_model(
 ) -> ModelStore:
     """Train on a folder of cleaned tables, and save the model in place of the current one.
 
-    Saved with it are the reports ``loss_curve``, ``class_report``, ``row_counts``, and
+    Saved with it are the reports ``loss_curve``, ``class_report``, ``row_counts``, ``leakage`` and
     ``test_people``: the people among the test rows, with the number of their rows as ``copies``.
     """
     store = ModelStore(spark, model_path)
     with scratch_scope(spark):
         rows = FeatureRows(History.read(spark, cleaned_folder))
-        balanced = materialize(rows.balanced(seed=settings.seed))
-        people = materialize(
-            split_rows(balanced, BALANCED_IDENTITY, seed=settings.seed)
-            .groupBy("split", PERSON, *MODEL_FEATURES, LABEL)
-            .agg(F.count("*").alias("copies"))
-        )
+        people = materialize(rows.split_by_row(settings.seed))
         train, test = people.where("split = 'train'"), people.where("split = 'test'").drop("split")
         largest = Booster(train, rows.statistics, settings).fit(settings.max_trees)
         curve = measure_losses(largest, test, settings.patience)
@@ -58,7 +53,10 @@ def train_model(
                 "test_rows", F.lit(counts["test_rows"]).cast("bigint")
             ),
             "class_report": report_on(model, test),
-            "row_counts": literal_table(spark, [counts.values()], ddl(dict.fromkeys(counts, "bigint"))),
+            "row_counts": literal_table(
+                spark, [counts.values()], ddl(dict.fromkeys(counts, "bigint"))
+            ),
+            "leakage": split_leakage(people),
             "test_people": test,
         }
         store.save(model, reports)

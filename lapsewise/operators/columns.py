@@ -40,7 +40,7 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str = "The tab
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Append tables by column name, keeping repeated rows. A column that one lacks is null in it."""
+    """Append tables by column name, keeping repeated rows. Absent columns are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 

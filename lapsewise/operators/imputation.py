@@ -35,7 +35,8 @@ def group_medians(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     """
     numbers = {name: _as_number(rows, name) for name in columns}
     values = cells(rows.where(F.col(key).isNotNull()), numbers, keep=[key])
-    medians = Distribution(values, F.col("value"), by=[key, "column_name"]).quantiles({"median": 0.5})
+    distribution = Distribution(values, F.col("value"), by=[key, "column_name"])
+    medians = distribution.quantiles({"median": 0.5})
 
     def median_of(name: str) -> Column:
         median = F.max(F.when(F.col("column_name") == name, F.col("median")))

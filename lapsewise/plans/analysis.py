@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.analysis import contrast, segments, trends
+from lapsewise.analysis import contrast, drift, retention, segments, trends
 from lapsewise.features.customers import customer_features
 from lapsewise.features.history import ExportHistory
 
@@ -42,6 +42,16 @@ def monthly_churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_churn(ExportHistory.read(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the people who first bought in each month, how many buy in each month after it."""
+    return retention.cohort_retention(ExportHistory.read(spark, data_dir))
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of people who buy again within so many days, to choose the idle period by."""
+    return retention.repurchase_curve(ExportHistory.read(spark, data_dir))
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, an estimate of the people who have bought within the last 180 days."""
     return trends.estimate_active_people(ExportHistory.read(spark, data_dir))
@@ -52,7 +62,16 @@ def feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     return contrast.contrast_features(customer_features(ExportHistory.read(spark, data_dir)))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature has shifted in the last 180 days, to tell when to retrain."""
+    return drift.feature_drift(ExportHistory.read(spark, data_dir))
+
+
 def rule_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of the rule that one-time buyers have churned."""
-    report = contrast.one_time_buyer_baseline(customer_features(ExportHistory.read(spark, data_dir)))
-    return report.select("label", "precision_score", "recall_score", "f1_score", "support", "accuracy")
+    report = contrast.one_time_buyer_baseline(
+        customer_features(ExportHistory.read(spark, data_dir))
+    )
+    return report.select(
+        "label", "precision_score", "recall_score", "f1_score", "support", "accuracy"
+    )

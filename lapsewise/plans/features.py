@@ -8,7 +8,7 @@ from lapsewise.features import customers, orders
 from lapsewise.features.history import FEATURE_INPUTS, ExportHistory
 from lapsewise.features.labels import label_ledger, label_people
 from lapsewise.features.person_split import split_people
-from lapsewise.features.rows import ROW_IDENTITY, FeatureRows, read_training_set
+from lapsewise.features.rows import ROW_IDENTITY, FeatureRows, read_training_set, split_leakage
 from lapsewise.operators.missing import normalize_nulls
 from lapsewise.operators.sampling import bootstrap, class_sizes, class_weight, split_rows
 from lapsewise.schema import CUSTOMER_FEATURES, LABEL, ORDER, PERSON, ROW_NO
@@ -88,7 +88,7 @@ def scaled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_training_set(
     spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
 ) -> DataFrame:
-    """Clean the exports into a folder, and build the balanced, standardised training set from it."""
+    """Clean the exports into a folder, and build the balanced, standardised training set."""
     cleaned = given_or_scratch(spark, cleaned_dir)
     run_cleaning(ParquetFolder(spark, data_dir), cleaned, FEATURE_INPUTS, resume=True)
     return read_training_set(spark, cleaned)
@@ -109,6 +109,11 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test rows of the training job belong to people that it also trains on."""
+    return split_leakage(_feature_rows(spark, data_dir).split_by_row())
+
+
 def person_split_training_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

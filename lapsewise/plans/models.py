@@ -41,17 +41,23 @@ def trained_store(spark: SparkSession, data_dir: str, model_path: str | None = N
     return store if store.has_model() else _train(spark, data_dir, folder)
 
 
-def train_churn_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def train_churn_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Clean, train anew and save; return the reloaded model's answer for each test row."""
     return predict_test_rows(_train(spark, data_dir, _model_folder(spark, data_dir, model_path)))
 
 
-def boosting_loss_curve(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def boosting_loss_curve(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """The test loss after each tree, up to the early stop, marking the size that was kept."""
     return trained_store(spark, data_dir, model_path).report("loss_curve")
 
 
-def churn_model_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def churn_model_report(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """The model's accuracy, precision, recall and F1 on its test rows, with their counts."""
     store = trained_store(spark, data_dir, model_path)
     test = store.report("test_people")

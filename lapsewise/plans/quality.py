@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lapsewise.cleaning import tables
 from lapsewise.cleaning.categories import TRANSLATED_ROWS, first_translation, untranslated
-from lapsewise.features.history import FEATURE_INPUTS
+from lapsewise.cleaning.consistency import unbalanced_orders
+from lapsewise.features.history import FEATURE_INPUTS, ExportHistory
 from lapsewise.functions.numbers import flag
 from lapsewise.operators.columns import cells, stack_tables, union_all
 from lapsewise.operators.duplicates import conflicting_ids, duplicate_report, estimate_duplicates
@@ -34,7 +35,9 @@ from lapsewise.sources.parquet import ParquetFolder
 from lapsewise.sources.scratch import materialize
 
 _DEDUPLICATED = [name for name in EXPORT_COLUMNS if name != "raw_category_translation"]
-_WITH_NUMBERS = [name for name, types in EXPORT_COLUMNS.items() if set(types.values()) != {"string"}]
+_WITH_NUMBERS = [
+    name for name, types in EXPORT_COLUMNS.items() if set(types.values()) != {"string"}
+]
 _TIME_COLUMNS = {"raw_orders": ORDER_TIMES, "raw_order_items": ITEM_TIMES}
 _CITY_COLUMNS = {
     "raw_customers": "customer_city",
@@ -70,9 +73,8 @@ def _kept_deliveries(spark: SparkSession, data_dir: str, *other_times: str) -> D
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of every export, and the position and type of each of its columns."""
-    return _per_export(spark, data_dir, EXPORT_COLUMNS, lambda _, rows: describe_columns(rows)).drop(
-        "null_count"
-    )
+    columns = _per_export(spark, data_dir, EXPORT_COLUMNS, lambda _, rows: describe_columns(rows))
+    return columns.drop("null_count")
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,10 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time cell that cleaning cannot read, so that the source can correct it."""
     return _per_export(
-        spark, data_dir, _TIME_COLUMNS, lambda name, rows: unreadable_times(rows, _TIME_COLUMNS[name])
+        spark,
+        data_dir,
+        _TIME_COLUMNS,
+        lambda name, rows: unreadable_times(rows, _TIME_COLUMNS[name]),
     )
 
 
@@ -103,7 +108,10 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export: an estimate of the rows that duplicate removal will keep, from a single scan."""
     return _per_export(
-        spark, data_dir, _DEDUPLICATED, lambda name, rows: estimate_duplicates(rows, EXPORT_IDS.get(name))
+        spark,
+        data_dir,
+        _DEDUPLICATED,
+        lambda name, rows: estimate_duplicates(rows, EXPORT_IDS.get(name)),
     )
 
 
@@ -138,13 +146,16 @@ def outlier_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_spelling_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities whose spellings among customers, sellers and locations become one name."""
     cities = _per_export(
-        spark, data_dir, _CITY_COLUMNS, lambda name, rows: rows.select(_CITY_COLUMNS[name]).toDF("city")
+        spark,
+        data_dir,
+        _CITY_COLUMNS,
+        lambda name, rows: rows.select(_CITY_COLUMNS[name]).toDF("city"),
     )
     return spelling_merges(cities, "city")
 
 
 def fill_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column that cleaning fills: the gaps before, those closed, those opened and those left."""
+    """Per column that cleaning fills: the gaps before, and those closed, opened and left."""
     exports = ParquetFolder(spark, data_dir)
     products = tables.kept_products(exports["raw_products"], exports["raw_category_translation"])
     orders = materialize(_kept_deliveries(spark, data_dir, PURCHASED, APPROVED).drop(ORDER))
@@ -204,3 +215,10 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         for relation, (child, parent, key) in _RELATIONS.items()
     }
     return stack_tables(coverage, "relation")
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable orders whose usable payments and items differ by more than a cent."""
+    history = ExportHistory.read(spark, data_dir)
+    items, payments = history.usable(tables.ITEMS), history.usable(tables.PAYMENTS)
+    return unbalanced_orders(history.purchases, items, payments)

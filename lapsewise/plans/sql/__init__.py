@@ -13,7 +13,8 @@ FOLDER = Path(__file__).parent
 # Shorthands that the statements may apply to a column, and what they stand for.
 _SHORTHANDS = {
     "nan_to_null": "if(isnan(@), NULL, @)",
-    "parse_time": r"""CASE WHEN regexp_full_match(@, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+    "parse_time": r"""CASE
+        WHEN regexp_full_match(@, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
         AND @ NOT LIKE '0000%' THEN try_strptime(@, '%Y-%m-%d %H:%M:%S') END""",
     "title_case": r"""array_to_string(list_transform(
         regexp_extract_all(@, '[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]*'),
@@ -34,7 +35,9 @@ def statement(name: str, folder: Path = FOLDER) -> str:
         return text
 
     result = read(folder / f"{name}.sql")
-    tables = ",\n".join(f"{part} AS (\n{text})" for part, text in (parts | {"result": result}).items())
+    tables = ",\n".join(
+        f"{part} AS (\n{text})" for part, text in (parts | {"result": result}).items()
+    )
     return re.sub(
         rf"\b({'|'.join(_SHORTHANDS)})\((\w+)\)",
         lambda call: _SHORTHANDS[call[1]].replace("@", call[2]),

@@ -1,0 +1,101 @@
+"""Number the records of CSV files that are too large for one task.
+
+Spark's CSV reader allows quoted line breaks only by reading each file whole. Here a file is read
+as text lines, which Spark splits into blocks. Whether a block starts within quotes follows from a
+summary of the blocks before it, and the lines of a record are then put together again.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from lapsewise.sources.csv_records import ends_in_quotes, is_empty_line, without_line_end
+from lapsewise.sources.scratch import materialize
+
+_BLOCK = ["uri", "block"]
+
+
+def _trace_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Prepare :func:`_starts_within` for a sequence of lines, or of blocks.
+
+    ``opens`` says whether a step ends within quotes if it starts outside them, and ``stays``
+    whether it does if it starts within them. A step therefore keeps the state, flips it, or sets
+    it whatever it was. The state before a step is the one last set, flipped as often as since.
+    """
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.expr("count_if(opens AND NOT stays)").over(earlier) % 2 == 1
+    last_set = F.last(F.expr("IF(opens = stays, opens != flipped, NULL)"), True).over(earlier)
+    return steps.withColumn("flipped", flipped).withColumn("last_set", last_set)
+
+
+def _starts_within(sequence_does: Column | bool) -> Column:
+    return F.coalesce("last_set", F.lit(sequence_does)) != F.col("flipped")
+
+
+def _ends_within(sequence_does: Column | bool) -> Column:
+    return F.when(_starts_within(sequence_does), F.col("stays")).otherwise(F.col("opens"))
+
+
+def _starts_record(sequence_does: Column | bool) -> Column:
+    return ~_starts_within(sequence_does) & ~F.col("is_empty")
+
+
+def _block_starts(traced_lines: DataFrame) -> DataFrame:
+    """Per block: whether it starts within quotes, and how many records start earlier in its file.
+
+    A block is first summarised for both ways in which it may start. The window over a file then
+    sees one row per block, however large the file is.
+    """
+    blocks = traced_lines.groupBy(_BLOCK).agg(
+        F.max_by(_ends_within(False), "line_id").alias("opens"),
+        F.max_by(_ends_within(True), "line_id").alias("stays"),
+        F.count_if(_starts_record(False)).alias("records_if_outside"),
+        F.count_if(_starts_record(True)).alias("records_if_within"),
+    )
+    in_file = Window.partitionBy("uri").orderBy("block")
+    records = F.expr("IF(block_in_quotes, records_if_within, records_if_outside)")
+    return (
+        _trace_quotes(blocks, in_file)
+        .withColumn("block_in_quotes", _starts_within(False))
+        .withColumn("earlier_records", F.sum(records).over(in_file) - records)
+        .select(*_BLOCK, "block_in_quotes", "earlier_records")
+    )
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its record_no, and is_part: whether the record has other lines too."""
+    line = F.col("line")
+    has_quote = line.contains('"')
+    in_block = Window.partitionBy(_BLOCK).orderBy("line_id")
+    marks = {
+        # Only compared within a block, which one task reads from start to end.
+        "line_id": F.monotonically_increasing_id(),
+        "is_empty": is_empty_line(line),
+        "opens": has_quote & ends_in_quotes(line),
+        "stays": ~has_quote | ends_in_quotes(F.concat(F.lit('"'), line)),
+    }
+    traced = _trace_quotes(lines.withColumns(marks), in_block)
+    # Lines and summaries come from two scans. Should they differ in their blocks, lose no line.
+    start = F.coalesce("block_in_quotes", F.raise_error("A file was split in two ways; run again"))
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    record_no = F.col("earlier_records") + F.count_if(_starts_record(start)).over(so_far) - 1
+    return traced.join(_block_starts(traced), _BLOCK, "left").select(
+        *_BLOCK,
+        "line_id",
+        line,
+        record_no.alias("record_no"),
+        (_starts_within(start) | _ends_within(start)).alias("is_part"),
+    )
+
+
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """Turn the result of ``read_lines``, still in its order, into uri, record_no and text."""
+    numbered, line = materialize(_number_lines(lines)), F.col("line")
+    whole = numbered.where(~F.col("is_part") & ~is_empty_line(line))
+    parts = F.sort_array(F.collect_list(F.struct("block", "line_id", line)))
+    united = (
+        numbered.where("is_part")
+        .groupBy("uri", "record_no")
+        .agg(F.array_join(parts["line"], "\n").alias("line"))
+    )
+    records = whole.select(united.columns).unionByName(united)
+    return records.select("uri", "record_no", without_line_end(line).alias("text"))

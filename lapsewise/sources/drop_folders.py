@@ -7,17 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.schema import EXPORT_COLUMNS
-from lapsewise.sources.csv_files import (
-    FILE,
-    CsvFiles,
-    accepted,
-    check_headers,
-    locate,
-    rejected,
-)
+from lapsewise.sources.csv_files import FILE, CsvFiles, accepted, check_headers, rejected
 from lapsewise.sources.literals import literal_table
 from lapsewise.sources.parquet import write_and_count, write_table
 from lapsewise.sources.paths import PathLike, SharedPath
+from lapsewise.sources.text_files import find_files, load_small_files, locate
 
 logger = logging.getLogger(__name__)
 
@@ -29,38 +23,42 @@ DROP_FILES = {
 }
 
 
-def list_files(root: SharedPath) -> DataFrame:
-    """folder and file_name of every file below the root, empty files included.
+def open_drop_folders(root: SharedPath) -> tuple[DataFrame, CsvFiles]:
+    """List the tree once, and return folder and file_name of all files, and the CSV files.
 
-    Each entry of the root also has a row without a file name, so that empty folders are seen.
+    The listing includes empty files. Each folder of the root also has a row without a file name,
+    so that empty folders are seen.
     """
     spark = root.spark
-    found = spark.read.text(root.literal, recursiveFileLookup=True).inputFiles()
-    files = literal_table(spark, zip(found), "uri string").select(*locate(F.col("uri"), root))
+    found = find_files(spark.read, root)
+    files = literal_table(spark, zip(found.inputFiles()), "uri string").select(*locate(root))
     folders = literal_table(spark, zip(root.folder_names()), "folder string")
-    return files.unionByName(folders, allowMissingColumns=True)
+    listing = files.unionByName(folders, allowMissingColumns=True)
+    csv_files = found.where(F.col("_metadata.file_name").endswith(".csv"))
+    return listing, CsvFiles.from_files(load_small_files(csv_files), root)
 
 
 def check_drop_folders(spark: SparkSession, root: PathLike) -> DataFrame:
     """Per folder and expected file: whether it is there and has the required columns."""
-    root = SharedPath(spark, root)
-    files = CsvFiles.read(root, "{" + ",".join(DROP_FILES) + "}")
-    return check_headers(list_files(root), files.headers, DROP_FILES)
+    listing, files = open_drop_folders(SharedPath(spark, root))
+    return check_headers(listing, files.headers, DROP_FILES)
 
 
-def describe_drop_folders(spark: SparkSession, root: PathLike, report_folder: PathLike) -> DataFrame:
+def describe_drop_folders(
+    spark: SparkSession, root: PathLike, report_folder: PathLike
+) -> DataFrame:
     """Load every CSV file as a table of its own, and return its shape; an empty file gives zeros.
 
     Folders that hold no CSV file are listed in the table ``folders_without_csv``.
     """
-    root = SharedPath(spark, root)
-    listing, is_csv = list_files(root), F.col("file_name").endswith(".csv")
-    bare = listing.groupBy("folder").agg(F.count_if(is_csv).alias("csv_files")).where("csv_files = 0")
+    listing, files = open_drop_folders(SharedPath(spark, root))
+    is_csv = F.col("file_name").endswith(".csv")
+    bare = listing.groupBy("folder").agg(F.count_if(is_csv).alias("tables")).where("tables = 0")
     if bare_count := write_and_count(bare.select("folder"), report_folder, "folders_without_csv"):
         logger.warning("%d folders of %s hold no CSV file; see %s", bare_count, root, report_folder)
     return (
         listing.where(is_csv)
-        .join(CsvFiles.read(root).shapes(), FILE, "left")
+        .join(files.shapes(), FILE, "left")
         .fillna(0)
         .withColumn("file_name", F.regexp_replace("file_name", r"\.csv\z", ""))
         .withColumnRenamed("file_name", "table_name")
@@ -77,11 +75,17 @@ class Ingested:
     def verdicts(self) -> DataFrame:
         """Every record with its folder, number and verdict, and its values if that is 'ok'."""
         bad = self.quarantine.select("folder", "record_no", "verdict")
-        return bad.unionByName(self.table.withColumn("verdict", F.lit("ok")), allowMissingColumns=True)
+        return bad.unionByName(
+            self.table.withColumn("verdict", F.lit("ok")), allowMissingColumns=True
+        )
 
 
 def ingest_drop_files(
-    spark: SparkSession, root: PathLike, file_name: str, output_folder: PathLike, strict: bool = True
+    spark: SparkSession,
+    root: PathLike,
+    file_name: str,
+    output_folder: PathLike,
+    strict: bool = True,
 ) -> Ingested:
     """Gather one kind of file from all folders into a Parquet table, and quarantine bad records.
 

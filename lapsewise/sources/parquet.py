@@ -64,4 +64,6 @@ class AppendedTable:
         spark = self._folder.spark
         if not self._folder.exists():
             return literal_table(spark, [], self._schema)
-        return spark.read.schema(self._schema).parquet(self._folder.literal, recursiveFileLookup=True)
+        return spark.read.schema(self._schema).parquet(
+            self._folder.literal, recursiveFileLookup=True
+        )

@@ -80,7 +80,9 @@ class SharedPath:
 
     def folder_names(self) -> list[str]:
         """The sorted names of this folder's subfolders, without those that Spark hides."""
-        return [entry.getPath().getName() for entry in self._matches("[^_.]*") if entry.isDirectory()]
+        return [
+            entry.getPath().getName() for entry in self._matches("[^_.]*") if entry.isDirectory()
+        ]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, without fetching the others."""

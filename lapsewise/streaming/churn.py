@@ -20,7 +20,7 @@ _SCORE_COLUMNS = {PERSON: "string", LABEL: "int", PROBABILITY: "double", PREDICT
 
 
 class ChurnLabels(StreamJob):
-    """Publishes everybody's label after each batch, since newer purchases turn silent people churned.
+    """Publishes all labels after each batch, since newer purchases turn silent people churned.
 
     The orders without a person are stored as one more row, because they too move "now" forward.
     """
@@ -29,10 +29,10 @@ class ChurnLabels(StreamJob):
     def _table(self) -> VersionedTable:
         columns = {PERSON: "string", LAST_PURCHASE: "timestamp_ntz"}
         schema = ddl(columns | {"days_since_last_order": "bigint", LABEL: "int"})
-        return VersionedTable(self.spark, self.folder / "table", schema)
+        return VersionedTable(self.spark, self.table_path, schema)
 
     def start(self, orders: DataFrame, customers: DataFrame) -> StreamingQuery:
-        """Start or resume the job on a stream of cleaned orders and a table of cleaned customers."""
+        """Start or resume the job on a stream of orders and a table of customers, both cleaned."""
 
         def store(batch: str, new_orders: DataFrame) -> bool:
             news = History({ORDERS: new_orders, CUSTOMERS: customers})
@@ -59,17 +59,17 @@ def _relabel(labels: DataFrame, news: History) -> DataFrame:
 class ActivitySpells(StreamJob):
     """Keeps each person's spells of activity. A late order extends a spell or unites two.
 
-    A spell's outcome depends on everybody's latest purchase, so it is judged when the table is read.
+    A spell's outcome depends on everybody's latest purchase, so it is judged on reading.
     """
 
     @cached_property
     def _table(self) -> VersionedTable:
         times = dict.fromkeys([FIRST_PURCHASE, LAST_PURCHASE], "timestamp_ntz")
         schema = ddl({PERSON: "string", **times, "order_count": "bigint"})
-        return VersionedTable(self.spark, self.folder / "table", schema, unite_spells)
+        return VersionedTable(self.spark, self.table_path, schema, unite_spells)
 
     def start(self, orders: DataFrame, customers: DataFrame) -> StreamingQuery:
-        """Start or resume the job on a stream of cleaned orders and a table of cleaned customers."""
+        """Start or resume the job on a stream of orders and a table of customers, both cleaned."""
 
         def store(batch: str, new_orders: DataFrame) -> bool:
             news = History({ORDERS: new_orders, CUSTOMERS: customers})
@@ -88,10 +88,10 @@ class ChurnScores(StreamJob):
     """Appends the saved model's answer for each arriving row of raw customer features."""
 
     def start(self, features: DataFrame, store: ModelStore) -> StreamingQuery:
-        """Start or resume the job with the store's current model. Nothing is fitted on the stream."""
+        """Start or resume the job with the store's current model. Nothing is fitted here."""
         scores = store.load().score(features).select(*_SCORE_COLUMNS)
-        return self._start(scores.writeStream.format("parquet").option("path", str(self.folder / "table")))
+        return self._start_appending(scores)
 
     def read(self) -> DataFrame:
         """The scores so far."""
-        return self.spark.read.schema(ddl(_SCORE_COLUMNS)).parquet(str(self.folder / "table"))
+        return self.spark.read.schema(ddl(_SCORE_COLUMNS)).parquet(str(self.table_path))

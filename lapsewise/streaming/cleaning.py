@@ -29,12 +29,12 @@ class CleanPayments(StreamJob):
     def start(self, raw_payments: DataFrame) -> StreamingQuery:
         """Start or resume the job on a stream of raw payments."""
         cleaned = with_uniform_payment_type(distinct_payments(raw_payments))
-        return self._start(cleaned.writeStream.format("parquet").option("path", str(self.folder / "table")))
+        return self._start_appending(cleaned)
 
     def read(self) -> DataFrame:
         """The cleaned payments so far."""
         schema = ddl(EXPORT_COLUMNS["raw_payments"])
-        return self.spark.read.schema(schema).parquet(str(self.folder / "table"))
+        return self.spark.read.schema(schema).parquet(str(self.table_path))
 
 
 class CleanCustomers(StreamJob):
@@ -44,7 +44,7 @@ class CleanCustomers(StreamJob):
     def _table(self) -> VersionedTable:
         return VersionedTable(
             self.spark,
-            self.folder / "table",
+            self.table_path,
             export_schema("raw_customers"),
             lambda rows: remove_duplicates(rows, CUSTOMER),
         )
@@ -70,12 +70,15 @@ class DailyMissingProfile(StreamJob):
             "purchase_date date, column_name string, row_count bigint, missing_count bigint, "
             "missing_share double"
         )
-        return VersionedTable(self.spark, self.folder / "table", schema)
+        return VersionedTable(self.spark, self.table_path, schema)
 
     def start(self, raw_orders: DataFrame) -> StreamingQuery:
         """Start or resume the job on a stream of raw orders. Its state is one row per day."""
         counts = {
-            name: {"row_count": F.count("*"), "missing_count": F.count_if(is_missing(raw_orders, name))}
+            name: {
+                "row_count": F.count("*"),
+                "missing_count": F.count_if(is_missing(raw_orders, name)),
+            }
             for name in data_columns(raw_orders)
         }
         profile = (

@@ -11,11 +11,11 @@ from lapsewise.functions.aggregates import total
 from lapsewise.operators.missing import drop_incomplete
 from lapsewise.schema import CUSTOMER, ORDER, ORDER_TIMES, ROW_NO, STATUS, TYPED_ORDER_COLUMNS, ddl
 from lapsewise.sources.csv_files import REJECTED_SCHEMA, CsvFiles, accepted, rejected
-from lapsewise.sources.csv_records import read_lines
 from lapsewise.sources.drop_folders import DROP_FILES
 from lapsewise.sources.parquet import AppendedTable
 from lapsewise.sources.paths import PathLike, SharedPath
 from lapsewise.sources.scratch import scratch_scope
+from lapsewise.sources.text_files import find_files, load_small_files
 from lapsewise.sources.versions import VersionedTable
 from lapsewise.streaming.cleaning import distinct_payments
 from lapsewise.streaming.job import StreamJob
@@ -29,25 +29,25 @@ class IngestOrderFiles(StreamJob):
     @cached_property
     def _table(self) -> AppendedTable:
         schema = ddl({"folder": "string", **TYPED_ORDER_COLUMNS})
-        return AppendedTable(self.spark, self.folder / "table", schema)
+        return AppendedTable(self.spark, self.table_path, schema)
 
     @cached_property
     def _quarantine(self) -> AppendedTable:
         return AppendedTable(self.spark, self.folder / "quarantine", REJECTED_SCHEMA)
 
     def start(self, root: PathLike, **options: object) -> StreamingQuery:
-        """Start or resume watching the drop folders below ``root``, with file source ``options``."""
+        """Start or resume watching the folders below ``root``, with file source ``options``."""
         root = SharedPath(self.spark, root)
 
-        def store(batch: str, lines: DataFrame) -> bool:
+        def store(batch: str, files: DataFrame) -> bool:
             with scratch_scope(self.spark):
-                typed = CsvFiles.from_lines(lines, root).typed(DROP_FILES[_ORDER_FILE])
+                typed = CsvFiles.from_files(files, root).typed(DROP_FILES[_ORDER_FILE])
                 self._quarantine.append(batch, rejected(typed))
                 self._table.append(batch, with_parsed_times(accepted(typed, "folder"), ORDER_TIMES))
             return True
 
-        reader = self.spark.readStream.options(**options)
-        return self._start_batches(read_lines(reader, root.literal, _ORDER_FILE), store)
+        found = find_files(self.spark.readStream.options(**options), root, _ORDER_FILE)
+        return self._start_batches(load_small_files(found), store)
 
     def read(self) -> DataFrame:
         """The accepted records so far, with their folder."""
@@ -79,7 +79,7 @@ class OrderPayments(StreamJob):
     def _table(self) -> VersionedTable:
         columns = {ORDER: "string", ROW_NO: "bigint", CUSTOMER: "string", STATUS: "string"}
         schema = ddl(columns | {"payment_count": "bigint", "paid_total": "double"})
-        return VersionedTable(self.spark, self.folder / "table", schema, _settle)
+        return VersionedTable(self.spark, self.table_path, schema, _settle)
 
     def start(self, raw_orders: DataFrame, raw_payments: DataFrame) -> StreamingQuery:
         """Start or resume the job. Incomplete and repeated payments do not count."""

@@ -19,7 +19,14 @@ LATEST = datetime(2024, 3, 10, 2, 30)
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
 _CITIES = ["são bento", "SÃO BENTO", "são bento", " d'ULM-2a ", "D'ulm-2A", "новый", "4 rios"]
 _BAD_TIMES = ["2023-02-30 10:00:00", "2023-01-05", "0000-01-01 00:00:00", " 2023-01-05 10:00:00"]
-_TEXTS = ["No Title", "  ", 'said "fine",\r\nthen left', "back\\slash\n\nend 🙂", "cr at end\r", None]
+_TEXTS = [
+    "No Title",
+    "  ",
+    'said "fine",\r\nthen left',
+    "back\\slash\n\nend 🙂",
+    "cr at end\r",
+    None,
+]
 
 
 def time_text(days_ago: float = 0, seconds: int = 0) -> str:
@@ -100,12 +107,18 @@ def awkward_marketplace(seed: int = 7) -> dict[str, list[tuple]]:
         first, *others = rows
         others += chance.sample(others, len(rows) // 8)
         chance.shuffle(others)
-        return [first] + [tuple(None if chance.random() < 0.02 else v for v in row) for row in others]
+        return [first] + [
+            tuple(None if chance.random() < 0.02 else v for v in row) for row in others
+        ]
 
     statuses = ["delivered"] * 6 + ["shipped", "Shipped", "returned"]
     orders = [order("o0", "c0", time_text(200))]
-    orders += [(f"o{n}", key("c", 260), pick(statuses), *(time() for _ in range(5))) for n in range(300)]
-    orders += [(f"new{n}", "c1", "created", time_text(-5), None, None, None, time()) for n in range(3)]
+    orders += [
+        (f"o{n}", key("c", 260), pick(statuses), *(time() for _ in range(5))) for n in range(300)
+    ]
+    orders += [
+        (f"new{n}", "c1", "created", time_text(-5), None, None, None, time()) for n in range(3)
+    ]
     categories = ["casa", "CASA", " casa", "jogos", "pc_GEAR 2nd", "livros", None]
     return {
         "raw_orders": spoil(orders),
@@ -118,13 +131,27 @@ def awkward_marketplace(seed: int = 7) -> dict[str, list[tuple]]:
         ),
         "raw_payments": spoil(
             [
-                (f"o{chance.randrange(310)}", 1, pick(["pay_in_4x", "CARD", "card"]), pick([0, 1, 6]), amount())
+                (
+                    f"o{chance.randrange(310)}",
+                    1,
+                    pick(["pay_in_4x", "CARD", "card"]),
+                    pick([0, 1, 6]),
+                    amount(),
+                )
                 for _ in range(420)
             ]
         ),
         "raw_reviews": spoil(
             [
-                (f"r{n}", f"o{chance.randrange(310)}", pick([1, 4, 5]), pick(_TEXTS), pick(_TEXTS), time(), time())
+                (
+                    f"r{n}",
+                    f"o{chance.randrange(310)}",
+                    pick([1, 4, 5]),
+                    pick(_TEXTS),
+                    pick(_TEXTS),
+                    time(),
+                    time(),
+                )
                 for n in range(260)
             ]
         ),
@@ -133,7 +160,10 @@ def awkward_marketplace(seed: int = 7) -> dict[str, list[tuple]]:
         ),
         "raw_sellers": spoil([(key("s", 10), *place()) for _ in range(20)]),
         "raw_geolocation": spoil(
-            [(chance.randrange(5), amount(), pick([1.0, 2.0, 7.0]), *place()[1:]) for _ in range(90)]
+            [
+                (chance.randrange(5), amount(), pick([1.0, 2.0, 7.0]), *place()[1:])
+                for _ in range(90)
+            ]
         ),
         "raw_category_translation": [
             ("casa", "home_decor"),

@@ -32,13 +32,20 @@ def modification_times(folder: Path) -> dict[Path, int]:
 
 def test_rows_that_differed_only_in_case_all_stay(spark):
     points = [(1, 0.0, 0.0, city, "rj") for city in ("rio", "RIO", "rio")]
-    assert_rows(tables.clean_geolocation(export(spark, "raw_geolocation", points)), [(1, 0.0, 0.0, "Rio", "RJ")] * 2)
+    assert_rows(
+        tables.clean_geolocation(export(spark, "raw_geolocation", points)),
+        [(1, 0.0, 0.0, "Rio", "RJ")] * 2,
+    )
 
 
 def test_a_category_falls_back_to_its_own_name_and_then_to_unknown(spark):
     categories = {"a": "casa", "b": "pc_gamer", "c": None, "d": "jogos"}
     products = export(spark, "raw_products", [(*pair, *[None] * 7) for pair in categories.items()])
-    names = export(spark, "raw_category_translation", [("casa", "home_decor"), ("jogos", None), ("jogos", "games")])
+    names = export(
+        spark,
+        "raw_category_translation",
+        [("casa", "home_decor"), ("jogos", None), ("jogos", "games")],
+    )
     assert_rows(
         tables.clean_products(products, names),
         [("a", "Home_Decor"), ("b", "Pc_Gamer"), ("c", "Unknown"), ("d", "Jogos")],
@@ -47,7 +54,10 @@ def test_a_category_falls_back_to_its_own_name_and_then_to_unknown(spark):
 
 def test_unknown_columns_and_typed_times_pass_through(spark):
     raw = export(spark, "raw_orders", [order("o", "c", "2024-01-02 03:04:05")]).withColumns(
-        {"order_approved_at": F.expr("TIMESTAMP_NTZ '2024-01-03 00:00:00'"), "sales.channel": F.lit("web")}
+        {
+            "order_approved_at": F.expr("TIMESTAMP_NTZ '2024-01-03 00:00:00'"),
+            "sales.channel": F.lit("web"),
+        }
     )
     cleaned = tables.clean_orders(raw).first()
     assert (cleaned.order_approved_at, cleaned["sales.channel"]) == (datetime(2024, 1, 3), "web")
@@ -56,10 +66,18 @@ def test_unknown_columns_and_typed_times_pass_through(spark):
 def test_the_report_says_what_cleaning_found(spark, tmp_path):
     late = ("o2", "c", "delivered", time_text(), None, "soon", time_text(), time_text())
     exports = ParquetFolder(
-        spark, write_exports(tmp_path / "in", {"raw_orders": [*[order("o1", "c", time_text())] * 3, late]})
+        spark,
+        write_exports(
+            tmp_path / "in", {"raw_orders": [*[order("o1", "c", time_text())] * 3, late]}
+        ),
     )
     (report,) = run_cleaning(exports, tmp_path / "out", [tables.ORDERS])
-    assert report.duplicates == {"rows_before": 4, "duplicate_rows": 3, "rows_removed": 2, "rows_after": 2}
+    assert report.duplicates == {
+        "rows_before": 4,
+        "duplicate_rows": 3,
+        "rows_removed": 2,
+        "rows_after": 2,
+    }
     assert report.missing_shares["before_filling"]["order_delivered_carrier_date"] == "50.00%"
     assert set(report.missing_shares["cleaned"].values()) == {"0.00%"}
     assert report.findings == {"unreadable_times": 1}
@@ -69,13 +87,18 @@ def test_the_report_says_what_cleaning_found(spark, tmp_path):
 
 def test_csv_exports_become_the_same_tables_as_typed_ones(spark, tmp_path, awkward_dir):
     marketplace = awkward_marketplace()
-    summary = clean_csv_folder(spark, write_csv_exports(tmp_path / "in", marketplace), tmp_path / "out")
+    summary = clean_csv_folder(
+        spark, write_csv_exports(tmp_path / "in", marketplace), tmp_path / "out"
+    )
     written = ParquetFolder(spark, tmp_path / "out")
     for table, cleaner in tables.CLEANERS.items():
         assert_matches_sql(written[table], awkward_dir, statement(cleaner.function.__name__))
     assert_rows(
         summary.select("table_name", "rows_read"),
-        [(table, len(marketplace[cleaner.inputs[0]])) for table, cleaner in tables.CLEANERS.items()],
+        [
+            (table, len(marketplace[cleaner.inputs[0]]))
+            for table, cleaner in tables.CLEANERS.items()
+        ],
     )
     described = describe_cleaned_folder(spark, tmp_path / "out").groupBy("table_name", "row_count")
     assert_rows(
@@ -85,7 +108,9 @@ def test_csv_exports_become_the_same_tables_as_typed_ones(spark, tmp_path, awkwa
 
 
 def test_empty_exports_give_empty_tables(spark, tmp_path):
-    reports = run_cleaning(ParquetFolder(spark, write_exports(tmp_path / "in", {})), tmp_path / "out")
+    reports = run_cleaning(
+        ParquetFolder(spark, write_exports(tmp_path / "in", {})), tmp_path / "out"
+    )
     assert {report.duplicates["rows_before"] for report in reports} == {0}
     assert describe_cleaned_folder(spark, tmp_path / "out").where("row_count = 0").count() == 43
 
@@ -106,7 +131,9 @@ def test_a_stopped_run_is_resumed_without_touching_finished_tables(spark, tmp_pa
             raise KeyboardInterrupt
 
     with pytest.raises(KeyboardInterrupt):
-        run_cleaning(ParquetFolder(spark, awkward_dir), tmp_path, resume=True, gate=stop_at_payments)
+        run_cleaning(
+            ParquetFolder(spark, awkward_dir), tmp_path, resume=True, gate=stop_at_payments
+        )
     finished = list(tables.CLEANERS)[:4]
     assert sorted(ParquetFolder(spark, tmp_path)) == sorted(finished)
     before = [modification_times(tmp_path / f"{table}.parquet") for table in finished]
@@ -114,13 +141,17 @@ def test_a_stopped_run_is_resumed_without_touching_finished_tables(spark, tmp_pa
     reports = run_cleaning(ParquetFolder(spark, awkward_dir), tmp_path, resume=True)
     assert [report.run for report in reports] == [1] * 4 + [2] * 4
     assert [modification_times(tmp_path / f"{table}.parquet") for table in finished] == before
-    assert_matches_sql(ParquetFolder(spark, tmp_path)[tables.PAYMENTS], awkward_dir, statement("clean_payments"))
+    assert_matches_sql(
+        ParquetFolder(spark, tmp_path)[tables.PAYMENTS], awkward_dir, statement("clean_payments")
+    )
 
 
 def test_resuming_redoes_a_table_whose_export_changed_or_whose_files_are_gone(spark, tmp_path):
     def resume():
         wanted = [tables.CUSTOMERS, tables.SELLERS, tables.REVIEWS]
-        reports = run_cleaning(CsvFolder(spark, tmp_path / "in"), tmp_path / "out", wanted, resume=True)
+        reports = run_cleaning(
+            CsvFolder(spark, tmp_path / "in"), tmp_path / "out", wanted, resume=True
+        )
         return [report.run for report in reports]
 
     write_csv_exports(tmp_path / "in", {"raw_customers": [customer("c1", "p")]})
@@ -136,11 +167,18 @@ def test_the_newest_version_of_an_order_wins_whenever_it_arrives(spark, tmp_path
     raw = export(
         spark,
         "raw_orders",
-        [order("a", "c1", time_text()), order(None, "c2", time_text()), order("a", None, "never", "canceled")],
+        [
+            order("a", "c1", time_text()),
+            order(None, "c2", time_text()),
+            order("a", None, "never", "canceled"),
+        ],
     )
     table = OrderTable(spark, tmp_path)
     early, late = raw.where("row_no < 7"), raw.where("row_no = 7")
-    merged = [table.merge(*batch) for batch in [("1", early), ("2", late), ("1", early), ("1 again", early)]]
+    merged = [
+        table.merge(*batch)
+        for batch in [("1", early), ("2", late), ("1", early), ("1 again", early)]
+    ]
     assert merged == [True, True, False, True]
     assert_rows(table.read(), [("a", None, "canceled", *[None] * 5, 7)])
     assert_rows(table.quarantined(), raw.where("order_id IS NULL"))

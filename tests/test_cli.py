@@ -2,7 +2,9 @@
 
 from lapsewise.cli import main
 from lapsewise.model.store import ModelStore
+from lapsewise.plans.sql import statement
 from lapsewise.sources.parquet import ParquetFolder
+from tests.helpers import assert_matches_sql
 from tests.marketplace import awkward_marketplace, write_csv_exports
 
 
@@ -20,11 +22,23 @@ def test_from_csv_files_to_scores_without_cleaning_twice(spark, tmp_path, capsys
 
     assert main(["score", cleaned, model, output]) == 0
     assert main(["features", cleaned, output]) == 0
-    counts, written = ModelStore(spark, model).report("row_counts").first(), ParquetFolder(spark, output)
+    counts, written = (
+        ModelStore(spark, model).report("row_counts").first(),
+        ParquetFolder(spark, output),
+    )
     assert written["churn_scores"].count() == counts.people
     assert written["training_set"].count() == counts.balanced_rows
 
 
+def test_loaded_exports_can_be_reported_on(spark, tmp_path, awkward_dir):
+    exports = write_csv_exports(tmp_path / "in", awkward_marketplace())
+    loaded, output = str(tmp_path / "loaded"), str(tmp_path / "out")
+    assert main(["load", exports, loaded]) == 0
+    for name in ("duplicate_audit", "churn_by_place"):
+        assert main(["report", name, loaded, output]) == 0
+        assert_matches_sql(ParquetFolder(spark, output)[name], awkward_dir, statement(name))
+
+
 def test_bad_input_ends_with_a_message_and_a_status(spark, tmp_path, caplog):
     assert main(["train", str(tmp_path), str(tmp_path / "model")]) == 1
     assert "lacks the tables: cleaned_orders_table.parquet" in caplog.text

@@ -13,7 +13,6 @@ from lapsewise.errors import InputError
 from lapsewise.plans.drop_files import check_csv_headers, infer_csv_types
 from lapsewise.sources.csv_files import CsvFiles
 from lapsewise.sources.csv_folder import CsvFolder
-from lapsewise.sources.csv_records import read_lines
 from lapsewise.sources.drop_folders import (
     DROP_FILES,
     check_drop_folders,
@@ -23,9 +22,12 @@ from lapsewise.sources.drop_folders import (
 from lapsewise.sources.literals import literal_table
 from lapsewise.sources.parquet import ParquetFolder
 from lapsewise.sources.paths import SharedPath
+from lapsewise.sources.text_files import read_lines
 from tests import csv_rules
 from tests.helpers import assert_rows
 
+CONTENTS = "folder string, file_name string, content string"
+
 
 def random_file(seed: int) -> str:
     """A well-formed file whose cells are mostly quotes, commas and line breaks."""
@@ -33,19 +35,23 @@ def random_file(seed: int) -> str:
     pieces = ['"', '""', ",", "\n", "\n\n", "\r\n", "\\", " ", "é🙂", "NA", "word " * 9]
     text.write("a,b,c\n")
     for _ in range(120):
-        cells = ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(chance.randint(1, 4))]
+        cells = [
+            "".join(chance.choices(pieces, k=chance.randrange(5)))
+            for _ in range(chance.randint(1, 4))
+        ]
         quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        csv.writer(text, quoting=quoting, lineterminator=chance.choice(["\n", "\r\n", "\n\n"])).writerow(cells)
+        line_end = chance.choice(["\n", "\r\n", "\n\n"])
+        csv.writer(text, quoting=quoting, lineterminator=line_end).writerow(cells)
     return text.getvalue()
 
 
 ODD_FILES = {
     "empty.csv": "",
-    "blank.csv": "﻿\r\n\n",
+    "blank.csv": "\ufeff\r\n\n",
     "header only.csv": "a,b",
-    "late+header%20.csv": '﻿\n\r\n"a\n1",NA,\r\n1,2,3\r\n\r\n4\r\n5,6,7,\r\n',
+    "late+header%20.csv": '\ufeff\n\r\n"a\n1",NA,\r\n1,2,3\r\n\r\n4\r\n5,6,7,\r\n',
     "markers.csv": 'a,b,c\nNA,"NULL", NA\n#N/A N/A,"",nan\n \n""\n,,\n',
-    "numbers.csv": "i,big,d,s,none\n 1 ,9223372036854775807,1,1,\n-2,9223372036854775808,.5e3,one,NA\n",
+    "numbers.csv": f"i,big,d,s,none\n 1 ,{2**63 - 1},1,1,\n-2,{2**63},.5e3,one,NA\n",
     "inches.csv": 'a,b\n5" nail,"x\ny"\n"p,""q""",7" and 8"\n2",last\n',
     "long.csv": 'a,b\n"' + 'say ""hi"",\n' * 3000 + '",1\n',
     "random.csv": random_file(1),
@@ -59,37 +65,61 @@ def lay_out(root: Path, files: dict[str, str]) -> Path:
     return root
 
 
-@pytest.fixture(params=["whole files", "small blocks", "table"])
+# The size up to which a file is read whole, for each way of reading that is tested.
+WHOLE_FILE_LIMITS = {"whole": 10**6, "one block": 0, "small blocks": 0, "whole or blocks": 60}
+
+
+@pytest.fixture(params=[*WHOLE_FILE_LIMITS, "table"])
 def odd_files(request, spark, tmp_path, configure) -> CsvFiles:
     if request.param == "table":
         rows = [("in [1]", name, content) for name, content in ODD_FILES.items()]
-        return CsvFiles.from_contents(literal_table(spark, rows, "folder string, file_name string, content string"))
+        return CsvFiles.from_contents(literal_table(spark, rows, CONTENTS))
     if request.param == "small blocks":
-        configure({"spark.sql.files.maxPartitionBytes": "301", "spark.sql.files.openCostInBytes": "0"})
+        configure(
+            {"spark.sql.files.maxPartitionBytes": "301", "spark.sql.files.openCostInBytes": "0"}
+        )
     lay_out(tmp_path / "root {x}" / "in [1]", ODD_FILES)
-    return CsvFiles.read(SharedPath(spark, tmp_path / "root {x}"))
+    root = SharedPath(spark, tmp_path / "root {x}")
+    return CsvFiles.read(root, whole_file_bytes=WHOLE_FILE_LIMITS[request.param])
 
 
 def test_records_and_types_agree_with_python_wherever_a_file_is_cut(odd_files):
-    actual = odd_files.records.select("folder", "file_name", "record_no", "header", "cells").collect()
+    actual = odd_files.records.select("folder", "file_name", "record_no", "header", "cells")
+    parsed = {name: csv_rules.parse(content) for name, content in ODD_FILES.items()}
     expected = [
         ("in [1]", name, number, header, cells)
-        for name, (header, records) in zip(ODD_FILES, map(csv_rules.parse, ODD_FILES.values()), strict=True)
+        for name, (header, records) in parsed.items()
         for number, cells in enumerate(records, start=1)
     ]
     assert_rows(actual, expected)
     assert_rows(
         odd_files.column_types(),
-        [("in [1]", name, *found) for name, text in ODD_FILES.items() for found in csv_rules.column_types(text)],
+        [
+            ("in [1]", name, *found)
+            for name, text in ODD_FILES.items()
+            for found in csv_rules.column_types(text)
+        ],
     )
 
 
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    lines = read_lines(spark.read, str(lay_out(tmp_path, {"big.csv": random_file(2)})), "*.csv")
+    lines = read_lines(spark, [str(lay_out(tmp_path, {"big.csv": random_file(2)}) / "big.csv")])
     assert lines.select(F.spark_partition_id()).distinct().count() > 3
 
 
+def test_one_long_content_is_spread_over_tasks_and_keeps_its_record_numbers(spark):
+    content = "n\n" + "\n".join(map(str, range(1, 100_001)))
+    records = CsvFiles.from_contents(literal_table(spark, [("a", "b", content)], CONTENTS)).records
+    assert records.where("record_no = cells[0]").count() == records.count() == 100_000
+    assert records.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_a_column_without_a_name_is_kept(spark, tmp_path):
+    table = CsvFolder(spark, lay_out(tmp_path, {"a.csv": ",city\n0,rio\n"}))["a"].drop("row_no")
+    assert table.first().asDict() == {"unnamed": 0, "city": "rio"}
+
+
 def test_a_folder_becomes_typed_tables_in_file_order(spark, tmp_path):
     files = {
         "shop.csv": 'id,unit.price,note\n7,NA,"two\nlines"\n007,2.5,x\nword,1,y\n8,1,y,extra\n',
@@ -98,7 +128,9 @@ def test_a_folder_becomes_typed_tables_in_file_order(spark, tmp_path):
         "upper.CSV": "a\n1\n",
         "notes.txt": "a\n1\n",
     }
-    tables = CsvFolder(spark, lay_out(tmp_path, files), {"sales": "shop"}, {"sales": {"id": "bigint"}})
+    tables = CsvFolder(
+        spark, lay_out(tmp_path, files), {"sales": "shop"}, {"sales": {"id": "bigint"}}
+    )
     assert sorted(tables) == ["parts", "sales"]
     sales = tables["sales"].drop("row_no")
     assert sales.dtypes == [("id", "bigint"), ("unit.price", "double"), ("note", "string")]
@@ -107,7 +139,11 @@ def test_a_folder_becomes_typed_tables_in_file_order(spark, tmp_path):
         tables.rejected("sales").select("record_no", "verdict", "text"),
         [(3, "bad_number", "word,1,y"), (4, "too_many_fields", "8,1,y,extra")],
     )
-    assert tables["parts"].orderBy("row_no").drop("row_no").collect() == [("x", 1), ("y", 2), ("z", 3)]
+    assert tables["parts"].orderBy("row_no").drop("row_no").collect() == [
+        ("x", 1),
+        ("y", 2),
+        ("z", 3),
+    ]
 
 
 def test_a_folder_without_csv_files_and_a_file_without_header_are_errors(spark, tmp_path):
@@ -123,31 +159,47 @@ def test_drop_folders_are_described_and_bare_ones_reported(spark, tmp_path):
     (root / "c").mkdir()
     assert_rows(
         describe_drop_folders(spark, root, tmp_path / "report"),
-        [("a", name.removesuffix(".csv"), *csv_rules.shape(text)) for name, text in ODD_FILES.items()],
+        [
+            ("a", name.removesuffix(".csv"), *csv_rules.shape(text))
+            for name, text in ODD_FILES.items()
+        ],
     )
     assert_rows(ParquetFolder(spark, tmp_path / "report")["folders_without_csv"], [("b",), ("c",)])
 
 
 def test_headers_are_checked_per_folder(spark, tmp_path):
     payments = ",".join(reversed(DROP_FILES["payments.csv"]))
-    files = {"a/payments.csv": f"z,{payments},B,z\n", "a/orders.csv": "\n", "b/payments.csv": payments.upper()}
+    files = {
+        "a/payments.csv": f"z,{payments},B,z\n",
+        "a/orders.csv": "\n",
+        "b/payments.csv": payments.upper(),
+    }
     found = {
-        (row.folder, row.file_name): row for row in check_drop_folders(spark, lay_out(tmp_path, files)).collect()
+        (row.folder, row.file_name): row
+        for row in check_drop_folders(spark, lay_out(tmp_path, files)).collect()
     }
     assert len(found) == 6
     assert found["a", "payments.csv"][2:] == ("ok", "", "B,z")
-    assert found["a", "orders.csv"][2:] == ("no_header", ",".join(sorted(DROP_FILES["orders.csv"])), "")
+    assert found["a", "orders.csv"][2:] == (
+        "no_header",
+        ",".join(sorted(DROP_FILES["orders.csv"])),
+        "",
+    )
     assert found["a", "reviews.csv"].status == "missing_file"
     assert found["b", "payments.csv"].status == "missing_columns"
 
 
-@pytest.mark.parametrize(("strict", "second"), [(True, ("bad_number", None)), (False, ("ok", "o2"))])
+@pytest.mark.parametrize(
+    ("strict", "second"), [(True, ("bad_number", None)), (False, ("ok", "o2"))]
+)
 def test_columns_are_found_by_name_and_bad_records_quarantined(spark, tmp_path, strict, second):
     content = "payment_value,channel,order_id\n 1e2 ,web,o1\nten,web,o2\n3,web,o3,\n4\n"
     root = lay_out(tmp_path / "drops", {"a/payments.csv": content, "a/payments.csv.bak": content})
     ingested = ingest_drop_files(spark, root, "payments.csv", tmp_path / "out", strict)
     assert_rows(
-        ingested.verdicts().select("record_no", "verdict", "order_id", "payment_type", "payment_value"),
+        ingested.verdicts().select(
+            "record_no", "verdict", "order_id", "payment_type", "payment_value"
+        ),
         [
             (1, "ok", "o1", None, 100.0),
             (2, *second, None, None),
@@ -165,7 +217,12 @@ def test_reports_on_the_delivered_files_agree_with_python(spark, sample_dir):
     }
     assert_rows(
         infer_csv_types(spark, sample_dir),
-        [(*file, *found) for file in files if file[1].endswith(".csv") for found in csv_rules.column_types(files[file])],
+        [
+            (*file, *found)
+            for file in files
+            if file[1].endswith(".csv")
+            for found in csv_rules.column_types(files[file])
+        ],
     )
     checks = check_csv_headers(spark, sample_dir).collect()
     assert len(checks) == 3 * len({folder for folder, _ in files})

@@ -15,8 +15,17 @@ from tests.helpers import NAN, assert_rows
 
 @pytest.fixture
 def rows(spark):
-    values = [(1, "a", None), (4, "a", NAN), (9, "a", 2.0), (5, "A", 1.0), (2, None, 3.0), (7, None, 4.0)]
-    return literal_table(spark, values, "row_no bigint, id string, `unit.price` double").repartition(3)
+    values = [
+        (1, "a", None),
+        (4, "a", NAN),
+        (9, "a", 2.0),
+        (5, "A", 1.0),
+        (2, None, 3.0),
+        (7, None, 4.0),
+    ]
+    return literal_table(
+        spark, values, "row_no bigint, id string, `unit.price` double"
+    ).repartition(3)
 
 
 @pytest.mark.parametrize(
@@ -47,7 +56,9 @@ def test_conflicts_name_the_columns_that_differ(rows):
 
 
 def test_estimate_tells_apart_keys_that_differ_in_where_the_null_is(spark):
-    pairs = literal_table(spark, [("x", None), (None, "x"), (None, "x"), (None, None)], "a string, b string")
+    pairs = literal_table(
+        spark, [("x", None), (None, "x"), (None, "x"), (None, None)], "a string, b string"
+    )
     assert_rows(estimate_duplicates(pairs), [(4, 3, 1)])
     assert_rows(estimate_duplicates(pairs.where("false")), [(0, 0, 0)])
 

@@ -28,11 +28,17 @@ def test_estimated_fences(spark, data_dir):
     rows = quality.approx_outlier_fences(spark, data_dir).collect()
     assert len(rows) == 19
     for row in rows:
-        values = cells.value[(cells.table_name == row.table_name) & (cells.column_name == row.column_name)]
+        values = cells.value[
+            (cells.table_name == row.table_name) & (cells.column_name == row.column_name)
+        ]
         assert row.value_count == len(values)
         assert_near_quantile(row.q1, values, 0.25)
         assert_near_quantile(row.q3, values, 0.75)
-        outside = [value for value in values if not row.lower_fence - 1e-9 <= value <= row.upper_fence + 1e-9]
+        outside = [
+            value
+            for value in values
+            if not row.lower_fence - 1e-9 <= value <= row.upper_fence + 1e-9
+        ]
         assert row.outlier_count == len(outside)
 
 
@@ -53,7 +59,9 @@ def test_estimated_duplicates(spark, data_dir):
     assert sorted(row.table_name for row in rows) == sorted(kept.index)
     for row in rows:
         assert row.distinct_estimate == pytest.approx(kept[row.table_name], rel=0.02, abs=2)
-        assert row.distinct_estimate + row.removed_estimate == row.row_count == sizes[row.table_name]
+        assert row.distinct_estimate + row.removed_estimate == row.row_count == sizes[
+            row.table_name
+        ]
 
 
 def test_estimated_high_spenders(spark, data_dir):
@@ -75,4 +83,6 @@ def test_estimated_active_people(spark, data_dir):
     expected = sorted(run_sql(data_dir, statement("active_people_by_day")).fetchall())
     actual = sorted(analysis.approx_active_customers(spark, data_dir).collect())
     assert [row[:2] for row in actual] == [row[:2] for row in expected]
-    assert [row[2] for row in actual] == pytest.approx([row[2] for row in expected], rel=0.05, abs=2)
+    assert [row[2] for row in actual] == pytest.approx(
+        [row[2] for row in expected], rel=0.05, abs=2
+    )

@@ -32,8 +32,14 @@ def test_joined_rows_inflate_the_features_unless_counted_by_order(spark):
             spark,
             raw_orders=[order("o", "c", time_text())],
             raw_customers=[customer("c", "p")],
-            raw_order_items=[("o", position, "g", "s", time_text(), 1.0, 1.0) for position in (1, 2)],
-            raw_payments=[("o", 1, "card", 1, 10.0), ("o", 2, "card", 4, 30.0), ("o", 3, "card", 1, NAN)],
+            raw_order_items=[
+                ("o", position, "g", "s", time_text(), 1.0, 1.0) for position in (1, 2)
+            ],
+            raw_payments=[
+                ("o", 1, "card", 1, 10.0),
+                ("o", 2, "card", 4, 30.0),
+                ("o", 3, "card", 1, NAN),
+            ],
             raw_reviews=[("r", "o", 5, None, None, time_text(), time_text())],
         )
     )
@@ -50,7 +56,11 @@ def test_the_label_turns_one_second_after_180_days_counted_from_the_latest_usabl
         order("of nobody", "unknown", time_text()),
         undelivered,
     ]
-    history = ExportHistory(exports(spark, raw_orders=orders, raw_customers=[customer("c1", "p1"), customer("c2", "p2")]))
+    history = ExportHistory(
+        exports(
+            spark, raw_orders=orders, raw_customers=[customer("c1", "p1"), customer("c2", "p2")]
+        )
+    )
     assert_rows(label_people(history).drop("last_purchase"), [("p1", 180, 0), ("p2", 180, 1)])
 
 
@@ -82,7 +92,9 @@ def test_features_are_filled_with_the_midpoint_and_scaled_by_the_population_devi
     )
     statistics = FeatureStatistics.fit(rows, features=rows.columns, trim_by=None)
     filled = np.array([1, 2, 3, 10, 2.5])
-    assert_rows(statistics.standardize(rows), [(z, 0.0) for z in (filled - filled.mean()) / filled.std()])
+    assert_rows(
+        statistics.standardize(rows), [(z, 0.0) for z in (filled - filled.mean()) / filled.std()]
+    )
     assert FeatureStatistics.from_table(statistics.to_table(spark), rows.columns) == statistics
 
 
@@ -114,7 +126,9 @@ def test_the_row_split_is_exact_and_weights_churned_training_rows(spark, data_di
 
 
 def test_the_person_split_learns_from_training_people_only(spark, tmp_path, data_dir):
-    actual = plans.person_split_training_set(spark, data_dir, str(tmp_path)).toPandas().set_index(PERSON)
+    actual = (
+        plans.person_split_training_set(spark, data_dir, str(tmp_path)).toPandas().set_index(PERSON)
+    )
     people = run_sql(data_dir, statement("customer_features_by_order")).df().set_index(PERSON)
     assert sorted(actual.index) == sorted(people.index)
     raw = people.loc[actual.index, list(MODEL_FEATURES)]
@@ -122,7 +136,9 @@ def test_the_person_split_learns_from_training_people_only(spark, tmp_path, data
     assert is_test.sum() == math.ceil(len(people) / 5)
 
     q1, q3 = raw[SPENDING][~is_test].quantile([0.25, 0.75])
-    assert is_train.equals(~is_test & raw[SPENDING].between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)))
+    assert is_train.equals(
+        ~is_test & raw[SPENDING].between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+    )
     filled = raw.fillna(raw[is_train].median())
     expected = (filled - filled[is_train].mean()) / filled[is_train].std(ddof=0)
     np.testing.assert_allclose(actual[list(MODEL_FEATURES)], expected, atol=1e-9)
@@ -132,11 +148,17 @@ def test_the_person_split_learns_from_training_people_only(spark, tmp_path, data
     assert set(actual.copies[actual.split == "trimmed"]) == {0}
     assert actual.copies[is_train].sum() == 2 * churned.sum()
     written = ParquetFolder(spark, tmp_path)
-    assert (written["train_set"].count(), written["test_set"].count()) == (2 * churned.sum(), is_test.sum())
+    assert (written["train_set"].count(), written["test_set"].count()) == (
+        2 * churned.sum(),
+        is_test.sum(),
+    )
 
 
 def test_bootstrapped_payments_are_rows_of_the_export(spark, awkward_dir):
-    payments = {row[0]: (row[0], row[1], row[-1]) for row in run_sql(awkward_dir, statement("payment_rows")).fetchall()}
+    payments = {
+        row[0]: (row[0], row[1], row[-1])
+        for row in run_sql(awkward_dir, statement("payment_rows")).fetchall()
+    }
     draws = plans.bootstrap_payments(spark, awkward_dir).collect()
     assert sorted(draw.draw_no for draw in draws) == list(range(1, len(payments) + 1))
     assert all(draw[1:] == payments[draw.row_no] for draw in draws)
@@ -145,7 +167,11 @@ def test_bootstrapped_payments_are_rows_of_the_export(spark, awkward_dir):
 def test_stored_features_follow_new_batches_and_ignore_repeated_ones(spark, tmp_path, awkward_dir):
     joined = materialize(plans.merge_order_rows(spark, awkward_dir))
     is_old = F.col("order_purchase_timestamp") < F.lit(time_text(100)).cast("timestamp_ntz")
-    batches = [("old", joined.where(is_old)), ("none", joined.where("false")), *[("new", joined.where(~is_old))] * 2]
+    batches = [
+        ("old", joined.where(is_old)),
+        ("none", joined.where("false")),
+        *[("new", joined.where(~is_old))] * 2,
+    ]
     table = FeatureTable(spark, tmp_path)
     assert [table.merge(*batch) for batch in batches] == [True, True, True, False]
     assert_matches_sql(table.read(), awkward_dir, statement("customer_features"))

@@ -38,14 +38,26 @@ def test_title_case_agrees_with_python(spark, texts):
 def test_percent_text_rounds_like_python(spark):
     pairs = [(part, whole) for whole in (32, 160, 800, 3) for part in range(whole + 1)]
     table = literal_table(spark, [*pairs, (0, 0)], "part bigint, whole bigint")
-    texts = [text for (text,) in table.select(percent_text(F.col("part"), F.col("whole"))).collect()]
+    texts = [
+        text for (text,) in table.select(percent_text(F.col("part"), F.col("whole"))).collect()
+    ]
     assert texts == [*(f"{part / whole * 100:.2f}%" for part, whole in pairs), None]
 
 
 def test_parse_time_accepts_only_real_times_in_the_one_layout(spark):
-    valid = ["0001-01-01 00:00:00", "9999-12-31 23:59:59", "2024-02-29 12:00:00", "2024-03-10 02:30:00"]
+    valid = [
+        "0001-01-01 00:00:00",
+        "9999-12-31 23:59:59",
+        "2024-02-29 12:00:00",
+        "2024-03-10 02:30:00",
+    ]
     invalid = [
-        *("2023-02-29 12:00:00", "2023-01-01 24:00:00", "2023-01-01 23:59:60", "0000-01-01 00:00:00"),
+        *(
+            "2023-02-29 12:00:00",
+            "2023-01-01 24:00:00",
+            "2023-01-01 23:59:60",
+            "0000-01-01 00:00:00",
+        ),
         *("2023-01-01", "2023-01-01T10:00:00", "2023-1-1 10:00:00", "2023-01-01 10:00:00.5"),
         *("2023-01-01 10:00:00\n", " 2023-01-01 10:00:00", "２０２３-01-01 10:00:00", "now", "", None),
     ]
@@ -55,8 +67,18 @@ def test_parse_time_accepts_only_real_times_in_the_one_layout(spark):
 
 def test_elapsed_days_counts_24_hour_periods_whatever_the_clocks_do(spark):
     end = parse_time(F.lit("2024-03-11 02:30:00"))
-    starts = ["2024-03-10 23:00:00", "2024-03-10 02:30:01", "2024-03-10 02:30:00", "2023-03-11 02:30:00"]
-    assert apply(spark, lambda start: elapsed_days(parse_time(start), end), starts) == [0, 0, 1, 366]
+    starts = [
+        "2024-03-10 23:00:00",
+        "2024-03-10 02:30:01",
+        "2024-03-10 02:30:00",
+        "2023-03-11 02:30:00",
+    ]
+    assert apply(spark, lambda start: elapsed_days(parse_time(start), end), starts) == [
+        0,
+        0,
+        1,
+        366,
+    ]
 
 
 def test_times_survive_the_trip_through_seconds(spark):
@@ -66,7 +88,9 @@ def test_times_survive_the_trip_through_seconds(spark):
         datetime(2024, 3, 10, 2, 30, 0, 123_457),
         None,
     ]
-    assert apply(spark, lambda time: from_seconds(to_seconds(time)), times, "timestamp_ntz") == times
+    assert apply(
+        spark, lambda time: from_seconds(to_seconds(time)), times, "timestamp_ntz"
+    ) == times
 
 
 def test_parse_number_is_stricter_than_a_cast(spark):

@@ -31,7 +31,9 @@ def test_spark_can_split_a_hot_key_even_if_the_other_side_was_just_grouped(spark
     )
     table = spark.range(60_000).groupBy(F.col("id").cast("string").alias("key")).count()
     assert "skew=true" not in final_plan(rows.join(table, "key", "left"))
-    assert "skew=true" in final_plan(lookup(rows, table, "key").groupBy("key", "count").agg(F.max("payload")))
+    assert "skew=true" in final_plan(
+        lookup(rows, table, "key").groupBy("key", "count").agg(F.max("payload"))
+    )
 
 
 @pytest.mark.parametrize("listed_keys", [0, 10])
@@ -44,9 +46,13 @@ def test_keep_keys_gives_the_same_rows_as_a_filter_and_as_a_join(spark, listed_k
 
 def family(spark, sizes):
     """Parents, and two child tables with the given numbers of rows per parent."""
-    counts = literal_table(spark, [(key, *pair) for key, pair in enumerate(sizes)], "id int, xs bigint, ys bigint")
+    counts = literal_table(
+        spark, [(key, *pair) for key, pair in enumerate(sizes)], "id int, xs bigint, ys bigint"
+    )
     children = {
-        name: counts.where(F.col(name) > 0).select("id", F.explode(F.sequence(F.lit(1), name)).alias(name[0]))
+        name: counts.where(F.col(name) > 0).select(
+            "id", F.explode(F.sequence(F.lit(1), name)).alias(name[0])
+        )
         for name in ("xs", "ys")
     }
     return counts.select("id"), children, counts

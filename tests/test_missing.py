@@ -13,7 +13,9 @@ from tests.helpers import NAN, assert_rows
 
 @pytest.fixture
 def rows(spark):
-    return literal_table(spark, [(1.0, ""), (NAN, " "), (None, None), (4.0, "x")], "price double, note string")
+    return literal_table(
+        spark, [(1.0, ""), (NAN, " "), (None, None), (4.0, "x")], "price double, note string"
+    )
 
 
 def test_nan_is_missing_and_blank_text_is_not(rows):
@@ -25,14 +27,22 @@ def test_nan_is_missing_and_blank_text_is_not(rows):
 def test_an_empty_table_still_lists_its_columns(rows):
     empty = rows.where("false")
     assert_rows(missing_profile(empty), [("price", 0, 0, None), ("note", 0, 0, None)])
-    assert_rows(describe_columns(empty), [("price", 1, "double", 0, 2, 0), ("note", 2, "string", 0, 2, 0)])
+    assert_rows(
+        describe_columns(empty), [("price", 1, "double", 0, 2, 0), ("note", 2, "string", 0, 2, 0)]
+    )
 
 
 def test_gaps_take_the_midpoint_of_their_own_group(spark):
     early, late = datetime(2024, 3, 9, 14), datetime(2024, 3, 10, 14, 0, 1)
     rows = literal_table(
         spark,
-        [("a", early, 1.0), ("a", late, 2.0), ("a", None, NAN), ("b", None, None), (None, early, 5.0)],
+        [
+            ("a", early, 1.0),
+            ("a", late, 2.0),
+            ("a", None, NAN),
+            ("b", None, None),
+            (None, early, 5.0),
+        ],
         "status string, time timestamp_ntz, price double",
     )
     assert_rows(

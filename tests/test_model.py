@@ -1,10 +1,10 @@
 """Training, saving and applying models, with few trees so that the tests stay short."""
 
 import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -15,9 +15,10 @@ from lapsewise.features.customers import customer_features_by_order
 from lapsewise.features.history import FEATURE_INPUTS, ExportHistory
 from lapsewise.features.orders import summarize_orders
 from lapsewise.features.person_split import split_people
-from lapsewise.features.statistics import FeatureStatistics
+from lapsewise.features.statistics import FeatureStatistics, FeatureSummary
 from lapsewise.model import validation
 from lapsewise.model.boosting import Booster, BoostingSettings, LossCurve, measure_losses
+from lapsewise.model.churn_model import preparation_stages
 from lapsewise.model.evaluation import loss_of
 from lapsewise.model.retraining import RETRAINING_EXPORTS, retrain_on_deliveries
 from lapsewise.model.store import ModelStore
@@ -29,7 +30,7 @@ from lapsewise.sources.parquet import ParquetFolder
 from lapsewise.streaming.churn import ChurnScores
 from lapsewise.streaming.job import read_inbox
 from tests.helpers import area_under_roc, assert_matches_sql, assert_rows, run_sql
-from tests.marketplace import customer, exports, order, time_text
+from tests.marketplace import customer, exports, order, time_text, write_exports
 
 SMALL = BoostingSettings(max_trees=8, patience=3)
 
@@ -64,7 +65,9 @@ def test_the_curve_ends_when_patience_runs_out(losses, length, best):
     assert (len(curve.losses), curve.best_size) == (length, best)
 
 
-def test_leading_trees_are_the_smaller_model_and_have_the_loss_on_the_curve(spark, planted, tmp_path):
+def test_leading_trees_are_the_smaller_model_and_have_the_loss_on_the_curve(
+    spark, planted, tmp_path
+):
     rows, statistics = planted
     settings = replace(SMALL, feature_share=1.0)
     train, held_out = rows.where("id % 4 > 0"), rows.where("id % 4 = 0")
@@ -88,10 +91,20 @@ def test_leading_trees_are_the_smaller_model_and_have_the_loss_on_the_curve(spar
 def test_the_first_budget_of_trees_does_not_change_the_model(planted):
     rows, statistics = planted
     people = rows.withColumn(PERSON, F.col("id").cast("string"))
-    small, large = (validation.fit_on_people(people, statistics, SMALL, budget) for budget in (2, 8))
+    small, large = (
+        validation.fit_on_people(people, statistics, SMALL, budget) for budget in (2, 8)
+    )
     assert_rows(small.score(rows), large.score(rows))
 
 
+def test_rounding_stays_within_half_a_step_and_makes_the_distinct_vectors_level_off(spark):
+    rows = spark.range(-100_000, 100_000).selectExpr("id / 7 AS amount")
+    unscaled = FeatureStatistics((FeatureSummary("amount", 1, 0, 0.0, 0.0, 1.0),))
+    rounded = preparation_stages(unscaled)[0].transform(rows)
+    assert rounded.where("abs(scaled_amount - amount) > 0.0051 * abs(amount)").isEmpty()
+    assert rounded.select("scaled_amount").distinct().count() < 1600
+
+
 def test_an_empty_class_and_an_absent_model_are_errors(spark, planted, tmp_path):
     rows, statistics = planted
     with pytest.raises(TrainingDataError, match="is_churned 1"):
@@ -116,7 +129,9 @@ def test_the_saved_reports_agree_with_the_predictions(spark, sample_dir, model_p
         report.select("support", "predicted", "accuracy", "test_rows"),
         [(frame.is_churned.sum(), frame.prediction.sum(), accuracy, test_rows)],
     )
-    loss = -np.log(np.where(frame.is_churned == 1, frame.churn_probability, 1 - frame.churn_probability)).mean()
+    loss = -np.log(
+        np.where(frame.is_churned == 1, frame.churn_probability, 1 - frame.churn_probability)
+    ).mean()
     best = models.boosting_loss_curve(spark, sample_dir, model_path).where("is_best")
     assert_rows(best, [(store.load().tree_count, loss, True, test_rows)])
     counts = store.report("row_counts").first()
@@ -124,30 +139,59 @@ def test_the_saved_reports_agree_with_the_predictions(spark, sample_dir, model_p
     assert counts.train_rows == funnel["balanced"] - test_rows
 
 
+def test_the_leakage_audit_describes_the_split_that_training_uses(spark, sample_dir, model_path):
+    store = ModelStore(spark, model_path)
+    all_rows = Counter(
+        row[PERSON] for row in features.build_training_set(spark, sample_dir).collect()
+    )
+    people = store.report("test_people").toPandas()
+    people["leaked"] = people.copies.where(people[PERSON].map(all_rows) > people.copies)
+    counts = people.groupby("is_churned")[["copies", "leaked"]]
+    expected = [
+        (label, *side.count(), *side.sum(), side.leaked.sum() / side.copies.sum())
+        for label, side in counts
+    ]
+    assert_rows(features.split_leakage_audit(spark, sample_dir), expected)
+    assert_rows(store.report("leakage"), expected)
+
+
 def test_the_model_is_saved_with_its_statistics_as_a_plain_pipeline(spark, sample_dir, model_path):
     store = ModelStore(spark, model_path)
-    assert_matches_sql(store.report("feature_statistics"), sample_dir, statement("feature_statistics"))
-    pipeline = PipelineModel.load(f"{model_path}/versions/{store.journal.entry()['folder']}/pipeline")
+    assert_matches_sql(
+        store.report("feature_statistics"), sample_dir, statement("feature_statistics")
+    )
+    pipeline = PipelineModel.load(
+        f"{model_path}/versions/{store.journal.entry()['folder']}/pipeline"
+    )
     people = store.report("test_people")
     assert_rows(
-        pipeline.transform(people).select(PERSON, "prediction"), store.load().score(people).select(PERSON, "prediction")
+        pipeline.transform(people).select(PERSON, "prediction"),
+        store.load().score(people).select(PERSON, "prediction"),
     )
 
 
 def test_importance_is_the_rise_in_loss_without_a_feature(spark, sample_dir, model_path):
     store = ModelStore(spark, model_path)
     model, people = store.load(), store.report("test_people")
-    ranking = models.churn_feature_importance(spark, sample_dir, model_path).orderBy("importance_rank").collect()
-    assert [row.importance for row in ranking] == sorted((row.importance for row in ranking), reverse=True)
+    ranking = models.churn_feature_importance(spark, sample_dir, model_path).orderBy(
+        "importance_rank"
+    ).collect()
+    assert [row.importance for row in ranking] == sorted(
+        (row.importance for row in ranking), reverse=True
+    )
     assert sorted(row.feature for row in ranking) == sorted(MODEL_FEATURES)
     top = ranking[0]
     mean = model.statistics.summaries[MODEL_FEATURES.index(top.feature)].mean_value
     assert top.base_loss == pytest.approx(loss_of(model, people))
-    assert top.masked_loss == pytest.approx(loss_of(model, people.withColumn(top.feature, F.lit(mean))))
+    assert top.masked_loss == pytest.approx(
+        loss_of(model, people.withColumn(top.feature, F.lit(mean)))
+    )
     assert top.importance > 0
 
 
-def test_everybody_is_scored_alike_in_a_batch_and_in_a_stream(spark, sample_dir, model_path, tmp_path):
+def test_everybody_is_scored_alike_in_a_batch_and_in_a_stream(
+    spark, sample_dir, model_path, tmp_path
+):
     people = features.customer_features(spark, sample_dir)
     scores = models.score_with_saved_model(spark, sample_dir, model_path)
     assert_rows(scores.select(PERSON, *MODEL_FEATURES), people.select(PERSON, *MODEL_FEATURES))
@@ -166,7 +210,9 @@ def test_the_model_ranks_people_that_it_has_never_seen(spark, sample_dir, tmp_pa
     store = ModelStore(spark, tmp_path)
     validation.train_on_split(split, store, SMALL)
     assert area_under_roc(store.load().score(split.side("test"))) > 0.7
-    assert store.report("class_report").where("label = 'macro avg'").first().support == split.side("test").count()
+    assert store.report("class_report").where("label = 'macro avg'").first().support == split.side(
+        "test"
+    ).count()
 
 
 def test_cross_validation_chooses_the_depth_with_the_lowest_mean_loss(spark, sample_dir):
@@ -174,20 +220,32 @@ def test_cross_validation_chooses_the_depth_with_the_lowest_mean_loss(spark, sam
     trials = validation.cross_validate_depths(people, depths=(1, 3), trees=4).toPandas()
     assert len(trials) == 6
     assert trials.test_people.sum() == 2 * people.count()
-    assert set(trials.max_depth[trials.is_chosen]) == {trials.groupby("max_depth").log_loss.mean().idxmin()}
+    assert set(trials.max_depth[trials.is_chosen]) == {
+        trials.groupby("max_depth").log_loss.mean().idxmin()
+    }
     assert trials.log_loss[trials.is_chosen].mean() < 0.58
 
 
 def test_a_snapshot_sees_orders_before_the_cutoff_and_labels_by_those_after(spark):
-    purchases = [("gone", 180, 1), ("gone", 300, 0), ("back", 300, 0), ("back", 180, 0), ("new", 0, 0)]
+    purchases = [
+        ("gone", 180, 1),
+        ("gone", 300, 0),
+        ("back", 300, 0),
+        ("back", 180, 0),
+        ("new", 0, 0),
+    ]
     history = ExportHistory(
         exports(
             spark,
-            raw_orders=[order(f"o{n}", who, time_text(*ago)) for n, (who, *ago) in enumerate(purchases)],
+            raw_orders=[
+                order(f"o{n}", who, time_text(*ago)) for n, (who, *ago) in enumerate(purchases)
+            ],
             raw_customers=[customer(who, who) for who in ("gone", "back", "new")],
         )
     )
-    people = validation.snapshot(summarize_orders(history), F.lit(time_text(180)).cast("timestamp_ntz"))
+    people = validation.snapshot(
+        summarize_orders(history), F.lit(time_text(180)).cast("timestamp_ntz")
+    )
     assert_rows(people, [("gone", 2, None, None, None, 1), ("back", 1, None, None, None, 0)])
 
 
@@ -198,16 +256,28 @@ def test_the_backtest_foresees_churn_better_than_chance(spark, sample_dir):
     assert area_under_roc(scores) > 0.55
 
 
-def test_retraining_keeps_every_version_and_promotes_only_a_better_one(spark, sample_dir, tmp_path):
+def delivery_of_people(numbers: range) -> dict[str, list[tuple]]:
+    """People who churn if they pay little or give a bad score, which one split cannot express."""
+    tables = {name: [] for name in RETRAINING_EXPORTS}
+    for n in numbers:
+        amount, score = (20.0, 90.0)[n % 2], (1, 5, 5)[n % 3]
+        bought = time_text(300 if amount < 50 or score == 1 else 0)
+        tables["raw_orders"].append(order(f"o{n}", f"c{n}", bought))
+        tables["raw_customers"].append(customer(f"c{n}", f"p{n}"))
+        tables["raw_payments"].append((f"o{n}", 1, "card", 1, amount))
+        tables["raw_reviews"].append((f"r{n}", f"o{n}", score, None, None, bought, bought))
+    return tables
+
+
+def test_retraining_keeps_every_version_and_promotes_only_a_better_one(spark, tmp_path):
     stump = BoostingSettings(max_trees=1, max_depth=1)
     for part, settings in enumerate([stump, SMALL, stump]):
-        (tmp_path / "in" / f"day-{part}").mkdir(parents=True)
-        for name in RETRAINING_EXPORTS:
-            rows = pq.read_table(f"{sample_dir}/{name}.parquet").sort_by("row_no")
-            size = math.ceil(len(rows) / 3)
-            pq.write_table(rows.slice(part * size, size), tmp_path / "in" / f"day-{part}" / f"{name}.parquet")
+        people = range(200 * part, 200 * (part + 1))
+        write_exports(tmp_path / "in" / f"day-{part}", delivery_of_people(people))
         retrain_on_deliveries(spark, tmp_path / "in", tmp_path / "model", settings)
-    versions = retrain_on_deliveries(spark, tmp_path / "in", tmp_path / "model").orderBy("version").collect()
+    versions = retrain_on_deliveries(spark, tmp_path / "in", tmp_path / "model").orderBy(
+        "version"
+    ).collect()
     assert [version.promoted for version in versions] == [True, True, False]
     assert versions[0].people < versions[1].people < versions[2].people
     assert versions[2].log_loss > versions[2].current_log_loss

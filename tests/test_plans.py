@@ -18,7 +18,10 @@ JOBS = {
 }
 ON_EXPORTS = [name for name in JOBS if name != "order_ledger_churn"]
 # Python in the row path, joins without a key, and a window over a whole table.
-UNSCALABLE = r"EvalPython|InPandas|CartesianProduct|NestedLoopJoin|Window .*\n.*Sort .*\n.*\n.*SinglePartition"
+UNSCALABLE = (
+    r"EvalPython|InPandas|CartesianProduct|NestedLoopJoin"
+    r"|Window .*\n.*Sort .*\n.*\n.*SinglePartition"
+)
 
 
 @pytest.mark.parametrize("name", ON_EXPORTS)
@@ -29,7 +32,9 @@ def test_a_job_gives_what_its_statement_says_with_a_plan_that_scales(spark, data
 
 
 def test_a_plain_order_ledger_is_labelled(spark, sample_dir):
-    assert_matches_sql(features.order_ledger_churn(spark, sample_dir), sample_dir, statement("order_ledger_churn"))
+    assert_matches_sql(
+        features.order_ledger_churn(spark, sample_dir), sample_dir, statement("order_ledger_churn")
+    )
 
 
 @pytest.mark.parametrize(
@@ -49,6 +54,10 @@ def test_a_plain_order_ledger_is_labelled(spark, sample_dir):
         (analysis.approx_active_customers, 0),
         (analysis.feature_contrast, 6),
         (analysis.rule_class_report, 0),
+        (analysis.repurchase_curve, 0),
+        (analysis.feature_drift, 0),
+        (cleaning.clean_orders, 0),
+        (cleaning.clean_products, 0),
     ],
 )
 def test_reports_on_empty_exports_keep_their_fixed_lines(spark, tmp_path, job, row_count):

@@ -38,8 +38,12 @@ def test_narrowing_keeps_weighted_group_quantiles_exact(spark, values_per_task):
         None: [chance.gauss(0, 1) for _ in range(400)],
         "single": [4.0],
     }
-    weights = {name: [1 + index % 3 for index in range(len(values))] for name, values in groups.items()}
-    rows = [(name, *pair) for name in groups for pair in zip(groups[name], weights[name], strict=True)]
+    weights = {
+        name: [1 + index % 3 for index in range(len(values))] for name, values in groups.items()
+    }
+    rows = [
+        (name, *pair) for name in groups for pair in zip(groups[name], weights[name], strict=True)
+    ]
     rows += [("ties", None, 500), ("empty", None, 1)]
     table = literal_table(spark, rows, "name string, x double, repeats bigint")
     distribution = Distribution(table, F.col("x"), ["name"], F.col("repeats"), values_per_task)
@@ -63,7 +67,9 @@ def test_an_early_stop_stays_within_the_rank_error(spark):
 
 
 @pytest.mark.parametrize(("last", "is_outlier"), [(7.0, False), (7.0 + 1e-10, False), (8.0, True)])
-def test_a_value_on_a_fence_is_kept_and_a_missing_one_is_neither_kept_nor_listed(spark, last, is_outlier):
+def test_a_value_on_a_fence_is_kept_and_a_missing_one_is_neither_kept_nor_listed(
+    spark, last, is_outlier
+):
     table = numbers(spark, [1.0, 2.0, 3.0, 4.0, last, None, NAN])
     assert remove_outliers(table, "x").count() == 5 - is_outlier
     assert_rows(NumericColumns({"t": table}).outliers(), [("t", "x", 4, last, "high")] * is_outlier)

@@ -46,7 +46,8 @@ def test_rows_are_numbered_without_gaps(spark):
 
 
 @pytest.mark.parametrize(
-    ("size", "share", "test_rows"), [(0, 0.2, 0), (1, 0.2, 1), (11, 0.2, 3), (100, 0.07, 7), (5001, 0.2, 1001), (9, 1, 9)]
+    ("size", "share", "test_rows"),
+    [(0, 0.2, 0), (1, 0.2, 1), (11, 0.2, 3), (100, 0.07, 7), (5001, 0.2, 1001), (9, 1, 9)],
 )
 def test_a_split_is_complete_and_rounds_the_test_size_up(spark, size, share, test_rows):
     rows = split_rows(spark.range(size), ["id"], share).collect()
@@ -61,7 +62,9 @@ def test_a_split_by_identity_survives_growth(spark):
 
 
 def test_lower_folds_take_the_remainder(spark):
-    assert_rows(deal_folds(spark.range(11), ["id"], 3).groupBy("fold").count(), [(1, 4), (2, 4), (3, 3)])
+    assert_rows(
+        deal_folds(spark.range(11), ["id"], 3).groupBy("fold").count(), [(1, 4), (2, 4), (3, 3)]
+    )
 
 
 def test_bootstrap_draws_are_uniform_and_independent(spark):
@@ -95,11 +98,15 @@ def test_an_empty_class_or_table_is_an_error(spark):
 
 def test_class_weights_even_out_the_classes(spark):
     rows = labelled(spark, [0, 0, 0, 1])
-    assert_rows(rows.select(class_weight("label", class_sizes(rows, "label"))), zip([1.0, 1.0, 1.0, 3.0]))
+    assert_rows(
+        rows.select(class_weight("label", class_sizes(rows, "label"))), zip([1.0, 1.0, 1.0, 3.0])
+    )
 
 
 def test_a_row_with_many_copies_is_expanded_by_several_tasks(spark):
     sizes = {"none": 0, "one": 1, "full run": 10, "many": 1005}
-    copies = repeat_rows(literal_table(spark, sizes.items(), "id string, n bigint"), "n", copies_per_task=10)
+    copies = repeat_rows(
+        literal_table(spark, sizes.items(), "id string, n bigint"), "n", copies_per_task=10
+    )
     assert_rows(copies, [(name, copy + 1) for name, size in sizes.items() for copy in range(size)])
     assert copies.where("id = 'many'").select(F.spark_partition_id()).distinct().count() > 4

@@ -1,6 +1,4 @@
-"""Stored tables survive failed writes and repeated batches, and nothing of the user's is deleted."""
-
-from pathlib import Path
+"""Stored tables survive failed writes and repeated batches, and no user's file is deleted."""
 
 import pandas as pd
 import pytest
@@ -26,7 +24,9 @@ SCHEMA = "name string, amount bigint"
 
 def failing(spark):
     """Rows that fail while a task is writing them."""
-    return spark.range(1).selectExpr("'x' AS name", "bigint(if(id = 0, raise_error('stop'), 1)) AS amount")
+    return spark.range(1).selectExpr(
+        "'x' AS name", "bigint(if(id = 0, raise_error('stop'), 1)) AS amount"
+    )
 
 
 def test_only_entries_with_the_exact_suffix_are_tables(spark, tmp_path):
@@ -35,7 +35,10 @@ def test_only_entries_with_the_exact_suffix_are_tables(spark, tmp_path):
     for stray in ("old.PARQUET", "notes.txt", "a.csv"):
         (tmp_path / stray).write_text("not a table")
     tables = ParquetFolder(spark, tmp_path)
-    assert {name: rows.columns for name, rows in tables.items()} == {"file": ["a"], "folder": ["id"]}
+    assert {name: rows.columns for name, rows in tables.items()} == {
+        "file": ["a"],
+        "folder": ["id"],
+    }
     with pytest.raises(InputError, match=r"old\.parquet, other\.parquet"):
         tables.require(["file", "old", "other"])
 
@@ -51,7 +54,9 @@ def test_a_table_is_replaced_whole_or_not_at_all_and_the_old_one_is_kept(spark,
     with pytest.raises(PySparkException):
         write_table(failing(spark), tmp_path, "t")
     assert_rows(ParquetFolder(spark, tmp_path)["t"], [("old", 1)])
-    assert_rows(write_table(literal_table(spark, [("new", 2)], SCHEMA), tmp_path, "t"), [("new", 2)])
+    assert_rows(
+        write_table(literal_table(spark, [("new", 2)], SCHEMA), tmp_path, "t"), [("new", 2)]
+    )
     (replaced,) = (tmp_path / "_replaced").iterdir()
     assert_rows(spark.read.parquet(str(replaced)), [("old", 1)])
 
@@ -83,14 +88,19 @@ def test_rows_are_counted_even_if_spark_finds_out_early_that_there_are_none(spar
 def test_merges_add_up_with_few_parts_and_old_versions_stay_readable(spark, tmp_path):
     def open_table():
         return VersionedTable(
-            spark, tmp_path, SCHEMA, lambda rows: rows.groupBy("name").agg(F.sum("amount").alias("amount"))
+            spark,
+            tmp_path,
+            SCHEMA,
+            lambda rows: rows.groupBy("name").agg(F.sum("amount").alias("amount")),
         )
 
     assert open_table().read().isEmpty()
     part_counts = []
     for batch in range(1, 8):
         table = open_table()
-        assert table.merge(f"day/{batch}*", literal_table(spark, [("all", batch), (f"n{batch}", 1)], SCHEMA))
+        assert table.merge(
+            f"day/{batch}*", literal_table(spark, [("all", batch), (f"n{batch}", 1)], SCHEMA)
+        )
         part_counts.append(len(table.journal.entry()["parts"]))
     assert part_counts == [1, 1, 2, 1, 2, 2, 3]
     assert not table.merge("day/2*", literal_table(spark, [("all", 100)], SCHEMA))
@@ -103,7 +113,9 @@ def test_merges_add_up_with_few_parts_and_old_versions_stay_readable(spark, tmp_
 
 
 def test_an_appended_batch_counts_once_and_only_when_whole(spark, tmp_path):
-    table, rows = AppendedTable(spark, tmp_path / "t", SCHEMA), literal_table(spark, [("a", 1)], SCHEMA)
+    table, rows = AppendedTable(spark, tmp_path / "t", SCHEMA), literal_table(
+        spark, [("a", 1)], SCHEMA
+    )
     assert table.read().isEmpty()
     with pytest.raises(PySparkException):
         table.append("1", rows.unionByName(failing(spark)))
