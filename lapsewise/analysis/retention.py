@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from lapsewise.features.history import History
 from lapsewise.functions.times import month_of
-from lapsewise.schema import PERSON, PURCHASED
+from lapsewise.schema import CUSTOMER, PERSON, PURCHASED
 
 
 def cohort_retention(history: History) -> DataFrame:
     """Per month of first purchase and later month with a sale: the cohort's buyers and orders."""
     months = (
-        history.purchases_of_people()
-        .groupBy(PERSON, month_of(F.col(PURCHASED)).alias("month"))
+        history.purchases.groupBy(CUSTOMER, month_of(F.col(PURCHASED)).alias("month"))
         .count()
+        .transform(history.with_person)
+        .groupBy(PERSON, "month")
+        .agg(F.sum("count").alias("count"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy(PERSON)))
     )
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
@@ -42,8 +44,10 @@ def repurchase_curve(history: History) -> DataFrame:
     next_day = F.lead("day").over(in_time_order)
     is_first = F.row_number().over(in_time_order) == 1
     pauses = (
-        history.purchases_of_people()
-        .select(PERSON, F.col(PURCHASED).cast("date").alias("day"))
+        history.purchases.select(CUSTOMER, F.col(PURCHASED).cast("date").alias("day"))
+        .distinct()
+        .transform(history.with_person)
+        .select(PERSON, "day")
         .distinct()
         .select(
             F.when(is_first, "first").otherwise("repeat").alias("purchase"),

@@ -16,14 +16,23 @@ from lapsewise.cleaning.tables import (
     UNKNOWN_CATEGORY,
 )
 from lapsewise.features.history import ExportHistory, History
-from lapsewise.features.labels import LAST_PURCHASE, label_people, recency_and_label
+from lapsewise.features.labels import LAST_PURCHASE, recency_and_label
 from lapsewise.features.orders import summarize_orders
 from lapsewise.functions.aggregates import total
 from lapsewise.functions.times import to_seconds
 from lapsewise.operators.imputation import group_medians
 from lapsewise.operators.joins import lookup
 from lapsewise.operators.missing import drop_incomplete
-from lapsewise.schema import DELIVERED, ENGLISH_CATEGORY, LABEL, ORDER, PERSON, PROMISED, PURCHASED
+from lapsewise.schema import (
+    CUSTOMER,
+    DELIVERED,
+    ENGLISH_CATEGORY,
+    LABEL,
+    ORDER,
+    PERSON,
+    PROMISED,
+    PURCHASED,
+)
 from lapsewise.sources.scratch import materialize
 
 
@@ -42,9 +51,22 @@ def _people_by_latest_order(history: History, *details: str, **values: Column) -
 
     Among orders placed at the same time, the one with the smallest id counts.
     """
-    wanted = F.struct(*details, *(value.alias(name) for name, value in values.items()))
-    latest = F.min_by(wanted, F.struct(-to_seconds(F.col(PURCHASED)), ORDER)).alias("latest")
-    return label_people(history, latest, details=details).select(LABEL, "latest.*")
+    latest_first = F.struct(
+        -to_seconds(F.col(PURCHASED)),
+        ORDER,
+        F.col(PURCHASED).alias(LAST_PURCHASE),
+        *(value.alias(name) for name, value in values.items()),
+    )
+    _, label = recency_and_label(history.as_of)
+    return (
+        history.purchases.groupBy(CUSTOMER)
+        .agg(F.min(latest_first).alias("latest"))
+        .transform(history.with_person, *details)
+        .groupBy(PERSON)
+        .agg(F.min(F.struct("latest.*", *details)).alias("latest"))
+        .select("latest.*")
+        .select(label, *details, *values)
+    )
 
 
 def _buyer_labels(orders: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ such a period, so nothing is lost, and the window sees at most one row per perio
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.features.history import History
 from lapsewise.features.labels import IDLE_DAYS, LAST_PURCHASE, is_long_pause
 from lapsewise.functions.times import period_no
-from lapsewise.schema import PERSON, PURCHASED
+from lapsewise.schema import CUSTOMER, PERSON, PURCHASED
 
 FIRST_PURCHASE = "first_purchase"
 
@@ -23,15 +24,22 @@ def _span() -> list[Column]:
     ]
 
 
-def spell_parts(purchases: DataFrame, idle_days: int = IDLE_DAYS) -> DataFrame:
-    """Per person and period of ``idle_days``: first_purchase, last_purchase and order_count."""
+def _per_period(parts: DataFrame, key: str, idle_days: int) -> DataFrame:
+    period = period_no(F.col(FIRST_PURCHASE), idle_days).alias("period")
+    return parts.groupBy(key, period).agg(*_span()).drop("period")
+
+
+def spell_parts(purchases: DataFrame, idle_days: int = IDLE_DAYS, key: str = PERSON) -> DataFrame:
+    """Per key and period of ``idle_days``: first_purchase, last_purchase and order_count."""
     time = F.col(PURCHASED)
-    return (
-        purchases.withColumns({FIRST_PURCHASE: time, LAST_PURCHASE: time, "order_count": F.lit(1)})
-        .groupBy(PERSON, period_no(time, idle_days).alias("period"))
-        .agg(*_span())
-        .drop("period")
-    )
+    single = {FIRST_PURCHASE: time, LAST_PURCHASE: time, "order_count": F.lit(1)}
+    return _per_period(purchases.withColumns(single), key, idle_days)
+
+
+def parts_of_people(history: History, idle_days: int = IDLE_DAYS) -> DataFrame:
+    """The :func:`spell_parts` of everybody in a history."""
+    of_customers = spell_parts(history.purchases, idle_days, CUSTOMER)
+    return _per_period(history.with_person(of_customers), PERSON, idle_days)
 
 
 def unite_spells(parts: DataFrame, idle_days: int = IDLE_DAYS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.analysis.spells import (
     FIRST_PURCHASE,
-    spell_parts,
+    parts_of_people,
     unite_spells,
     with_next_purchase,
     with_outcome,
@@ -17,7 +17,7 @@ from lapsewise.features.labels import IDLE_DAYS, LAST_PURCHASE, is_long_pause
 from lapsewise.functions.aggregates import total
 from lapsewise.functions.times import days, month_of
 from lapsewise.operators.columns import one_row_each
-from lapsewise.schema import PERSON, PURCHASED
+from lapsewise.schema import CUSTOMER, PERSON, PURCHASED
 from lapsewise.sources.scratch import materialize
 
 IDLE_DAY_CHOICES = (30, 60, 90, 180, 270, 365)
@@ -27,7 +27,7 @@ _SKETCH_BITS = 14
 
 def sweep_idle_days(history: History, choices: Sequence[int] = IDLE_DAY_CHOICES) -> DataFrame:
     """Per idle period: who would count as churned, and who once came back after such a pause."""
-    parts = with_next_purchase(spell_parts(history.purchases_of_people(), min(choices)))
+    parts = with_next_purchase(parts_of_people(history, min(choices)))
     people = parts.groupBy(PERSON).agg(
         F.max(LAST_PURCHASE).alias(LAST_PURCHASE),
         F.max(F.col("next_purchase") - F.col(LAST_PURCHASE)).alias("longest_pause"),
@@ -53,7 +53,7 @@ def monthly_churn(history: History, idle_days: int = IDLE_DAYS) -> DataFrame:
     People are not judged month by month. Each spell yields at most two events, its start and its
     lapse, and the months are running totals of the event counts.
     """
-    spells = unite_spells(spell_parts(history.purchases_of_people(), idle_days), idle_days)
+    spells = unite_spells(parts_of_people(history, idle_days), idle_days)
     # The month whose last second is the first to lie more than the idle period after the spell.
     lapse = month_of(F.col(LAST_PURCHASE) + days(idle_days) + F.expr("INTERVAL '1' SECOND"))
     comeback = month_of(F.col("next_purchase"))
@@ -106,10 +106,12 @@ def estimate_active_people(history: History, idle_days: int = IDLE_DAYS) -> Data
     """
     day = F.col("day")
     daily = materialize(
-        history.purchases_of_people()
-        .groupBy(F.unix_date(F.col(PURCHASED).cast("date")).alias("day"))
+        history.purchases.groupBy(CUSTOMER, F.unix_date(F.col(PURCHASED).cast("date")).alias("day"))
+        .count()
+        .transform(history.with_person)
+        .groupBy("day")
         .agg(
-            F.count("*").alias("order_count"),
+            F.sum("count").alias("order_count"),
             F.hll_sketch_agg(F.xxhash64(PERSON), _SKETCH_BITS).alias("buyers"),
         )
     )

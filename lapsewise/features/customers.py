@@ -1,7 +1,7 @@
 """Customer features, in two steps: totals per person, and features from the totals.
 
-Totals are counts and sums, so those of separate batches can be added up. The orders without a
-person have a row of totals too, because they help to say when "now" is.
+Totals are counts and sums, so those of separate customer records or batches can be added up. The
+orders without a person may have a row of totals too, because they help to say when "now" is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from lapsewise.cleaning.tables import PAYMENTS, REVIEWS
 from lapsewise.features.history import History
 from lapsewise.features.labels import IDLE_DAYS, LAST_PURCHASE, latest_purchase, recency_and_label
-from lapsewise.features.orders import joined_rows, summarize_orders
+from lapsewise.features.orders import joined_rows, summarize_purchases
 from lapsewise.schema import (
+    CUSTOMER,
     INSTALLMENTS,
     ORDER_COUNT,
     PERSON,
@@ -34,12 +35,12 @@ ADDITIVE_TOTALS = {
 }
 
 
-def _totals(rows: DataFrame, time: str, amounts: dict[str, Column]) -> DataFrame:
+def _totals(rows: DataFrame, key: str, time: str, amounts: dict[str, Column]) -> DataFrame:
     sums = [F.sum(amounts[name].cast(kind)).alias(name) for name, kind in ADDITIVE_TOTALS.items()]
-    return rows.groupBy(PERSON).agg(F.max(time).alias(LAST_PURCHASE), *sums)
+    return rows.groupBy(key).agg(F.max(time).alias(LAST_PURCHASE), *sums)
 
 
-def row_weighted_totals(orders: DataFrame) -> DataFrame:
+def row_weighted_totals(orders: DataFrame, key: str = PERSON) -> DataFrame:
     """The totals over the rows of the wide join, computed from the order summaries."""
     per_payment, per_review = joined_rows(per=PAYMENTS), joined_rows(per=REVIEWS)
     amounts = {
@@ -51,7 +52,7 @@ def row_weighted_totals(orders: DataFrame) -> DataFrame:
         "review_count": F.col("review_count") * per_review,
         "score_sum": F.col("score_sum") * per_review,
     }
-    return _totals(orders, PURCHASED, amounts)
+    return _totals(orders, key, PURCHASED, amounts)
 
 
 def totals_of_rows(rows: DataFrame) -> DataFrame:
@@ -65,22 +66,22 @@ def totals_of_rows(rows: DataFrame) -> DataFrame:
         "review_count": F.col("review_id").isNotNull(),
         "score_sum": F.col("review_score"),
     }
-    return _totals(rows, PURCHASED, amounts)
+    return _totals(rows, PERSON, PURCHASED, amounts)
 
 
-def plain_totals(orders: DataFrame) -> DataFrame:
+def plain_totals(orders: DataFrame, key: str = PERSON) -> DataFrame:
     """The totals of order summaries with each order, payment and review counted once.
 
     Spending is then a mean per paid order, not per payment.
     """
     amounts = {name: F.col(name) for name in ADDITIVE_TOTALS}
     amounts |= {"order_count": F.lit(1), "value_count": F.col("payment_count") > 0}
-    return _totals(orders, PURCHASED, amounts)
+    return _totals(orders, key, PURCHASED, amounts)
 
 
 def add_totals(totals: DataFrame) -> DataFrame:
     """Add up the rows of totals that belong to one person."""
-    return _totals(totals, LAST_PURCHASE, {name: F.col(name) for name in ADDITIVE_TOTALS})
+    return _totals(totals, PERSON, LAST_PURCHASE, {name: F.col(name) for name in ADDITIVE_TOTALS})
 
 
 def feature_columns(as_of: Column, idle_days: int = IDLE_DAYS) -> list[Column]:
@@ -111,11 +112,11 @@ def customer_features(history: History, idle_days: int = IDLE_DAYS) -> DataFrame
 
     An order with several items, payments or reviews counts several times, in every feature.
     """
-    totals = row_weighted_totals(summarize_orders(history))
-    return features_of_totals(totals, history.as_of, idle_days)
+    totals = row_weighted_totals(summarize_purchases(history), CUSTOMER)
+    return features_of_totals(add_totals(history.with_person(totals)), history.as_of, idle_days)
 
 
 def customer_features_by_order(history: History, idle_days: int = IDLE_DAYS) -> DataFrame:
     """Each person's features and label with each order, payment and review counted once."""
-    totals = plain_totals(summarize_orders(history, (PAYMENTS, REVIEWS)))
-    return features_of_totals(totals, history.as_of, idle_days)
+    totals = plain_totals(summarize_purchases(history, (PAYMENTS, REVIEWS)), CUSTOMER)
+    return features_of_totals(add_totals(history.with_person(totals)), history.as_of, idle_days)

@@ -98,13 +98,17 @@ class History:
         """The usable orders, for jobs that need their ids and purchase times."""
         return self.usable(ORDERS)
 
-    def person_purchases(self, *details: str) -> DataFrame:
-        """The purchases with the person and ``details`` of their usable customer, or with nulls."""
-        return lookup(self.purchases, self._usable_customers(CUSTOMER, PERSON, *details), CUSTOMER)
+    def person_purchases(self) -> DataFrame:
+        """The purchases with the person of their usable customer, or with null."""
+        return lookup(self.purchases, self._usable_customers(CUSTOMER, PERSON), CUSTOMER)
 
-    def purchases_of_people(self, *details: str) -> DataFrame:
-        """Those of :meth:`person_purchases` that have a person."""
-        return self.person_purchases(*details).where(F.col(PERSON).isNotNull())
+    def with_person(self, summaries: DataFrame, *details: str) -> DataFrame:
+        """Add the person and customer ``details`` to purchases that are aggregated per customer.
+
+        Rows without a person are dropped. Where the single orders are not needed, prefer this to
+        :meth:`person_purchases`: no customer can skew the join, however many orders they have.
+        """
+        return summaries.join(self._usable_customers(CUSTOMER, PERSON, *details), CUSTOMER)
 
     def _usable_customers(self, *columns: str) -> DataFrame:
         return self.usable(CUSTOMERS).select(*columns)

@@ -1,14 +1,12 @@
 """The churn rule: a person has churned after more than 180 days without a purchase."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.features.history import History
 from lapsewise.functions.numbers import flag, nan_to_null
 from lapsewise.functions.times import days, elapsed_days
-from lapsewise.schema import LABEL, PERSON, PURCHASED
+from lapsewise.schema import CUSTOMER, LABEL, PERSON, PURCHASED
 
 IDLE_DAYS = 180
 LAST_PURCHASE = "last_purchase"
@@ -36,18 +34,14 @@ def latest_purchase(rows: DataFrame) -> Column:
     return rows.agg(F.max(LAST_PURCHASE)).scalar()
 
 
-def label_people(
-    history: History, *aggregates: Column, details: Sequence[str] = (), idle_days: int = IDLE_DAYS
-) -> DataFrame:
-    """One row per person with a usable order: last_purchase, days_since_last_order and the label.
-
-    Further ``aggregates`` over the person's purchases are computed in the same pass. They may use
-    the columns of the customer record that ``details`` names.
-    """
+def label_people(history: History, idle_days: int = IDLE_DAYS) -> DataFrame:
+    """One row per person with a usable order: last_purchase, days_since_last_order and label."""
     return (
-        history.purchases_of_people(*details)
+        history.purchases.groupBy(CUSTOMER)
+        .agg(F.max(PURCHASED).alias(PURCHASED))
+        .transform(history.with_person)
         .groupBy(PERSON)
-        .agg(F.max(PURCHASED).alias(LAST_PURCHASE), *aggregates)
+        .agg(F.max(PURCHASED).alias(LAST_PURCHASE))
         .select("*", *recency_and_label(history.as_of, idle_days))
     )
 

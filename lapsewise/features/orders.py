@@ -16,6 +16,7 @@ from lapsewise.schema import CUSTOMER, ORDER, PERSON, PURCHASED
 
 # The count column of each table that has many rows per order.
 CHILD_COUNTS = {ITEMS: "item_count", PAYMENTS: "payment_count", REVIEWS: "review_count"}
+CHILDREN = tuple(CHILD_COUNTS)
 # What else is summarised per order, from the columns that only that table has.
 _MEASURES = {
     ITEMS: [],
@@ -42,8 +43,13 @@ def _with_children(orders: DataFrame, history: History, tables: tuple[str, ...])
     return orders.join(summaries, ORDER, "left").fillna(0, counts)
 
 
-def summarize_orders(history: History, tables: tuple[str, ...] = tuple(CHILD_COUNTS)) -> DataFrame:
-    """One row per usable order: its person and purchase time, and counts and sums of ``tables``."""
+def summarize_purchases(history: History, tables: tuple[str, ...] = CHILDREN) -> DataFrame:
+    """One row per usable order: its customer, its time, and counts and sums of ``tables``."""
+    return _with_children(history.purchases.select(ORDER, CUSTOMER, PURCHASED), history, tables)
+
+
+def summarize_orders(history: History, tables: tuple[str, ...] = CHILDREN) -> DataFrame:
+    """Like :func:`summarize_purchases`, with the person or null in place of the customer."""
     orders = history.person_purchases().select(ORDER, PERSON, PURCHASED)
     return _with_children(orders, history, tables)
 
@@ -59,22 +65,17 @@ def expand_orders(orders: DataFrame, history: History, summaries: DataFrame) ->
     return join_children(orders, children, ORDER, summaries)
 
 
-def child_counts(history: History) -> DataFrame:
-    """The summaries of :func:`summarize_orders` without the person, which saves a join."""
-    return _with_children(history.purchases.select(ORDER), history, tuple(CHILD_COUNTS))
-
-
 def merge_order_rows(history: History) -> DataFrame:
     """The wide join itself: every usable order with its customer, items, payments and reviews."""
-    history.expect_rereading(CHILD_COUNTS)
+    history.expect_rereading(CHILDREN)
     orders = lookup(history.usable(ORDERS), history.usable(CUSTOMERS), CUSTOMER)
-    return expand_orders(orders, history, child_counts(history))
+    return expand_orders(orders, history, summarize_purchases(history))
 
 
 def fan_out_profile(history: History) -> DataFrame:
     """Per combination of item, payment and review counts: its orders and their joined rows."""
     return (
-        child_counts(history)
+        summarize_purchases(history)
         .groupBy(*CHILD_COUNTS.values())
         .agg(F.count("*").alias("order_count"))
         .withColumn("joined_rows", F.col("order_count") * joined_rows())

@@ -14,7 +14,7 @@ from lapsewise.cleaning.tables import PAYMENTS
 from lapsewise.features.customers import features_of_totals, row_weighted_totals
 from lapsewise.features.history import History
 from lapsewise.features.labels import IDLE_DAYS
-from lapsewise.features.orders import CHILD_COUNTS, expand_orders, joined_rows, summarize_orders
+from lapsewise.features.orders import CHILDREN, expand_orders, joined_rows, summarize_orders
 from lapsewise.features.statistics import FeatureStatistics
 from lapsewise.functions.aggregates import total
 from lapsewise.functions.numbers import exceeds, flag
@@ -82,7 +82,7 @@ class FeatureRows:
 
     def labelled(self) -> DataFrame:
         """Every joined row with its person's features and label, and its own is_high_spender."""
-        self._history.expect_rereading(CHILD_COUNTS)
+        self._history.expect_rereading(CHILDREN)
         orders = lookup(self.orders.select(ORDER, PERSON), self.people, PERSON)
         is_high = flag(exceeds(F.col("payment_value"), self.spending_threshold()))
         rows = expand_orders(orders, self._history, self.orders)

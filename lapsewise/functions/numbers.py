@@ -13,8 +13,10 @@ _NUMBER_TEXT = {
 }
 
 
-def parse_number(text: Column, data_type: str) -> Column:
-    """Read text as a ``bigint`` or ``double``. Null if it is no such number."""
+def parse_as(text: Column, data_type: str) -> Column:
+    """Read text as a ``bigint``, ``double`` or ``string``. Null if it does not fit the type."""
+    if data_type == "string":
+        return text
     return F.when(text.rlike(_NUMBER_TEXT[data_type]), text.try_cast(data_type))
 
 

@@ -1,19 +1,65 @@
 """Number the records of CSV files that are too large for one task.
 
 Spark's CSV reader allows quoted line breaks only by reading each file whole. Here a file is read
-as text lines, which Spark splits into blocks. Whether a block starts within quotes follows from a
-summary of the blocks before it, and the lines of a record are then put together again.
+as text lines, which Spark splits into blocks. In most files every line is a record, and counting
+the lines of each block is enough. In the others, whether a block starts within quotes follows from
+a summary of the blocks before it, and the lines of a record are then put together again.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lapsewise.operators.columns import union_all
 from lapsewise.sources.csv_records import ends_in_quotes, is_empty_line, without_line_end
 from lapsewise.sources.scratch import materialize
+from lapsewise.sources.text_files import read_lines
 
 _BLOCK = ["uri", "block"]
 
 
+def read_large_files(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
+    """uri, record_no and text of every record of the given files."""
+    has_breaks = F.bool_or(ends_in_quotes(F.col("line"))).alias("has_breaks")
+    files = read_lines(spark, uris).groupBy("uri").agg(has_breaks).collect()
+    parts = []
+    if plain := [file.uri for file in files if not file.has_breaks]:
+        parts.append(_number_plain_lines(read_lines(spark, plain)))
+    if multiline := [file.uri for file in files if file.has_breaks]:
+        parts.append(_unite_lines(read_lines(spark, multiline)))
+    text = without_line_end(F.col("line"))
+    return union_all(parts).select("uri", "record_no", text.alias("text"))
+
+
+def _number_plain_lines(lines: DataFrame) -> DataFrame:
+    """Number lines that are whole records, without sorting them.
+
+    One task reads a block from start to end, so the ids of its lines are consecutive.
+    """
+    records = lines.where(~is_empty_line(F.col("line")))
+    records = materialize(records.withColumn("line_id", F.monotonically_increasing_id()))
+    blocks = records.groupBy(_BLOCK).agg(
+        F.count("*").alias("size"), F.max("line_id").alias("last_id")
+    )
+    last_no = F.sum("size").over(Window.partitionBy("uri").orderBy("block")) - 1
+    shifts = materialize(blocks.select(*_BLOCK, (last_no - F.col("last_id")).alias("shift")))
+    return records.join(shifts, _BLOCK).selectExpr("uri", "line_id + shift AS record_no", "line")
+
+
+def _unite_lines(lines: DataFrame) -> DataFrame:
+    """Number the records, and join the lines of those that have several."""
+    numbered, line = materialize(_number_lines(lines)), F.col("line")
+    whole = numbered.where(~F.col("is_part") & ~is_empty_line(line))
+    parts = F.sort_array(F.collect_list(F.struct("block", "line_id", line)))
+    united = (
+        numbered.where("is_part")
+        .groupBy("uri", "record_no")
+        .agg(F.array_join(parts["line"], "\n").alias("line"))
+    )
+    return whole.select(united.columns).unionByName(united)
+
+
 def _trace_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Prepare :func:`_starts_within` for a sequence of lines, or of blocks.
 
@@ -64,14 +110,13 @@ def _block_starts(traced_lines: DataFrame) -> DataFrame:
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Each line with its record_no, and is_part: whether the record has other lines too."""
     line = F.col("line")
-    has_quote = line.contains('"')
     in_block = Window.partitionBy(_BLOCK).orderBy("line_id")
     marks = {
         # Only compared within a block, which one task reads from start to end.
         "line_id": F.monotonically_increasing_id(),
         "is_empty": is_empty_line(line),
-        "opens": has_quote & ends_in_quotes(line),
-        "stays": ~has_quote | ends_in_quotes(F.concat(F.lit('"'), line)),
+        "opens": ends_in_quotes(line),
+        "stays": ~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line)),
     }
     traced = _trace_quotes(lines.withColumns(marks), in_block)
     # Lines and summaries come from two scans. Should they differ in their blocks, lose no line.
@@ -85,17 +130,3 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         record_no.alias("record_no"),
         (_starts_within(start) | _ends_within(start)).alias("is_part"),
     )
-
-
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Turn the result of ``read_lines``, still in its order, into uri, record_no and text."""
-    numbered, line = materialize(_number_lines(lines)), F.col("line")
-    whole = numbered.where(~F.col("is_part") & ~is_empty_line(line))
-    parts = F.sort_array(F.collect_list(F.struct("block", "line_id", line)))
-    united = (
-        numbered.where("is_part")
-        .groupBy("uri", "record_no")
-        .agg(F.array_join(parts["line"], "\n").alias("line"))
-    )
-    records = whole.select(united.columns).unionByName(united)
-    return records.select("uri", "record_no", without_line_end(line).alias("text"))
