@@ -20,8 +20,9 @@ def contrast_features(people: DataFrame, features: Sequence[str] = CUSTOMER_FEAT
     def contrast(name: str) -> dict[str, Column]:
         value = F.col(name).cast("double")
         label = F.when(value.isNotNull(), F.col(LABEL))
-        # The built-in corr raises an error for a constant column.
-        spread = F.stddev_pop(value) * F.stddev_pop(label)
+        # For a constant column the built-in corr raises an error, or returns rounding noise.
+        both_vary = (F.min(value) < F.max(value)) & (F.min(label) < F.max(label))
+        spread = F.when(both_vary, F.stddev_pop(value) * F.stddev_pop(label))
         return {
             "people": F.count(value),
             "missing_people": F.count_if(value.isNull()),

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.errors import TrainingDataError
+from lapsewise.functions.aggregates import total
 from lapsewise.session import shuffle_partitions
 from lapsewise.sources.literals import literal_table
 
@@ -120,18 +121,21 @@ def bootstrap(
 
 
 def class_sizes(rows: DataFrame, label: str, weight: Column | None = None) -> dict[int, int]:
-    """The number of rows with label 0 and with label 1. An empty class is an error."""
+    """The number of rows with label 0 and with label 1."""
     size = F.lit(1) if weight is None else weight
-    counts = rows.agg(*(F.sum(F.when(F.col(label) == value, size)) for value in (0, 1))).first()
-    sizes = dict(enumerate(counts))
+    counts = rows.agg(*(total(size, where=F.col(label) == value) for value in (0, 1))).first()
+    return dict(enumerate(counts))
+
+
+def require_both_classes(label: str, sizes: dict[int, int]) -> None:
+    """Stop with an error that names the empty classes."""
     if empty := [str(value) for value, count in sizes.items() if not count]:
         raise TrainingDataError(f"Empty class: no training rows have {label} {' or '.join(empty)}")
-    return sizes
 
 
 def class_weight(label: str, sizes: dict[int, int]) -> Column:
     """A row weight that gives both classes the same total: class 0 keeps the weight 1."""
-    return F.when(F.col(label) == 1, sizes[0] / sizes[1]).otherwise(1.0)
+    return F.when(F.col(label) == 1, sizes[0] / max(sizes[1], 1)).otherwise(1.0)
 
 
 def balance_classes(
@@ -142,7 +146,9 @@ def balance_classes(
     The resampled class shrinks if it was the larger one. ``draw_no`` tells the copies of a row
     apart, and is 0 in the class that is kept as it is.
     """
-    draws = class_sizes(rows, label)[1 - resampled]
+    sizes = class_sizes(rows, label)
+    require_both_classes(label, sizes)
+    draws = sizes[1 - resampled]
     kept = rows.where(F.col(label) == 1 - resampled).withColumn("draw_no", F.lit(0).cast("bigint"))
     return kept.unionByName(bootstrap(rows.where(F.col(label) == resampled), identity, draws, seed))
 

@@ -53,11 +53,13 @@ class AppendedTable:
         self._folder = SharedPath(spark, folder)
         self._schema = schema
 
-    def append(self, batch: str, rows: DataFrame) -> None:
-        """Add the rows of a batch, all at once."""
+    def append(self, batch: str, rows: DataFrame) -> bool:
+        """Add the rows of a batch, all at once. False if the batch has been added before."""
         target = self._folder / f"batch-{quote(batch, safe='')}"
-        if not target.exists():
-            _publish(rows, target)
+        if target.exists():
+            return False
+        _publish(rows, target)
+        return True
 
     def read(self) -> DataFrame:
         """The rows of all batches so far."""

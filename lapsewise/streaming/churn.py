@@ -90,7 +90,8 @@ class ChurnScores(StreamJob):
     def start(self, features: DataFrame, store: ModelStore) -> StreamingQuery:
         """Start or resume the job with the store's current model. Nothing is fitted here."""
         scores = store.load().score(features).select(*_SCORE_COLUMNS)
-        return self._start_appending(scores)
+        writer = scores.writeStream.format("parquet").option("path", str(self.table_path))
+        return self._start(writer)
 
     def read(self) -> DataFrame:
         """The scores so far."""

@@ -12,29 +12,44 @@ from lapsewise.operators.columns import data_columns, one_row_each
 from lapsewise.operators.duplicates import remove_duplicates
 from lapsewise.operators.missing import is_missing, normalize_nulls
 from lapsewise.schema import CUSTOMER, EXPORT_COLUMNS, PURCHASED, ROW_NO, ddl, export_schema
+from lapsewise.sources.parquet import AppendedTable
 from lapsewise.sources.versions import VersionedTable
 from lapsewise.streaming.job import StreamJob
 
 
-def distinct_payments(raw_payments: DataFrame) -> DataFrame:
-    """Each distinct row of a payment stream once, however long ago it was first seen."""
-    # The stream's state compares bytes. Adding zero makes -0.0 and 0.0 the same ones.
-    rows = normalize_nulls(raw_payments.drop(ROW_NO))
-    return rows.withColumn("payment_value", F.col("payment_value") + 0.0).dropDuplicates()
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late it repeats. Write it in update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate combines them
+    before the shuffle. It is updated in every batch that holds the row, and the row is new if the
+    first and the last of those batches have the same time, which Spark fixes per batch.
+    """
+    columns = data_columns(stream)
+    return (
+        normalize_nulls(stream)
+        .withColumn("_batch_time", F.current_timestamp())
+        .groupBy(columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .select(columns)
+    )
 
 
 class CleanPayments(StreamJob):
     """Appends each distinct payment to a Parquet table, with its type in title case."""
 
+    @cached_property
+    def _table(self) -> AppendedTable:
+        return AppendedTable(self.spark, self.table_path, ddl(EXPORT_COLUMNS["raw_payments"]))
+
     def start(self, raw_payments: DataFrame) -> StreamingQuery:
         """Start or resume the job on a stream of raw payments."""
-        cleaned = with_uniform_payment_type(distinct_payments(raw_payments))
-        return self._start_appending(cleaned)
+        cleaned = with_uniform_payment_type(first_sightings(raw_payments))
+        return self._start_batches(cleaned, self._table.append, "update")
 
     def read(self) -> DataFrame:
         """The cleaned payments so far."""
-        schema = ddl(EXPORT_COLUMNS["raw_payments"])
-        return self.spark.read.schema(schema).parquet(str(self.table_path))
+        return self._table.read()
 
 
 class CleanCustomers(StreamJob):

@@ -46,12 +46,6 @@ class StreamJob:
         finally:
             self.spark.conf.unset(_STATE_STORE)
 
-    def _start_appending(self, stream: DataFrame) -> StreamingQuery:
-        """Append the stream to a Parquet table, each row exactly once."""
-        return self._start(
-            stream.writeStream.format("parquet").option("path", str(self.table_path))
-        )
-
     def _start_batches(
         self, stream: DataFrame, store: Callable[[str, DataFrame], bool], mode: str = "append"
     ) -> StreamingQuery:

@@ -17,7 +17,7 @@ from lapsewise.sources.paths import PathLike, SharedPath
 from lapsewise.sources.scratch import scratch_scope
 from lapsewise.sources.text_files import find_files, load_small_files
 from lapsewise.sources.versions import VersionedTable
-from lapsewise.streaming.cleaning import distinct_payments
+from lapsewise.streaming.cleaning import first_sightings
 from lapsewise.streaming.job import StreamJob
 
 _ORDER_FILE = "orders.csv"
@@ -84,11 +84,11 @@ class OrderPayments(StreamJob):
     def start(self, raw_orders: DataFrame, raw_payments: DataFrame) -> StreamingQuery:
         """Start or resume the job. Incomplete and repeated payments do not count."""
         orders = raw_orders.where(F.col(ORDER).isNotNull()).select(ORDER, ROW_NO, CUSTOMER, STATUS)
-        payments = distinct_payments(drop_incomplete(raw_payments)).select(
+        payments = first_sightings(drop_incomplete(raw_payments)).select(
             ORDER, F.lit(1).alias("payment_count"), F.col("payment_value").alias("paid_total")
         )
         both = orders.unionByName(payments, allowMissingColumns=True)
-        return self._start_batches(both, self._table.merge)
+        return self._start_batches(both, self._table.merge, "update")
 
     def read(self) -> DataFrame:
         """The orders so far; an unpaid one has the count 0 and a null total."""

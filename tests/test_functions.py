@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lapsewise.functions.numbers import flag, parse_number
+from lapsewise.functions.numbers import flag, parse_as
 from lapsewise.functions.text import percent_text, title_case
 from lapsewise.functions.times import elapsed_days, from_seconds, parse_time, to_seconds
 from lapsewise.sources.literals import literal_table
@@ -93,10 +93,10 @@ def test_times_survive_the_trip_through_seconds(spark):
     ) == times
 
 
-def test_parse_number_is_stricter_than_a_cast(spark):
+def test_parse_as_is_stricter_than_a_cast(spark):
     texts = [" +7 ", "9223372036854775808", "1.", "-.5e1", "1d", "inf", "\t1", "1 2", "٣", "."]
-    assert apply(spark, lambda text: parse_number(text, "bigint"), texts) == [7, *[None] * 9]
-    doubles = apply(spark, lambda text: parse_number(text, "double"), texts)
+    assert apply(spark, lambda text: parse_as(text, "bigint"), texts) == [7, *[None] * 9]
+    doubles = apply(spark, lambda text: parse_as(text, "double"), texts)
     assert doubles == [7.0, 2.0**63, 1.0, -5.0, *[None] * 6]
 
 
