@@ -66,10 +66,6 @@ class SharedPath:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
 
-    def is_folder(self) -> bool:
-        """Whether there is a folder at this path."""
-        return self._file_system.isDirectory(self._path)
-
     def _matches(self, pattern: str) -> Any:
         entries = SharedPath(self.spark, self.literal) / pattern
         return self._file_system.globStatus(entries._path) or []

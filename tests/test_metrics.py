@@ -5,7 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewise.operators.metrics import class_report, log_loss
+from lapsewise.analysis.contrast import contrast_features
+from lapsewise.operators.metrics import calibration, class_report, log_loss
 from lapsewise.sources.literals import literal_table
 from tests.helpers import assert_rows
 
@@ -47,3 +48,16 @@ def test_log_loss_is_finite_for_a_confident_mistake(spark):
     table = literal_table(spark, [(1, 0.5), (0, 0.2), (1, 0.0)], "truth int, p double")
     (loss,) = table.agg(log_loss(F.col("truth"), F.col("p"))).first()
     assert loss == pytest.approx(-(math.log(0.5) + math.log(0.8) + math.log(1e-15)) / 3)
+
+
+def test_calibration_bands_include_their_start_and_the_last_includes_certainty(spark):
+    rows = literal_table(spark, [(0, 0.0), (1, 0.5), (0, 0.9), (1, 1.0)], "truth int, p double")
+    assert_rows(
+        calibration(rows, F.col("truth"), F.col("p")),
+        [(0.0, 1, 0.0, 0.0), (0.5, 1, 0.5, 1.0), (0.9, 2, 0.95, 0.5)],
+    )
+
+
+def test_a_constant_feature_has_no_correlation_however_it_is_partitioned(spark):
+    people = spark.range(0, 147, numPartitions=3).selectExpr("0.1D AS flat", "id % 2 AS is_churned")
+    assert_rows(contrast_features(people, ["flat"]), [("flat", 147, 0, 0.1, 0.1, None)])

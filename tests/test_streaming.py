@@ -78,14 +78,15 @@ def test_a_payment_is_written_once_however_late_its_repeat_comes(spark, tmp_path
     assert_rows(job.read(), [*[("o", 1, "E-Wallet", 1, None)] * 2, (None, 1, "Card", 1, 0.0)])
 
 
-def test_copies_of_a_payment_are_combined_before_they_are_shuffled(spark, tmp_path):
+def test_copies_of_a_payment_are_combined_before_they_are_shuffled(spark, tmp_path, capsys):
     inbox = Inbox(spark, tmp_path, "raw_payments")
     inbox.deliver(numbered([("o", 1, "card", 1, 5.0)] * 1000))
     job = CleanPayments(spark, tmp_path / "job", availableNow=True)
     query = job.start(inbox.stream)
     query.awaitTermination()
     assert job.read().count() == 1
-    assert "partial_min" in query._jsq.explainInternal(False).split("Exchange")[-1]
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.split("Exchange")[-1]
 
 
 def test_late_orders_correct_the_profile_of_their_day(spark, tmp_path):
