@@ -8,6 +8,7 @@ that the table is complete and of the exports it was made from.
 import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,14 +86,16 @@ def run_cleaning(
         checked_export(exports, name)
 
     drafts = {table: Draft(output / f"{table}.parquet") for table in pending}
-    for report in results_in_order(
+    drafted = results_in_order(
         spark, lambda table: _write_draft(exports, table, run, drafts[table]), pending, workers
-    ):
-        logger.info("Cleaned %s: %s", report.table, json.dumps(asdict(report)))
-        if gate:
-            gate(report)
-        _publish(drafts[report.table], report, origin(report.table))
-        reports[report.table] = report
+    )
+    with closing(drafted):
+        for report in drafted:
+            logger.info("Cleaned %s: %s", report.table, json.dumps(asdict(report)))
+            if gate:
+                gate(report)
+            _publish(drafts[report.table], report, origin(report.table))
+            reports[report.table] = report
     return [reports[table] for table in tables]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapsewise.cleaning.audit import NO_AUDIT, Audit
 from lapsewise.cleaning.categories import TRANSLATED_ROWS, first_translation, untranslated
 from lapsewise.functions.text import title_case
-from lapsewise.functions.times import parse_time
+from lapsewise.functions.times import from_nanoseconds, parse_time
 from lapsewise.operators.columns import require_columns
 from lapsewise.operators.duplicates import group_duplicates, survivors
 from lapsewise.operators.imputation import fill_with_group_medians
@@ -49,14 +49,20 @@ def kept_rows(
 
 
 def with_parsed_times(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn columns into times without zone. Text that cannot be read becomes null."""
+    """Turn those of the columns that the table has into times without zone.
+
+    Text that cannot be read becomes null. A bigint is how Spark shows a nanosecond time.
+    """
     types = dict(rows.dtypes)
 
     def as_time(name: str) -> Column:
-        value = F.col(name)
-        return parse_time(value) if types[name] == "string" else value.cast("timestamp_ntz")
+        if types[name] == "string":
+            return parse_time(F.col(name))
+        if types[name] == "bigint":
+            return from_nanoseconds(F.col(name))
+        return F.col(name).cast("timestamp_ntz")
 
-    return rows.withColumns({name: as_time(name) for name in columns})
+    return rows.withColumns({name: as_time(name) for name in columns if name in types})
 
 
 def with_uniform_place(rows: DataFrame, owner: str) -> DataFrame:
@@ -92,8 +98,7 @@ def kept_orders(raw: DataFrame, audit: Audit = NO_AUDIT) -> DataFrame:
 
     The key alone picks the row, so times are read first and cross the shuffle as eight bytes each.
     """
-    times = [name for name in ORDER_TIMES if name in raw.columns]
-    return kept_rows(with_parsed_times(raw, times), ORDER, audit)
+    return kept_rows(with_parsed_times(raw, ORDER_TIMES), ORDER, audit)
 
 
 def fill_order_times(orders: DataFrame) -> DataFrame:

@@ -33,7 +33,9 @@ from lapsewise.schema import (
     APPROVED,
     CUSTOMER,
     DELIVERY_TIMES,
+    ITEM_TIMES,
     ORDER,
+    ORDER_TIMES,
     PERSON,
     PURCHASED,
     ROW_NO,
@@ -83,8 +85,7 @@ class History:
 
     def cleaned(self, table: str) -> DataFrame:
         """All rows of a cleaned table."""
-        rows = self._tables[table]
-        return with_parsed_times(rows, [PURCHASED]) if table == ORDERS else rows
+        return with_parsed_times(self._tables[table], ORDER_TIMES + ITEM_TIMES)
 
     def expect_rereading(self, tables: Iterable[str]) -> None:
         """Announce that a job reads these tables more than once. Stored tables need no notice."""

@@ -42,6 +42,11 @@ def from_seconds(seconds: Column) -> Column:
     return F.expr(_EPOCH) + F.expr("INTERVAL '1' SECOND") * seconds
 
 
+def from_nanoseconds(count: Column) -> Column:
+    """The time that lies a whole number of nanoseconds after 1970, to the nearest microsecond."""
+    return from_seconds(count.cast("decimal(19, 0)") / 1_000_000_000)
+
+
 def period_no(time: Column, length_days: int) -> Column:
     """The number of the period that holds ``time``, when time is cut into equal periods."""
     return F.floor(to_seconds(time) / (length_days * 86_400))

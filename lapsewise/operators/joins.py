@@ -5,7 +5,7 @@ threshold, and shuffles otherwise.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import mul
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,21 @@ LISTED_KEYS = 200
 ROWS_PER_SLICE = 100_000
 
 
+def _without_clashes(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give the columns that both sides have, other than the keys, the suffixes _x and _y."""
+    for name in (set(left.columns) & set(right.columns)) - set(keys):
+        left = left.withColumnRenamed(name, f"{name}_x")
+        right = right.withColumnRenamed(name, f"{name}_y")
+    return left, right
+
+
+def _left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    left, right = _without_clashes(left, right, keys)
+    return left.join(right, keys, "left")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -34,9 +49,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("left_semi", "left_anti"):
-        for name in (set(rows.columns) & set(table.columns)) - set(keys):
-            rows = rows.withColumnRenamed(name, f"{name}_x")
-            table = table.withColumnRenamed(name, f"{name}_y")
+        rows, table = _without_clashes(rows, table, keys)
     partners = {key: f"_partner_{position}" for position, key in enumerate(keys)}
     matches = [column(key).eqNullSafe(F.col(partner)) for key, partner in partners.items()]
     return rows.join(table.withColumnsRenamed(partners), matches, how).drop(*partners.values())
@@ -84,7 +97,7 @@ def join_children(
         ).where(F.col("_slices") > 1)
     )
     if hot_key_count == 0:
-        return reduce(lambda rows, child: rows.join(child, key, "left"), children.values(), parents)
+        return reduce(partial(_left_join, keys=[key]), children.values(), parents)
 
     every_slice = F.sequence(F.lit(0), F.coalesce(F.col("_slices") - 1, F.lit(0)))
     # A fixed partition count keeps slices apart that are small now and large after the join.
@@ -103,7 +116,7 @@ def join_children(
         )
         # A slice that was dealt no rows must not look like a parent without children.
         joined = (
-            joined.join(salted, [key, "_slice"], "left")
+            _left_join(joined, salted, [key, "_slice"])
             .where(F.col("_matched").isNotNull() | ~is_dealt)
             .drop("_matched")
         )

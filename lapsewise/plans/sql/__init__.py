@@ -12,7 +12,8 @@ FOLDER = Path(__file__).parent
 
 # Shorthands that the statements may apply to a column, and what they stand for.
 _SHORTHANDS = {
-    "nan_to_null": "if(isnan(@), NULL, @)",
+    # DuckDB may answer isnan from Parquet statistics, which leave NaN out.
+    "nan_to_null": "if(@::VARCHAR LIKE '%nan', NULL, @)",
     "parse_time": r"""CASE
         WHEN regexp_full_match(@, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
         AND @ NOT LIKE '0000%' THEN try_strptime(@, '%Y-%m-%d %H:%M:%S') END""",

@@ -11,8 +11,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings; they only save time and space.
+# No result depends on these settings. The first lets Spark open the nanosecond times that pandas
+# writes to Parquet, and the others save time and space.
 RECOMMENDED_SETTINGS = {
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from lapsewise.sources.paths import PathLike, SharedPath
 
@@ -11,13 +11,21 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def file_reader(spark: SparkSession, **options: object) -> DataStreamReader:
+    """A reader of file streams that takes every new file, however long ago it was written.
+
+    By default Spark skips a file that was last changed a week before the newest one it has seen.
+    """
+    return spark.readStream.option("maxFileAge", "36500d").options(**options)
+
+
 def read_inbox(spark: SparkSession, inbox: PathLike, schema: str, **options: object) -> DataFrame:
     """A stream of the Parquet files that appear below a folder or pattern, read by ``schema``.
 
     ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
     """
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
-    return reader.parquet(str(inbox))
+    reader = file_reader(spark, **options).schema(schema)
+    return reader.parquet(str(inbox), recursiveFileLookup=True)
 
 
 class StreamJob:

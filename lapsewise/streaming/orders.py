@@ -18,7 +18,7 @@ from lapsewise.sources.scratch import scratch_scope
 from lapsewise.sources.text_files import find_files, load_small_files
 from lapsewise.sources.versions import VersionedTable
 from lapsewise.streaming.cleaning import first_sightings
-from lapsewise.streaming.job import StreamJob
+from lapsewise.streaming.job import StreamJob, file_reader
 
 _ORDER_FILE = "orders.csv"
 
@@ -46,7 +46,7 @@ class IngestOrderFiles(StreamJob):
                 self._table.append(batch, with_parsed_times(accepted(typed, "folder"), ORDER_TIMES))
             return True
 
-        found = find_files(self.spark.readStream.options(**options), root, _ORDER_FILE)
+        found = find_files(file_reader(self.spark, **options), root, _ORDER_FILE)
         return self._start_batches(load_small_files(found), store)
 
     def read(self) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.cleaning.run import run_cleaning
+from lapsewise.cleaning.tables import CLEANERS
 from lapsewise.errors import InputError, TrainingDataError
 from lapsewise.features.customers import customer_features, customer_features_by_order
 from lapsewise.features.feature_table import FeatureTable
@@ -84,6 +85,16 @@ def test_a_cleaned_folder_gives_the_same_features_as_the_exports(spark, tmp_path
     assert_matches_sql(customer_features(history), awkward_dir, statement("customer_features"))
 
 
+def test_tables_written_by_pandas_give_the_same_features(spark, tmp_path, awkward_dir):
+    for table in FEATURE_INPUTS:
+        frame = run_sql(awkward_dir, statement(CLEANERS[table].function.__name__)).df()
+        frame = frame.astype(dict.fromkeys(frame.select_dtypes("datetime"), "datetime64[ns]"))
+        frame.to_parquet(tmp_path / f"{table}.parquet", index=True)
+    history = History.read(spark, tmp_path)
+    assert_matches_sql(customer_features(history), awkward_dir, statement("customer_features"))
+    assert_matches_sql(merge_order_rows(history), awkward_dir, statement("merge_order_rows"))
+
+
 def test_features_are_filled_with_the_midpoint_and_scaled_by_the_population_deviation(spark):
     rows = literal_table(
         spark,

@@ -80,3 +80,15 @@ def test_coverage_counts_orphans_and_childless_parents(spark):
     children = literal_table(spark, [("a",), ("a",), ("x",), ("x",), (None,)], "id string")
     parents = literal_table(spark, [("a",), ("b",), ("b",), (None,)], "id string")
     assert_rows(join_coverage(children, parents, "id"), [(5, 1, 2, 1)])
+
+
+@pytest.mark.parametrize("rows_per_slice", [1, 100])
+def test_a_column_that_two_children_have_gets_suffixes(spark, rows_per_slice):
+    parents = literal_table(spark, [("o",)], "id string")
+    items = literal_table(spark, [("o", "gift"), ("o", "fragile")], "id string, note string")
+    payments = literal_table(spark, [("o", "retried")], "id string, note string")
+    counts = literal_table(spark, [("o", 2, 1)], "id string, items bigint, payments bigint")
+    children = {"items": items, "payments": payments}
+    joined = join_children(parents, children, "id", counts, rows_per_slice)
+    assert joined.columns == ["id", "note_x", "note_y"]
+    assert_rows(joined, [("o", "gift", "retried"), ("o", "fragile", "retried")])

@@ -1,5 +1,6 @@
 """Streaming jobs give their batch results, whatever the arrival order, restarts and replays."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -165,6 +166,23 @@ def test_each_order_file_is_ingested_once(spark, tmp_path):
     )
 
 
+def test_files_that_were_written_long_before_they_arrive_are_read(spark, tmp_path):
+    payments = CleanPayments(spark, tmp_path / "payments", availableNow=True)
+    orders = IngestOrderFiles(spark, tmp_path / "orders", availableNow=True)
+    for year in (2024, 2022):
+        folder = tmp_path / "in" / str(year)
+        write_export(folder / "paid.parquet", "raw_payments", [(1, f"o{year}", 1, "card", 1, 5.0)])
+        (folder / "orders.csv").write_text(f"order_id\no{year}\n")
+        for path in folder.iterdir():
+            os.utime(path, (datetime(year, 1, 1).timestamp(),) * 2)
+        schema = export_schema("raw_payments")
+        stream = read_inbox(spark, tmp_path / "in", schema, pathGlobFilter="*.parquet")
+        payments.start(stream).awaitTermination()
+        orders.start(tmp_path / "in").awaitTermination()
+    for job in (payments, orders):
+        assert_rows(job.read().select("order_id"), [("o2022",), ("o2024",)])
+
+
 def test_labels_equal_the_batch_labels(spark, tmp_path, awkward_dir):
     orders, customers = (
         cleaning.clean_orders(spark, awkward_dir),
