@@ -2,7 +2,7 @@
 
 Jobs that examine or apply the model load it from ``model_path``, and train it first only if none
 is saved there. Without a path, each state of the exports has a model folder of its own for as long
-as the application runs, so these jobs all see the same model.
+as the application runs, so the jobs that score or evaluate all see the same model.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +51,12 @@ def train_churn_model(
 def boosting_loss_curve(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
-    """Train anew and save; return the test loss after each tree, marking the size that was kept."""
-    return _train(spark, data_dir, _model_folder(spark, data_dir, model_path)).report("loss_curve")
+    """The test loss after each tree, up to the early stop, marking the size that was kept.
+
+    It is the curve of the model in ``model_path``, or without a path that of a new training run.
+    """
+    folder = model_path or str(scratch_path(spark))
+    return trained_store(spark, data_dir, folder).report("loss_curve")
 
 
 def churn_model_report(
