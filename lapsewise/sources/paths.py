@@ -57,6 +57,11 @@ class SharedPath:
         """The path from the root of its file system, without scheme and host."""
         return self._file_system.makeQualified(self._path).toUri().getPath()
 
+    @property
+    def uri(self) -> str:
+        """The full URI, for libraries that open files without Hadoop."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def literal(self) -> str:
         """The path for Spark's readers, which would take its brackets and stars for a pattern."""
