@@ -42,17 +42,13 @@ class FeatureSummary:
     lower_fence: float | None = None
     upper_fence: float | None = None
 
-    def filled_sql(self) -> str:
-        """SQL for the feature's value, or its median where that is missing."""
-        value = f"nanvl(double({quoted(self.feature)}), NULL)"
-        return f"coalesce({value}, double('{self.median_value!r}'))"
-
-    def standardized_sql(self, value: str | None = None) -> str:
-        """SQL that standardises ``value``, by default the filled feature; 0 if that is constant."""
+    def standardized_sql(self) -> str:
+        """SQL that fills the feature with its median and standardises it; 0 if it is constant."""
         if self.deviation == 0:
             return "double(0)"
-        centred = f"{value or self.filled_sql()} - double('{self.mean_value!r}')"
-        return f"({centred}) / double('{self.deviation!r}')"
+        value = f"nanvl(double({quoted(self.feature)}), NULL)"
+        filled = f"coalesce({value}, double('{self.median_value!r}'))"
+        return f"({filled} - double('{self.mean_value!r}')) / double('{self.deviation!r}')"
 
 
 @dataclass(frozen=True)

@@ -1,23 +1,25 @@
 """Train, examine and apply churn models, straight from the raw exports.
 
-Jobs that examine or apply the model load it from ``model_path``, and train it first only if none
-is saved there. Without a path, each state of the exports has a model folder of its own for as long
-as the application runs, so the jobs that score or evaluate all see the same model.
+Jobs that examine or apply the model load it from ``model_path``, and stop with an error if none is
+saved there. Without a path, each state of the exports has a model folder of its own for as long as
+the application runs, which is filled on first use, so those jobs all see the same model.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.cleaning.run import run_cleaning
-from lapsewise.features.customers import customer_features_by_order
+from lapsewise.features.customers import customer_features, customer_features_by_order
 from lapsewise.features.history import FEATURE_INPUTS, ExportHistory
 from lapsewise.features.person_split import split_people
 from lapsewise.model import evaluation, validation
+from lapsewise.model.boosting import DEFAULT_SETTINGS, BoostingSettings
 from lapsewise.model.churn_model import PREDICTION, PROBABILITY
+from lapsewise.model.explanation import explain_scores
 from lapsewise.model.scoring import score_customers
 from lapsewise.model.store import ModelStore
 from lapsewise.model.training import predict_test_rows, train_model
-from lapsewise.schema import LABEL, PERSON
+from lapsewise.schema import LABEL, MODEL_FEATURES, PERSON
 from lapsewise.sources.parquet import ParquetFolder
 from lapsewise.sources.paths import PathLike, SharedPath
 from lapsewise.sources.scratch import given_or_scratch, scratch_path, scratch_scope
@@ -27,25 +29,34 @@ def _model_folder(spark: SparkSession, data_dir: str, model_path: str | None) ->
     return model_path or scratch_path(spark, f"model-{SharedPath(spark, data_dir).fingerprint()}")
 
 
-def _train(spark: SparkSession, data_dir: str, model_folder: PathLike) -> ModelStore:
+def _train(
+    spark: SparkSession,
+    data_dir: str,
+    model_folder: PathLike,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> ModelStore:
     with scratch_scope(spark):
         cleaned = scratch_path(spark)
         run_cleaning(ParquetFolder(spark, data_dir), cleaned, FEATURE_INPUTS)
-        return train_model(spark, cleaned, model_folder)
+        return train_model(spark, cleaned, model_folder, settings)
 
 
 def trained_store(spark: SparkSession, data_dir: str, model_path: str | None = None) -> ModelStore:
-    """The store with the model for these exports, which is trained first if none is saved."""
+    """The store at ``model_path`` as it is, or else the application's own for these exports."""
     folder = _model_folder(spark, data_dir, model_path)
     store = ModelStore(spark, folder)
-    return store if store.has_model() else _train(spark, data_dir, folder)
+    return store if model_path or store.has_model() else _train(spark, data_dir, folder)
 
 
 def train_churn_model(
-    spark: SparkSession, data_dir: str, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Clean, train anew and save; return the reloaded model's answer for each test row."""
-    return predict_test_rows(_train(spark, data_dir, _model_folder(spark, data_dir, model_path)))
+    folder = _model_folder(spark, data_dir, model_path)
+    return predict_test_rows(_train(spark, data_dir, folder, settings))
 
 
 def boosting_loss_curve(
@@ -55,8 +66,9 @@ def boosting_loss_curve(
 
     It is the curve of the model in ``model_path``, or without a path that of a new training run.
     """
-    folder = model_path or str(scratch_path(spark))
-    return trained_store(spark, data_dir, folder).report("loss_curve")
+    if model_path:
+        return ModelStore(spark, model_path).report("loss_curve")
+    return _train(spark, data_dir, scratch_path(spark)).report("loss_curve")
 
 
 def churn_model_report(
@@ -86,19 +98,54 @@ def score_with_saved_model(
     return score_customers(history, store, given_or_scratch(spark, output_dir))
 
 
-def train_by_person(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def explain_churn_scores(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Every person's score from the saved model, what each feature adds, and the main reason."""
+    model = trained_store(spark, data_dir, model_path).load()
+    people = customer_features(ExportHistory.read(spark, data_dir))
+    return explain_scores(model, people.select(PERSON, *MODEL_FEATURES, LABEL))
+
+
+def train_by_person(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Train with no person on both sides of the split, save the model, and score everybody."""
     split = split_people(customer_features_by_order(ExportHistory.read(spark, data_dir)))
-    model = validation.train_on_split(split, ModelStore(spark, given_or_scratch(spark, model_path)))
+    store = ModelStore(spark, given_or_scratch(spark, model_path))
+    model = validation.train_on_split(split, store, settings)
     return model.score(split.people).select(PERSON, LABEL, "split", PROBABILITY, PREDICTION)
 
 
-def tune_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_score_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The true churn rate of held-out people per band of their score, to set a threshold by.
+
+    It is the table that :func:`train_by_person` saved with the model in ``model_path``, or without
+    a path that of a new training run.
+    """
+    if not model_path:
+        model_path = str(scratch_path(spark))
+        train_by_person(spark, data_dir, model_path, settings)
+    return ModelStore(spark, model_path).report("calibration")
+
+
+def tune_churn_model(spark: SparkSession, data_dir: str, trees: int = 30) -> DataFrame:
     """Choose between tree depths 2, 4 and 6 by three-fold cross-validation over people."""
     people = customer_features_by_order(ExportHistory.read(spark, data_dir))
-    return validation.cross_validate_depths(people)
+    return validation.cross_validate_depths(people, trees=trees)
 
 
-def backtest_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_churn_model(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train on an earlier period, and predict who stays away in the last 180 days."""
-    return validation.backtest(ExportHistory.read(spark, data_dir)).drop(PREDICTION)
+    history = ExportHistory.read(spark, data_dir)
+    return validation.backtest(history, settings=settings).drop(PREDICTION)

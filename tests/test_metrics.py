@@ -52,9 +52,16 @@ def test_log_loss_is_finite_for_a_confident_mistake(spark):
 
 def test_calibration_bands_include_their_start_and_the_last_includes_certainty(spark):
     rows = literal_table(spark, [(0, 0.0), (1, 0.5), (0, 0.9), (1, 1.0)], "truth int, p double")
+    bands = calibration(rows, F.col("truth"), F.col("p")).collect()
+    assert [band.people for band in bands] == [1, 0, 0, 0, 0, 1, 0, 0, 0, 2]
     assert_rows(
-        calibration(rows, F.col("truth"), F.col("p")),
-        [(0.0, 1, 0.0, 0.0), (0.5, 1, 0.5, 1.0), (0.9, 2, 0.95, 0.5)],
+        [bands[0], bands[5], bands[6], bands[9]],
+        [
+            (1, 0.0, 0.1, 1, 0, 0.0, 0.0, 4, 0.5, 1.0, 4),
+            (6, 0.5, 0.6, 1, 1, 1.0, 0.5, 3, 2 / 3, 1.0, 4),
+            (7, 0.6, 0.7, 0, 0, None, None, 2, 0.5, 0.5, 4),
+            (10, 0.9, 1.0, 2, 1, 0.5, 0.95, 2, 0.5, 0.5, 4),
+        ],
     )
 
 

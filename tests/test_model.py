@@ -3,30 +3,38 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from itertools import permutations, product
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from lapsewise.cleaning.run import run_cleaning
 from lapsewise.errors import InputError, TrainingDataError
 from lapsewise.features.customers import customer_features_by_order
-from lapsewise.features.history import FEATURE_INPUTS, ExportHistory
+from lapsewise.features.history import ExportHistory
 from lapsewise.features.orders import summarize_orders
-from lapsewise.features.person_split import split_people
+from lapsewise.features.rows import FeatureRows
 from lapsewise.features.statistics import FeatureStatistics, FeatureSummary
 from lapsewise.model import validation
-from lapsewise.model.boosting import Booster, BoostingSettings, LossCurve, measure_losses
+from lapsewise.model.boosting import (
+    DEFAULT_SETTINGS,
+    Booster,
+    BoostingSettings,
+    LossCurve,
+    measure_losses,
+    training_examples,
+)
 from lapsewise.model.churn_model import preparation_stages
 from lapsewise.model.evaluation import loss_of
+from lapsewise.model.explanation import EFFECT_NAMES
 from lapsewise.model.retraining import RETRAINING_EXPORTS, retrain_on_deliveries
 from lapsewise.model.store import ModelStore
-from lapsewise.model.training import predict_test_rows, train_model
+from lapsewise.model.training import predict_test_rows
 from lapsewise.plans import features, models
 from lapsewise.plans.sql import statement
 from lapsewise.schema import FEATURE_COLUMNS, MODEL_FEATURES, PERSON, ddl
-from lapsewise.sources.parquet import ParquetFolder
 from lapsewise.streaming.churn import ChurnScores
 from lapsewise.streaming.job import read_inbox
 from tests.helpers import area_under_roc, assert_matches_sql, assert_rows, run_sql
@@ -37,10 +45,9 @@ SMALL = BoostingSettings(max_trees=8, patience=3)
 
 @pytest.fixture(scope="module")
 def model_path(spark, sample_dir, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("training")
-    run_cleaning(ParquetFolder(spark, sample_dir), folder / "cleaned", FEATURE_INPUTS)
-    train_model(spark, folder / "cleaned", folder / "model", SMALL)
-    return str(folder / "model")
+    folder = str(tmp_path_factory.mktemp("model"))
+    models.train_churn_model(spark, sample_dir, folder, SMALL)
+    return folder
 
 
 @pytest.fixture(scope="module")
@@ -97,12 +104,78 @@ def test_the_first_budget_of_trees_does_not_change_the_model(planted):
     assert_rows(small.score(rows), large.score(rows))
 
 
-def test_rounding_stays_within_half_a_step_and_makes_the_distinct_vectors_level_off(spark):
-    rows = spark.range(-100_000, 100_000).selectExpr("id / 7 AS amount")
-    unscaled = FeatureStatistics((FeatureSummary("amount", 1, 0, 0.0, 0.0, 1.0),))
-    rounded = preparation_stages(unscaled)[0].transform(rows)
-    assert rounded.where("abs(scaled_amount - amount) > 0.0051 * abs(amount)").isEmpty()
-    assert rounded.select("scaled_amount").distinct().count() < 1600
+def test_the_trees_are_given_every_row_of_the_training_set_as_it_is(spark, sample_dir):
+    rows = FeatureRows(ExportHistory.read(spark, sample_dir))
+    examples = training_examples(rows.split_by_row(), rows.statistics).collect()
+    training_set = features.build_training_set(spark, sample_dir)
+    assert_rows(
+        [(*example.features.toArray().tolist(), *example[1:]) for example in examples],
+        training_set.select(*MODEL_FEATURES, "is_churned", F.lit(1.0)),
+    )
+
+
+def test_each_tree_samples_the_copies_of_a_row_one_by_one_with_the_standard_settings(spark):
+    rows = spark.range(2).selectExpr(
+        *(f"double(id) AS {name}" for name in MODEL_FEATURES),
+        "int(id) AS is_churned",
+        "1000 + 2000 * id AS copies",
+    )
+    statistics = FeatureStatistics.fit(rows, trim_by=None)
+    examples = training_examples(rows, statistics).groupBy("is_churned", "weight").count()
+    assert_rows(examples, [(0, 1.0, 1000), (1, 1 / 3, 3000)])
+    classifier = Booster(rows, statistics).fit(2).classifier
+    settings = {param.name: value for param, value in classifier.extractParamMap().items()}
+    names = ("maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy", "seed", "lossType")
+    assert [settings[name] for name in names] == [4, 0.05, 0.8, "3", 42, "logistic"]
+    assert (DEFAULT_SETTINGS.max_trees, DEFAULT_SETTINGS.patience) == (500, 20)
+    for tree in classifier.trees:
+        assert tree._java_obj.rootNode().impurityStats().rawCount() == pytest.approx(3200, abs=120)
+
+
+def test_a_feature_at_its_mean_reaches_the_trees_as_exactly_zero(spark):
+    statistics = FeatureStatistics((FeatureSummary("amount", 1, 0, 9.0, 1234 / 7, 0.3),))
+    at_mean = spark.range(1).select(F.lit(1234 / 7).alias("amount"))
+    assert preparation_stages(statistics)[0].transform(at_mean).first().scaled_amount == 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        models.score_with_saved_model,
+        models.explain_churn_scores,
+        models.churn_model_report,
+        models.churn_feature_importance,
+        models.churn_score_calibration,
+        models.boosting_loss_curve,
+    ],
+)
+def test_a_path_without_a_model_is_an_error_and_nothing_is_trained(spark, sample_dir, tmp_path, job):
+    with pytest.raises(InputError, match="no saved model"):
+        job(spark, sample_dir, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_effects_are_the_mean_changes_over_all_sequences_of_features(spark, sample_dir, model_path):
+    model = ModelStore(spark, model_path).load()
+    frame = models.explain_churn_scores(spark, sample_dir, model_path).toPandas()
+    effects = frame[list(EFFECT_NAMES.values())].set_axis(MODEL_FEATURES, axis=1)
+    assert len(frame) == len(run_sql(sample_dir, statement("customer_features")).fetchall())
+    assert np.allclose(effects.sum(axis=1), frame.churn_probability - frame.base_probability)
+    strongest = effects.sort_index(axis=1).idxmax(axis=1).where(effects.max(axis=1) > 0, None)
+    assert list(frame.main_reason) == list(strongest)
+
+    place = frame.avg_review_score.isna().idxmax()
+    person = features.customer_features(spark, sample_dir).where(F.col(PERSON) == frame[PERSON][place])
+    own = np.array(model.statistics.standardize(person).select(*MODEL_FEATURES).first())
+    answers = {
+        on: model.classifier.predictProbability(Vectors.dense(own * on))[1]
+        for on in product((0, 1), repeat=4)
+    }
+    by_hand = np.zeros(4)
+    for sequence in permutations(range(4)):
+        states = [tuple(int(n in sequence[:step]) for n in range(4)) for step in range(5)]
+        by_hand[list(sequence)] += np.diff([answers[state] for state in states]) / 24
+    assert list(effects.loc[place]) == pytest.approx(by_hand)
 
 
 def test_an_empty_class_and_an_absent_model_are_errors(spark, planted, tmp_path):
@@ -206,20 +279,22 @@ def test_everybody_is_scored_alike_in_a_batch_and_in_a_stream(
 
 
 def test_the_model_ranks_people_that_it_has_never_seen(spark, sample_dir, tmp_path):
-    split = split_people(customer_features_by_order(ExportHistory.read(spark, sample_dir)))
-    store = ModelStore(spark, tmp_path)
-    validation.train_on_split(split, store, SMALL)
-    assert area_under_roc(store.load().score(split.side("test"))) > 0.7
-    assert store.report("class_report").where("label = 'macro avg'").first().support == split.side(
-        "test"
-    ).count()
+    scores = models.train_by_person(spark, sample_dir, str(tmp_path), SMALL)
+    test, test_people = scores.where("split = 'test'"), math.ceil(scores.count() / 5)
+    assert area_under_roc(test) > 0.7
+    report = ModelStore(spark, tmp_path).report("class_report")
+    assert report.where("label = 'macro avg'").first().support == test.count() == test_people
+    bands = models.churn_score_calibration(spark, sample_dir, str(tmp_path)).toPandas()
+    assert sorted(bands.band) == list(range(1, 11)) and bands.people.sum() == test_people
+    halves = bands.groupby(bands.band > 5).sum()
+    assert np.diff(halves.churned_people / halves.people)[0] > 0.2
 
 
 def test_cross_validation_chooses_the_depth_with_the_lowest_mean_loss(spark, sample_dir):
     people = customer_features_by_order(ExportHistory.read(spark, sample_dir))
-    trials = validation.cross_validate_depths(people, depths=(1, 3), trees=4).toPandas()
-    assert len(trials) == 6
-    assert trials.test_people.sum() == 2 * people.count()
+    trials = models.tune_churn_model(spark, sample_dir, trees=4).toPandas()
+    assert list(zip(trials.max_depth, trials.fold, strict=True)) == list(product((2, 4, 6), (1, 2, 3)))
+    assert trials.test_people.sum() == 3 * people.count()
     assert set(trials.max_depth[trials.is_chosen]) == {
         trials.groupby("max_depth").log_loss.mean().idxmin()
     }
@@ -250,7 +325,7 @@ def test_a_snapshot_sees_orders_before_the_cutoff_and_labels_by_those_after(spar
 
 
 def test_the_backtest_foresees_churn_better_than_chance(spark, sample_dir):
-    scores = validation.backtest(ExportHistory.read(spark, sample_dir), settings=SMALL)
+    scores = models.backtest_churn_model(spark, sample_dir, SMALL)
     labels = features.churn_labels(spark, sample_dir).join(scores, PERSON, "left_semi")
     assert_rows(scores.select(PERSON, "is_churned"), labels.select(PERSON, "is_churned"))
     assert area_under_roc(scores) > 0.55
