@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapsewise.cleaning.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS
 from lapsewise.features.history import FEATURE_INPUTS, History
 from lapsewise.operators.columns import union_all
-from lapsewise.operators.joins import fan_out, join_children, lookup
+from lapsewise.operators.joins import ROWS_PER_SLICE, fan_out, join_children, lookup
 from lapsewise.schema import CUSTOMER, ORDER, PERSON, PURCHASED
 
 # The count column of each table that has many rows per order.
@@ -29,18 +29,22 @@ _MEASURES = {
 }
 
 
-def _with_children(orders: DataFrame, history: History, tables: tuple[str, ...]) -> DataFrame:
-    """Aggregate all child tables together and join one row per order, which no order can skew."""
-    counts = [CHILD_COUNTS[table] for table in tables]
+def _summarize_children(history: History, tables: tuple[str, ...]) -> DataFrame:
+    """Aggregate all child tables together: one row per order id, be the order known or not."""
     children = union_all(
         history.usable(table).select(*FEATURE_INPUTS[table], F.lit(True).alias(CHILD_COUNTS[table]))
         for table in tables
     )
-    summaries = children.groupBy(ORDER).agg(
-        *(F.count(count).alias(count) for count in counts),
+    return children.groupBy(ORDER).agg(
+        *(F.count(CHILD_COUNTS[table]).alias(CHILD_COUNTS[table]) for table in tables),
         *(F.expr(measure) for table in tables for measure in _MEASURES[table]),
     )
-    return orders.join(summaries, ORDER, "left").fillna(0, counts)
+
+
+def _with_children(orders: DataFrame, history: History, tables: tuple[str, ...]) -> DataFrame:
+    """Join one row of counts and sums to each order, which no order can skew."""
+    counts = [CHILD_COUNTS[table] for table in tables]
+    return orders.join(_summarize_children(history, tables), ORDER, "left").fillna(0, counts)
 
 
 def summarize_purchases(history: History, tables: tuple[str, ...] = CHILDREN) -> DataFrame:
@@ -59,17 +63,23 @@ def joined_rows(per: str | None = None) -> Column:
     return fan_out(*(count for table, count in CHILD_COUNTS.items() if table != per))
 
 
-def expand_orders(orders: DataFrame, history: History, summaries: DataFrame) -> DataFrame:
-    """Give each row of ``orders`` every combination of its usable items, payments and reviews."""
+def expand_orders(
+    orders: DataFrame, history: History, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Give each row of ``orders`` every combination of its usable items, payments and reviews.
+
+    Frequent ids are counted among the children, so that one without an order is split as well.
+    """
+    history.expect_rereading(CHILDREN)
     children = {count: history.usable(table) for table, count in CHILD_COUNTS.items()}
-    return join_children(orders, children, ORDER, summaries)
+    counts = _summarize_children(history, CHILDREN)
+    return join_children(orders, children, ORDER, counts, rows_per_slice)
 
 
-def merge_order_rows(history: History) -> DataFrame:
+def merge_order_rows(history: History, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The wide join itself: every usable order with its customer, items, payments and reviews."""
-    history.expect_rereading(CHILDREN)
     orders = lookup(history.usable(ORDERS), history.usable(CUSTOMERS), CUSTOMER)
-    return expand_orders(orders, history, summarize_purchases(history))
+    return expand_orders(orders, history, rows_per_slice)
 
 
 def fan_out_profile(history: History) -> DataFrame:

@@ -85,8 +85,7 @@ class FeatureRows:
         self._history.expect_rereading(CHILDREN)
         orders = lookup(self.orders.select(ORDER, PERSON), self.people, PERSON)
         is_high = flag(exceeds(F.col("payment_value"), self.spending_threshold()))
-        rows = expand_orders(orders, self._history, self.orders)
-        return rows.withColumn("is_high_spender", is_high)
+        return expand_orders(orders, self._history).withColumn("is_high_spender", is_high)
 
     def lost_high_spenders(self) -> DataFrame:
         """The churned people with a payment above the threshold, and their orders that have one."""

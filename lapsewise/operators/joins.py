@@ -81,8 +81,8 @@ def join_children(
 ) -> DataFrame:
     """Left-join several child tables to their parents, giving every combination of children.
 
-    ``counts`` has one row per key with the exact number of its rows in each child, in columns
-    named like the entries of ``children``.
+    ``counts`` has one row per key of any child, with or without a parent, and the exact number of
+    its rows in each child, in columns named like the entries of ``children``.
 
     Adaptive execution cannot split the child side of a left join, so keys that give more than
     ``rows_per_slice`` rows are salted here: their largest child is dealt into slices, and the

@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewise.features.history import ExportHistory
+from lapsewise.features.orders import merge_order_rows
 from lapsewise.operators.joins import join_children, join_coverage, keep_keys, lookup
 from lapsewise.sources.literals import literal_table
+from tests.events import recorded_events, rows_read_by_tasks
 from tests.helpers import assert_rows, final_plan
+from tests.marketplace import order, time_text, write_exports
 
 
 def test_lookup_matches_null_keys_and_suffixes_shared_columns(spark):
@@ -76,6 +80,32 @@ def test_the_children_of_one_parent_are_spread_over_tasks(spark, configure):
     assert max(task_rows) < sum(task_rows) / 4
 
 
+@pytest.mark.parametrize("hot_order", ["unknown", "incomplete", "o1"])
+def test_no_task_reads_the_items_of_a_hot_order_be_it_usable_or_not(
+    spark, configure, tmp_path, hot_order
+):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "2k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    orders = [order(f"o{n}", "c", time_text()) for n in range(600)]
+    items = [
+        (f"o{n % 600}" if n % 3 else hot_order, n, "g", "s", time_text(), 1.0, 1.0)
+        for n in range(9000)
+    ]
+    tables = {
+        "raw_orders": [*orders, order("incomplete", None, time_text())],
+        "raw_order_items": items,
+    }
+    history = ExportHistory.read(spark, write_exports(tmp_path / "in", tables))
+    with recorded_events(spark, tmp_path) as events:
+        joined = merge_order_rows(history, rows_per_slice=100).collect()
+    assert len(joined) == 200 + (9000 if hot_order == "o1" else 6000)
+    assert max(map(max, rows_read_by_tasks(events))) < 9000 / 4
+
+
 def test_coverage_counts_orphans_and_childless_parents(spark):
     children = literal_table(spark, [("a",), ("a",), ("x",), ("x",), (None,)], "id string")
     parents = literal_table(spark, [("a",), ("b",), ("b",), (None,)], "id string")

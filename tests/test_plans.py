@@ -1,13 +1,14 @@
 """The ready-made jobs, against literal statements of their results in SQL."""
 
 import inspect
-import re
 
 import pytest
 
 from lapsewise.plans import analysis, cleaning, features, quality, sql
 from lapsewise.plans.sql import statement
-from tests.helpers import assert_matches_sql, final_plan
+from lapsewise.sources.scratch import materialize
+from tests.events import recorded_events, unscalable_steps
+from tests.helpers import assert_matches_sql
 from tests.marketplace import write_exports
 
 JOBS = {
@@ -17,18 +18,19 @@ JOBS = {
     if job.__module__ == module.__name__ and (sql.FOLDER / f"{name}.sql").exists()
 }
 ON_EXPORTS = [name for name in JOBS if name != "order_ledger_churn"]
-# Python in the row path, joins without a key, and a window over a whole table.
-UNSCALABLE = (
-    r"EvalPython|InPandas|CartesianProduct|NestedLoopJoin"
-    r"|Window .*\n.*Sort .*\n.*\n.*SinglePartition"
-)
 
 
 @pytest.mark.parametrize("name", ON_EXPORTS)
-def test_a_job_gives_what_its_statement_says_with_a_plan_that_scales(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, statement(name))
-    assert not re.search(UNSCALABLE, final_plan(result))
+def test_a_job_gives_what_its_statement_says_with_plans_that_scale(spark, data_dir, name, tmp_path):
+    with recorded_events(spark, tmp_path) as events:
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
+    assert not unscalable_steps(events)
+
+
+def test_a_global_window_is_noticed_even_before_a_write(spark, tmp_path):
+    with recorded_events(spark, tmp_path) as events:
+        materialize(spark.range(9).selectExpr("row_number() OVER (ORDER BY id) AS place")).collect()
+    assert unscalable_steps(events)
 
 
 def test_a_plain_order_ledger_is_labelled(spark, sample_dir):
