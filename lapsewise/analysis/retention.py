@@ -13,7 +13,10 @@ from lapsewise.schema import CUSTOMER, PERSON, PURCHASED
 
 
 def cohort_retention(history: History) -> DataFrame:
-    """Per month of first purchase and later month with a sale: the cohort's buyers and orders."""
+    """Per month of first purchase and every month since: the cohort's buyers and orders.
+
+    Months without a buyer have a row of zeros, up to that of the latest purchase.
+    """
     months = (
         history.purchases.groupBy(CUSTOMER, month_of(F.col(PURCHASED)).alias("month"))
         .count()
@@ -23,12 +26,23 @@ def cohort_retention(history: History) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy(PERSON)))
     )
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
-    # Everybody buys in their first month, so that month has the most buyers.
-    cohort_people = F.max("buyers").over(Window.partitionBy("cohort_month"))
+    sales = F.struct("months_since", F.struct("order_count", "buyers"))
+    last_month = F.months_between(month_of(F.col("as_of")), "cohort_month").cast("int")
+    # Everybody buys in their first month, so its buyers are the whole cohort.
     return (
         months.groupBy("cohort_month", months_since)
         .agg(F.sum("count").alias("order_count"), F.count("*").alias("buyers"))
-        .withColumn("cohort_people", cohort_people)
+        .groupBy("cohort_month")
+        .agg(F.map_from_entries(F.collect_list(sales)).alias("sales"))
+        .withColumn("as_of", history.as_of)
+        .withColumn("months_since", F.explode(F.sequence(F.lit(0), last_month)))
+        .selectExpr(
+            "cohort_month",
+            "months_since",
+            "coalesce(sales[months_since].order_count, 0) AS order_count",
+            "coalesce(sales[months_since].buyers, 0) AS buyers",
+            "sales[0].buyers AS cohort_people",
+        )
         .withColumn("retention_rate", F.col("buyers") / F.col("cohort_people"))
     )
 

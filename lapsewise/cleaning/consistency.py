@@ -16,7 +16,8 @@ def unbalanced_orders(
 ) -> DataFrame:
     """The orders whose payments do not add up to the price and freight of their items.
 
-    ``problem`` is 'no_items', 'no_payment', 'overpaid' or 'underpaid'. A mistyped amount goes
+    ``problem`` is 'missing_amount' if a null price, freight or payment keeps the order from being
+    checked, and else 'no_items', 'no_payment', 'overpaid' or 'underpaid'. A mistyped amount goes
     straight into its buyer's spending, and may get the person trimmed from the training set.
     """
     amounts = union_all(
@@ -27,19 +28,23 @@ def unbalanced_orders(
         ]
     )
     billed, paid = total(F.col("billed")), total(F.col("paid"))
+    has_gap = F.expr("bool_or(is_order IS NULL AND billed IS NULL AND paid IS NULL)")
+    differs = has_gap | (F.abs(paid - billed) > tolerance)
     problem = (
-        F.when(F.count("billed") == 0, "no_items")
+        F.when(has_gap, "missing_amount")
+        .when(F.count("billed") == 0, "no_items")
         .when(F.count("paid") == 0, "no_payment")
         .when(paid > billed, "overpaid")
         .otherwise("underpaid")
     )
     return (
-        amounts.groupBy(ORDER)
+        amounts.where(F.col(ORDER).isNotNull())
+        .groupBy(ORDER)
         .agg(
             billed.alias("billed_total"),
             paid.alias("paid_total"),
             problem.alias("problem"),
-            (F.bool_or("is_order") & (F.abs(paid - billed) > tolerance)).alias("is_unbalanced"),
+            (F.bool_or("is_order") & differs).alias("is_unbalanced"),
         )
         .where("is_unbalanced")
         .drop("is_unbalanced")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewise.cleaning import tables
 from lapsewise.cleaning.categories import TRANSLATED_ROWS, first_translation, untranslated
 from lapsewise.cleaning.consistency import unbalanced_orders
-from lapsewise.features.history import FEATURE_INPUTS, ExportHistory
+from lapsewise.features.history import FEATURE_INPUTS
 from lapsewise.functions.numbers import flag
 from lapsewise.operators.columns import cells, stack_tables, union_all
 from lapsewise.operators.duplicates import conflicting_ids, duplicate_report, estimate_duplicates
@@ -218,7 +218,7 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable orders whose usable payments and items differ by more than a cent."""
-    history = ExportHistory.read(spark, data_dir)
-    items, payments = history.usable(tables.ITEMS), history.usable(tables.PAYMENTS)
-    return unbalanced_orders(history.purchases, items, payments)
+    """The orders whose cleaned payments and items differ by more than a cent, or lack an amount."""
+    exports = ParquetFolder(spark, data_dir)
+    items, payments = (tables.CLEANERS[name](exports) for name in (tables.ITEMS, tables.PAYMENTS))
+    return unbalanced_orders(exports["raw_orders"], items, payments)

@@ -1,11 +1,16 @@
 -- uses: person_orders
-WITH cohorts AS (
-  SELECT customer_unique_id, date_trunc('month', min(order_purchase_timestamp))::DATE AS cohort_month,
-         count(*) OVER (PARTITION BY cohort_month) AS cohort_people
-  FROM person_orders GROUP BY customer_unique_id
+WITH purchases AS (
+  SELECT customer_unique_id, as_of, date_trunc('month', order_purchase_timestamp)::DATE AS month,
+         min(month) OVER (PARTITION BY customer_unique_id) AS cohort_month,
+  FROM person_orders
+), cells AS (
+  SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_people,
+         unnest(range(date_diff('month', cohort_month, max(as_of)) + 1))::INT AS months_since
+  FROM purchases GROUP BY cohort_month
 )
-SELECT cohort_month, date_diff('month', cohort_month, order_purchase_timestamp)::INT AS months_since,
-       count(*) AS order_count, count(DISTINCT customer_unique_id) AS buyers, cohort_people,
+SELECT c.cohort_month, months_since, count(month) AS order_count,
+       count(DISTINCT customer_unique_id) AS buyers, cohort_people,
        buyers / cohort_people AS retention_rate
-FROM person_orders JOIN cohorts USING (customer_unique_id)
-GROUP BY cohort_month, months_since, cohort_people
+FROM cells c LEFT JOIN purchases p
+  ON p.cohort_month = c.cohort_month AND date_diff('month', p.cohort_month, month) = months_since
+GROUP BY c.cohort_month, months_since, cohort_people

@@ -1,10 +1,16 @@
--- uses: usable_orders, usable_items, usable_payments
+-- uses: clean_orders, clean_order_items, clean_payments
 SELECT order_id, coalesce(billed, 0) AS billed_total, coalesce(paid, 0) AS paid_total,
-       CASE WHEN billed IS NULL THEN 'no_items' WHEN paid IS NULL THEN 'no_payment'
+       CASE WHEN item_gap OR payment_gap THEN 'missing_amount'
+            WHEN billed IS NULL THEN 'no_items' WHEN paid IS NULL THEN 'no_payment'
             WHEN paid > billed THEN 'overpaid' ELSE 'underpaid' END AS problem
-FROM usable_orders
-LEFT JOIN (SELECT order_id, sum(price + freight_value) AS billed FROM usable_items GROUP BY ALL)
-  USING (order_id)
-LEFT JOIN (SELECT order_id, sum(payment_value) AS paid FROM usable_payments GROUP BY ALL)
-  USING (order_id)
-WHERE abs(paid_total - billed_total) > 0.015
+FROM clean_orders
+LEFT JOIN (
+  SELECT order_id, sum(price + freight_value) AS billed,
+         bool_or(price IS NULL OR freight_value IS NULL) AS item_gap
+  FROM clean_order_items GROUP BY ALL
+) USING (order_id)
+LEFT JOIN (
+  SELECT order_id, sum(payment_value) AS paid, bool_or(payment_value IS NULL) AS payment_gap
+  FROM clean_payments GROUP BY ALL
+) USING (order_id)
+WHERE item_gap OR payment_gap OR abs(paid_total - billed_total) > 0.015

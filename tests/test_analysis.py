@@ -22,9 +22,17 @@ def history_of(spark, **purchase_days: list[str]) -> ExportHistory:
 
 
 def test_a_person_counts_once_per_month_in_the_cohort_of_their_first_purchase(spark):
-    history = history_of(spark, a=["2023-12-31", "2024-02-01", "2024-02-09"], b=["2023-12-01"])
+    history = history_of(
+        spark, a=["2023-12-31", "2024-02-01", "2024-02-09"], b=["2023-12-01"], c=["2024-03-05"]
+    )
     december = date(2023, 12, 1)
-    expected = [(december, 0, 2, 2, 2, 1.0), (december, 2, 2, 1, 2, 0.5)]
+    expected = [
+        (december, 0, 2, 2, 2, 1.0),
+        (december, 1, 0, 0, 2, 0.0),
+        (december, 2, 2, 1, 2, 0.5),
+        (december, 3, 0, 0, 2, 0.0),
+        (date(2024, 3, 1), 0, 1, 1, 1, 1.0),
+    ]
     assert_rows(cohort_retention(history), expected)
 
 
