@@ -1,8 +1,8 @@
 """The cleaning job: write cleaned tables with their reports, and resume after a stop.
 
-A table is written to a hidden folder and renamed into place. Its receipt, a JSON file inside the
-table's folder, is written last. The receipt holds the table's report, and is the durable record
-that the table is complete and of the exports it was made from.
+A table is written to a hidden folder, together with its findings and its receipt, and all three
+are renamed into place at once. The receipt holds the table's report, and is the durable record that
+the table is complete and of what it was made from.
 """
 
 import json
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.cleaning.audit import RecordingAudit
 from lapsewise.cleaning.tables import CLEANERS, checked_export
+from lapsewise.functions.times import DEFAULT_LAYOUTS
 from lapsewise.operators.columns import stack_tables
 from lapsewise.operators.duplicates import Keep, Keys, group_duplicates, survivors
 from lapsewise.operators.missing import is_missing
@@ -23,13 +24,13 @@ from lapsewise.session import results_in_order
 from lapsewise.sources.catalog import TableFolder
 from lapsewise.sources.csv_folder import CsvFolder
 from lapsewise.sources.parquet import ParquetFolder, write_and_count, write_table
-from lapsewise.sources.paths import Draft, PathLike, SharedPath
+from lapsewise.sources.paths import Draft, PathLike, SharedPath, restore_interrupted
 from lapsewise.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
 RECEIPT = "_cleaning.json"
-FINDINGS_FOLDER = "findings"
+FINDINGS_FOLDER = "_findings"
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class TableReport:
     duplicates: dict[str, int]
     # Per stage ("before_filling", "cleaned") and column.
     missing_shares: dict[str, dict[str, str | None]]
-    # The row counts of the tables in findings/<table>/.
+    # The row counts of the tables in <table>.parquet/_findings/.
     findings: dict[str, int]
 
 
@@ -54,6 +55,7 @@ def run_cleaning(
     output_folder: PathLike,
     tables: Iterable[str] = tuple(CLEANERS),
     *,
+    time_layouts: Sequence[str] = DEFAULT_LAYOUTS,
     resume: bool = False,
     workers: int = len(CLEANERS),
     gate: Callable[[TableReport], None] | None = None,
@@ -61,18 +63,22 @@ def run_cleaning(
     """Clean the exports into ``<output_folder>/<table>.parquet``, and return a report per table.
 
     All inputs are checked before anything is written. Up to ``workers`` tables are drafted at
-    once, and they are published in order. With ``resume``, a table that is complete and whose
-    exports have not changed since is left untouched. ``gate`` sees each report before its table
-    is published, and may raise to stop the run; the earlier table then stays in place.
+    once, and they are published in order. Times are read by ``time_layouts``. With ``resume``, a
+    table that is complete and whose exports and layouts have not changed since is left untouched.
+    ``gate`` sees each report before its table is published, and may raise to stop the run; the
+    earlier table and its findings then stay in place.
     """
     spark, tables = exports.spark, list(tables)
     output = SharedPath(spark, output_folder)
     fingerprints = exports.fingerprints(_inputs(tables))
+    for table in CLEANERS:
+        restore_interrupted(output / f"{table}.parquet")
     receipts = {table: _read_receipt(output, table) for table in CLEANERS}
     run = 1 + max((receipt["report"]["run"] for receipt in receipts.values() if receipt), default=0)
 
-    def origin(table: str) -> dict[str, str]:
-        return {name: fingerprints[name] for name in CLEANERS[table].inputs}
+    def origin(table: str) -> dict[str, object]:
+        settings = {"time_layouts": list(time_layouts)} if CLEANERS[table].reads_times else {}
+        return {name: fingerprints[name] for name in CLEANERS[table].inputs} | settings
 
     reports = {
         table: TableReport(**receipts[table]["report"])
@@ -86,10 +92,11 @@ def run_cleaning(
         checked_export(exports, name)
 
     drafts = {table: Draft(output / f"{table}.parquet") for table in pending}
-    drafted = results_in_order(
-        spark, lambda table: _write_draft(exports, table, run, drafts[table]), pending, workers
-    )
-    with closing(drafted):
+
+    def write_draft(table: str) -> TableReport:
+        return _write_draft(exports, table, run, drafts[table], time_layouts)
+
+    with closing(results_in_order(spark, write_draft, pending, workers)) as drafted:
         for report in drafted:
             logger.info("Cleaned %s: %s", report.table, json.dumps(asdict(report)))
             if gate:
@@ -119,11 +126,15 @@ def summarize_run(
 
 
 def clean_csv_folder(
-    spark: SparkSession, input_folder: PathLike, output_folder: PathLike
+    spark: SparkSession,
+    input_folder: PathLike,
+    output_folder: PathLike,
+    time_layouts: Sequence[str] = DEFAULT_LAYOUTS,
 ) -> DataFrame:
     """Turn a folder of the nine CSV exports into eight cleaned tables, and summarise them."""
     with scratch_scope(spark):
-        reports = run_cleaning(CsvFolder(spark, input_folder), output_folder)
+        exports = CsvFolder(spark, input_folder)
+        reports = run_cleaning(exports, output_folder, time_layouts=time_layouts)
     return summarize_run(spark, output_folder, reports)
 
 
@@ -155,15 +166,17 @@ def _read_receipt(output: SharedPath, table: str) -> dict | None:
     return receipt if receipt["files"] == _count_files(folder) else None
 
 
-def _write_draft(exports: TableFolder, table: str, run: int, draft: Draft) -> TableReport:
+def _write_draft(
+    exports: TableFolder, table: str, run: int, draft: Draft, time_layouts: Sequence[str]
+) -> TableReport:
     cleaner, audit = CLEANERS[table], RecordingAudit()
     with scratch_scope(exports.spark):
-        cleaned = cleaner(exports, audit)
+        cleaned = cleaner(exports, audit, time_layouts)
         cleaned.write.parquet(str(draft))
     for name in cleaner.inputs:
-        if (rejected := exports.rejected(name)) is not None:
-            audit.add_finding(f"rejected_{name}", rejected)
-    folder = draft.target.parent / FINDINGS_FOLDER / table
+        for kind, rows in exports.findings(name).items():
+            audit.add_finding(f"{kind}_{name}", rows)
+    folder = draft / FINDINGS_FOLDER
     findings = {name: write_and_count(rows, folder, name) for name, rows in audit.findings.items()}
     duplicates = audit.duplicates()
     export, *lookups = cleaner.inputs
@@ -179,7 +192,7 @@ def _write_draft(exports: TableFolder, table: str, run: int, draft: Draft) -> Ta
     )
 
 
-def _publish(draft: Draft, report: TableReport, exports: dict[str, str]) -> None:
+def _publish(draft: Draft, report: TableReport, exports: dict[str, object]) -> None:
     receipt = {"exports": exports, "files": _count_files(draft), "report": asdict(report)}
+    (draft / RECEIPT).write_json(receipt)
     draft.publish()
-    (draft.target / RECEIPT).write_json(receipt)

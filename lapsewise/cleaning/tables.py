@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapsewise.cleaning.audit import NO_AUDIT, Audit
 from lapsewise.cleaning.categories import TRANSLATED_ROWS, first_translation, untranslated
 from lapsewise.functions.text import title_case
-from lapsewise.functions.times import from_nanoseconds, parse_time
+from lapsewise.functions.times import DEFAULT_LAYOUTS, from_nanoseconds, parse_time
 from lapsewise.operators.columns import require_columns
 from lapsewise.operators.duplicates import group_duplicates, survivors
 from lapsewise.operators.imputation import fill_with_group_medians
@@ -48,7 +48,9 @@ def kept_rows(
     return survivors(audit.count_duplicates(groups.drop(ROW_NO)))
 
 
-def with_parsed_times(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_parsed_times(
+    rows: DataFrame, columns: Sequence[str], layouts: Sequence[str] = DEFAULT_LAYOUTS
+) -> DataFrame:
     """Turn those of the columns that the table has into times without zone.
 
     Text that cannot be read becomes null. A bigint is how Spark shows a nanosecond time.
@@ -57,7 +59,7 @@ def with_parsed_times(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def as_time(name: str) -> Column:
         if types[name] == "string":
-            return parse_time(F.col(name))
+            return parse_time(F.col(name), layouts)
         if types[name] == "bigint":
             return from_nanoseconds(F.col(name))
         return F.col(name).cast("timestamp_ntz")
@@ -93,12 +95,14 @@ def fill_review_texts(reviews: DataFrame) -> DataFrame:
     return reviews.fillna(REVIEW_PLACEHOLDERS)
 
 
-def kept_orders(raw: DataFrame, audit: Audit = NO_AUDIT) -> DataFrame:
+def kept_orders(
+    raw: DataFrame, audit: Audit = NO_AUDIT, layouts: Sequence[str] = DEFAULT_LAYOUTS
+) -> DataFrame:
     """The first row of each order, with typed times and nothing filled.
 
     The key alone picks the row, so times are read first and cross the shuffle as eight bytes each.
     """
-    return kept_rows(with_parsed_times(raw, ORDER_TIMES), ORDER, audit)
+    return kept_rows(with_parsed_times(raw, ORDER_TIMES, layouts), ORDER, audit)
 
 
 def fill_order_times(orders: DataFrame) -> DataFrame:
@@ -137,10 +141,12 @@ def clean_geolocation(raw: DataFrame, audit: Audit = NO_AUDIT) -> DataFrame:
     return audit.count_missing(points, "cleaned")
 
 
-def clean_order_items(raw: DataFrame, audit: Audit = NO_AUDIT) -> DataFrame:
+def clean_order_items(
+    raw: DataFrame, audit: Audit = NO_AUDIT, layouts: Sequence[str] = DEFAULT_LAYOUTS
+) -> DataFrame:
     """The distinct order items, with the shipping deadline as a time."""
-    audit.add_finding("unreadable_times", unreadable_times(raw, ITEM_TIMES))
-    items = with_parsed_times(kept_rows(raw, audit=audit), ITEM_TIMES)
+    audit.add_finding("unreadable_times", unreadable_times(raw, ITEM_TIMES, layouts))
+    items = with_parsed_times(kept_rows(raw, audit=audit), ITEM_TIMES, layouts)
     return audit.count_missing(items, "cleaned")
 
 
@@ -165,11 +171,13 @@ def clean_sellers(raw: DataFrame, audit: Audit = NO_AUDIT) -> DataFrame:
     return audit.count_missing(sellers, "cleaned")
 
 
-def clean_orders(raw: DataFrame, audit: Audit = NO_AUDIT) -> DataFrame:
+def clean_orders(
+    raw: DataFrame, audit: Audit = NO_AUDIT, layouts: Sequence[str] = DEFAULT_LAYOUTS
+) -> DataFrame:
     """The first row per order, with typed times and missing approval and delivery times filled."""
-    audit.add_finding("unreadable_times", unreadable_times(raw, ORDER_TIMES))
+    audit.add_finding("unreadable_times", unreadable_times(raw, ORDER_TIMES, layouts))
     return (
-        kept_orders(raw, audit)
+        kept_orders(raw, audit, layouts)
         .transform(audit.count_missing, "before_filling")
         .transform(materialize)
         .transform(fill_order_times)
@@ -203,9 +211,16 @@ class Cleaner:
 
     function: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    reads_times: bool = False
 
-    def __call__(self, exports: Mapping[str, DataFrame], audit: Audit = NO_AUDIT) -> DataFrame:
-        return self.function(*(checked_export(exports, name) for name in self.inputs), audit)
+    def __call__(
+        self,
+        exports: Mapping[str, DataFrame],
+        audit: Audit = NO_AUDIT,
+        layouts: Sequence[str] = DEFAULT_LAYOUTS,
+    ) -> DataFrame:
+        tables = (checked_export(exports, name) for name in self.inputs)
+        return self.function(*tables, audit, *([layouts] if self.reads_times else []))
 
 
 PRODUCTS = "cleaned_product_table"
@@ -221,9 +236,9 @@ CLEANERS = {
     PRODUCTS: Cleaner(clean_products, ("raw_products", "raw_category_translation")),
     CUSTOMERS: Cleaner(clean_customers, ("raw_customers",)),
     GEOLOCATION: Cleaner(clean_geolocation, ("raw_geolocation",)),
-    ITEMS: Cleaner(clean_order_items, ("raw_order_items",)),
+    ITEMS: Cleaner(clean_order_items, ("raw_order_items",), reads_times=True),
     PAYMENTS: Cleaner(clean_payments, ("raw_payments",)),
     REVIEWS: Cleaner(clean_reviews, ("raw_reviews",)),
     SELLERS: Cleaner(clean_sellers, ("raw_sellers",)),
-    ORDERS: Cleaner(clean_orders, ("raw_orders",)),
+    ORDERS: Cleaner(clean_orders, ("raw_orders",), reads_times=True),
 }

@@ -13,10 +13,15 @@ _NUMBER_TEXT = {
 }
 
 
-def parse_as(text: Column, data_type: str) -> Column:
-    """Read text as a ``bigint``, ``double`` or ``string``. Null if it does not fit the type."""
+def parse_as(text: Column, data_type: str, point_zeros: bool = False) -> Column:
+    """Read text as a ``bigint``, ``double`` or ``string``. Null if it does not fit the type.
+
+    With ``point_zeros`` a bigint may end in ``.0``, as pandas writes integer columns with gaps.
+    """
     if data_type == "string":
         return text
+    if data_type == "bigint" and point_zeros:
+        text = F.regexp_replace(text, r"(?<=[0-9])\.0+ *\z", "")
     return F.when(text.rlike(_NUMBER_TEXT[data_type]), text.try_cast(data_type))
 
 

@@ -4,17 +4,46 @@ Differences are taken by subtraction, because ``timestamp_diff`` passes through
 shifts the times that daylight saving skips.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyy-MM-dd HH:mm:ss and nothing else. The cast then rejects days that no calendar has.
+from lapsewise.errors import InputError
+
+STANDARD_LAYOUT = "yyyy-MM-dd HH:mm:ss"
+DEFAULT_LAYOUTS = (STANDARD_LAYOUT,)
+
+# The standard layout and nothing else. The cast then rejects days that no calendar has.
 _TIME_TEXT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d [0-2]\d:[0-5]\d:[0-5]\d\z"
+_PART = re.compile("yyyy|MM|dd|HH|mm|ss")
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def parse_time(text: Column) -> Column:
-    """Read text written exactly as ``yyyy-MM-dd HH:mm:ss``. Anything else gives null."""
-    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
+def _in_standard_layout(text: Column, layout: str) -> Column:
+    if layout == STANDARD_LAYOUT:
+        return text
+    parts = _PART.findall(layout)
+    if len(set(parts)) < len(parts) or not {"yyyy", "MM", "dd"} <= set(parts):
+        raise InputError(f"The time layout {layout!r} needs yyyy, MM and dd, and no part twice")
+    digits = _PART.sub(lambda part: rf"(\d{{{len(part[0])}}})", re.escape(layout.replace("'", "")))
+    groups = {part: f"${number}" for number, part in enumerate(parts, start=1)}
+    pattern = rf"\A{digits}\z"
+    rearranged = _PART.sub(lambda part: groups.get(part[0], "00"), STANDARD_LAYOUT)
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, rearranged))
+
+
+def parse_time(text: Column, layouts: Sequence[str] = DEFAULT_LAYOUTS) -> Column:
+    """Read text by the first layout in which it is exactly a real time. Anything else gives null.
+
+    A layout has the parts yyyy, MM and dd, and any of HH, mm and ss, which are otherwise zero. Its
+    other characters stand for themselves, with or without single quotes around them.
+    """
+    if not layouts:
+        raise InputError("At least one time layout is needed")
+    texts = (_in_standard_layout(text, layout) for layout in layouts)
+    return F.coalesce(*(F.when(t.rlike(_TIME_TEXT), t.try_cast("timestamp_ntz")) for t in texts))
 
 
 def days(count: Column | int) -> Column:

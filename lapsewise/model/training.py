@@ -6,6 +6,7 @@ honest measure see :mod:`lapsewise.model.validation`.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from lapsewise.cleaning.run import run_cleaning
 from lapsewise.features.history import History
 from lapsewise.features.rows import FeatureRows, split_leakage
+from lapsewise.functions.times import DEFAULT_LAYOUTS
 from lapsewise.model.boosting import DEFAULT_SETTINGS, Booster, BoostingSettings, measure_losses
 from lapsewise.model.churn_model import PREDICTION, PROBABILITY
 from lapsewise.model.evaluation import log_class_report, report_on
@@ -81,13 +83,14 @@ def clean_and_train(
     cleaned_folder: PathLike,
     model_path: PathLike,
     settings: BoostingSettings = DEFAULT_SETTINGS,
+    time_layouts: Sequence[str] = DEFAULT_LAYOUTS,
 ) -> DataFrame:
     """Run everything, and return one row of row counts, the tree count and the test accuracy.
 
     After a stop, call it again: tables that were cleaned from the same exports are left untouched.
     The accuracy is measured on the model as loaded back from ``model_path``.
     """
-    run_cleaning(exports, cleaned_folder, resume=True)
+    run_cleaning(exports, cleaned_folder, time_layouts=time_layouts, resume=True)
     store = train_model(exports.spark, cleaned_folder, model_path, settings)
     model = store.load()
     accuracy = report_on(model, store.report("test_people")).first().accuracy

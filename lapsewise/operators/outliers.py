@@ -45,7 +45,8 @@ def remove_outliers(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(is_within(column(name), fit_fences(rows, name)))
 
 
-def _is_outlier() -> Column:
+def is_outlier() -> Column:
+    """Whether the column ``value`` lies beyond the columns lower_fence and upper_fence."""
     value = F.col("value")
     return exceeds(F.col("lower_fence"), value) | exceeds(value, F.col("upper_fence"))
 
@@ -96,7 +97,7 @@ class NumericColumns:
         return (
             self._cells(ROW_NO)
             .join(F.broadcast(with_fences(quartiles)), "column_no")
-            .where(_is_outlier())
+            .where(is_outlier())
             .join(F.broadcast(self._names()), "column_no")
             .select("table_name", "column_name", ROW_NO, "value", side.alias("side"))
         )
@@ -129,7 +130,7 @@ class NumericColumns:
             .agg(
                 total(weight, where=F.col("value").isNotNull()).alias("value_count"),
                 *(F.first(name).alias(name) for name in ("q1", "q3", "lower_fence", "upper_fence")),
-                total(weight, where=_is_outlier()).alias("outlier_count"),
+                total(weight, where=is_outlier()).alias("outlier_count"),
             )
         )
         # The columns of an empty table have no cells, but are listed all the same.

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.numbers import flag
 from lapsewise.functions.text import title_case
-from lapsewise.functions.times import parse_time
+from lapsewise.functions.times import DEFAULT_LAYOUTS, parse_time
 from lapsewise.operators.columns import cells, data_columns, one_row_each
 from lapsewise.operators.missing import is_missing
 from lapsewise.schema import ROW_NO
@@ -31,7 +32,9 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_times(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def unreadable_times(
+    rows: DataFrame, columns: Sequence[str], layouts: Sequence[str] = DEFAULT_LAYOUTS
+) -> DataFrame:
     """Every cell that holds text but no valid time: row_no, column_name and raw_text."""
     types = dict(rows.dtypes)
     texts = {
@@ -41,11 +44,25 @@ def unreadable_times(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     text = F.col("value")
     return (
         cells(rows, texts, keep=[ROW_NO])
-        .where(text.isNotNull() & parse_time(text).isNull())
+        .where(text.isNotNull() & parse_time(text, layouts).isNull())
         .withColumnRenamed("value", "raw_text")
     )
 
 
+def with_time_cell_counts(
+    rows: DataFrame, columns: Sequence[str], layouts: Sequence[str]
+) -> DataFrame:
+    """Count per row the texts that only a later layout reads, and those that none reads."""
+    texts = [F.col(name) for name in columns]
+    by_first, by_any = (
+        sum(flag(parse_time(text, tried).isNotNull()) for text in texts)
+        for tried in (layouts[:1], layouts)
+    )
+    present = sum(flag(text.isNotNull()) for text in texts)
+    counts = {"recovered_cells": by_any - by_first, "unreadable_cells": present - by_any}
+    return rows.withColumns(counts)
+
+
 def spelling_merges(rows: DataFrame, name: str) -> DataFrame:
     """The values of a text column that several raw spellings share once they are in title case.
 

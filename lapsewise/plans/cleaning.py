@@ -4,18 +4,24 @@ Each ``clean_*`` job checks its columns, writes ``cleaned_<name>_table.parquet``
 place of an earlier one, and returns the table as read back.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.cleaning import tables
 from lapsewise.cleaning.categories import all_translations
 from lapsewise.cleaning.run import run_cleaning, write_deduplicated
+from lapsewise.functions.times import STANDARD_LAYOUT
 from lapsewise.operators.imputation import with_group_medians
 from lapsewise.operators.missing import normalize_nulls
 from lapsewise.operators.outliers import remove_outliers
-from lapsewise.schema import CATEGORY, CUSTOMER, ENGLISH_CATEGORY, ORDER, ROW_NO
-from lapsewise.sources.parquet import ParquetFolder
+from lapsewise.operators.profiling import unreadable_times, with_time_cell_counts
+from lapsewise.schema import CATEGORY, CUSTOMER, ENGLISH_CATEGORY, ORDER, ORDER_TIMES, ROW_NO
+from lapsewise.sources.parquet import ParquetFolder, write_table
 from lapsewise.sources.scratch import given_or_scratch
 
+COMMON_LAYOUTS = (STANDARD_LAYOUT, "yyyy-MM-dd'T'HH:mm:ss", "dd/MM/yyyy HH:mm", "yyyy-MM-dd")
+
 
 def _clean(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> DataFrame:
     output = given_or_scratch(spark, output_dir)
@@ -67,6 +73,25 @@ def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _clean(spark, data_dir, output_dir, tables.ORDERS)
 
 
+def clean_with_time_layouts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layouts: Sequence[str] = COMMON_LAYOUTS,
+) -> DataFrame:
+    """Like :func:`clean_orders`, but a time may be written in any of several layouts.
+
+    Each order says how many of its times only a further layout could read, and how many none
+    could. The latter are listed in the table ``unreadable_times``.
+    """
+    raw = tables.checked_export(ParquetFolder(spark, data_dir), "raw_orders")
+    counted = with_time_cell_counts(raw, ORDER_TIMES, layouts)
+    output = given_or_scratch(spark, output_dir)
+    orders = write_table(tables.clean_orders(counted, layouts=layouts), output, tables.ORDERS)
+    write_table(unreadable_times(raw, ORDER_TIMES, layouts), output, "unreadable_times")
+    return orders
+
+
 def dedup_keep_last(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The newest record of each customer: the last row per id in file order, unchanged."""
     customers = ParquetFolder(spark, data_dir)["raw_customers"]

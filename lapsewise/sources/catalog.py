@@ -62,9 +62,9 @@ class TableFolder(Mapping[str, DataFrame]):
         self.require(names)
         return dict(zip(names, run_concurrently(self.spark, self.__getitem__, names), strict=True))
 
-    def rejected(self, name: str) -> DataFrame | None:
-        """The records left out of a table because they could not be read, if there are any."""
-        return None
+    def findings(self, name: str) -> dict[str, DataFrame]:
+        """Tables, by kind of problem, of what could not be read when a table was opened."""
+        return {}
 
     def fingerprints(self, names: Iterable[str]) -> dict[str, str]:
         """A text per table that changes when any of its files is added, removed or rewritten."""

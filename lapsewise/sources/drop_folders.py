@@ -11,7 +11,7 @@ from lapsewise.sources.csv_files import FILE, CsvFiles, accepted, check_headers,
 from lapsewise.sources.literals import literal_table
 from lapsewise.sources.parquet import write_and_count, write_table
 from lapsewise.sources.paths import PathLike, SharedPath
-from lapsewise.sources.text_files import find_files, load_small_files, locate
+from lapsewise.sources.text_files import locate, read_lines
 
 logger = logging.getLogger(__name__)
 
@@ -24,18 +24,25 @@ DROP_FILES = {
 
 
 def open_drop_folders(root: SharedPath) -> tuple[DataFrame, CsvFiles]:
-    """List the tree once, and return folder and file_name of all files, and the CSV files.
+    """The listing of a tree, with folder and file_name of all files, and its CSV files.
 
     The listing includes empty files. Each folder of the root also has a row without a file name,
     so that empty folders are seen.
     """
     spark = root.spark
-    found = find_files(spark.read, root)
-    files = literal_table(spark, zip(found.inputFiles()), "uri string").select(*locate(root))
+    lines = read_lines(spark.read, root)
+    files = literal_table(spark, zip(lines.inputFiles()), "file string").select(*locate(root))
     folders = literal_table(spark, zip(root.folder_names()), "folder string")
     listing = files.unionByName(folders, allowMissingColumns=True)
-    csv_files = found.where(F.col("_metadata.file_name").endswith(".csv"))
-    return listing, CsvFiles.from_files(load_small_files(csv_files), root)
+    return listing, CsvFiles.from_lines(lines.where(F.col("file").endswith(".csv")), locate(root))
+
+
+def report_bare_folders(listing: DataFrame, report_folder: PathLike) -> None:
+    """Write the table ``folders_without_csv``, and warn if there are any."""
+    is_csv = F.col("file_name").endswith(".csv")
+    bare = listing.groupBy("folder").agg(F.count_if(is_csv).alias("tables")).where("tables = 0")
+    if bare_count := write_and_count(bare.select("folder"), report_folder, "folders_without_csv"):
+        logger.warning("%d folders hold no CSV file; see %s", bare_count, report_folder)
 
 
 def check_drop_folders(spark: SparkSession, root: PathLike) -> DataFrame:
@@ -52,12 +59,9 @@ def describe_drop_folders(
     Folders that hold no CSV file are listed in the table ``folders_without_csv``.
     """
     listing, files = open_drop_folders(SharedPath(spark, root))
-    is_csv = F.col("file_name").endswith(".csv")
-    bare = listing.groupBy("folder").agg(F.count_if(is_csv).alias("tables")).where("tables = 0")
-    if bare_count := write_and_count(bare.select("folder"), report_folder, "folders_without_csv"):
-        logger.warning("%d folders of %s hold no CSV file; see %s", bare_count, root, report_folder)
+    report_bare_folders(listing, report_folder)
     return (
-        listing.where(is_csv)
+        listing.where(F.col("file_name").endswith(".csv"))
         .join(files.shapes(), FILE, "left")
         .fillna(0)
         .withColumn("file_name", F.regexp_replace("file_name", r"\.csv\z", ""))

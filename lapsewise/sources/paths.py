@@ -47,7 +47,7 @@ class SharedPath:
         """The last part of the path."""
         return self._path.getName()
 
-    @property
+    @cached_property
     def parent(self) -> SharedPath:
         """The folder that holds this path."""
         return SharedPath(self.spark, self._file_system.makeQualified(self._path).getParent())
@@ -152,16 +152,28 @@ class TemporaryFolder(SharedPath):
         self._file_system.deleteOnExit(self._path)
 
 
+def restore_interrupted(target: SharedPath) -> None:
+    """Put back a result that was moved aside for a draft which then never took its place."""
+    replaced, unfinished = target.parent / REPLACED_FOLDER, target.parent / UNFINISHED_FOLDER
+    if target.exists() or not replaced.exists():
+        return
+    own_versions = f"{SharedPath(target.spark, target.name).literal}-{'?' * 8}T{'?' * 6}-{'?' * 8}"
+    if stopped := set(replaced.names(own_versions)) & set(unfinished.names(own_versions)):
+        (replaced / max(stopped)).move_to(target)
+
+
 class Draft(SharedPath):
     """A hidden path beside ``target``, to be written first and published when it is complete.
 
-    Readers never see a half-written result, and a failure leaves an earlier one in place.
+    Readers never see a half-written result, and a failure leaves an earlier one in place. Only a
+    stop between the two renames of :meth:`publish` leaves none, until the next draft restores it.
     """
 
     def __init__(self, target: SharedPath):
         version = f"{target.name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
         super().__init__(target.spark, target.parent / UNFINISHED_FOLDER / version)
         self.target = target
+        restore_interrupted(target)
 
     def publish(self) -> None:
         """Take the target's place. An earlier result is not deleted, but kept in ``_replaced``."""

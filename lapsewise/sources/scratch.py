@@ -31,7 +31,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise InputError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lapsewise-")
+        own = TemporaryFolder(SharedPath(spark, tempfile.gettempdir()), "lapsewise")
+        own.remove_at_exit()
+        folder = str(own)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -15,7 +15,7 @@ from lapsewise.sources.drop_folders import DROP_FILES
 from lapsewise.sources.parquet import AppendedTable
 from lapsewise.sources.paths import PathLike, SharedPath
 from lapsewise.sources.scratch import scratch_scope
-from lapsewise.sources.text_files import find_files, load_small_files
+from lapsewise.sources.text_files import locate, read_lines
 from lapsewise.sources.versions import VersionedTable
 from lapsewise.streaming.cleaning import first_sightings
 from lapsewise.streaming.job import StreamJob, file_reader
@@ -39,15 +39,15 @@ class IngestOrderFiles(StreamJob):
         """Start or resume watching the folders below ``root``, with file source ``options``."""
         root = SharedPath(self.spark, root)
 
-        def store(batch: str, files: DataFrame) -> bool:
+        def store(batch: str, lines: DataFrame) -> bool:
             with scratch_scope(self.spark):
-                typed = CsvFiles.from_files(files, root).typed(DROP_FILES[_ORDER_FILE])
+                typed = CsvFiles.from_lines(lines, locate(root)).typed(DROP_FILES[_ORDER_FILE])
                 self._quarantine.append(batch, rejected(typed))
                 self._table.append(batch, with_parsed_times(accepted(typed, "folder"), ORDER_TIMES))
             return True
 
-        found = find_files(file_reader(self.spark, **options), root, _ORDER_FILE)
-        return self._start_batches(load_small_files(found), store)
+        stream = read_lines(file_reader(self.spark, **options), root, _ORDER_FILE)
+        return self._start_batches(stream, store)
 
     def read(self) -> DataFrame:
         """The accepted records so far, with their folder."""

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +12,14 @@ from lapsewise.cleaning.order_table import OrderTable
 from lapsewise.cleaning.run import clean_csv_folder, run_cleaning
 from lapsewise.errors import InputError
 from lapsewise.features.history import describe_cleaned_folder
+from lapsewise.plans.cleaning import COMMON_LAYOUTS, clean_with_time_layouts
 from lapsewise.plans.sql import statement
+from lapsewise.schema import export_schema
 from lapsewise.sources.csv_folder import CsvFolder
 from lapsewise.sources.parquet import ParquetFolder
+from lapsewise.sources.paths import SharedPath
+from lapsewise.streaming.cleaning import DailyMissingProfile
+from lapsewise.streaming.job import read_inbox
 from tests.helpers import assert_matches_sql, assert_rows
 from tests.marketplace import (
     awkward_marketplace,
@@ -81,7 +87,7 @@ def test_the_report_says_what_cleaning_found(spark, tmp_path):
     assert report.missing_shares["before_filling"]["order_delivered_carrier_date"] == "50.00%"
     assert set(report.missing_shares["cleaned"].values()) == {"0.00%"}
     assert report.findings == {"unreadable_times": 1}
-    findings = ParquetFolder(spark, tmp_path / "out" / "findings" / tables.ORDERS)
+    findings = ParquetFolder(spark, tmp_path / "out" / f"{tables.ORDERS}.parquet" / "_findings")
     assert_rows(findings["unreadable_times"], [(10, "order_delivered_carrier_date", "soon")])
 
 
@@ -107,6 +113,86 @@ def test_csv_exports_become_the_same_tables_as_typed_ones(spark, tmp_path, awkwa
     )
 
 
+def test_exports_written_by_pandas_keep_every_row(spark, tmp_path, sample_dir):
+    products = pd.read_parquet(f"{sample_dir}/raw_products.parquet").drop(columns="row_no")
+    products["product_weight_g"] = ["heavy", *products.product_weight_g[1:]]
+    write_csv_exports(tmp_path / "in", {})
+    products.to_csv(tmp_path / "in" / "raw_products.csv", index=False)
+    exports = CsvFolder(spark, tmp_path / "in")
+    (report,) = run_cleaning(exports, tmp_path / "out", [tables.PRODUCTS])
+    assert report.rows_read == len(products)
+    assert (report.findings["unfit_raw_products"], report.findings["rejected_raw_products"]) == (1, 0)
+    assert products.product_photos_qty.dtype == float
+    assert_rows(
+        exports["raw_products"].agg(F.sum("product_photos_qty")), [(products.product_photos_qty.sum(),)]
+    )
+
+
+def test_loaded_orders_can_be_merged_and_streamed(spark, tmp_path):
+    table = OrderTable(spark, tmp_path / "table")
+    days = [[order("b", "c", time_text()), order("a", "old", time_text())], [order("a", "new", "")]]
+    for day, orders in enumerate(days):
+        folder = write_csv_exports(tmp_path / f"day-{day}", {"raw_orders": orders})
+        loaded = CsvFolder(spark, folder, first_file_no=day)["raw_orders"]
+        table.merge(str(day), loaded)
+        loaded.write.parquet(str(tmp_path / "inbox" / str(day)))
+    assert_rows(table.read().select("order_id", "customer_id"), [("a", "new"), ("b", "c")])
+    job = DailyMissingProfile(spark, tmp_path / "job", availableNow=True)
+    job.start(read_inbox(spark, tmp_path / "inbox", export_schema("raw_orders"))).awaitTermination()
+    assert_rows(job.read().where("column_name = 'order_id'").select("row_count"), [(1,), (2,)])
+
+
+def test_further_time_layouts_recover_cells_and_move_the_medians(spark, tmp_path):
+    times = ["2024-03-10T02:30:00", "31/01/2024 10:05", "2024-02-01", "2024-02-30", "2024-02-01 "]
+    standard = "2024-02-03 00:00:00"
+    rows = [("a", "c", "sent", *times), ("b", "c", "sent", *[standard] * 5), order("c", "c", None, "sent")]
+    folder = write_exports(tmp_path / "in", {"raw_orders": [*rows, order("a", "later", "never")]})
+    february = [datetime(2024, 2, day) for day in (1, 2, 3)]
+    first_two = datetime(2024, 3, 10, 2, 30), datetime(2024, 1, 31, 10, 5)
+    assert_rows(
+        clean_with_time_layouts(spark, folder, str(tmp_path / "out")),
+        [
+            ("a", "c", "sent", *first_two, february[0], february[2], None, 3, 2),
+            ("b", "c", "sent", *[february[2]] * 5, 0, 0),
+            ("c", "c", "sent", None, None, *february[1:], None, 0, 0),
+        ],
+    )
+    assert ParquetFolder(spark, tmp_path / "out")["unreadable_times"].count() == 2 + 5
+
+    def resume(**options):
+        exports = ParquetFolder(spark, folder)
+        return run_cleaning(exports, tmp_path / "run", [tables.ORDERS], resume=True, **options)[0]
+
+    assert resume().findings == {"unreadable_times": 10}
+    assert resume(time_layouts=COMMON_LAYOUTS).findings == {"unreadable_times": 7}
+    with pytest.raises(InputError, match="needs yyyy, MM and dd"):
+        resume(time_layouts=["HH:mm"])
+
+
+def test_a_stop_at_any_point_of_publishing_keeps_the_old_table_with_its_findings(
+    spark, tmp_path, monkeypatch
+):
+    def clean(text, **options):
+        folder = write_exports(tmp_path / text, {"raw_orders": [order(text, "c", text)]})
+        run_cleaning(ParquetFolder(spark, folder), tmp_path / "out", [tables.ORDERS], **options)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    table, move = tmp_path / "out" / f"{tables.ORDERS}.parquet", SharedPath.move_to
+    clean("old")
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(
+            SharedPath, "move_to", lambda path, to: stop() if str(to) == str(table) else move(path, to)
+        )
+        clean("between the renames")
+    assert not table.exists()
+    with pytest.raises(KeyboardInterrupt):
+        clean("refused", gate=stop)
+    assert ParquetFolder(spark, tmp_path / "out")[tables.ORDERS].first().order_id == "old"
+    assert ParquetFolder(spark, table / "_findings")["unreadable_times"].first().raw_text == "old"
+
+
 def test_empty_exports_give_empty_tables(spark, tmp_path):
     reports = run_cleaning(
         ParquetFolder(spark, write_exports(tmp_path / "in", {})), tmp_path / "out"

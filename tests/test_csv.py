@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
 from lapsewise.plans.drop_files import check_csv_headers, infer_csv_types
+from lapsewise.sources import csv_records
 from lapsewise.sources.csv_files import CsvFiles
 from lapsewise.sources.csv_folder import CsvFolder
+from lapsewise.sources.csv_profile import profile_csv_files
 from lapsewise.sources.drop_folders import (
     DROP_FILES,
     check_drop_folders,
@@ -22,8 +24,8 @@ from lapsewise.sources.drop_folders import (
 from lapsewise.sources.literals import literal_table
 from lapsewise.sources.parquet import ParquetFolder
 from lapsewise.sources.paths import SharedPath
-from lapsewise.sources.text_files import read_lines
 from tests import csv_rules
+from tests.events import recorded_events, rows_read_by_tasks
 from tests.helpers import assert_rows
 
 CONTENTS = "folder string, file_name string, content string"
@@ -65,11 +67,7 @@ def lay_out(root: Path, files: dict[str, str]) -> Path:
     return root
 
 
-# The size up to which a file is read whole, for each way of reading that is tested.
-WHOLE_FILE_LIMITS = {"whole": 10**6, "one block": 0, "small blocks": 0, "whole or blocks": 60}
-
-
-@pytest.fixture(params=[*WHOLE_FILE_LIMITS, "table"])
+@pytest.fixture(params=["one block", "small blocks", "table"])
 def odd_files(request, spark, tmp_path, configure) -> CsvFiles:
     if request.param == "table":
         rows = [("in [1]", name, content) for name, content in ODD_FILES.items()]
@@ -79,8 +77,7 @@ def odd_files(request, spark, tmp_path, configure) -> CsvFiles:
             {"spark.sql.files.maxPartitionBytes": "301", "spark.sql.files.openCostInBytes": "0"}
         )
     lay_out(tmp_path / "root {x}" / "in [1]", ODD_FILES)
-    root = SharedPath(spark, tmp_path / "root {x}")
-    return CsvFiles.read(root, whole_file_bytes=WHOLE_FILE_LIMITS[request.param])
+    return CsvFiles.read(SharedPath(spark, tmp_path / "root {x}"))
 
 
 def test_records_and_types_agree_with_python_wherever_a_file_is_cut(odd_files):
@@ -102,13 +99,39 @@ def test_records_and_types_agree_with_python_wherever_a_file_is_cut(odd_files):
     )
 
 
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    lines = read_lines(spark, [str(lay_out(tmp_path, {"big.csv": random_file(2)}) / "big.csv")])
-    assert lines.select(F.spark_partition_id()).distinct().count() > 3
+def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "512k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    note = 'said ""fine"",\r\n' + "word " * 170
+    content = "n,note\n" + "".join(f'{n},"{note}"\n' for n in range(1, 20_001))
+    assert len(content) > 16 * 2**20
+    with recorded_events(spark, tmp_path) as events:
+        files = CsvFiles.read(SharedPath(spark, lay_out(tmp_path / "in", {"big.csv": content})))
+    assert max(map(max, rows_read_by_tasks(events))) < 40_000 / 2
+    is_right = (F.col("record_no") == F.col("cells")[0]) & (
+        F.col("cells")[1] == note.replace('""', '"')
+    )
+    assert_rows(files.records.groupBy(is_right).count(), [(True, 20_000)])
+
+
+@pytest.mark.parametrize("ending", ["", 'closed at last"\n'])
+def test_a_runaway_quote_is_reported_and_its_lines_are_not_gathered(
+    spark, tmp_path, monkeypatch, ending
+):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100 if ending else 10**6)
+    root = lay_out(tmp_path, {"a.csv": 'a,b\n1,x\n2,"y\n' + "3,z\n" * 50 + ending})
+    with pytest.raises(InputError, match=r"Record 2 of .*a\.csv has an unclosed quote"):
+        CsvFolder(spark, root).select(["a"])
+    records = CsvFiles.read(SharedPath(spark, root)).records.select("record_no", "verdict", "text")
+    assert_rows(records, [(1, "ok", "1,x"), (2, "unclosed_quote", '2,"y')])
 
 
-def test_one_long_content_is_spread_over_tasks_and_keeps_its_record_numbers(spark):
+def test_one_long_content_is_spread_over_tasks_and_keeps_its_record_numbers(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
     content = "n\n" + "\n".join(map(str, range(1, 100_001)))
     records = CsvFiles.from_contents(literal_table(spark, [("a", "b", content)], CONTENTS)).records
     assert records.where("record_no = cells[0]").count() == records.count() == 100_000
@@ -134,11 +157,10 @@ def test_a_folder_becomes_typed_tables_in_file_order(spark, tmp_path):
     assert sorted(tables) == ["parts", "sales"]
     sales = tables["sales"].drop("row_no")
     assert sales.dtypes == [("id", "bigint"), ("unit.price", "double"), ("note", "string")]
-    assert_rows(sales, [(7, None, "two\nlines"), (7, 2.5, "x")])
-    assert_rows(
-        tables.rejected("sales").select("record_no", "verdict", "text"),
-        [(3, "bad_number", "word,1,y"), (4, "too_many_fields", "8,1,y,extra")],
-    )
+    assert_rows(sales, [(7, None, "two\nlines"), (7, 2.5, "x"), (None, 1.0, "y")])
+    findings = tables.findings("sales")
+    assert_rows(findings["unfit"], [("", "shop.csv", 3, "id", "word")])
+    assert_rows(findings["rejected"], [("", "shop.csv", 4, "too_many_fields", "8,1,y,extra")])
     assert tables["parts"].orderBy("row_no").drop("row_no").collect() == [
         ("x", 1),
         ("y", 2),
@@ -167,6 +189,31 @@ def test_drop_folders_are_described_and_bare_ones_reported(spark, tmp_path):
     assert_rows(ParquetFolder(spark, tmp_path / "report")["folders_without_csv"], [("b",), ("c",)])
 
 
+def test_files_of_any_layout_are_profiled(spark, tmp_path):
+    files = {
+        "a/things.csv": "n,x,name,none\n1,0.0,a,\n01,-0,a,NA\n2,1,b\n3,,a ,\n99,1,,\n1,2,3,4,5\n",
+        "a/big.csv": f"id\n{2**62}\n{2**62 + 1}\n",
+        "a/bare.csv": "only\n",
+        "a/empty.csv": "",
+        "b/notes.txt": "x\n1\n",
+    }
+    profile = profile_csv_files(spark, lay_out(tmp_path / "in", files), tmp_path / "report")
+    assert_rows(
+        profile.drop("folder"),
+        [
+            ("things.csv", 1, "n", "bigint", 5, 0, "0.00%", 2, 4, -2.0, 6.0, 1),
+            ("things.csv", 2, "x", "double", 5, 1, "20.00%", 2, 4, -1.5, 2.5, 0),
+            ("things.csv", 3, "name", "string", 5, 1, "20.00%", 2, 4, None, None, None),
+            ("things.csv", 4, "none", "double", 5, 5, "100.00%", 2, 4, None, None, 0),
+            ("big.csv", 1, "id", "bigint", 2, 0, "0.00%", 0, 2, 2.0**62, 2.0**62, 0),
+            ("bare.csv", 1, "only", "string", 0, 0, None, 0, 0, None, None, None),
+        ],
+    )
+    reports = ParquetFolder(spark, tmp_path / "report")
+    assert_rows(reports["folders_without_csv"], [("b",)])
+    assert_rows(reports["rejected_records"].select("file_name", "record_no"), [("things.csv", 6)])
+
+
 def test_headers_are_checked_per_folder(spark, tmp_path):
     payments = ",".join(reversed(DROP_FILES["payments.csv"]))
     files = {
