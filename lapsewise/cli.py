@@ -5,26 +5,35 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewise.cleaning.drop_tables import DropFolderTables
 from lapsewise.cleaning.run import run_cleaning, summarize_run
 from lapsewise.errors import InputError, TrainingDataError
+from lapsewise.features.customers import customer_features
 from lapsewise.features.history import History
 from lapsewise.features.rows import read_training_set
+from lapsewise.features.snapshots import SNAPSHOT, SnapshotTable
+from lapsewise.functions.times import DEFAULT_LAYOUTS
 from lapsewise.model.boosting import DEFAULT_SETTINGS, BoostingSettings
+from lapsewise.model.explanation import explain_scores
 from lapsewise.model.retraining import retrain_on_deliveries
 from lapsewise.model.scoring import score_customers
 from lapsewise.model.store import ModelStore
 from lapsewise.model.training import clean_and_train, train_model
 from lapsewise.operators.columns import stack_tables
 from lapsewise.plans import analysis, quality
-from lapsewise.schema import EXPORT_COLUMNS, LABEL
+from lapsewise.schema import EXPORT_COLUMNS, LABEL, PERSON
 from lapsewise.session import session_builder
 from lapsewise.sources.catalog import TableFolder
 from lapsewise.sources.csv_folder import CsvFolder
+from lapsewise.sources.csv_profile import profile_csv_files
 from lapsewise.sources.drop_folders import check_drop_folders
 from lapsewise.sources.parquet import ParquetFolder, write_table
+from lapsewise.sources.paths import SharedPath
+from lapsewise.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +45,7 @@ _REPORTS = {
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
 _PATH_HELP = {
+    "folder": "any folder with CSV files in or below it",
     "exports": "folder of the raw exports",
     "loaded": "folder of the raw exports as Parquet tables",
     "cleaned": "folder of the cleaned tables",
@@ -59,13 +69,25 @@ def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.groupBy("file_name", "status").count().orderBy("file_name", "status")
 
 
+def profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write profile.parquet: the types, gaps, duplicates and outliers of any CSV files."""
+    return write_table(profile_csv_files(spark, args.folder, args.output), args.output, "profile")
+
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a batch of drop folders to the cleaned orders, payments and reviews."""
+    tables = DropFolderTables(spark, args.output)
+    tables.ingest(SharedPath(spark, args.inbox).fingerprint(), args.inbox)
+    return tables.problems().groupBy("problem", "file_name").count()
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store each export as a Parquet table with row numbers, and its bad records in rejected/."""
+    """Store each export as Parquet with row numbers, and its faults in rejected/ and unfit/."""
     exports, sizes = _exports(spark, args), {}
     for name, rows in exports.select(exports).items():
         sizes[name] = write_table(rows, args.loaded, name).groupBy().count()
-        if (rejected := exports.rejected(name)) is not None:
-            write_table(rejected, f"{args.loaded}/rejected", name)
+        for kind, findings in exports.findings(name).items():
+            write_table(findings, f"{args.loaded}/{kind}", name)
     return stack_tables(sizes)
 
 
@@ -76,7 +98,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the nine exports into eight Parquet tables."""
-    reports = run_cleaning(_exports(spark, args), args.cleaned, resume=args.resume)
+    exports, layouts = _exports(spark, args), args.time_layout or DEFAULT_LAYOUTS
+    reports = run_cleaning(exports, args.cleaned, time_layouts=layouts, resume=args.resume)
     return summarize_run(spark, args.cleaned, reports)
 
 
@@ -86,6 +109,16 @@ def features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return rows.groupBy(LABEL).count().orderBy(LABEL)
 
 
+def snapshots(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write feature_snapshots.parquet: active people's features as known at each month's start."""
+    history, table = History.read(spark, args.cleaned), SnapshotTable(spark, args.output)
+    if args.month:
+        table.redo(history, args.month)
+    else:
+        table.backfill(history)
+    return table.read().groupBy(SNAPSHOT).count().orderBy(SNAPSHOT)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, evaluate and save the churn model."""
     return train_model(spark, args.cleaned, args.model, _settings(args)).report("class_report")
@@ -93,7 +126,8 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and train; after a stop, finished tables are not cleaned again."""
-    return clean_and_train(_exports(spark, args), args.cleaned, args.model, _settings(args))
+    exports, layouts = _exports(spark, args), args.time_layout or DEFAULT_LAYOUTS
+    return clean_and_train(exports, args.cleaned, args.model, _settings(args), layouts)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -103,6 +137,14 @@ def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return scores.groupBy("prediction").count().orderBy("prediction")
 
 
+def explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write churn_reasons.parquet: what each feature adds to every customer's score."""
+    model = ModelStore(spark, args.model).load()
+    people = customer_features(History.read(spark, args.cleaned)).select(PERSON, *model.features)
+    reasons = write_table(explain_scores(model, people), args.output, "churn_reasons")
+    return reasons.groupBy("main_reason").count().orderBy("main_reason")
+
+
 def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train on all deliveries if there is a new one, and keep the better model."""
     return retrain_on_deliveries(spark, args.inbox, args.model, _settings(args))
@@ -110,13 +152,17 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 _COMMANDS = {
     check: ("inbox", "output"),
+    profile: ("folder", "output"),
+    ingest: ("inbox", "output"),
     load: ("exports", "loaded"),
     report: ("loaded", "output"),
     clean: ("exports", "cleaned"),
     features: ("cleaned", "output"),
+    snapshots: ("cleaned", "output"),
     train: ("cleaned", "model"),
     run: ("exports", "cleaned", "model"),
     score: ("cleaned", "model", "output"),
+    explain: ("cleaned", "model", "output"),
     retrain: ("inbox", "model"),
 }
 
@@ -151,6 +197,17 @@ def build_parser() -> argparse.ArgumentParser:
             )
         if job is clean:
             command.add_argument("--resume", action="store_true", help="keep finished tables")
+        if job in (clean, run):
+            command.add_argument(
+                "--time-layout",
+                action="append",
+                metavar="LAYOUT",
+                help=f"how times are written, by default {DEFAULT_LAYOUTS[0]}; may be repeated",
+            )
+        if job is snapshots:
+            command.add_argument(
+                "--month", type=date.fromisoformat, help="redo only the month of this ISO date"
+            )
         if job in (train, run, retrain):
             command.add_argument("--max-trees", type=int, default=DEFAULT_SETTINGS.max_trees)
             command.add_argument("--max-depth", type=int, default=DEFAULT_SETTINGS.max_depth)
@@ -164,7 +221,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("lapsewise").setLevel(logging.INFO)
     spark = session_builder(f"lapsewise {args.job.__name__}").getOrCreate()
     try:
-        args.job(spark, args).show(100, truncate=False)
+        with scratch_scope(spark):
+            args.job(spark, args).show(100, truncate=False)
     except (InputError, TrainingDataError) as error:
         logger.error("%s", error)
         return 1

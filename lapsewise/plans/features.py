@@ -9,6 +9,7 @@ from lapsewise.features.history import FEATURE_INPUTS, ExportHistory
 from lapsewise.features.labels import label_ledger, label_people
 from lapsewise.features.person_split import split_people
 from lapsewise.features.rows import ROW_IDENTITY, FeatureRows, read_training_set, split_leakage
+from lapsewise.features.snapshots import SnapshotTable
 from lapsewise.operators.missing import normalize_nulls
 from lapsewise.operators.sampling import bootstrap, class_sizes, class_weight, split_rows
 from lapsewise.schema import CUSTOMER_FEATURES, LABEL, ORDER, PERSON, ROW_NO
@@ -54,6 +55,15 @@ def customer_features_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_features_by_order(ExportHistory.read(spark, data_dir))
 
 
+def backfill_feature_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each month's active people with their features then, and whether they stayed away."""
+    table = SnapshotTable(spark, given_or_scratch(spark, output_dir))
+    table.backfill(ExportHistory.read(spark, data_dir))
+    return table.read()
+
+
 def churn_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joined row with its person's features and label, and a flag on top-tenth payments."""
     row = (ORDER, "order_item_id", "payment_sequential", "review_id", "payment_value")
