@@ -33,7 +33,7 @@ _BYTE_CLASSES = {
     "separators": b"|/\\_=-",
     "symbols": b"#$%&*+<>@[]^`{}~",
 }
-_IN_CLASS = np.array([[byte in each for byte in range(256)] for each in _BYTE_CLASSES.values()], float)
+_IN_CLASS = np.float64([[byte in each for byte in range(256)] for each in _BYTE_CLASSES.values()])
 
 FEATURES = (
     *_BYTE_CLASSES,
@@ -85,9 +85,17 @@ def _fit_log_odds(described: DataFrame, labels: DataFrame, max_rows: int) -> Col
     """A logistic regression, as an expression over ``features``."""
     require_columns(labels, ["doc_id", "quality"], "The table of labels")
     labels = labels.select("doc_id", F.col("quality").cast("double").alias("label"))
+    labelled, n_labelled = store_and_measure(
+        described.select("doc_id", "features")
+        .join(labels.where(F.col("label").isin(0, 1)).distinct(), "doc_id")
+        .distinct(),
+        F.count("*"),
+    )
+    # The filter leaves about twice the sample, so that the exact cut has few rows to choose from.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(n_labelled, 1)))
     examples, n_rows, n_good = store_and_measure(
-        described.join(labels.where(F.col("label").isin(0, 1)).distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "label", "features")
+        labelled.where(draw < 2 * max_rows)
+        .orderBy(draw, "doc_id", "label", "features")
         .limit(max_rows)
         .select(array_to_vector("features").alias("features"), "label"),
         F.count("*"),
@@ -210,10 +218,10 @@ def classify_quality(
     """The columns of :func:`pool_by_site` for each row, and ``keep``: ``score >= threshold``.
 
     ``host`` and ``path`` are expressions over ``documents``, such as :func:`url_host` and
-    :func:`url_section`. ``labels`` has ``doc_id`` and ``quality``, 0 or 1; other values are ignored.
-    The classifier learns from at most ``max_training_rows`` labelled rows, chosen by a hash of
-    their id, while the sites' statistics cover every document. If a class has no example, all
-    texts get the smoothed share of good labels. Repeated rows are each scored and counted.
+    :func:`url_section`. ``labels`` has ``doc_id`` and ``quality``; values but 0 and 1 are ignored.
+    The classifier learns from at most ``max_training_rows`` distinct labelled rows, chosen by a
+    hash of their id, while the sites' statistics cover every document. If a class has no example,
+    all texts get the smoothed share of good labels. Repeated rows are each scored and counted.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,10 +229,9 @@ def classify_quality(
             features = pa.array([text_features(text) for text in utf8(batch["text"])])
             yield batch.drop_columns("text").append_column("features", features)
 
-    texts = texts_of(documents, host.cast("string").alias("host"), path.cast("string").alias("path"))
-    described = store(
-        texts.mapInArrow(describe, "doc_id long, host string, path string, features array<double>")
-    )
+    site = host.cast("string").alias("host"), path.cast("string").alias("path")
+    schema = "doc_id long, host string, path string, features array<double>"
+    described = store(texts_of(documents, *site).mapInArrow(describe, schema))
     text_score = _sigmoid(_fit_log_odds(described, labels, max_training_rows))
     scores = pool_by_site(described.withColumn("text_score", text_score))
     return scores.withColumn("keep", F.col("score") >= threshold)
