@@ -69,8 +69,8 @@ def format_conversations(
     """Format each path that :func:`best_branches` chooses as one conversation.
 
     Returns ``conv_id``, ``branch``, ``branch_score``, ``part``, ``text`` and ``loss_spans``: where
-    the texts of ``trained_roles`` lie in ``text``, in code points with the end exclusive. So that no
-    row grows without bound, a conversation of over ``turns_per_part`` turns goes on in further
+    the texts of ``trained_roles`` lie in ``text``, in code points with the end exclusive. So that
+    no row grows without bound, a conversation of over ``turns_per_part`` turns goes on in further
     parts, numbered from 0, which give the whole when they are joined.
     """
     if turns_per_part < 1:

@@ -42,11 +42,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     by their outer end, so those of a large component are spread over all shares.
     """
     links, deal_by, earlier_state = links.toDF("node", "parent"), ["node", "parent"], None
+    sum_of_ends = F.sum(F.col("node").cast("decimal(20)") + F.col("parent"))
     while True:
         # Every step that changes anything lowers the number of links or the sum of their ends.
-        links, *state = store_and_measure(
-            links.distinct(), F.count("*"), F.sum(F.col("node").cast("decimal(20)") + F.col("parent"))
-        )
+        links, *state = store_and_measure(links.distinct(), F.count("*"), sum_of_ends)
         if state == earlier_state:
             return links.toDF("node", "component")
         shares = state[0] // links_per_task + 1

@@ -63,7 +63,7 @@ def _emails(text: bytes) -> Iterator[Identifier]:
 
 
 def name_pattern(names: Collection[str]) -> re.Pattern[bytes] | None:
-    """A pattern for the given names as whole words, in any case of A to Z; None if there are none."""
+    """A pattern for the names as whole words, in any case of A to Z; None if there are none."""
     choices = [re.escape(name.encode()) for name in sorted(names, key=len, reverse=True) if name]
     pattern = b"(?<!%b)(?:%b)(?!%b)" % (_WORD_BYTE, b"|".join(choices), _WORD_BYTE)
     return re.compile(pattern, re.IGNORECASE) if choices else None

@@ -95,7 +95,8 @@ class _Search:
             self._offer(tree.ids[first:end], tree.vectors[first:end], queries)
             return
         self._offer(tree.ids[first : first + 1], tree.vectors[first : first + 1], queries)
-        distances, radius = _distances(self.vectors[queries], tree.vectors[first]), tree.radii[first]
+        distances = _distances(self.vectors[queries], tree.vectors[first])
+        radius = tree.radii[first]
         gap = (np.abs(distances - radius) - _ROUNDING * (distances + radius)) * self.factor
         inside, middle = distances < radius, _middle(first, end)
         self.visit(tree, first + 1, middle, queries[inside])

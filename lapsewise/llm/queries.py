@@ -153,7 +153,7 @@ def near_duplicates(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Each document's quality, and whether to keep it.
 
-    These documents have no URL. Their source is the host, and its section in their language the path.
+    These documents have no URL, so their source is the host and its language section the path.
     """
     tables = ParquetFolder(spark, data_dir)
     return classify_quality(tables["documents"], tables["labels"], F.col("source"), F.col("lang"))

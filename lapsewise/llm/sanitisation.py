@@ -26,7 +26,7 @@ from lapsewise.llm.arrays import MB, bounded_batches, list_array, offsets_of, ut
 from lapsewise.llm.identifiers import KINDS, NAME, Identifier, find_identifiers, name_pattern
 from lapsewise.llm.tables import or_empty, store, store_and_measure, texts_of
 from lapsewise.llm.words import Words, split_words
-from lapsewise.operators.columns import column, require_columns
+from lapsewise.operators.columns import require_columns
 
 TERM = "term"
 REMOVED = "[REDACTED]"
@@ -300,6 +300,4 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     affected_text = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     text = F.coalesce(rewritten(affected_text, "spans"), "row.text")
     rows = keyed.join(findings, ["doc_id", "text_hash"], "left")
-    return rows.select(
-        *((text if name == "text" else column("row")[name]).alias(name) for name in documents.columns)
-    )
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -16,7 +16,7 @@ MODULUS = (1 << 31) - 1
 
 
 class SuffixSorter:
-    """Sorts suffixes by their first ``depth`` bytes. It keeps the powers of its base between uses."""
+    """Sorts suffixes by their first ``depth`` bytes, and keeps its base's powers between uses."""
 
     def __init__(self, depth: int, base: int = 1_234_567_891):
         self.depth = depth

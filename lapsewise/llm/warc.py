@@ -161,8 +161,9 @@ def write_archive(
         small_batches = bounded_batches(batches, 4 * MB, "payload")
         rows = chain.from_iterable(batch.to_pylist() for batch in small_batches)
         for shard, own_rows in groupby(rows, itemgetter("shard")):
-            files = _write_files(uri, shard, _records(own_rows, date, min_revisit_bytes), file_bytes)
-            yield pa.RecordBatch.from_pylist(list(files), manifest_schema)
+            records = _records(own_rows, date, min_revisit_bytes)
+            files = list(_write_files(uri, shard, records, file_bytes))
+            yield pa.RecordBatch.from_pylist(files, manifest_schema)
 
     with scratch_scope(spark):
         summary = {"payload_bytes": F.octet_length("payload"), "digest": F.sha2("payload", 256)}

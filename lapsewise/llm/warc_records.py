@@ -33,7 +33,8 @@ class Capture(NamedTuple):
     @property
     def record_id(self) -> str:
         """An id that is the same in every run."""
-        return f"<{uuid5(NAMESPACE_URL, f'{self.page_id} {self.digest} {self.copy} {self.url}').urn}>"
+        name = f"{self.page_id} {self.digest} {self.copy} {self.url}"
+        return f"<{uuid5(NAMESPACE_URL, name).urn}>"
 
 
 def encode_record(capture: Capture, payload: bytes, date: str, original: Capture | None) -> bytes:

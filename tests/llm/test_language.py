@@ -18,6 +18,10 @@ ALPHABETS = {"front": "abcdeé", "back": "duvwxü"}
 TRAINING = [(n, prose(n, 40, ALPHABETS[lang]), lang) for n, lang in enumerate([*ALPHABETS] * 4)]
 
 
+def labelled(spark, rows):
+    return documents(spark, rows, ", lang string")
+
+
 def steps(text, order):
     data = b"\xff" * order + text.encode()
     for place in range(order, len(data)):
@@ -47,14 +51,12 @@ def literal_code_length(training, text, order):
 def test_code_lengths_are_exact_even_if_texts_span_blocks(spark, monkeypatch, order):
     monkeypatch.setattr(language, "BLOCK_BYTES", 211)
     training = [*TRAINING, TRAINING[0], (90, None, "front"), (91, "unlabelled", None)]
-    model = count_contexts(documents(spark, training, ", lang string"), order)
+    model = count_contexts(labelled(spark, training), order)
     texts = [TRAINING[0][1], prose(20, 3000, ALPHABETS["back"]), "abc uvw", "d", ODD_TEXTS[-1]]
+    known = {lang: [text or "" for _, text, own in training if own == lang] for lang in ALPHABETS}
     expected = []
     for doc_id, text in enumerate(texts):
-        bits = {
-            lang: literal_code_length([t for _, t, own in training if t and own == lang], text, order)
-            for lang in ALPHABETS
-        }
+        bits = {lang: literal_code_length(known[lang], text, order) for lang in ALPHABETS}
         best = min(bits, key=bits.get)
         rivals = [*bits.values(), 8 * len(text.encode())]
         expected.append((doc_id, best, 1 / sum(2 ** (bits[best] - b) for b in rivals), bits[best]))
@@ -62,7 +64,7 @@ def test_code_lengths_are_exact_even_if_texts_span_blocks(spark, monkeypatch, or
 
 
 def test_a_pruned_tree_is_still_a_distribution_over_the_next_byte(spark):
-    model = count_contexts(documents(spark, TRAINING[::2], ", lang string"), max_nodes=120).toArrow()
+    model = count_contexts(labelled(spark, TRAINING[::2]), max_nodes=120).toArrow()
     assert len(model) == 120
     for context in (b"abc", b"a b", b"zza", b"zzz", b"\xff\xff\xff"):
         grams = (int.from_bytes(context, "big") << 8) + np.arange(256)
@@ -71,7 +73,7 @@ def test_a_pruned_tree_is_still_a_distribution_over_the_next_byte(spark):
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark):
     unknown = [(n, text, None) for n, text in enumerate([None, "", "12 !", "日本語のテキスト"], 50)]
-    table = documents(spark, [*TRAINING, TRAINING[0], *unknown, (None, "abc", None)], ", lang string")
+    table = labelled(spark, [*TRAINING, TRAINING[0], *unknown, (None, "abc", None)])
     model = count_contexts(table)
     letterless = identify_languages(table.where("doc_id BETWEEN 50 AND 52"), model)
     assert_rows(letterless, [(n, "und", 0.0, None) for n in (50, 51, 52)])
@@ -80,11 +82,12 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark):
 
 
 def test_ties_go_to_the_first_name_and_without_training_nothing_is_identified(spark):
-    twins = documents(spark, [(1, "abc " * 50, "b"), (2, "abc " * 50, "a")], ", lang string")
+    twins = labelled(spark, [(1, "abc " * 50, "b"), (2, "abc " * 50, "a")])
     tied = identify_languages(twins, count_contexts(twins))
     assert_rows(tied.drop("bits"), [(1, "a", 0.5), (2, "a", 0.5)])
     nothing = twins.where("false")
-    assert_rows(identify_languages(twins, count_contexts(nothing)).select("lang_pred"), [("und",)] * 2)
+    untrained = identify_languages(twins, count_contexts(nothing))
+    assert_rows(untrained, [(1, "und", 0.0, None), (2, "und", 0.0, None)])
     assert identify_languages(nothing, count_contexts(twins)).isEmpty()
 
 

@@ -24,7 +24,8 @@ def true_neighbours(rows, queries, k):
 
 
 def recall_of(found, truth):
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)
+    pairs = {(row[0], row[2]) for row in found}
+    return np.mean([(row[0], row[2]) in pairs for row in truth])
 
 
 def test_factor_one_is_exact_with_many_ties_shards_and_blocks(spark):
@@ -38,7 +39,8 @@ def test_factor_one_is_exact_with_many_ties_shards_and_blocks(spark):
 
 def test_a_larger_factor_prunes_more_and_keeps_its_guarantee(spark):
     rows = list(enumerate(np.random.default_rng(2).normal(size=(8000, 12)).tolist()))
-    index, queries = VantagePointIndex(vectors(spark, rows).coalesce(1)), vectors(spark, rows[::100])
+    index = VantagePointIndex(vectors(spark, rows).coalesce(1))
+    queries = vectors(spark, rows[::100])
     truth = list(true_neighbours(rows, rows[::100], 10))
     relaxed = rows_of(index.search(queries, factor=8))
     assert all(got[3] <= 8 * best[3] for got, best in zip(relaxed, truth, strict=True))

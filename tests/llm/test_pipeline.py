@@ -15,7 +15,8 @@ QUESTION = prose(50, 14)
 
 
 def write_corpus(spark, folder, rows):
-    write_table(literal_table(spark, [(1, QUESTION)], "item_id long, text string"), folder, "benchmark")
+    items = literal_table(spark, [(1, QUESTION)], "item_id long, text string")
+    write_table(items, folder, "benchmark")
     return write_table(documents(spark, rows, MORE_COLUMNS), folder, "documents")
 
 
@@ -43,7 +44,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     tokenizer = Tokenizer.from_file(str(default_tokenizer_file()))
     for doc_id in kept[-1]:
         text = texts[doc_id].replace("jo@clinic.example", "[EMAIL]")
-        ids = np.frombuffer(b"".join(row.token_ids for row in pieces if row.doc_id == doc_id), "<u4")
+        own = b"".join(row.token_ids for row in pieces if row.doc_id == doc_id)
+        ids = np.frombuffer(own, "<u4")
         assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
 

@@ -58,7 +58,8 @@ def test_a_very_long_run_is_scanned_in_linear_time(unit):
 
 def clinic_corpus():
     """An address with a surname and a town that only occur near it, or nearly so."""
-    mentions = [f"{prose(n, 10)} Zwirn of Ulmau JO@clinic.example the {prose(-n, 10)}" for n in range(9)]
+    mention = "Zwirn of Ulmau JO@clinic.example the"
+    mentions = [f"{prose(n, 10)} {mention} {prose(n + 50, 10)}" for n in range(9)]
     others = [f"the {prose(n, 300)} of Berlin" for n in range(100, 140)]
     return [*mentions, "🙂 Ask zwirn about it.", *others]
 
@@ -66,10 +67,10 @@ def clinic_corpus():
 def test_disclosure_is_mutual_information_over_information_content(spark):
     texts = clinic_corpus()
     n_words = sum(len(text.split()) for text in texts) - 9
-    information = math.log2(n_words / (9 * 20))
+    surname = 1 - math.log2(10 / 9) / math.log2(n_words / (9 * 20))
     assert_rows(
         revealing_terms(documents(spark, enumerate(texts))),
-        [("ulmau", 1.0, "[REDACTED]"), ("zwirn", 1 - math.log2(10 / 9) / information, "[REDACTED]")],
+        [("ulmau", 1.0, "[REDACTED]"), ("zwirn", surname, "[REDACTED]")],
     )
 
 
@@ -82,7 +83,7 @@ def test_terms_are_generalised_as_little_as_is_safe_or_removed_wherever_they_sta
     texts = clinic_corpus()
     table = sanitise(documents(spark, enumerate(texts)), Policy(taxonomy=taxonomy))
     masked = dict(table.select("doc_id", "text").collect())
-    assert masked[0] == f"{prose(0, 10)} [REDACTED] of Germany [EMAIL] the {prose(0, 10)}"
+    assert masked[0] == f"{prose(0, 10)} [REDACTED] of Germany [EMAIL] the {prose(50, 10)}"
     assert masked[9] == "🙂 Ask [REDACTED] about it."
     assert [masked[n] for n in range(10, 50)] == texts[10:]
 

@@ -41,7 +41,8 @@ def smallest_reachable(nodes, links):
 
 
 def groups_of(values, radius=3):
-    near = ((a, b) for a, b in combinations(values, 2) if (values[a] ^ values[b]).bit_count() <= radius)
+    pairs = combinations(values, 2)
+    near = ((a, b) for a, b in pairs if (values[a] ^ values[b]).bit_count() <= radius)
     return smallest_reachable(values, near)
 
 
