@@ -15,6 +15,7 @@ from lapsewise.llm.sanitisation import sanitise
 from lapsewise.llm.simhash import drop_near_duplicates
 from lapsewise.llm.tables import store
 from lapsewise.sources.parquet import ParquetFolder
+from lapsewise.sources.paths import TemporaryFolder
 from lapsewise.sources.scratch import scratch_path, scratch_scope
 
 
@@ -56,10 +57,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = ParquetFolder(spark, sf_dir)["documents"]
-    for _, stage in STAGES:
-        result_path = scratch_path(spark)
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the checkpoint folder and read again by the next stage,
+    after which it is freed.
+    """
+    docs, earlier = ParquetFolder(spark, sf_dir)["documents"], None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(scratch_path(spark), name)
         with scratch_scope(spark):
-            docs = store(stage(spark, docs, sf_dir), result_path)
+            docs = store(stage(spark, docs, sf_dir), folder / "result")
+        if earlier is not None:
+            earlier.remove()
+        earlier = folder
     return docs
