@@ -16,7 +16,7 @@ from lapsewise.cleaning.tables import (
 from lapsewise.operators.columns import stack_tables, union_all
 from lapsewise.operators.duplicates import remove_duplicates
 from lapsewise.operators.profiling import unreadable_times
-from lapsewise.schema import ORDER, ORDER_TIMES, ROW_NO, TYPED_ORDER_COLUMNS, ddl
+from lapsewise.schema import ORDER, ORDER_TIMES, REVIEW_SCORE, ROW_NO, TYPED_ORDER_COLUMNS, ddl
 from lapsewise.session import run_concurrently
 from lapsewise.sources.csv_files import (
     FILE,
@@ -53,7 +53,8 @@ class DropFolderTables:
             return VersionedTable(spark, folder / name, schema, DataFrame.distinct)
 
         def repaired(name: str, file_name: str) -> VersionedTable:
-            return distinct_rows(name, ddl(DROP_FILES[file_name] | {_AS_DELIVERED: "array<string>"}))
+            columns = DROP_FILES[file_name] | {_AS_DELIVERED: "array<string>"}
+            return distinct_rows(name, ddl(columns))
 
         self._first_orders = VersionedTable(
             spark,
@@ -125,15 +126,13 @@ class DropFolderTables:
         return self._problems.read()
 
     def order_overview(self) -> DataFrame:
-        """Each order with the number and total of its payments, and its reviews' number and mean."""
-        payments = self.payments().groupBy(ORDER)
-        reviews = self.reviews().groupBy(ORDER)
-        paid = [F.count("*").alias("payment_count"), F.sum("payment_value").alias("paid_total")]
-        rated = [F.count("*").alias("review_count"), F.avg("review_score").alias("avg_review_score")]
+        """Each order with its payments' number and total, and its reviews' number and mean."""
+        paid = F.count("*").alias("payment_count"), F.sum("payment_value").alias("paid_total")
+        rated = F.count("*").alias("review_count"), F.avg("review_score").alias(REVIEW_SCORE)
         return (
             self.orders()
-            .join(payments.agg(*paid), ORDER, "left")
-            .join(reviews.agg(*rated), ORDER, "left")
+            .join(self.payments().groupBy(ORDER).agg(*paid), ORDER, "left")
+            .join(self.reviews().groupBy(ORDER).agg(*rated), ORDER, "left")
             .fillna(0, ["payment_count", "review_count"])
         )
 

@@ -35,7 +35,7 @@ def _first_snapshot_after(time: Column) -> Column:
 
 
 def _monthly_additions(history: History, orders: DataFrame, idle_days: int) -> DataFrame:
-    """What each snapshot adds to a person's totals. Those that follow a purchase may add nothing."""
+    """What each snapshot adds to a person's totals, if only that they are still active."""
     purchases = orders.select(
         PERSON,
         _first_snapshot_after(F.col(PURCHASED)),

@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-_PASS_THROUGH = "Sort|WholeStageCodegen|InputAdapter|AQEShuffleRead|ShuffleQueryStage|Project|Filter"
+_PASS_THROUGH = "Sort|WholeStage|InputAdapter|AQEShuffleRead|ShuffleQueryStage|Project|Filter"
 _ROW_BY_ROW_OR_KEYLESS = "EvalPython|InPandas|CartesianProduct|NestedLoopJoin"
 
 
@@ -44,7 +44,7 @@ def _nodes(plan: dict) -> Iterator[dict]:
 def _is_global_window(node: dict) -> bool:
     if node["nodeName"] != "Window":
         return False
-    below = (each for each in _nodes(node["children"][0]))
+    below = _nodes(node["children"][0])
     source = next(each for each in below if not re.match(_PASS_THROUGH, each["nodeName"]))
     return "SinglePartition" in source["simpleString"]
 

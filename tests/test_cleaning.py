@@ -121,11 +121,11 @@ def test_exports_written_by_pandas_keep_every_row(spark, tmp_path, sample_dir):
     exports = CsvFolder(spark, tmp_path / "in")
     (report,) = run_cleaning(exports, tmp_path / "out", [tables.PRODUCTS])
     assert report.rows_read == len(products)
-    assert (report.findings["unfit_raw_products"], report.findings["rejected_raw_products"]) == (1, 0)
+    assert report.findings["unfit_raw_products"] == 1
+    assert report.findings["rejected_raw_products"] == 0
     assert products.product_photos_qty.dtype == float
-    assert_rows(
-        exports["raw_products"].agg(F.sum("product_photos_qty")), [(products.product_photos_qty.sum(),)]
-    )
+    photos = exports["raw_products"].agg(F.sum("product_photos_qty"))
+    assert_rows(photos, [(products.product_photos_qty.sum(),)])
 
 
 def test_loaded_orders_can_be_merged_and_streamed(spark, tmp_path):
@@ -144,9 +144,13 @@ def test_loaded_orders_can_be_merged_and_streamed(spark, tmp_path):
 
 def test_further_time_layouts_recover_cells_and_move_the_medians(spark, tmp_path):
     times = ["2024-03-10T02:30:00", "31/01/2024 10:05", "2024-02-01", "2024-02-30", "2024-02-01 "]
-    standard = "2024-02-03 00:00:00"
-    rows = [("a", "c", "sent", *times), ("b", "c", "sent", *[standard] * 5), order("c", "c", None, "sent")]
-    folder = write_exports(tmp_path / "in", {"raw_orders": [*rows, order("a", "later", "never")]})
+    rows = [
+        ("a", "c", "sent", *times),
+        order("b", "c", "2024-02-03 00:00:00", "sent"),
+        order("c", "c", None, "sent"),
+        order("a", "later", "never"),
+    ]
+    folder = write_exports(tmp_path / "in", {"raw_orders": rows})
     february = [datetime(2024, 2, day) for day in (1, 2, 3)]
     first_two = datetime(2024, 3, 10, 2, 30), datetime(2024, 1, 31, 10, 5)
     assert_rows(
@@ -179,12 +183,13 @@ def test_a_stop_at_any_point_of_publishing_keeps_the_old_table_with_its_findings
     def stop(*_):
         raise KeyboardInterrupt
 
+    def stop_before_the_table(path, target):
+        (stop if str(target) == str(table) else move)(path, target)
+
     table, move = tmp_path / "out" / f"{tables.ORDERS}.parquet", SharedPath.move_to
     clean("old")
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(
-            SharedPath, "move_to", lambda path, to: stop() if str(to) == str(table) else move(path, to)
-        )
+        patched.setattr(SharedPath, "move_to", stop_before_the_table)
         clean("between the renames")
     assert not table.exists()
     with pytest.raises(KeyboardInterrupt):

@@ -149,7 +149,7 @@ def test_a_feature_at_its_mean_reaches_the_trees_as_exactly_zero(spark):
         models.boosting_loss_curve,
     ],
 )
-def test_a_path_without_a_model_is_an_error_and_nothing_is_trained(spark, sample_dir, tmp_path, job):
+def test_a_path_without_a_model_is_an_error_and_trains_nothing(spark, sample_dir, tmp_path, job):
     with pytest.raises(InputError, match="no saved model"):
         job(spark, sample_dir, str(tmp_path))
     assert not list(tmp_path.iterdir())
@@ -165,7 +165,8 @@ def test_effects_are_the_mean_changes_over_all_sequences_of_features(spark, samp
     assert list(frame.main_reason) == list(strongest)
 
     place = frame.avg_review_score.isna().idxmax()
-    person = features.customer_features(spark, sample_dir).where(F.col(PERSON) == frame[PERSON][place])
+    people = features.customer_features(spark, sample_dir)
+    person = people.where(F.col(PERSON) == frame[PERSON][place])
     own = np.array(model.statistics.standardize(person).select(*MODEL_FEATURES).first())
     answers = {
         on: model.classifier.predictProbability(Vectors.dense(own * on))[1]
@@ -293,7 +294,8 @@ def test_the_model_ranks_people_that_it_has_never_seen(spark, sample_dir, tmp_pa
 def test_cross_validation_chooses_the_depth_with_the_lowest_mean_loss(spark, sample_dir):
     people = customer_features_by_order(ExportHistory.read(spark, sample_dir))
     trials = models.tune_churn_model(spark, sample_dir, trees=4).toPandas()
-    assert list(zip(trials.max_depth, trials.fold, strict=True)) == list(product((2, 4, 6), (1, 2, 3)))
+    assert list(trials.max_depth) == [2] * 3 + [4] * 3 + [6] * 3
+    assert list(trials.fold) == [1, 2, 3] * 3
     assert trials.test_people.sum() == 3 * people.count()
     assert set(trials.max_depth[trials.is_chosen]) == {
         trials.groupby("max_depth").log_loss.mean().idxmin()
