@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.tables import store, store_and_measure
+from lapsewise.operators.joins import lookup
 
 LINK_SCHEMA = "node long, parent long"
 LINKS_PER_TASK = 1_000_000
@@ -29,7 +30,7 @@ def _contract(links: pa.Table) -> pa.Table:
 
 def _skip_a_generation(links: DataFrame) -> DataFrame:
     above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    return links.join(above, "parent", "left").select(
+    return lookup(links, above, "parent").select(
         "node", F.coalesce("grandparent", "parent").alias("parent")
     )
 

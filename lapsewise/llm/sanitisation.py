@@ -27,6 +27,7 @@ from lapsewise.llm.identifiers import KINDS, NAME, Identifier, find_identifiers,
 from lapsewise.llm.tables import or_empty, store, store_and_measure, texts_of
 from lapsewise.llm.words import Words, split_words
 from lapsewise.operators.columns import require_columns
+from lapsewise.operators.joins import lookup
 
 TERM = "term"
 REMOVED = "[REDACTED]"
@@ -181,7 +182,7 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
         .groupBy("entity", "term")
         .agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
         .where(F.col("contexts") >= policy.min_contexts)
-        .join(near.groupBy("entity").agg(F.sum("n").alias("near_entity")), "entity")
+        .transform(lookup, near.groupBy("entity").agg(F.sum("n").alias("near_entity")), "entity")
     )
     wanted = pairs.select("term")
     if taxonomy is not None:
@@ -197,12 +198,11 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     doubt_left = F.log2(F.greatest("anywhere", "together") / F.col("together"))
     disclosure = F.coalesce(1 - F.try_divide(doubt_left, information), F.lit(1.0))
     revealing = (
-        pairs.join(frequencies, "term")
-        .select("term", disclosure.alias("disclosure"))
-        .where(F.col("disclosure") >= policy.max_disclosure)
+        lookup(pairs, frequencies, "term", "inner")
+        .where(disclosure >= policy.max_disclosure)
+        .groupBy("term")
+        .agg(F.max(disclosure).alias("disclosure"))
     )
-    # Stored before it is grouped, so that Spark may split the join of a very frequent term.
-    revealing = store(revealing).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
     if taxonomy is None:
         return revealing.withColumn("replacement", F.lit(REMOVED))
     closest_safe = (

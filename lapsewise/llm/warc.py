@@ -29,6 +29,7 @@ from lapsewise.llm.arrays import MB, bounded_batches
 from lapsewise.llm.tables import or_empty, store_and_measure
 from lapsewise.llm.warc_records import Capture, decode_records, encode_record
 from lapsewise.operators.columns import require_columns
+from lapsewise.operators.joins import lookup
 from lapsewise.session import shuffle_partitions
 from lapsewise.sources.parquet import ParquetFolder, write_table
 from lapsewise.sources.paths import UNFINISHED_FOLDER, PathLike, SharedPath
@@ -74,7 +75,7 @@ def _revisit_notes(catalog: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
     )
     return (
-        catalog.join(originals, "digest")
+        lookup(catalog, originals, "digest", "inner")
         .where(F.struct("page_id", "url", "digest") != F.col("original"))
         .select("sort_key", "page_id", "url", F.lit(b"").alias("payload"), "original")
     )
