@@ -77,6 +77,13 @@ FROM payloads
 """
 
 
+def read_documents(spark: SparkSession, data_dir: PathLike) -> DataFrame:
+    """The folder's documents. A table too small to give every core a split is dealt out to them."""
+    documents = ParquetFolder(spark, data_dir)["documents"]
+    cores = spark.sparkContext.defaultParallelism
+    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+
+
 def default_tokenizer_file() -> Path:
     """The standard vocabulary, in the folder that the variable ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
@@ -94,15 +101,14 @@ def packed_documents(
     spark: SparkSession, data_dir: PathLike, tokenizer_file: Path | None = None
 ) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    pieces = checksummed_pieces(ParquetFolder(spark, data_dir)["documents"], tokenizer_file)
+    pieces = checksummed_pieces(read_documents(spark, data_dir), tokenizer_file)
     return pack_pieces(pieces.drop("token_ids"), CONTEXT_LENGTH)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """For each document, the words that it shares with benchmark items in runs of ten."""
-    tables = ParquetFolder(spark, data_dir)
-    report = contamination_report(PositionalIndex.build(tables["documents"]), tables["benchmark"])
-    return report.select(
+    index = PositionalIndex.build(read_documents(spark, data_dir))
+    return contamination_report(index, ParquetFolder(spark, data_dir)["benchmark"]).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -128,7 +134,7 @@ def personal_data(spark: SparkSession, data_dir: PathLike) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
-    return sensitive_spans(ParquetFolder(spark, data_dir)["documents"]).select(
+    return sensitive_spans(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
@@ -138,7 +144,7 @@ def personal_data(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Each document's predicted language. A quarter is held out of training, to measure on."""
-    documents = ParquetFolder(spark, data_dir)["documents"]
+    documents = read_documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     predictions = identify_languages(documents, count_contexts(documents.where(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits")
@@ -146,7 +152,7 @@ def document_languages(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and the first document of its group."""
-    groups = near_duplicate_groups(ParquetFolder(spark, data_dir)["documents"])
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -155,8 +161,8 @@ def document_quality(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
     These documents have no URL, so their source is the host and its language section the path.
     """
-    tables = ParquetFolder(spark, data_dir)
-    return classify_quality(tables["documents"], tables["labels"], F.col("source"), F.col("lang"))
+    labels = ParquetFolder(spark, data_dir)["labels"]
+    return classify_quality(read_documents(spark, data_dir), labels, F.col("source"), F.col("lang"))
 
 
 def archived_pages(
@@ -172,7 +178,7 @@ def archived_pages(
 
 def repeated_passages(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """For each document, how much goes when repeats of 100 bytes or more are removed."""
-    return remove_repeats(ParquetFolder(spark, data_dir)["documents"]).select(
+    return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
