@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewise.llm.decontamination import remove_contaminated
 from lapsewise.llm.language import count_contexts, keep_identified
 from lapsewise.llm.packing import pack_pieces
-from lapsewise.llm.queries import CONTEXT_LENGTH, checksummed_pieces
+from lapsewise.llm.queries import CONTEXT_LENGTH, checksummed_pieces, read_documents
 from lapsewise.llm.sanitisation import sanitise
 from lapsewise.llm.simhash import drop_near_duplicates
 from lapsewise.llm.tables import store
@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the checkpoint folder and read again by the next stage,
     after which it is freed.
     """
-    docs, earlier = ParquetFolder(spark, sf_dir)["documents"], None
+    docs, earlier = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
         folder = TemporaryFolder(scratch_path(spark), name)
         with scratch_scope(spark):
