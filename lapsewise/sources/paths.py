@@ -96,16 +96,13 @@ class SharedPath:
 
     def fingerprint(self) -> str:
         """A text that changes when a file at or below this path is added, removed or rewritten."""
-        digest = hashlib.sha256()
-        pending = [self._file_system.getFileStatus(self._path)]
-        while pending:
-            entry = pending.pop()
-            if entry.isDirectory():
-                pending.extend(SharedPath(self.spark, entry.getPath())._matches("*"))
-            else:
-                facts = entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
-                digest.update(repr(facts).encode())
-        return digest.hexdigest()
+        entry = self._file_system.getFileStatus(self._path)
+        facts = entry.getLen(), entry.getModificationTime()
+        if entry.isDirectory():
+            # Spark lists a large tree in parallel, and opens no file for these columns.
+            files = self.spark.read.load(self.literal, "binaryFile", recursiveFileLookup=True)
+            facts = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+        return hashlib.sha256(repr((self.uri, *facts)).encode()).hexdigest()
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
