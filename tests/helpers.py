@@ -1,4 +1,4 @@
-"""Compare tables as bags of rows."""
+"""Lay out input files, and compare tables as bags of rows."""
 
 import math
 from collections.abc import Iterable
@@ -37,6 +37,14 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
         assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), (got, wanted)
 
 
+def lay_out(root: Path, files: dict[str, str]) -> Path:
+    """Write files, given by their path below ``root`` and their text."""
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode())
+    return root
+
+
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB, with each Parquet file of the folder as a view."""
     connection = duckdb.connect()

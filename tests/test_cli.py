@@ -1,10 +1,11 @@
 """The command line, from CSV files to scores."""
 
+from lapsewise.cleaning.drop_tables import DropFolderTables
 from lapsewise.cli import main
 from lapsewise.model.store import ModelStore
 from lapsewise.plans.sql import statement
 from lapsewise.sources.parquet import ParquetFolder
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, lay_out
 from tests.marketplace import awkward_marketplace, write_csv_exports
 
 
@@ -21,12 +22,15 @@ def test_from_csv_files_to_scores_without_cleaning_twice(spark, tmp_path, capsys
     assert "accuracy" in capsys.readouterr().out
 
     assert main(["score", cleaned, model, output]) == 0
+    assert main(["explain", cleaned, model, output]) == 0
     assert main(["features", cleaned, output]) == 0
+    assert main(["snapshots", cleaned, output, "--month", "2024-01-01"]) == 0
     counts, written = (
         ModelStore(spark, model).report("row_counts").first(),
         ParquetFolder(spark, output),
     )
-    assert written["churn_scores"].count() == counts.people
+    assert written["churn_scores"].count() == written["churn_reasons"].count() == counts.people
+    assert 0 < written["feature_snapshots"].count() < counts.people
     assert written["training_set"].count() == counts.balanced_rows
 
 
@@ -39,6 +43,14 @@ def test_loaded_exports_can_be_reported_on(spark, tmp_path, awkward_dir):
         assert_matches_sql(ParquetFolder(spark, output)[name], awkward_dir, statement(name))
 
 
+def test_drop_folders_can_be_profiled_and_ingested(spark, tmp_path, capsys):
+    inbox, output = str(lay_out(tmp_path / "in", {"a/orders.csv": "order_id\no1\n"})), str(tmp_path)
+    assert main(["profile", inbox, output]) == main(["ingest", inbox, output]) == 0
+    assert ParquetFolder(spark, output)["profile"].first().row_count == 1
+    assert DropFolderTables(spark, output).orders().first().order_id == "o1"
+    assert "absent_column" in capsys.readouterr().out
+
+
 def test_bad_input_ends_with_a_message_and_a_status(spark, tmp_path, caplog):
     assert main(["train", str(tmp_path), str(tmp_path / "model")]) == 1
     assert "lacks the tables: cleaned_orders_table.parquet" in caplog.text

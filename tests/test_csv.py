@@ -3,7 +3,6 @@
 import csv
 import io
 import random
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,7 +25,7 @@ from lapsewise.sources.parquet import ParquetFolder
 from lapsewise.sources.paths import SharedPath
 from tests import csv_rules
 from tests.events import recorded_events, rows_read_by_tasks
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, lay_out
 
 CONTENTS = "folder string, file_name string, content string"
 
@@ -60,13 +59,6 @@ ODD_FILES = {
 }
 
 
-def lay_out(root: Path, files: dict[str, str]) -> Path:
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content.encode())
-    return root
-
-
 @pytest.fixture(params=["one block", "small blocks", "table"])
 def odd_files(request, spark, tmp_path, configure) -> CsvFiles:
     if request.param == "table":

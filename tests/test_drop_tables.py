@@ -6,8 +6,7 @@ import pytest
 
 from lapsewise.cleaning.drop_tables import DropFolderTables
 from lapsewise.sources.versions import VersionedTable
-from tests.helpers import assert_rows
-from tests.test_csv import lay_out
+from tests.helpers import assert_rows, lay_out
 
 ORDERS = "order_id,order_status,order_delivered_customer_date\n"
 PAYMENTS = "order_id,payment_sequential,payment_type,payment_installments,payment_value\n"
