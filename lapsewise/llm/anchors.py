@@ -1,7 +1,7 @@
 """Give every window of a text an anchor, so that equal windows can be sent to the same place.
 
 A window's anchor is the smallest hash among its shorter substrings (a minimizer). It depends on the
-window's bytes alone, yet some thirty consecutive windows of 100 bytes share one and travel together.
+window's bytes alone, yet some thirty consecutive windows of 100 bytes share it and travel as one.
 """
 
 from collections.abc import Sequence
@@ -23,6 +23,8 @@ class Runs(NamedTuple):
     texts: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
+    recurring: np.ndarray
+    """Whether the anchor occurs more than once in the run. If not, its windows all differ."""
 
     def where(self, chosen: np.ndarray) -> "Runs":
         """The chosen runs."""
@@ -38,7 +40,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchor_runs(texts: Sequence[bytes], window: int) -> Runs:
-    """Cover all windows of the texts with runs, in order. Equal windows never share a run."""
+    """Cover all windows of the texts, in order, with runs of at most ``WINDOWS_AT_ONCE``."""
     width = max(window * 2 // 5, 1)
     data = np.frombuffer(b"".join(texts), np.uint8)
     offsets = offsets_of([len(text) for text in texts])
@@ -47,7 +49,7 @@ def anchor_runs(texts: Sequence[bytes], window: int) -> Runs:
     powers = np.cumprod(np.full_like(places, _BASE))
     inverses = np.cumprod(np.full_like(places, pow(_BASE, -1, 1 << 64))) * np.uint64(_BASE)
 
-    starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))]
     for first in range(0, len(data) - window + 1, WINDOWS_AT_ONCE):
         block = data[first : first + len(places)]
         sums = np.zeros(len(block) + 1, np.uint64)
@@ -55,10 +57,11 @@ def anchor_runs(texts: Sequence[bytes], window: int) -> Runs:
         hashes = (sums[width:] - sums[:-width]) * inverses[: len(sums) - width]
         ranks = (hashes & ~place_bits) | places[: len(hashes)]
         smallest = _sliding_minimum(ranks, window - width + 1)
-        changes = run_bounds(smallest)[:-1]
-        starts.append(first + changes)
-        anchors.append(hashes[smallest[changes] & place_bits])
-    starts, anchors = np.concatenate(starts), np.concatenate(anchors)
+        moves = run_bounds(smallest)[:-1]
+        anchors = hashes[smallest[moves] & place_bits]
+        changes = run_bounds(anchors)
+        found.append((first + moves[changes[:-1]], anchors[changes[:-1]], np.diff(changes) > 1))
+    starts, anchors, recurring = map(np.concatenate, zip(*found, strict=True))
 
     # Cut the runs where a text begins and where its last window begins, and drop what lies between.
     ends = np.maximum(offsets[1:] - window + 1, offsets[:-1])
@@ -70,6 +73,6 @@ def anchor_runs(texts: Sequence[bytes], window: int) -> Runs:
     cuts, sizes, owners = cuts[inside], sizes[inside], owners[inside]
 
     # Minima crowd the low end of the range, so they are mixed before they serve as keys.
-    anchors = anchors[np.searchsorted(starts, cuts, side="right") - 1]
     anchors = ((anchors ^ (anchors >> np.uint64(32))) * np.uint64(_BASE)).view(np.int64)
-    return Runs(anchors, owners, cuts - offsets[owners], sizes)
+    uncut = np.searchsorted(starts, cuts, side="right") - 1
+    return Runs(anchors[uncut], owners, cuts - offsets[owners], sizes, recurring[uncut])

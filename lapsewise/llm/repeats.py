@@ -12,6 +12,7 @@ Hashes only decide where a window goes. Whether two are equal is always verified
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lapsewise.errors import InputError
-from lapsewise.llm.anchors import Runs, anchor_runs
+from lapsewise.llm.anchors import anchor_runs
 from lapsewise.llm.arrays import (
     MB,
     bounded_batches,
@@ -42,8 +43,8 @@ from lapsewise.session import shuffle_partitions
 BATCH_BYTES = 8 * MB
 SORT_BYTES = MB
 TEXT_BYTES_PER_LANE = 32 * MB
-CROWD_SIZE = 2048
-SAMPLES_PER_CROWD = 32
+CROWD_SIZE = 1 << 16
+SAMPLED_WINDOWS_PER_CROWD = 1 << 10
 MAX_CROWDED_ANCHORS = 1_000_000
 
 _MIXER = 0x2545F4914F6CDD1D
@@ -57,12 +58,12 @@ def _crowded_anchors(texts: DataFrame, window: int, crowd_size: int) -> Broadcas
 
     They only choose the way that a window takes. The result is the same for any set of them.
     """
-    stride = max(crowd_size // SAMPLES_PER_CROWD, 1)
+    stride = max(crowd_size // SAMPLED_WINDOWS_PER_CROWD, 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
-            anchors, counts = np.unique_counts(anchor_runs(utf8(batch["text"]), window).anchors)
-            yield pa.record_batch({"anchor": anchors, "n": counts})
+            runs = anchor_runs(utf8(batch["text"]), window)
+            yield pa.record_batch({"anchor": runs.anchors, "n": runs.sizes})
 
     crowded = (
         texts.where(F.pmod(F.xxhash64("doc_id"), stride) == 0)
@@ -120,26 +121,35 @@ def _shared_anchors(texts: DataFrame, window: int, crowded: Broadcast, lanes: in
     )
 
 
-def _excerpts(doc_ids: pa.Array, texts: list[bytes], runs: Runs, window: int) -> pa.RecordBatch:
-    places = zip(runs.texts.tolist(), runs.starts.tolist(), runs.sizes.tolist(), strict=True)
-    excerpts = [texts[text][start : start + size + window - 1] for text, start, size in places]
-    return pa.record_batch(
-        {
-            "key": runs.anchors,
-            "doc_id": doc_ids.take(runs.texts),
-            "start": runs.starts,
-            "end": runs.starts + runs.sizes + window - 1,
-            "text": pa.array(excerpts, pa.binary()),
-        }
-    )
+class _Stretches(NamedTuple):
+    """Stretches of consecutive windows in a batch: their row, first place in it, and number."""
+
+    rows: np.ndarray
+    places: np.ndarray
+    sizes: np.ndarray
+
+    def where(self, chosen: np.ndarray | slice) -> "_Stretches":
+        """The chosen stretches."""
+        return _Stretches(*(field[chosen] for field in self))
 
+    def spans(self, batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
+        """The bytes that they cover in their documents, if the batch's texts are from ``start``."""
+        starts = batch["start"].to_numpy()[self.rows] + self.places
+        doc_ids, ends = batch["doc_id"].take(self.rows), starts + self.sizes + window - 1
+        return pa.record_batch({"doc_id": doc_ids, "start": starts, "end": ends})
 
-def _sort_excerpts(
-    sorter: SuffixSorter, excerpts: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
-    """Sort the windows of excerpts, of which those with one key come in corpus order.
+    def excerpts(self, batch: pa.RecordBatch, texts: list[bytes], window: int) -> pa.RecordBatch:
+        """Their spans with the ``text`` of each."""
+        ends = self.places + self.sizes + window - 1
+        bounds = zip(self.rows.tolist(), self.places.tolist(), ends.tolist(), strict=True)
+        own_texts = pa.array([texts[row][start:end] for row, start, end in bounds], pa.binary())
+        return self.spans(batch, window).append_column("text", own_texts)
 
-    Returns the row and offset of each first occurrence, and the spans that the repeats cover.
+
+def _sort_excerpts(sorter: SuffixSorter, excerpts: pa.RecordBatch) -> tuple[_Stretches, _Stretches]:
+    """Divide the windows of excerpts into first occurrences and repeats.
+
+    Excerpts with the same ``key`` must come in corpus order.
     """
     lengths = pc.binary_length(excerpts["text"]).to_numpy()
     offsets, sizes = offsets_of(lengths), lengths - sorter.depth + 1
@@ -150,21 +160,14 @@ def _sort_excerpts(
     leading = np.ndarray(len(text) - 7, "<i8", text, strides=(1,))[suffixes]
     leading <<= 8 * max(8 - sorter.depth, 0)
     keys = (np.repeat(excerpts["key"].to_numpy(), sizes) + leading) * _MIXER
-    is_repeat = np.ones(len(text), bool)
-    is_repeat[sorter.distinct(text, suffixes, keys)] = False
-    is_repeat = is_repeat[suffixes]
+    is_first = np.zeros(len(text), bool)
+    is_first[sorter.distinct(text, suffixes, keys)] = True
 
     rows = np.repeat(np.arange(len(excerpts)), sizes)
-    places = suffixes - offsets[rows]
-    bounds = run_bounds(rows, is_repeat)
-    first, last = (each[is_repeat[bounds[:-1]]] for each in (bounds[:-1], bounds[1:] - 1))
-    origins = excerpts["start"].to_numpy()[rows[first]]
-    spans = {
-        "doc_id": excerpts["doc_id"].take(rows[first]),
-        "start": origins + places[first],
-        "end": origins + places[last] + sorter.depth,
-    }
-    return rows[~is_repeat], places[~is_repeat], pa.record_batch(spans)
+    bounds = run_bounds(rows, is_first[suffixes])
+    rows, starts = rows[bounds[:-1]], suffixes[bounds[:-1]]
+    stretches = _Stretches(rows, starts - offsets[rows], np.diff(bounds))
+    return stretches.where(is_first[starts]), stretches.where(~is_first[starts])
 
 
 def _thin_out(sorter: SuffixSorter, excerpts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -173,17 +176,16 @@ def _thin_out(sorter: SuffixSorter, excerpts: pa.RecordBatch) -> Iterator[pa.Rec
     Repeats go on as rows without text. First occurrences go on singly, keyed by all their bytes,
     so that a frequent line in ever new surroundings is spread over all tasks.
     """
-    rows, places, spans = _sort_excerpts(sorter, excerpts)
-    singles = Runs(np.zeros_like(rows), rows, places, np.ones_like(rows))
-    windows = _excerpts(excerpts["doc_id"], excerpts["text"].to_pylist(), singles, sorter.depth)
-    hashes = np.array([xxh64_intdigest(text) for text in windows["text"].to_pylist()], np.uint64)
-    starts = excerpts["start"].to_numpy()[rows] + places
-    yield pa.record_batch(
-        [hashes.view(np.int64), windows["doc_id"], starts, starts + sorter.depth, windows["text"]],
-        schema=excerpts.schema,
-    )
-    no_text = pa.repeat(b"", len(spans))
-    yield pa.record_batch([spans["doc_id"], *spans.columns, no_text], schema=excerpts.schema)
+    firsts, repeats = _sort_excerpts(sorter, excerpts)
+    places = ranges(firsts.places, firsts.sizes)
+    singles = _Stretches(np.repeat(firsts.rows, firsts.sizes), places, np.ones_like(places))
+    texts = excerpts["text"].to_pylist()
+    for some in even_slices(singles.sizes * sorter.depth, BATCH_BYTES):
+        windows = singles.where(some).excerpts(excerpts, texts, sorter.depth)
+        hashes = np.fromiter(map(xxh64_intdigest, windows["text"].to_pylist()), np.uint64)
+        yield windows.append_column("key", pa.array(hashes.view(np.int64)))
+    spans = repeats.spans(excerpts, sorter.depth)
+    yield spans.append_column("text", pa.repeat(b"", len(spans))).append_column("key", spans[0])
 
 
 def _repeated_spans(texts: DataFrame, window: int, crowded: Broadcast) -> DataFrame:
@@ -192,17 +194,20 @@ def _repeated_spans(texts: DataFrame, window: int, crowded: Broadcast) -> DataFr
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sorter = SuffixSorter(window)
         for batch in bounded_batches(batches, BATCH_BYTES):
+            batch = batch.sort_by("doc_id")
             own_texts = utf8(batch["text"])
             runs = anchor_runs(own_texts, window)
             nearby = np.sort(runs.anchors)
             repeated_nearby = nearby[1:][nearby[1:] == nearby[:-1]]
             shared = np.concatenate([batch["anchors"].flatten().to_numpy(), repeated_nearby])
-            is_shared = pc.is_in(runs.anchors, pa.array(shared)).to_numpy(zero_copy_only=False)
+            is_shared = runs.recurring | np.asarray(pc.is_in(runs.anchors, pa.array(shared)))
             is_crowded = find_sorted(crowded.value, runs.anchors)[1]
             for chosen, combine in ((is_shared & ~is_crowded, False), (is_crowded, True)):
                 own = runs.where(chosen)
-                for some in even_slices(own.sizes + window, 2 * SORT_BYTES):
-                    excerpts = _excerpts(batch["doc_id"], own_texts, own.where(some), window)
+                stretches = _Stretches(own.texts, own.starts, own.sizes)
+                for some in even_slices(own.sizes + window, SORT_BYTES):
+                    excerpts = stretches.where(some).excerpts(batch, own_texts, window)
+                    excerpts = excerpts.append_column("key", pa.array(own.anchors[some]))
                     yield from _thin_out(sorter, excerpts) if combine else [excerpts]
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,14 +217,17 @@ def _repeated_spans(texts: DataFrame, window: int, crowded: Broadcast) -> DataFr
             yield batch.select(["doc_id", "start", "end"]).filter(~has_text)
             if has_text.any():
                 excerpts = pa.concat_batches([*carried, batch.filter(has_text)])
-                rows, _, spans = _sort_excerpts(sorter, excerpts)
-                yield spans
+                firsts, repeats = _sort_excerpts(sorter, excerpts)
+                yield repeats.spans(excerpts, window)
                 # The last key may go on in the next batch, which needs its first occurrences.
-                keys = excerpts["key"].to_numpy()
-                carried = [excerpts.take(np.unique(rows[keys[rows] == keys[-1]]))]
+                keys = excerpts["key"]
+                firsts = firsts.where(keys.to_numpy()[firsts.rows] == keys[-1].as_py())
+                rest = firsts.excerpts(excerpts, excerpts["text"].to_pylist(), window)
+                carried = [rest.append_column("key", keys.take(firsts.rows))]
 
     return (
-        texts.mapInArrow(cut, f"key long, {_SPAN_SCHEMA}, text binary")
+        texts.withColumn("start", F.lit(0))
+        .mapInArrow(cut, f"{_SPAN_SCHEMA}, text binary, key long")
         .repartition("key")
         .sortWithinPartitions("key", "doc_id", "start")
         .mapInArrow(sort, _SPAN_SCHEMA)
@@ -262,8 +270,8 @@ def remove_repeats(
     inside a character, so decode them leniently. Rows that share an id are one document, with the
     text that has the smallest hash.
 
-    Anchors that occur about ``crowd_size`` times or more are thinned out before the shuffle, and
-    of whole copies only the first is sorted. Neither changes the result.
+    Anchors with about ``crowd_size`` windows or more are thinned out before the shuffle, and of
+    whole copies only the first is sorted. Neither changes the result.
     """
     if min_length < 1:
         raise InputError("min_length must be at least 1")
@@ -285,7 +293,8 @@ def remove_repeats(
     copies = catalog.join(originals, "doc_id", "left_anti")
 
     crowded = _crowded_anchors(rows, min_length, crowd_size)
-    lanes = max(shuffle_partitions(rows.sparkSession), n_bytes // TEXT_BYTES_PER_LANE)
+    # Lanes are hashed to tasks, so it takes several per task to load them evenly.
+    lanes = max(4 * shuffle_partitions(rows.sparkSession), n_bytes // TEXT_BYTES_PER_LANE)
     shared = _shared_anchors(rows, min_length, crowded, lanes)
     to_sort = store(originals.join(shared, "text_hash", "left").select("doc_id", "anchors"))
 
