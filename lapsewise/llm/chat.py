@@ -13,14 +13,16 @@ from operator import itemgetter
 from urllib.parse import unquote_plus
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapsewise.errors import InputError
 from lapsewise.llm.arrays import MB, bounded_batches
-from lapsewise.llm.reply_trees import best_branches
+from lapsewise.llm.reply_trees import PATH, ReplyTrees
+from lapsewise.llm.tables import store_and_measure
+from lapsewise.operators.joins import lookup
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -60,21 +62,7 @@ def _loss_spans(turns: Column) -> Column:
     return F.aggregate(turns, nothing, add)["spans"]
 
 
-def format_conversations(
-    messages: DataFrame,
-    branches: int = 1,
-    trained_roles: Collection[str] = ("assistant",),
-    turns_per_part: int = TURNS_PER_PART,
-) -> DataFrame:
-    """Format each path that :func:`best_branches` chooses as one conversation.
-
-    Returns ``conv_id``, ``branch``, ``branch_score``, ``part``, ``text`` and ``loss_spans``: where
-    the texts of ``trained_roles`` lie in ``text``, in code points with the end exclusive. So that
-    no row grows without bound, a conversation of over ``turns_per_part`` turns goes on in further
-    parts, numbered from 0, which give the whole when they are joined.
-    """
-    if turns_per_part < 1:
-        raise InputError("turns_per_part must be at least 1")
+def _format_parts(steps: DataFrame, trained_roles: Collection[str], size: int) -> DataFrame:
     turn = F.struct(
         "position",
         F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")).alias("head"),
@@ -82,16 +70,59 @@ def format_conversations(
         F.col("role").isin(list(trained_roles)).alias("is_trained"),
     )
     written = F.transform("turns", lambda each: F.concat(each.head, each.body, F.lit(TURN_END)))
-    part = F.floor(F.col("position") / turns_per_part).alias("part")
     return (
-        best_branches(messages, branches)
-        .groupBy("conv_id", "branch", "branch_score", part)
+        steps.groupBy(*PATH, F.floor(F.col("position") / size).alias("part"))
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .withColumn("n_parts", F.ceil(F.col("length") / size))
         .withColumns({"text": F.array_join(written, ""), "loss_spans": _loss_spans(F.col("turns"))})
-        .drop("turns")
+        .drop("turns", "length")
+    )
+
+
+def _with_texts_by_tree(steps: DataFrame, contents: DataFrame, left_out: DataFrame) -> DataFrame:
+    """Join steps with their texts so that each tree ends up in one task, ready to be grouped."""
+    same_content = Window.partitionBy("conv_id", "content")
+    return (
+        steps.unionByName(contents, allowMissingColumns=True)
+        .join(left_out, "conv_id", "left_anti")
+        .repartition("conv_id")
+        .withColumns({name: F.first(name, True).over(same_content) for name in ("role", "text")})
+        .where(F.col("position").isNotNull())
     )
 
 
+def format_conversations(
+    trees: ReplyTrees,
+    branches: int = 1,
+    trained_roles: Collection[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """Format each of the trees' :meth:`~ReplyTrees.best_paths` as one conversation.
+
+    Returns conv_id, branch, branch_score, part, n_parts, text and loss_spans: where the texts of
+    ``trained_roles`` lie in ``text``, in code points with the end exclusive. So that no row grows
+    without bound, a conversation of over ``turns_per_part`` turns goes on in further parts,
+    numbered from 0, which give the whole when they are joined.
+
+    The texts of a tree that fits one part are shuffled once. Those of a larger tree are dealt by
+    message and then by part, and never meet in one task.
+    """
+    if turns_per_part < 1:
+        raise InputError("turns_per_part must be at least 1")
+    steps = trees.best_paths(branches)
+    sizes = trees.links.groupBy("conv_id").agg(F.sum("n_rows").alias("n_rows"))
+    large, n_large = store_and_measure(sizes.where(F.col("n_rows") > turns_per_part), F.count("*"))
+    in_small = _with_texts_by_tree(steps, trees.contents, large)
+    whole = _format_parts(in_small, trained_roles, turns_per_part)
+    # As a constant, n_parts lets Spark skip these trees for a filter on longer conversations.
+    whole = whole.withColumn("n_parts", F.lit(1).cast("long"))
+    if not n_large:
+        return whole
+    contents = lookup(trees.contents, large, "conv_id", "left_semi").distinct()
+    in_large = lookup(steps, contents, ["conv_id", "content"], "inner")
+    return whole.unionByName(_format_parts(in_large, trained_roles, turns_per_part))
+
+
 def _digest(parts: Iterable[dict]) -> dict:
     turns, loss, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
     for part in parts:
@@ -132,9 +163,9 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         while some := list(islice(digests, 10_000)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    return (
-        formatted.select(*key, "part", "text", "loss_spans")
-        .repartition(*key)
-        .sortWithinPartitions(*key, "part")
-        .mapInArrow(audit, schema)
+    whole, in_parts = (
+        formatted.where(condition).select(*key, "part", "text", "loss_spans")
+        for condition in ("n_parts = 1", "n_parts > 1")
     )
+    in_order = in_parts.repartition(*key).sortWithinPartitions(*key, "part")
+    return whole.mapInArrow(audit, schema).union(in_order.mapInArrow(audit, schema))

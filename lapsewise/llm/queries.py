@@ -21,7 +21,7 @@ from lapsewise.llm.packing import pack_pieces
 from lapsewise.llm.positional_index import PositionalIndex
 from lapsewise.llm.quality import classify_quality
 from lapsewise.llm.repeats import remove_repeats
-from lapsewise.llm.reply_trees import as_reply_chains
+from lapsewise.llm.reply_trees import ReplyTrees
 from lapsewise.llm.sanitisation import sensitive_spans
 from lapsewise.llm.simhash import near_duplicate_groups
 from lapsewise.llm.tokens import token_pieces
@@ -189,7 +189,7 @@ def repeated_passages(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
 def audit_flat_conversations(turns: DataFrame) -> DataFrame:
     """Format a table of numbered turns, and report each conversation as read back."""
-    return audit_conversations(format_conversations(as_reply_chains(turns))).drop("branch")
+    return audit_conversations(format_conversations(ReplyTrees.of_turns(turns))).drop("branch")
 
 
 def formatted_conversations(spark: SparkSession, data_dir: PathLike) -> DataFrame:

@@ -5,51 +5,26 @@ Paths are found by self-joins that double their reach each time, so a thread of
 tree is spread over all tasks.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
 from lapsewise.llm.tables import or_empty, store, store_and_measure
 from lapsewise.operators.columns import require_columns
+from lapsewise.sources.scratch import scratch_path, scratch_scope
 
 TURNS_PER_BLOCK = 4096
+PATH = ["conv_id", "branch", "branch_score", "length"]
 
 _MESSAGE = ["conv_id", "message_id"]
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Flat rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees without forks.
-
-    Every row is a message, repeated ones too, and replies to the row before it. Rows are ordered by
-    turn with nulls last, then by role and text. Long conversations are numbered in blocks of turns.
-    """
-    require_columns(turns, ["conv_id", "turn", "role", "text"], "The table of turns")
-    turns = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(2**63 - 1)).alias("block"),
-        "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-    blocks_so_far = Window.partitionBy("conv_id").orderBy("block")
-    block_starts = (
-        turns.groupBy("conv_id", "block")
-        .count()
-        .withColumn("before", F.sum("count").over(blocks_so_far) - F.col("count"))
-    )
-    in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
-    return store(
-        turns.withColumn("place", F.row_number().over(in_block) - 1)
-        .join(block_starts, ["conv_id", "block"])
-        .selectExpr(
-            "conv_id",
-            "before + place AS message_id",
-            "nullif(before + place, 0) - 1 AS parent_id",
-            "role",
-            "text",
-            "0D AS score",
-        )
-    )
+def _with_content(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``content``, a short value that stands for a row's role and text within its tree."""
+    rows = rows.withColumns({name: or_empty(name) for name in ("role", "text")})
+    return rows.withColumn("content", F.struct(key, F.xxhash64("role", "text").alias("hash")))
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
@@ -90,59 +65,97 @@ def _unfold(paths: DataFrame, levels: list[DataFrame]) -> DataFrame:
         )
         paths = (
             paths.join(steps, _MESSAGE, "left")
-            .select("conv_id", "branch", "branch_score", F.inline(F.array(here, above)))
+            .select(*PATH, F.inline(F.array(here, above)))
             .where(F.col("position") >= 0)
         )
     return paths
 
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The messages on the best ``branches`` root-to-leaf paths of each tree.
-
-    ``messages`` has ``conv_id`` (the tree), ``message_id``, ``parent_id``, ``role``, ``text`` and
-    ``score``. Paths are ranked by the sum of their scores, and ties go to the smaller last id.
-    Returns ``conv_id``, ``branch`` (the rank, from 1), ``branch_score``, ``position`` (from 0),
-    ``message_id``, ``role`` and ``text``.
-
-    A message whose parent is null or unknown starts a path. Messages without a tree or an id, and
-    those on or below a cycle, are left out. A null or NaN score is 0, and a null role or text is
-    empty. Of rows that share an id, the one with the highest score counts.
-    """
-    require_columns(messages, [*_MESSAGE, "parent_id", "role", "text", "score"], "The messages")
-    if branches < 1:
-        raise InputError("branches must be at least 1")
-    messages = messages.dropna(subset=_MESSAGE).select(
-        *_MESSAGE,
-        "parent_id",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-        F.xxhash64(or_empty("role"), or_empty("text")).alias("content"),
-        F.expr("coalesce(nanvl(double(score), 0D), 0D)").alias("score"),
-    )
-    links = store(
-        messages.select(*_MESSAGE, F.struct("score", "parent_id", "content").alias("link"))
-        .groupBy(*_MESSAGE)
-        .agg(F.max("link").alias("link"))
-        .select(*_MESSAGE, "link.*")
-    )
-    *levels, whole_paths = _climb(links)
-    parents = links.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), "message_id")
-    last_messages = (
-        whole_paths.where(F.col("ancestor").isNull())
-        .join(parents, _MESSAGE, "left_anti")
-        .withColumn("branch", F.row_number().over(best_first))
-        .where(F.col("branch") <= branches)
-        .selectExpr(*_MESSAGE, "branch", "score AS branch_score", "length - 1 AS position")
-    )
-    return (
-        _unfold(last_messages, levels)
-        .join(links.select(*_MESSAGE, "content"), _MESSAGE)
-        .join(
-            messages.select(*_MESSAGE, "content", "role", "text").dropDuplicates(
-                [*_MESSAGE, "content"]
-            ),
-            [*_MESSAGE, "content"],
+@dataclass(frozen=True)
+class ReplyTrees:
+    """The shape of the trees, kept apart from their texts. A null role or text is empty."""
+
+    links: DataFrame
+    """One row per message: conv_id, message_id, parent_id, score, content and its n_rows."""
+    contents: DataFrame
+    """conv_id, content, role and text of every input row."""
+
+    @classmethod
+    def of_messages(cls, messages: DataFrame) -> "ReplyTrees":
+        """Take rows of conv_id (the tree), message_id, parent_id, role, text and score.
+
+        Messages without a tree or an id are left out, and a null or NaN score is 0. Of rows that
+        share an id, the one with the highest score counts.
+        """
+        columns = [*_MESSAGE, "parent_id", "role", "text", "score"]
+        require_columns(messages, columns, "The table of messages")
+        messages = _with_content(messages.select(columns).dropna(subset=_MESSAGE), "message_id")
+        score = F.expr("coalesce(nanvl(double(score), 0D), 0D)").alias("score")
+        links = store(
+            messages.select(*_MESSAGE, F.struct(score, "parent_id", "content").alias("link"))
+            .groupBy(*_MESSAGE)
+            .agg(F.max("link").alias("link"), F.count("*").alias("n_rows"))
+            .select(*_MESSAGE, "link.*", "n_rows")
+        )
+        return cls(links, messages.select("conv_id", "content", "role", "text"))
+
+    @classmethod
+    def of_turns(cls, turns: DataFrame) -> "ReplyTrees":
+        """Take flat rows of conv_id, turn, role and text as trees without forks.
+
+        Every row with a conv_id is a message, repeated ones too, and replies to the row before it.
+        Rows are ordered by turn with nulls last, and ties by role, the start of their text and then
+        its hash. Long conversations are numbered in blocks of turns.
+        """
+        columns = ["conv_id", "turn", "role", "text"]
+        require_columns(turns, columns, "The table of turns")
+        turns = _with_content(turns.select(columns).dropna(subset="conv_id"), "turn")
+        block = F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(2**63 - 1))
+        keys = turns.withColumns({"block": block, "text": F.substring("text", 1, 16)})
+        blocks_so_far = Window.partitionBy("conv_id").orderBy("block")
+        block_starts = (
+            keys.groupBy("conv_id", "block")
+            .count()
+            .withColumn("before", F.sum("count").over(blocks_so_far) - F.col("count"))
+        )
+        in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text", "content")
+        links = store(
+            keys.withColumn("place", F.row_number().over(in_block) - 1)
+            .join(block_starts, ["conv_id", "block"])
+            .selectExpr(
+                "conv_id",
+                "before + place AS message_id",
+                "nullif(before + place, 0) - 1 AS parent_id",
+                "0D AS score",
+                "content",
+                "1L AS n_rows",
+            )
         )
-        .select("conv_id", "branch", "branch_score", "position", "message_id", "role", "text")
-    )
+        return cls(links, turns.select("conv_id", "content", "role", "text"))
+
+    def best_paths(self, branches: int = 1) -> DataFrame:
+        """The messages on the best ``branches`` root-to-leaf paths of each tree.
+
+        Paths are ranked by the sum of their scores, and ties go to the smaller last id. A message
+        whose parent is null or unknown starts a path, and those on or below a cycle are on none.
+        Returns conv_id, branch (the rank, from 1), branch_score, length, message_id, position
+        (from 0) and content.
+        """
+        if branches < 1:
+            raise InputError("branches must be at least 1")
+        spark = self.links.sparkSession
+        parents = self.links.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+        best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), "message_id")
+        result_path = scratch_path(spark)
+        with scratch_scope(spark):
+            *levels, whole_paths = _climb(self.links)
+            last_messages = (
+                whole_paths.where(F.col("ancestor").isNull())
+                .join(parents, _MESSAGE, "left_anti")
+                .withColumn("branch", F.row_number().over(best_first))
+                .where(F.col("branch") <= branches)
+                .withColumns({"branch_score": F.col("score"), "position": F.col("length") - 1})
+                .select(*PATH, "message_id", "position")
+            )
+            steps = _unfold(last_messages, levels).join(self.links, _MESSAGE)
+            return store(steps.select(*PATH, "message_id", "position", "content"), result_path)

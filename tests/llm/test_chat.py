@@ -7,7 +7,7 @@ from hashlib import sha256
 from lapsewise.llm import reply_trees
 from lapsewise.llm.chat import audit_conversations, format_conversations, parse_turns
 from lapsewise.llm.queries import audit_flat_conversations, formatted_conversations
-from lapsewise.llm.reply_trees import as_reply_chains, best_branches
+from lapsewise.llm.reply_trees import ReplyTrees
 from lapsewise.llm.tables import store
 from lapsewise.sources.literals import literal_table
 from tests.helpers import NAN, assert_rows
@@ -41,11 +41,17 @@ def test_the_best_paths_are_those_found_by_walking_up_from_every_leaf(spark):
                 path.insert(0, parents[path[0]])
         paths.sort(key=lambda path: (-sum(map(scores.get, path)), path[-1]))
         expected += [
-            (tree, branch, sum(map(scores.get, path)), position, n, "user", f"text {n}")
+            (tree, branch, sum(map(scores.get, path)), position, f"text {n}")
             for branch, path in enumerate(paths[:3], start=1)
             for position, n in enumerate(path)
         ]
-    assert_rows(best_branches(table(spark, rows, MESSAGES), branches=3), expected)
+    trees = ReplyTrees.of_messages(table(spark, [*rows, *rows[-40:]], MESSAGES))
+    found = [
+        (*part[:3], position, text)
+        for part in format_conversations(trees, branches=3, turns_per_part=15).collect()
+        for position, (_, text) in enumerate(parse_turns(part.text), start=15 * part.part)
+    ]
+    assert_rows(found, expected)
 
 
 def test_orphans_start_paths_cycles_are_left_out_and_ties_go_to_the_smaller_id(spark):
@@ -61,8 +67,8 @@ def test_orphans_start_paths_cycles_are_left_out_and_ties_go_to_the_smaller_id(s
     ]
     text = "<|im_start|>user\nHi <\\|<|im_end|>\n<|im_start|>assistant\né🙂<|im_end|>\n"
     start = text.index("é")
-    formatted = format_conversations(table(spark, rows, MESSAGES))
-    assert_rows(formatted, [(1, 1, 1.0, 0, text, [(start, start + 2)])])
+    formatted = format_conversations(ReplyTrees.of_messages(table(spark, rows, MESSAGES)))
+    assert_rows(formatted, [(1, 1, 1.0, 0, 1, text, [(start, start + 2)])])
 
 
 def test_any_text_and_role_survive_a_round_trip_in_parts(spark, monkeypatch):
@@ -74,7 +80,7 @@ def test_any_text_and_role_survive_a_round_trip_in_parts(spark, monkeypatch):
     rows = [(7, 2 * n - 9, *turn) for n, turn in enumerate(turns)]
     rows += [rows[-1], (7, None, "assistant", "no turn"), (None, 0, "user", "no conversation")]
     turns += [turns[-1], ("assistant", "no turn")]
-    chains = as_reply_chains(table(spark, rows[::-1], TURNS))
+    chains = ReplyTrees.of_turns(table(spark, rows[::-1], TURNS))
     formatted = store(format_conversations(chains, turns_per_part=4))
     whole = "".join(row.text for row in formatted.orderBy("part").collect())
     assert parse_turns(whole) == [(role or "", text or "") for role, text in turns]
