@@ -18,7 +18,7 @@ from lapsewise.llm.tables import store
 from lapsewise.operators.columns import require_columns
 from lapsewise.sources.literals import literal_table
 
-PIECES_PER_GROUP = 100_000
+TOKENS_PER_GROUP = 250_000
 MIN_GROUPS_PER_LENGTH = 16
 
 _SLOT_SCHEMA = (
@@ -79,12 +79,20 @@ def _slots(plan: Iterable[tuple[Counter[int], int]]) -> Iterator[tuple[int, ...]
         sequence += repeats
 
 
-def _rank_within_length(pieces: DataFrame, groups: int) -> DataFrame:
+def _rank_within_length(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0, in salted groups so that no length is one task's."""
-    salted = pieces.select(
-        "length",
-        F.pmod(F.xxhash64("doc_id", "piece"), groups).alias("salt"),
-        F.struct("*").alias("row"),
+    groups = literal_table(
+        pieces.sparkSession,
+        (
+            (length, max(MIN_GROUPS_PER_LENGTH, length * count // TOKENS_PER_GROUP))
+            for length, count in counts.items()
+        ),
+        "length long, groups long",
+    )
+    salted = (
+        pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
+        .join(F.broadcast(groups), "length")
+        .select("length", F.pmod(F.xxhash64("doc_id", "piece"), "groups").alias("salt"), "row")
     )
     groups_so_far = Window.partitionBy("length").orderBy("salt")
     group_starts = (
@@ -117,10 +125,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     # Every combination at least halves what is left of one length, and leaves less of it than fits
     # in a bin. So the capacity bounds the plan, whatever the number of pieces.
     slots = literal_table(pieces.sparkSession, _slots(plan_bins(counts, capacity)), _SLOT_SCHEMA)
-    groups = max(MIN_GROUPS_PER_LENGTH, max(counts.values(), default=0) // PIECES_PER_GROUP)
     in_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     return (
-        _rank_within_length(pieces, groups)
+        _rank_within_length(pieces, counts)
         .join(F.broadcast(slots), in_slot)
         .selectExpr(
             "row.*",
