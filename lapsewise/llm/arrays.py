@@ -63,6 +63,8 @@ def bounded_batches(
     for batch in batches:
         for rows in even_slices(pc.binary_length(batch[name]).to_numpy(), limit):
             yield batch[rows]
+            # Arrow would keep freed memory, and Spark keeps the worker for tasks of other kinds.
+            pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

@@ -18,6 +18,7 @@ from lapsewise.errors import InputError
 from lapsewise.llm.arrays import MB, binary_array, bounded_batches, even_slices, offsets_of, ranges
 from lapsewise.llm.tables import texts_of
 
+BATCH_BYTES = 12 * MB
 TOKEN_ID = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
 
@@ -152,7 +153,7 @@ def token_pieces(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         source, ends_word = shared.value
         tokenizer = None
-        for batch in bounded_batches(batches, 18 * MB):
+        for batch in bounded_batches(batches, BATCH_BYTES):
             if tokenizer is None:
                 tokenizer = Tokenizer.from_str(source)
                 tokenizer.no_truncation()
