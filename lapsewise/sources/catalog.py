@@ -70,4 +70,5 @@ class TableFolder(Mapping[str, DataFrame]):
         """A text per table that changes when any of its files is added, removed or rewritten."""
         names = list(names)
         self.require(names)
-        return {name: self._paths[name].fingerprint() for name in names}
+        found = run_concurrently(self.spark, lambda name: self._paths[name].fingerprint(), names)
+        return dict(zip(names, found, strict=True))
