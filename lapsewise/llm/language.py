@@ -12,18 +12,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
 from lapsewise.llm.arrays import MB, bounded_batches, find_sorted, offsets_of, utf8
-from lapsewise.llm.tables import filter_by_id, store, texts_of
+from lapsewise.llm.tables import filter_by_id, store, store_and_measure, texts_of
 from lapsewise.operators.columns import require_columns
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
-BLOCK_BYTES = 3 * MB
+MAX_TRAINING_BYTES = 16 * MB
+BATCH_BYTES = 7 * MB
+BLOCK_BYTES = 2 * MB
 
+_STEPS_PER_DOUBLING = 16
 # No UTF-8 text holds this byte, so it serves as the context of a text's first bytes.
 _START = 0xFF
 _PADDING = bytes([_START]) * 7
@@ -44,20 +47,40 @@ def _grams(texts: Sequence[bytes], order: int) -> Iterator[tuple[int, np.ndarray
         yield offset, last_eight[offset : offset + BLOCK_BYTES] & _last_bytes(order + 1)
 
 
-def count_contexts(labelled: DataFrame, order: int = 3, max_nodes: int = 500_000) -> DataFrame:
-    """Train on every byte of the documents that have a ``lang``; repeated rows count each time.
+def training_sample(labelled: DataFrame, max_bytes: int) -> DataFrame:
+    """``lang`` and ``text`` of whole documents, taken in the order of a hash of their id.
+
+    Each language gets an equal share of ``max_bytes``. It takes documents in steps that each add
+    some 4%, until its share is used up. So only the steps' sizes are sorted, and no text is moved.
+    """
+    require_columns(labelled, ["lang"], "The document table")
+    draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long")), 1) + 1.0
+    step = F.floor(F.log2(draw) * _STEPS_PER_DOUBLING).alias("step")
+    rows = texts_of(labelled, F.col("lang").cast("string"), step)
+    rows = rows.where("lang IS NOT NULL AND text != ''")
+    steps = rows.groupBy("lang", "step").agg(F.sum(F.octet_length("text")).alias("size"))
+    used = F.sum("size").over(Window.partitionBy("lang").orderBy("step")) - F.col("size")
+    steps, n_languages = store_and_measure(
+        steps.withColumn("used", used), F.count_if(F.col("used") == 0)
+    )
+    taken = steps.where(F.col("used") * n_languages < max_bytes)
+    return rows.join(taken, ["lang", "step"], "left_semi").select("lang", "text")
+
+
+def count_contexts(
+    labelled: DataFrame, order: int = 3, max_training_bytes: int = MAX_TRAINING_BYTES
+) -> DataFrame:
+    """Train on a :func:`training_sample` of the documents that have a ``lang``.
 
     The model is a table that may be stored like any other: ``lang``, ``depth`` (bytes of context,
     up to ``order``), ``gram`` (the context and the next byte, as a number) and its count ``n``.
-    To bound it, only the ``max_nodes`` grams with the largest share of their language stay in the
-    trees. Rarer ones are coded by escaping to a shorter context.
+    Repeated rows count each time. Nothing is pruned, so the sample's size is what bounds the model.
     """
     if not 0 <= order <= MAX_ORDER:
         raise InputError(f"order must be between 0 and {MAX_ORDER}")
-    require_columns(labelled, ["lang"], "The document table")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, 16 * MB):
+        for batch in bounded_batches(batches, BATCH_BYTES):
             for lang in batch["lang"].unique():
                 texts = utf8(batch["text"].filter(pc.equal(batch["lang"], lang)))
                 for _, block in _grams(texts, order):
@@ -65,22 +88,12 @@ def count_contexts(labelled: DataFrame, order: int = 3, max_nodes: int = 500_000
                     rows = {"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts}
                     yield pa.record_batch(rows).filter(grams.to_numpy() & 0xFF != _START)
 
-    deepest = store(
-        texts_of(labelled, F.col("lang").cast("string"))
-        .where(F.col("lang").isNotNull())
-        .mapInArrow(count, "lang string, gram long, n long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
-    )
     return (
-        deepest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
+        training_sample(labelled, max_training_bytes)
+        .mapInArrow(count, "lang string, gram long, n long")
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
         .groupBy("lang", "depth", F.expr("gram & (shiftleft(256L, 8 * depth) - 1)").alias("gram"))
         .agg(F.sum("n").alias("n"))
-        .join(deepest.groupBy("lang").agg(F.sum("n").alias("total")), "lang")
-        # A gram is at most as frequent as its suffix, so this order never cuts off only the suffix.
-        .orderBy(F.desc(F.col("n") / F.col("total")), "depth", "lang", "gram")
-        .limit(max_nodes)
-        .drop("total")
     )
 
 
@@ -168,7 +181,7 @@ def identify_languages(documents: DataFrame, model: DataFrame) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = [ContextTree(own_nodes) for own_nodes in shared.value]
-        for batch in bounded_batches(batches, 16 * MB):
+        for batch in bounded_batches(batches, BATCH_BYTES):
             bits = _code_lengths(trees, order, utf8(batch["text"]))
             fewest = bits.min(axis=1)
             rivals = np.column_stack([bits, 8.0 * pc.binary_length(batch["text"]).to_numpy()])

@@ -8,7 +8,13 @@ import numpy as np
 import pytest
 
 from lapsewise.llm import language
-from lapsewise.llm.language import ContextTree, count_contexts, identify_languages, keep_identified
+from lapsewise.llm.language import (
+    ContextTree,
+    count_contexts,
+    identify_languages,
+    keep_identified,
+    training_sample,
+)
 from lapsewise.llm.queries import document_languages
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows
@@ -63,9 +69,17 @@ def test_code_lengths_are_exact_even_if_texts_span_blocks(spark, monkeypatch, or
     assert_rows(identify_languages(documents(spark, enumerate(texts)), model), expected)
 
 
-def test_a_pruned_tree_is_still_a_distribution_over_the_next_byte(spark):
-    model = count_contexts(labelled(spark, TRAINING[::2]), max_nodes=120).toArrow()
-    assert len(model) == 120
+def test_every_language_gets_its_share_of_the_training_sample(spark):
+    rows = [(n, f"{n:010}", "common") for n in range(3000)]
+    table = labelled(spark, [*rows, (-1, "rare", "rare"), (-2, "x" * 10**6, "one long text")])
+    sample = training_sample(table, max_bytes=1500)
+    counts = Counter(row.lang for row in sample.collect())
+    assert 50 <= counts.pop("common") <= 56 and counts == {"rare": 1, "one long text": 1}
+    assert_rows(training_sample(table.repartition(3), max_bytes=1500), sample)
+
+
+def test_a_tree_is_a_distribution_over_the_next_byte_in_any_context(spark):
+    model = count_contexts(labelled(spark, TRAINING[::2])).toArrow()
     for context in (b"abc", b"a b", b"zza", b"zzz", b"\xff\xff\xff"):
         grams = (int.from_bytes(context, "big") << 8) + np.arange(256)
         assert np.exp2(-ContextTree(model).code_lengths(grams)).sum() == pytest.approx(1)
