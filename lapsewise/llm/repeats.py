@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -53,6 +53,10 @@ _SPAN_SCHEMA = "doc_id long, start long, end long"
 _RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _crowded_anchors(texts: DataFrame, window: int, crowd_size: int) -> Broadcast:
     """The anchors with too many windows for one task, as estimated from a sample of documents.
 
@@ -112,7 +116,7 @@ def _shared_anchors(texts: DataFrame, window: int, crowded: Broadcast, lanes: in
         )
 
     return (
-        texts.select("text", F.xxhash64("text").alias("text_hash"))
+        texts.select("text", _text_hash())
         .mapInArrow(deal, "lane long, anchors array<long>, owners array<long>")
         .groupBy("lane")
         .applyInArrow(compare, "text_hash long, some array<long>")
@@ -189,7 +193,10 @@ def _thin_out(sorter: SuffixSorter, excerpts: pa.RecordBatch) -> Iterator[pa.Rec
 
 
 def _repeated_spans(texts: DataFrame, window: int, crowded: Broadcast) -> DataFrame:
-    """Spans, which may overlap, that cover the repeats in texts with their shared ``anchors``."""
+    """Spans, which may overlap, that cover the repeats in texts with their shared ``anchors``.
+
+    A text whose hash ``collides`` with another's may share further anchors, so all of it is sorted.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sorter = SuffixSorter(window)
@@ -201,6 +208,7 @@ def _repeated_spans(texts: DataFrame, window: int, crowded: Broadcast) -> DataFr
             repeated_nearby = nearby[1:][nearby[1:] == nearby[:-1]]
             shared = np.concatenate([batch["anchors"].flatten().to_numpy(), repeated_nearby])
             is_shared = runs.recurring | np.asarray(pc.is_in(runs.anchors, pa.array(shared)))
+            is_shared |= np.asarray(batch["collides"])[runs.texts]
             is_crowded = find_sorted(crowded.value, runs.anchors)[1]
             for chosen, combine in ((is_shared & ~is_crowded, False), (is_crowded, True)):
                 own = runs.where(chosen)
@@ -277,7 +285,7 @@ def remove_repeats(
         raise InputError("min_length must be at least 1")
     rows = texts_of(documents)
     summary = F.struct(
-        F.xxhash64("text").alias("text_hash"),
+        _text_hash(),
         F.sha2("text", 256).alias("digest"),
         F.octet_length("text").cast("long").alias("n_bytes"),
     )
@@ -296,9 +304,14 @@ def remove_repeats(
     # Lanes are hashed to tasks, so it takes several per task to load them evenly.
     lanes = max(4 * shuffle_partitions(rows.sparkSession), n_bytes // TEXT_BYTES_PER_LANE)
     shared = _shared_anchors(rows, min_length, crowded, lanes)
-    to_sort = store(originals.join(shared, "text_hash", "left").select("doc_id", "anchors"))
+    collides = F.count("*").over(Window.partitionBy("text_hash")) > 1
+    to_sort = store(
+        originals.withColumn("collides", collides)
+        .join(shared, "text_hash", "left")
+        .select("doc_id", "anchors", "collides")
+    )
 
-    texts = rows.groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    texts = rows.groupBy("doc_id").agg(F.min_by("text", _text_hash()).alias("text"))
     packed_span = F.shiftleft("start", 32) + F.col("end")
     spans = store(
         _repeated_spans(texts.join(to_sort, "doc_id"), min_length, crowded)
