@@ -13,13 +13,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
 from lapsewise.llm.arrays import MB, even_slices
 from lapsewise.llm.tables import store_and_measure
 from lapsewise.operators.columns import require_columns
+from lapsewise.sources.paths import PathLike, SharedPath
 
 LEAF_SIZE = 128
 SHARD_BYTES = 8 * MB
@@ -157,6 +158,10 @@ def _search_shards(shards: pa.Table, queries: pa.Table, k: int, factor: float) -
     return pa.Table.from_batches(found, _FOUND)
 
 
+def _shards_and_bytes() -> tuple[Column, Column]:
+    return F.count("*"), F.coalesce(F.sum(F.octet_length("vectors")), F.lit(0))
+
+
 class VantagePointIndex:
     """Trees over all usable vectors of a table with ``vec_id`` and ``embedding``.
 
@@ -165,7 +170,19 @@ class VantagePointIndex:
     non-finite component, take no part. Repeated rows are each indexed.
     """
 
-    def __init__(self, rows: DataFrame, leaf_size: int = LEAF_SIZE, shard_bytes: int = SHARD_BYTES):
+    def __init__(self, shards: DataFrame, n_shards: int, n_bytes: int):
+        self.shards = shards
+        self._lanes = max(1, min(n_shards, 16), n_bytes // SHARD_BYTES_PER_TASK)
+
+    @classmethod
+    def build(
+        cls,
+        rows: DataFrame,
+        path: PathLike | None = None,
+        leaf_size: int = LEAF_SIZE,
+        shard_bytes: int = SHARD_BYTES,
+    ) -> "VantagePointIndex":
+        """Index all vectors into a new Parquet table, by default in the checkpoint folder."""
         if leaf_size < 1:
             raise InputError("leaf_size must be at least 1")
 
@@ -183,12 +200,14 @@ class VantagePointIndex:
                         }
                     )
 
-        self.shards, n_shards, n_bytes = store_and_measure(
-            usable_vectors(rows).mapInArrow(grow, _SHARD_SCHEMA),
-            F.count("*"),
-            F.sum(F.octet_length("vectors")),
-        )
-        self._lanes = max(1, min(n_shards, 16), n_bytes // SHARD_BYTES_PER_TASK)
+        shards = usable_vectors(rows).mapInArrow(grow, _SHARD_SCHEMA)
+        return cls(*store_and_measure(shards, *_shards_and_bytes(), path=path))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: PathLike) -> "VantagePointIndex":
+        """The index that :meth:`build` has written to ``path``."""
+        shards = spark.read.schema(_SHARD_SCHEMA).parquet(SharedPath(spark, path).literal)
+        return cls(shards, *shards.agg(*_shards_and_bytes()).first())
 
     def search(
         self,

@@ -121,7 +121,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
     embeddings = ParquetFolder(spark, data_dir)["embeddings"]
-    return VantagePointIndex(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0))
+    return VantagePointIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0))
 
 
 def personal_data(spark: SparkSession, data_dir: PathLike) -> DataFrame:

@@ -46,10 +46,10 @@ def store(rows: DataFrame, path: PathLike | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(target.literal)
 
 
-def store_and_measure(rows: DataFrame, *measures: Column) -> tuple:
+def store_and_measure(rows: DataFrame, *measures: Column, path: PathLike | None = None) -> tuple:
     """The result of :func:`store`, then the value of each aggregate, 0 where it is null."""
     seen = Observation()
     named = [measure.alias(f"measure_{place}") for place, measure in enumerate(measures)]
-    stored = store(rows.observe(seen, *named))
+    stored = store(rows.observe(seen, *named), path)
     values = seen.get
     return stored, *(values.get(f"measure_{place}") or 0 for place in range(len(measures)))

@@ -32,14 +32,14 @@ def test_factor_one_is_exact_with_many_ties_shards_and_blocks(spark):
     points = np.random.default_rng(1).integers(1, 6, (900, 3)).astype(float)
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
-    index = VantagePointIndex(vectors(spark, rows), leaf_size=2, shard_bytes=2000)
+    index = VantagePointIndex.build(vectors(spark, rows), leaf_size=2, shard_bytes=2000)
     found = index.search(vectors(spark, rows[::25]), k=7, factor=1, block_bytes=3000)
     assert_rows(found, true_neighbours(rows, rows[::25], 7))
 
 
 def test_a_larger_factor_prunes_more_and_keeps_its_guarantee(spark):
     rows = list(enumerate(np.random.default_rng(2).normal(size=(8000, 12)).tolist()))
-    index = VantagePointIndex(vectors(spark, rows).coalesce(1))
+    index = VantagePointIndex.build(vectors(spark, rows).coalesce(1))
     queries = vectors(spark, rows[::100])
     truth = list(true_neighbours(rows, rows[::100], 10))
     relaxed = rows_of(index.search(queries, factor=8))
@@ -52,11 +52,18 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [float("-inf"), 1.0]]
     rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (4, [1.0, 0.0, 0.0])]
     table = vectors(spark, [*rows, (1, [1.0, 0.0]), (2, [1.0, 2.0]), (2, [1.0, 2.0])])
-    assert_rows(
-        VantagePointIndex(table).search(table), [(1, 1, 2, 2.0), (1, 2, 2, 2.0), (2, 1, 1, 2.0)]
-    )
-    assert VantagePointIndex(vectors(spark, [])).search(table).isEmpty()
-    assert VantagePointIndex(table).search(vectors(spark, [])).isEmpty()
+    found = VantagePointIndex.build(table).search(table)
+    assert_rows(found, [(1, 1, 2, 2.0), (1, 2, 2, 2.0), (2, 1, 1, 2.0)])
+    assert VantagePointIndex.build(vectors(spark, [])).search(table).isEmpty()
+    assert VantagePointIndex.build(table).search(vectors(spark, [])).isEmpty()
+
+
+def test_a_stored_index_answers_new_queries(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(305, 4)).tolist()))
+    VantagePointIndex.build(vectors(spark, rows[:300]), tmp_path / "index", leaf_size=4)
+    index = VantagePointIndex.load(spark, tmp_path / "index")
+    found = index.search(vectors(spark, rows[300:]), k=3, factor=1)
+    assert_rows(found, true_neighbours(rows[:300], rows[300:], 3))
 
 
 def test_recall_on_the_sample(spark, sample_dir):
