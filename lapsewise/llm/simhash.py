@@ -148,12 +148,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """One unchanged row per group: that with the smallest id, and then the smallest text."""
+    """One unchanged row per group: that with the smallest id, and then the smallest text.
+
+    The texts are shuffled only if ids repeat, or if Spark finds the dropped ids too many to
+    broadcast.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    firsts = store(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
+    later = store(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    kept = filter_by_id(documents, later, "left_anti")
+    if kept.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return kept
     return (
-        filter_by_id(documents, firsts, "left_semi")
-        .groupBy("doc_id")
+        kept.groupBy("doc_id")
         .agg(F.min_by(F.struct("*"), or_empty("text")).alias("row"))
         .select("row.*")
     )
