@@ -10,9 +10,11 @@ where the event ``c`` is that a word of the corpus stands near a mention of the
 term occurs nowhere else, and is as good as the entity itself.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,10 @@ TERM = "term"
 REMOVED = "[REDACTED]"
 BATCH_BYTES = 6 * MB
 SIEVE_BITS = 1 << 26
+BROADCAST_BYTES = 32 * MB
 
+_MASKS = {kind: f"[{kind.upper()}]" for kind in (*KINDS, NAME)}
+_DICT_ENTRY_BYTES = 150
 _SPARK_HASH_SEED = 42
 _CANDIDATE = pa.schema(
     {
@@ -213,8 +218,9 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     return revealing.join(closest_safe, "term", "left").fillna({"replacement": REMOVED})
 
 
-def _candidates(texts: list[bytes], identifiers: list[list[Identifier]], sieve: Broadcast) -> list:
+def _candidates(texts: list[bytes], names: re.Pattern[bytes] | None, sieve: Broadcast) -> list:
     """Per text, a row of nulls, its identifiers, and its words that pass the sieve."""
+    identifiers = [find_identifiers(text, names) for text in texts]
     found = [[(*identifier, None) for identifier in own] for own in identifiers]
     if len(sieve.value[0]):
         words = _other_words(texts, identifiers)
@@ -238,13 +244,15 @@ def sensitive_spans(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     whether or not its entity is mentioned there. Spans are ordered by start and then by kind.
     Those of different kinds may overlap.
     """
-    revealing = store(revealing_terms(documents, policy))
+    return _spans(documents, store(revealing_terms(documents, policy)), policy)
+
+
+def _spans(documents: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     names, sieve = name_pattern(policy.names), _sieve(revealing)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
-            texts = utf8(batch["text"])
-            rows = _candidates(texts, [find_identifiers(text, names) for text in texts], sieve)
+            rows = _candidates(utf8(batch["text"]), names, sieve)
             found = pa.record_batch(list(zip(*rows, strict=True)), schema=_CANDIDATE)
             owners = batch.drop_columns("text").take(found["row"])
             yield pa.record_batch(
@@ -283,21 +291,63 @@ def _rewrite(text: str | None, spans: list | None) -> str | None:
     return "".join([*parts, text[done:]])
 
 
-def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The documents with every sensitive span of ``text`` replaced, and nothing else changed.
+def _rewrite_in_place(rows: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+    """Add ``new_text`` where a ``row`` needs one, with all revealing terms sent to every task."""
+    names, sieve = name_pattern(policy.names), _sieve(revealing)
+    replacements = rows.sparkSession.sparkContext.broadcast(
+        dict(revealing.select("term", "replacement").collect())
+    )
 
-    Overlapping spans are replaced as one. A null text stays null, and repeated rows all stay.
-    """
+    def rewrite(texts: list[bytes]) -> Iterator[str | None]:
+        spans = [[] for _ in texts]
+        for row, kind, start, end, term in _candidates(texts, names, sieve):
+            replacement = replacements.value.get(term) if kind == TERM else _MASKS.get(kind)
+            if replacement is not None:
+                spans[row].append({"start": start, "end": end, "replacement": replacement})
+        for text, own in zip(texts, spans, strict=True):
+            yield _rewrite(text.decode(), sorted(own, key=itemgetter("start"))) if own else None
+
+    @F.arrow_udf("string")
+    def rewritten(texts: pa.Array) -> pa.Array:
+        batches = bounded_batches([pa.record_batch({"text": texts})], BATCH_BYTES)
+        return pa.array([new for some in batches for new in rewrite(utf8(some[0]))], pa.string())
+
+    return rows.withColumn("new_text", rewritten(or_empty("row.text")))
+
+
+def _rewrite_by_join(rows: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+    """Add ``new_text`` where a ``row`` needs one, for any number of revealing terms."""
 
     @F.arrow_udf("string")
     def rewritten(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(_rewrite, texts.to_pylist(), spans.to_pylist()), pa.string())
 
-    findings = store(sensitive_spans(documents, policy).where(F.size("spans") > 0))
-    keyed = documents.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.xxhash64(or_empty("text")).alias("text_hash"), F.struct("*").alias("row")
+    findings = store(_spans(rows.select("row.*"), revealing, policy).where(F.size("spans") > 0))
+    return (
+        rows.select("row.doc_id", F.xxhash64(or_empty("row.text")).alias("text_hash"), "row")
+        .join(findings, ["doc_id", "text_hash"], "left")
+        .withColumn("new_text", rewritten(F.when(F.isnotnull("spans"), F.col("row.text")), "spans"))
+    )
+
+
+def sanitise(
+    documents: DataFrame, policy: Policy = Policy(), broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The documents with every sensitive span of ``text`` replaced.
+
+    Overlapping spans are replaced as one, and bytes that are not UTF-8 become U+FFFD. Nothing else
+    changes: a null text stays null, and repeated rows all stay.
+
+    While the revealing terms fit in ``broadcast_bytes``, texts are rewritten where they are read.
+    Beyond that they are joined with their spans, which gives the same result.
+    """
+    require_columns(documents, ["doc_id", "text"], "The document table")
+    documents = documents.withColumn("text", F.make_valid_utf8("text"))
+    revealing, n_bytes = store_and_measure(
+        revealing_terms(documents, policy),
+        F.sum(F.octet_length("term") + F.octet_length("replacement") + _DICT_ENTRY_BYTES),
     )
-    affected_text = F.when(F.col("spans").isNotNull(), F.col("row.text"))
-    text = F.coalesce(rewritten(affected_text, "spans"), "row.text")
-    rows = keyed.join(findings, ["doc_id", "text_hash"], "left")
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    rewrite = _rewrite_in_place if n_bytes <= broadcast_bytes else _rewrite_by_join
+    rows = documents.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("row"))
+    new_row = F.col("row").withField("text", F.coalesce("new_text", "row.text"))
+    return rewrite(rows, revealing, policy).select(new_row.alias("row")).select("row.*")

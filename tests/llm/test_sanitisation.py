@@ -119,3 +119,25 @@ def test_the_sample_has_its_identifiers_found_and_clean_documents_left_alone(spa
         assert set(listed) <= set(found[doc_id].spans.split(","))
         clean_but_marked += bool(found[doc_id].spans and not expected)
     assert clean_but_marked <= len(rows) / 500
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_texts_are_rewritten_alike_in_place_and_by_a_join(spark, broadcast_bytes):
+    def corpus(surname, address, phone):
+        texts = [f"é {prose(n, 30)} {surname} {address} {prose(n + 9, 30)}" for n in range(4)]
+        texts += [*ODD_TEXTS, f"{prose(20, 30_000)} 🙂 {phone}"]
+        return [*enumerate(texts), (0, texts[0]), (1, "another text with this id")]
+
+    # The person and their details are made up.
+    rows = corpus("Zyxwu", "zw@clinic.example", "+1 555 010 0199")
+    table = documents(spark, [*rows, (None, "no id")])
+    masked = sanitise(table, broadcast_bytes=broadcast_bytes)
+    assert masked.dtypes == table.dtypes
+    assert_rows(masked.select("doc_id", "text"), corpus("[REDACTED]", "[EMAIL]", "[PHONE]"))
+
+
+def test_bytes_that_are_not_utf8_do_not_shift_a_span(spark):
+    # A made-up address after deliberately broken bytes.
+    text = "concat(string(unhex('80FF')), ' zw@clinic.example end') AS text"
+    masked = sanitise(spark.range(1).selectExpr("id AS doc_id", text))
+    assert_rows(masked, [(0, "\ufffd\ufffd [EMAIL] end")])
