@@ -18,7 +18,8 @@ from lapsewise.errors import InputError
 from lapsewise.llm.arrays import MB, binary_array, bounded_batches, even_slices, offsets_of, ranges
 from lapsewise.llm.tables import texts_of
 
-BATCH_BYTES = 12 * MB
+BATCH_BYTES = 9 * MB
+MEMO_BYTES = 16 * MB
 TOKEN_ID = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
 
@@ -62,6 +63,10 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
     return np.fromiter(chain.from_iterable(ids), TOKEN_ID), np.fromiter(map(len, ids), np.int64)
 
 
+def _joined(first: Encoded, second: Encoded) -> Encoded:
+    return np.concatenate([first[0], second[0]]), np.concatenate([first[1], second[1]])
+
+
 def _select(encoded: Encoded, items: np.ndarray, bounds: np.ndarray) -> Encoded:
     """New texts, the ``i``-th made of the encoded ``items[bounds[i]:bounds[i + 1]]``."""
     ids, sizes = encoded
@@ -70,7 +75,38 @@ def _select(encoded: Encoded, items: np.ndarray, bounds: np.ndarray) -> Encoded:
     return chosen_ids, np.diff(offsets_of(chosen_sizes)[bounds])
 
 
-def _encode_words(tokenizer: Tokenizer, ends_word: np.ndarray, words: pa.Array) -> Encoded:
+def _encode_stems(tokenizer: Tokenizer, ends_word: np.ndarray, stems: pa.Array) -> Encoded:
+    """Each stem but the empty one has one word end, so many can be encoded as one line."""
+    words = stems.to_pylist()
+    lines = [" ".join(words[first : first + 256]) for first in range(0, len(words), 256)]
+    ids, _ = _encode_each(tokenizer, lines)
+    sizes, has_letters = np.zeros(len(stems), np.int64), pc.binary_length(stems).to_numpy() > 0
+    sizes[has_letters] = np.diff(np.flatnonzero(ends_word[ids]), prepend=-1)
+    return ids, sizes
+
+
+def _recall_stems(
+    tokenizer: Tokenizer, ends_word: np.ndarray, memo: dict, stems: pa.Array
+) -> tuple[Encoded, np.ndarray]:
+    """The remembered and the new stems as encoded, and where each of the distinct ``stems`` is.
+
+    The memo grows until it is full, by when it holds the frequent stems of the corpus.
+    """
+    known = memo.get("stems", stems[:0])
+    earlier = memo.get("encoded", (np.zeros(0, TOKEN_ID), np.zeros(0, np.int64)))
+    matches, places = pc.index_in(known, stems), np.full(len(stems), -1)
+    places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+    new = stems.filter(places < 0)
+    places[places < 0] = len(known) + np.arange(len(new))
+    encoded = _joined(earlier, _encode_stems(tokenizer, ends_word, new))
+    if sum(part.nbytes for part in (known, new, *encoded)) <= MEMO_BYTES:
+        memo.update(stems=pa.concat_arrays([known, new]), encoded=encoded)
+    return encoded, places
+
+
+def _encode_words(
+    tokenizer: Tokenizer, ends_word: np.ndarray, memo: dict, words: pa.Array
+) -> Encoded:
     """Encode words, sharing the work among those that differ in case or final punctuation."""
     stems = pc.ascii_rtrim(words, string.punctuation)
     is_plain = pc.match_substring_regex(stems, _PLAIN_WORD)
@@ -78,22 +114,14 @@ def _encode_words(tokenizer: Tokenizer, ends_word: np.ndarray, words: pa.Array)
     letters = string.ascii_letters + "".join(map(chr, range(ord("À"), ord("ÿ") + 1)))
     rests = pc.if_else(is_plain, pc.utf8_ltrim(words, letters), words).dictionary_encode()
 
-    # Each stem has exactly one word end, so many can go through the tokenizer as one line.
-    distinct = stems.dictionary.to_pylist()
-    lines = [" ".join(distinct[first : first + 256]) for first in range(0, len(distinct), 256)]
-    stem_ids, _ = _encode_each(tokenizer, lines)
-    stem_sizes = np.zeros(len(distinct), np.int64)
-    has_letters = pc.binary_length(stems.dictionary).to_numpy() > 0
-    stem_sizes[has_letters] = np.diff(np.flatnonzero(ends_word[stem_ids]), prepend=-1)
-    rest_ids, rest_sizes = _encode_each(tokenizer, rests.dictionary.to_pylist())
-
-    parts = np.concatenate([stem_ids, rest_ids]), np.concatenate([stem_sizes, rest_sizes])
-    items = np.column_stack([stems.indices, rests.indices.to_numpy() + len(distinct)]).ravel()
-    return _select(parts, items, np.arange(0, len(items) + 1, 2))
+    all_stems, places = _recall_stems(tokenizer, ends_word, memo, stems.dictionary)
+    parts = _joined(all_stems, _encode_each(tokenizer, rests.dictionary.to_pylist()))
+    halves = places[stems.indices.to_numpy()], rests.indices.to_numpy() + len(all_stems[1])
+    return _select(parts, np.column_stack(halves).ravel(), np.arange(0, 2 * len(words) + 1, 2))
 
 
 def _encode(
-    tokenizer: Tokenizer, ends_word: np.ndarray | None, texts: pa.Array
+    tokenizer: Tokenizer, ends_word: np.ndarray | None, memo: dict, texts: pa.Array
 ) -> Iterator[tuple[slice, Encoded]]:
     """The ids of all texts, for about a megabyte of text at a time."""
     slices = even_slices(pc.binary_length(texts).to_numpy(), MB)
@@ -102,7 +130,7 @@ def _encode(
         return
     words = pc.ascii_split_whitespace(texts)
     offsets, words = words.offsets.to_numpy(), words.values.dictionary_encode()
-    vocabulary = _encode_words(tokenizer, ends_word, words.dictionary)
+    vocabulary = _encode_words(tokenizer, ends_word, memo, words.dictionary)
     for rows in slices:
         bounds = offsets[rows.start : rows.stop + 1]
         codes = words.indices.to_numpy()[bounds[0] : bounds[-1]]
@@ -136,7 +164,8 @@ def token_pieces(
     piece, the end id. Repeated rows are each encoded.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, which only the submitting
-    machine needs. If it encodes words independently, each distinct word of a batch is encoded once.
+    machine needs. If it encodes words independently, each distinct word of a batch is encoded once,
+    and each worker remembers up to ``MEMO_BYTES`` of them for later batches.
     """
     if max_length < 1:
         raise InputError("max_length must be at least 1")
@@ -146,19 +175,20 @@ def token_pieces(
         vocabulary = settings["model"]["vocab"]
         word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
         word_ends[[code for token, code in vocabulary.items() if token.endswith(_WORD_END)]] = True
-    shared = documents.sparkSession.sparkContext.broadcast((definition, word_ends))
+    # A worker keeps its copy of a broadcast from task to task, and with it the memo.
+    shared = documents.sparkSession.sparkContext.broadcast((definition, word_ends, {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        source, ends_word = shared.value
+        source, ends_word, memo = shared.value
         tokenizer = None
         for batch in bounded_batches(batches, BATCH_BYTES):
             if tokenizer is None:
                 tokenizer = Tokenizer.from_str(source)
                 tokenizer.no_truncation()
                 tokenizer.no_padding()
-            for rows, encoded in _encode(tokenizer, ends_word, batch["text"]):
+            for rows, encoded in _encode(tokenizer, ends_word, memo, batch["text"]):
                 yield _pieces(batch["doc_id"][rows].to_numpy(), encoded, end_id, max_length)
 
     texts = texts_of(documents).withColumn("text", F.make_valid_utf8("text"))

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lapsewise.errors import InputError
+from lapsewise.llm import tokens
 from lapsewise.llm.packing import assemble_sequences, fullest_bin, pack_pieces, plan_bins
 from lapsewise.llm.queries import default_tokenizer_file, packed_documents
 from lapsewise.llm.tokens import token_pieces
@@ -98,3 +99,15 @@ def test_the_sample_is_packed_close_to_the_lower_bound(spark, sample_dir):
     lengths = sequence_lengths(packed)
     assert max(lengths) <= 2048
     assert len(lengths) <= 1.003 * sum(lengths) / 2048 + 1
+
+
+@pytest.mark.parametrize("memo_bytes", [0, 6000, 10**6])
+def test_ids_do_not_depend_on_how_many_words_are_remembered(spark, monkeypatch, memo_bytes):
+    monkeypatch.setattr(tokens, "BATCH_BYTES", 500)
+    monkeypatch.setattr(tokens, "MEMO_BYTES", memo_bytes)
+    texts = [prose(n % 25, 90, "abcAé.") for n in range(40)] + ODD_TEXTS
+    pieces = token_pieces(documents(spark, enumerate(texts)), default_tokenizer_file()).collect()
+    tokenizer = Tokenizer.from_file(str(default_tokenizer_file()))
+    assert [np.frombuffer(row.token_ids, "<u4").tolist() for row in sorted(pieces)] == [
+        [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts
+    ]
