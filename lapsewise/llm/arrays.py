@@ -56,11 +56,32 @@ def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(start, stop)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Unite consecutive batches for as long as they fit in ``limit`` bytes together."""
+    waiting, size = [], 0
+
+    def take_all() -> pa.RecordBatch:
+        whole = waiting[0] if len(waiting) == 1 else pa.concat_batches(waiting)
+        waiting.clear()
+        return whole
+
+    for batch in batches:
+        if waiting and size + batch.nbytes > limit:
+            yield take_all()
+            size = 0
+        waiting.append(batch)
+        size += batch.nbytes
+    if waiting:
+        yield take_all()
+
+
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], limit: int, name: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``limit`` bytes of one column, which bounds a task's working memory."""
-    for batch in batches:
+    """Regroup rows to about ``limit`` bytes of a column, which bounds a task's working memory."""
+    for batch in _gathered(batches, limit):
+        # This trims the C heap, where NumPy and the tokenizer leave what they have freed.
+        pa.system_memory_pool().release_unused()
         for rows in even_slices(pc.binary_length(batch[name]).to_numpy(), limit):
             yield batch[rows]
             # Arrow would keep freed memory, and Spark keeps the worker for tasks of other kinds.

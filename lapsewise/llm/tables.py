@@ -1,6 +1,6 @@
 """The view that operators take of documents, and their intermediate tables."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.operators.columns import require_columns
@@ -8,6 +8,7 @@ from lapsewise.sources.paths import PathLike
 from lapsewise.sources.scratch import given_or_scratch
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def or_empty(name: str) -> Column:
@@ -15,9 +16,19 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def _send_small_batches(spark: SparkSession) -> None:
+    """Have rows sent to Python a megabyte at a time, unless the session has chosen a size.
+
+    Texts fill Spark's default of 64 MB, of which each task keeps several copies outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, "1m")
+
+
 def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
     """``doc_id`` and ``text``, neither ever null, and any ``more`` columns."""
     require_columns(documents, ["doc_id", "text"], "The document table")
+    _send_small_batches(documents.sparkSession)
     return documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), or_empty("text").alias("text"), *more
     )
