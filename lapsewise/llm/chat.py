@@ -84,7 +84,7 @@ def _with_texts_by_tree(steps: DataFrame, contents: DataFrame, left_out: DataFra
     same_content = Window.partitionBy("conv_id", "content")
     return (
         steps.unionByName(contents, allowMissingColumns=True)
-        .join(left_out, "conv_id", "left_anti")
+        .transform(lookup, left_out, "conv_id", "left_anti")
         .repartition("conv_id")
         .withColumns({name: F.first(name, True).over(same_content) for name in ("role", "text")})
         .where(F.col("position").isNotNull())

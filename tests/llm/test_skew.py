@@ -1,10 +1,15 @@
-"""No task reads the share of a text, a line or a length that a third of all rows have."""
+"""No task reads the share of a text, a line, a length or a key that a third of all rows have."""
 
 import pytest
 
+from lapsewise.llm.chat import format_conversations
 from lapsewise.llm.packing import pack_pieces
+from lapsewise.llm.quality import pool_by_site
 from lapsewise.llm.repeats import remove_repeats
+from lapsewise.llm.reply_trees import ReplyTrees
 from lapsewise.llm.simhash import near_duplicate_groups
+from lapsewise.llm.warc import write_archive
+from lapsewise.sources.scratch import scratch_path
 from tests.events import recorded_events, rows_read_by_tasks
 from tests.llm.corpus import documents, prose
 
@@ -20,6 +25,25 @@ CASES = {
         lambda rows: pack_pieces(rows.selectExpr("doc_id", "0 AS piece", "length(text) AS length")),
     ),
 }
+# Made-up rows: `key` is 0 for a third of them, and `text` follows from the key.
+JOINS = {
+    "conversation": (
+        "key conv_id, id message_id, nullif(key, id) parent_id, 'user' role, text, id % 7 score",
+        lambda rows: format_conversations(ReplyTrees.of_messages(rows)),
+    ),
+    "fingerprint": ("id doc_id, text", near_duplicate_groups),
+    "host": ("id doc_id, text host, '' path, rand(1) text_score", pool_by_site),
+    "payload": (
+        "id page_id, 'https://hot.example/' || md5(string(id)) url, repeat(text, 4) html",
+        lambda rows: write_archive(rows, scratch_path(rows.sparkSession), shards=32),
+    ),
+}
+
+
+def assert_spread(events):
+    large_stages = [tasks for tasks in rows_read_by_tasks(events) if sum(tasks) >= 2000]
+    assert large_stages
+    assert not [tasks for tasks in large_stages if max(tasks) >= 0.3 * sum(tasks)]
 
 
 @pytest.mark.parametrize("case", CASES)
@@ -29,5 +53,27 @@ def test_a_hot_group_is_spread_over_tasks(spark, configure, tmp_path, case):
     rows = [(n, prose(n, 20 + n % 40) if n % 3 else hot_text(n)) for n in range(1, 3001)]
     with recorded_events(spark, tmp_path) as events:
         assert len(operator(documents(spark, rows)).collect()) == len(rows)
-    large_stages = [tasks for tasks in rows_read_by_tasks(events) if sum(tasks) >= 2000]
-    assert large_stages and all(max(tasks) < 0.3 * sum(tasks) for tasks in large_stages)
+    assert_spread(events)
+
+
+@pytest.mark.parametrize("case", JOINS)
+def test_a_hot_key_is_split_when_no_table_is_small(spark, configure, tmp_path, case):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
+    columns, operator = JOINS[case]
+    rows = spark.sql(
+        f"""SELECT {columns} FROM (
+            SELECT id, if(id % 3 = 0, 0, id - id % 3 + 1) AS key, md5(string(key)) AS text
+            FROM range(0, 9000, 1, 8))"""
+    )
+    with recorded_events(spark, tmp_path) as events:
+        assert operator(rows).collect()
+    assert_spread(events)
