@@ -2,11 +2,20 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept.
 ``sf_dir`` is the folder that holds the Parquet tables ``documents`` and ``benchmark``.
+
+From the command line: ``python corpus_pipeline.py <data> <output>``.
 """
 
+import argparse
+import json
+import sys
+from collections.abc import Sequence
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.errors import InputError
 from lapsewise.llm.decontamination import remove_contaminated
 from lapsewise.llm.language import count_contexts, keep_identified
 from lapsewise.llm.packing import pack_pieces
@@ -14,8 +23,10 @@ from lapsewise.llm.queries import CONTEXT_LENGTH, checksummed_pieces, read_docum
 from lapsewise.llm.sanitisation import sanitise
 from lapsewise.llm.simhash import drop_near_duplicates
 from lapsewise.llm.tables import store
-from lapsewise.sources.parquet import ParquetFolder
-from lapsewise.sources.paths import TemporaryFolder
+from lapsewise.session import session_builder
+from lapsewise.sources.literals import literal_table
+from lapsewise.sources.parquet import ParquetFolder, write_table
+from lapsewise.sources.paths import PathLike, SharedPath, TemporaryFolder
 from lapsewise.sources.scratch import scratch_path, scratch_scope
 
 
@@ -71,3 +82,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.remove()
         earlier = folder
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: PathLike) -> DataFrame:
+    """Like :func:`run`, but keep every stage's table, so that a stopped run can be taken up again.
+
+    Tables are published by rename in a folder below ``output`` that is named after the input files.
+    So a second call computes only the stages that are missing, and changed inputs start afresh.
+    Returns for each ``stage`` its ``row_count``, whether it was ``reused``, and its ``path``.
+    """
+    inputs = ParquetFolder(spark, sf_dir).fingerprints(["documents", "benchmark"])
+    origin = json.dumps([inputs, [name for name, _ in STAGES]], sort_keys=True)
+    folder = SharedPath(spark, output) / sha256(origin.encode()).hexdigest()[:16]
+    folder.make_folder()
+    docs, finished, report = read_documents(spark, sf_dir), ParquetFolder(spark, folder), []
+    for name, stage in STAGES:
+        if reused := name in finished:
+            docs = finished[name]
+        else:
+            with scratch_scope(spark):
+                docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        report.append((name, docs.count(), reused, str(folder / f"{name}.parquet")))
+    return literal_table(spark, report, "stage string, row_count long, reused boolean, path string")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn documents into packed sequences. After a stop, give the same command again."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder of the tables documents and benchmark")
+    parser.add_argument("output", help="folder for the tables of all stages")
+    args = parser.parse_args(arguments)
+    spark = session_builder("lapsewise corpus pipeline").getOrCreate()
+    try:
+        run_resumably(spark, args.data, args.output).show(truncate=False)
+    except InputError as error:
+        sys.exit(str(error))
+
+
+if __name__ == "__main__":
+    main()
