@@ -31,7 +31,7 @@ from lapsewise.llm.words import Words, split_words
 from lapsewise.operators.columns import require_columns, union_all
 from lapsewise.sources.paths import PathLike, SharedPath
 
-SEGMENT_BYTES = 8 * MB
+SEGMENT_BYTES = 6 * MB
 ITEM_BLOCK_BYTES = 4 * MB
 CANDIDATES_AT_ONCE = 1_000_000
 

@@ -33,7 +33,7 @@ from lapsewise.operators.joins import lookup
 
 TERM = "term"
 REMOVED = "[REDACTED]"
-BATCH_BYTES = 6 * MB
+BATCH_BYTES = 3 * MB
 SIEVE_BITS = 1 << 26
 BROADCAST_BYTES = 32 * MB
 

@@ -18,7 +18,7 @@ from lapsewise.errors import InputError
 from lapsewise.llm.arrays import MB, binary_array, bounded_batches, even_slices, offsets_of, ranges
 from lapsewise.llm.tables import texts_of
 
-BATCH_BYTES = 9 * MB
+BATCH_BYTES = 3 * MB
 MEMO_BYTES = 16 * MB
 TOKEN_ID = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
