@@ -8,6 +8,9 @@ entity ``c``: their pointwise mutual information, as a share of the entity's inf
 
 where the event ``c`` is that a word of the corpus stands near a mention of the entity. At 1 the
 term occurs nowhere else, and is as good as the entity itself.
+
+A term that reveals too much is masked in every document that mentions the entity, however seldom
+the two were seen together. If differently worded documents bear it out, it is masked in all others.
 """
 
 import re
@@ -19,7 +22,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest, xxh128_digest
 
@@ -39,6 +42,7 @@ BROADCAST_BYTES = 32 * MB
 
 _MASKS = {kind: f"[{kind.upper()}]" for kind in (*KINDS, NAME)}
 _DICT_ENTRY_BYTES = 150
+_ENTITY_SET_BYTES = 350
 _SPARK_HASH_SEED = 42
 _CANDIDATE = pa.schema(
     {
@@ -47,6 +51,7 @@ _CANDIDATE = pa.schema(
         "start": pa.int64(),
         "end": pa.int64(),
         "term": pa.string(),
+        "mentioned": pa.binary(),
     }
 )
 
@@ -62,7 +67,7 @@ class Policy:
     reach: int = 10
     """So many words on each side of a mention are near it."""
     min_contexts: int = 3
-    """A term must be near an entity in so many differently worded documents to count at all."""
+    """From so many different wordings near its entity, a term is masked in all documents."""
     taxonomy: DataFrame | None = None
     """The generalisations of terms: ``term``, ``broader``, and ``level`` (1 is the closest)."""
 
@@ -88,6 +93,10 @@ def _passes(sieve: Broadcast, terms: pa.Array) -> np.ndarray:
     return (bitmap[place] >> bit) & 1 == 1
 
 
+def _entity_key(identifier: Identifier, text: bytes) -> bytes:
+    return xxh128_digest(identifier.entity(text))
+
+
 def _other_words(texts: list[bytes], identifiers: list[list[Identifier]]) -> Words:
     """The words of the texts that are no part of an identifier."""
     blanked = [bytearray(text) for text in texts]
@@ -113,7 +122,7 @@ def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
                 for identifier in found:
                     after = int(np.searchsorted(starts, identifier.start))
                     around = range(max(after - reach, 0), min(after + reach, len(starts)))
-                    near[xxh128_digest(identifier.entity(text))].update(around)
+                    near[_entity_key(identifier, text)].update(around)
                 entities += near
                 bags += [np.unique_counts(words.codes[own][list(each)]) for each in near.values()]
             codes, counts = map(np.concatenate, zip(*bags, strict=True))
@@ -173,40 +182,56 @@ def _with_broader(rows: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     return rows.unionByName(broader.select(*rows.columns))
 
 
-def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The terms that disclose too much: ``term``, ``disclosure`` and ``replacement``.
+def _disclosure(together: str, anywhere: str, near_entity: str, n_words: int) -> Column:
+    information = F.log2(F.lit(n_words) / F.col(near_entity))
+    doubt_left = F.log2(F.greatest(anywhere, together) / F.col(together))
+    return F.coalesce(1 - F.try_divide(doubt_left, information), F.lit(1.0))
+
 
-    The replacement is the closest generalisation that is safe itself, or else ``REMOVED``. All
-    documents are counted, but documents that put the same words near an entity are one piece of
-    evidence, so copying a page does not turn its ordinary words into identifiers.
+def revealing_pairs(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """All that discloses too much: ``term``, ``entity``, ``disclosure`` and ``replacement``.
+
+    Every term near an entity is scored over all documents, copies included. ``entity`` is a hash of
+    the entity in whose documents the term is to be masked, or null for the :func:`revealing_terms`.
+    The replacement is the closest generalisation that reveals no entity, or else ``REMOVED``.
     """
+
+    def totals(name: str) -> tuple[Column, Column]:
+        return F.sum(F.col("n") * F.col("copies")).alias(name), F.sum("n").alias(f"{name}_once")
+
     texts, taxonomy = texts_of(documents), _taxonomy(policy)
     near = store(_contexts(texts, policy)).select("entity", "copies", F.inline("bag"))
     pairs = store(
         _with_broader(near, taxonomy)
         .groupBy("entity", "term")
-        .agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
-        .transform(lookup, near.groupBy("entity").agg(F.sum("n").alias("near_entity")), "entity")
+        .agg(*totals("together"), F.count("*").alias("contexts"))
+        .transform(lookup, near.groupBy("entity").agg(*totals("near_entity")), "entity")
     )
     wanted = pairs.select("term")
     if taxonomy is not None:
         wanted = wanted.union(taxonomy.select("term"))
     counts, n_words = _frequencies(texts, wanted, policy)
-    in_copies = near.where(F.col("copies") > 1).selectExpr("term", "n * (1 - copies) AS n")
+    in_copies = near.where(F.col("copies") > 1).selectExpr(
+        "term", "0L AS n", "n * (1 - copies) AS n_once"
+    )
     frequencies = (
-        _with_broader(counts.unionByName(in_copies), taxonomy)
+        _with_broader(counts.withColumn("n_once", F.col("n")).unionByName(in_copies), taxonomy)
         .groupBy("term")
-        .agg(F.sum("n").alias("anywhere"))
+        .agg(F.sum("n").alias("anywhere"), F.sum("n_once").alias("anywhere_once"))
+    )
+    with_copies = _disclosure("together", "anywhere", "near_entity", n_words)
+    without_copies = _disclosure("together_once", "anywhere_once", "near_entity_once", n_words)
+    with_entity = F.struct("entity", with_copies.alias("disclosure"))
+    everywhere = F.struct(
+        F.lit(None).cast("binary").alias("entity"),
+        F.when(F.col("contexts") >= policy.min_contexts, without_copies).alias("disclosure"),
     )
-    information = F.log2(F.lit(n_words) / F.col("near_entity"))
-    doubt_left = F.log2(F.greatest("anywhere", "together") / F.col("together"))
-    disclosure = F.coalesce(1 - F.try_divide(doubt_left, information), F.lit(1.0))
     revealing = (
         lookup(pairs, frequencies, "term", "inner")
-        .where(disclosure >= policy.max_disclosure)
-        .groupBy("term")
-        .agg(F.max(disclosure).alias("disclosure"))
+        .select("term", F.inline(F.array(with_entity, everywhere)))
+        .where(F.col("disclosure") >= policy.max_disclosure)
+        .groupBy("term", "entity")
+        .agg(F.max("disclosure").alias("disclosure"))
     )
     if taxonomy is None:
         return revealing.withColumn("replacement", F.lit(REMOVED))
@@ -218,21 +243,33 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     return revealing.join(closest_safe, "term", "left").fillna({"replacement": REMOVED})
 
 
+def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """The terms that are masked in all documents: ``term``, ``disclosure`` and ``replacement``.
+
+    All documents are counted, but documents that put the same words near an entity are one piece of
+    evidence, so copying a page does not get its ordinary words masked in unrelated documents.
+    """
+    return revealing_pairs(documents, policy).where(F.col("entity").isNull()).drop("entity")
+
+
 def _candidates(texts: list[bytes], names: re.Pattern[bytes] | None, sieve: Broadcast) -> list:
-    """Per text, a row of nulls, its identifiers, and its words that pass the sieve."""
+    """Per text, a row of nulls, its identifiers, and then its words that pass the sieve."""
     identifiers = [find_identifiers(text, names) for text in texts]
-    found = [[(*identifier, None) for identifier in own] for own in identifiers]
+    found = [
+        [(*identifier, None, _entity_key(identifier, text)) for identifier in own]
+        for text, own in zip(texts, identifiers, strict=True)
+    ]
     if len(sieve.value[0]):
         words = _other_words(texts, identifiers)
         suspects = np.flatnonzero(_passes(sieve, words.terms)[words.codes])
         terms = utf8(words.terms.take(words.codes[suspects]))
         for row, start, end, term in zip(*words.locate(suspects), terms, strict=True):
-            found[row].append((TERM, start, end, term.decode(errors="replace")))
-    rows = [(row, None, None, None, None) for row in range(len(texts))]
+            found[row].append((TERM, start, end, term.decode(errors="replace"), None))
+    rows = [(row, None, None, None, None, None) for row in range(len(texts))]
     for row, own in enumerate(found):
         if own:
-            code_points = offsets_of(np.frombuffer(texts[row], np.uint8) & 0xC0 != 0x80)
-            rows += [(row, kind, code_points[a], code_points[b], term) for kind, a, b, term in own]
+            points = offsets_of(np.frombuffer(texts[row], np.uint8) & 0xC0 != 0x80)
+            rows += [(row, kind, points[a], points[b], *rest) for kind, a, b, *rest in own]
     return rows
 
 
@@ -240,11 +277,11 @@ def sensitive_spans(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     """For each distinct pair of id and text: ``doc_id``, ``text_hash`` and its ``spans``.
 
     A span has ``start`` and ``end`` (code points, end exclusive), ``kind`` and ``replacement``.
-    Kinds are those of :mod:`identifiers`, and ``term`` for each occurrence of a revealing term,
-    whether or not its entity is mentioned there. Spans are ordered by start and then by kind.
-    Those of different kinds may overlap.
+    Kinds are those of :mod:`identifiers`, and ``term`` for each occurrence of a term that reveals
+    an entity mentioned in the text or is among the :func:`revealing_terms`. Spans are ordered by
+    start and then by kind. Those of different kinds may overlap.
     """
-    return _spans(documents, store(revealing_terms(documents, policy)), policy)
+    return _spans(documents, store(revealing_pairs(documents, policy)), policy)
 
 
 def _spans(documents: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
@@ -260,7 +297,9 @@ def _spans(documents: DataFrame, revealing: DataFrame, policy: Policy) -> DataFr
             )
 
     candidates = texts_of(documents, F.xxhash64(or_empty("text")).alias("text_hash")).mapInArrow(
-        scan, "doc_id long, text_hash long, kind string, start long, end long, term string"
+        scan,
+        "doc_id long, text_hash long, kind string, start long, end long, term string, "
+        "mentioned binary",
     )
     span = F.struct(
         "start",
@@ -269,12 +308,16 @@ def _spans(documents: DataFrame, revealing: DataFrame, policy: Policy) -> DataFr
         "kind",
         F.coalesce("replacement", F.format_string("[%s]", F.upper("kind"))).alias("replacement"),
     )
-    spans = F.sort_array(F.collect_set(F.when(F.col("kind").isNotNull(), span)))
+    same_entity = Window.partitionBy("doc_id", "text_hash", F.coalesce("mentioned", "entity"))
+    applies = F.col("entity").isNull() | (F.count("mentioned").over(same_entity) > 0)
+    spans = F.sort_array(F.collect_set(F.when(F.col("kind").isNotNull() & F.col("applies"), span)))
     return (
         # Rows without a term get a key that is no word, so that they do not meet in one task.
         candidates.withColumn("term", F.coalesce("term", F.format_string("#%d", "doc_id")))
         .join(revealing, "term", "left")
         .where(~F.col("kind").eqNullSafe(TERM) | F.col("replacement").isNotNull())
+        .repartition("doc_id", "text_hash")
+        .withColumn("applies", applies)
         .groupBy("doc_id", "text_hash")
         .agg(F.transform(spans, lambda each: each.dropFields("precedence")).alias("spans"))
     )
@@ -294,14 +337,21 @@ def _rewrite(text: str | None, spans: list | None) -> str | None:
 def _rewrite_in_place(rows: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Add ``new_text`` where a ``row`` needs one, with all revealing terms sent to every task."""
     names, sieve = name_pattern(policy.names), _sieve(revealing)
-    replacements = rows.sparkSession.sparkContext.broadcast(
-        dict(revealing.select("term", "replacement").collect())
-    )
+    by_term = {}
+    for term, entity, replacement in revealing.select("term", "entity", "replacement").collect():
+        by_term.setdefault(term, (replacement, set()))[1].add(entity)
+    shared = rows.sparkSession.sparkContext.broadcast(by_term)
+
+    def replace(term: str, mentioned: set[bytes]) -> str | None:
+        replacement, revealed = shared.value.get(term, (None, ()))
+        return replacement if None in revealed or not mentioned.isdisjoint(revealed) else None
 
     def rewrite(texts: list[bytes]) -> Iterator[str | None]:
-        spans = [[] for _ in texts]
-        for row, kind, start, end, term in _candidates(texts, names, sieve):
-            replacement = replacements.value.get(term) if kind == TERM else _MASKS.get(kind)
+        spans, mentioned = [[] for _ in texts], defaultdict(set)
+        for row, kind, start, end, term, entity in _candidates(texts, names, sieve):
+            if entity is not None:
+                mentioned[row].add(entity)
+            replacement = replace(term, mentioned[row]) if kind == TERM else _MASKS.get(kind)
             if replacement is not None:
                 spans[row].append({"start": start, "end": end, "replacement": replacement})
         for text, own in zip(texts, spans, strict=True):
@@ -343,9 +393,10 @@ def sanitise(
     """
     require_columns(documents, ["doc_id", "text"], "The document table")
     documents = documents.withColumn("text", F.make_valid_utf8("text"))
+    overhead = _DICT_ENTRY_BYTES + _ENTITY_SET_BYTES
     revealing, n_bytes = store_and_measure(
-        revealing_terms(documents, policy),
-        F.sum(F.octet_length("term") + F.octet_length("replacement") + _DICT_ENTRY_BYTES),
+        revealing_pairs(documents, policy),
+        F.sum(F.octet_length("term") + F.octet_length("replacement") + overhead),
     )
     rewrite = _rewrite_in_place if n_bytes <= broadcast_bytes else _rewrite_by_join
     rows = documents.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("row"))

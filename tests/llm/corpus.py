@@ -1,6 +1,7 @@
 """Small corpora for tests. All texts here are made up."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow.parquet as pq
@@ -32,6 +33,13 @@ def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnop") -> str:
     return " ".join(words)
 
 
+def redact_unique(passage: str, texts: Iterable[str | None]) -> str:
+    """A passage of one of the texts, without the words that occur nowhere else in them."""
+    everywhere = Counter(word for text in texts for word in (text or "").lower().split(" "))
+    words = passage.split()
+    return " ".join(w if everywhere[w] > words.count(w) else "[REDACTED]" for w in words)
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     """The rows with a further column for each of the clashing names."""
     names = [name for name in CLASHING_COLUMNS if name not in rows.columns]

@@ -9,7 +9,7 @@ from lapsewise.llm.queries import default_tokenizer_file
 from lapsewise.llm.tables import store
 from lapsewise.sources.literals import literal_table
 from lapsewise.sources.parquet import write_table
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, redact_unique
 
 MORE_COLUMNS = ", lang string, source string, n_chars long"
 QUESTION = prose(50, 14)
@@ -43,8 +43,10 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
 
     pieces = sorted(corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect())
     tokenizer = Tokenizer.from_file(str(default_tokenizer_file()))
+    sides = prose(8, 100).split(" ", 90)[-1], prose(9, 10)
+    masked = [redact_unique(side, map(texts.get, kept[-1])) for side in sides]
     for doc_id in kept[-1]:
-        text = texts[doc_id].replace("jo@clinic.example", "[EMAIL]")
+        text = texts[doc_id].replace(" jo@clinic.example ".join(sides), " [EMAIL] ".join(masked))
         own = b"".join(row.token_ids for row in pieces if row.doc_id == doc_id)
         ids = np.frombuffer(own, "<u4")
         assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]

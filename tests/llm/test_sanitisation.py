@@ -2,6 +2,7 @@
 
 import math
 import re
+from functools import partial
 from hashlib import sha256
 
 import pytest
@@ -13,7 +14,7 @@ from lapsewise.llm.queries import personal_data
 from lapsewise.llm.sanitisation import Policy, revealing_terms, sanitise, sensitive_spans
 from lapsewise.sources.literals import literal_table
 from tests.helpers import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows
+from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, redact_unique
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -83,7 +84,9 @@ def test_terms_are_generalised_as_little_as_is_safe_or_removed_wherever_they_sta
     texts = clinic_corpus()
     table = sanitise(documents(spark, enumerate(texts)), Policy(taxonomy=taxonomy))
     masked = dict(table.select("doc_id", "text").collect())
-    assert masked[0] == f"{prose(0, 10)} [REDACTED] of Germany [EMAIL] the {prose(50, 10)}"
+    before, after = prose(0, 10).split(" ", 3), prose(50, 10).rsplit(" ", 1)
+    before[-1], after[0] = redact_unique(before[-1], texts), redact_unique(after[0], texts)
+    assert masked[0] == " ".join([*before, "[REDACTED] of Germany [EMAIL] the", *after])
     assert masked[9] == "🙂 Ask [REDACTED] about it."
     assert [masked[n] for n in range(10, 50)] == texts[10:]
 
@@ -95,10 +98,12 @@ def test_copies_of_one_page_are_no_evidence(spark):
 
 def test_odd_rows_keep_their_columns_and_overlapping_spans_are_replaced_as_one(spark):
     long_text = prose(1, 50_000)
+    *start, near = long_text.split(" ", 49_990)
+    redacted = " ".join([*start, redact_unique(near, [long_text])])
     changes = {
-        "é🙂 Ada Byron, +1 10.0.0.255 99": "é🙂 [NAME], [PHONE]",
+        "é🙂 Ada Byron, +1 10.0.0.255 99": "[REDACTED] [NAME], [PHONE]",
         "jo@x.org": "[EMAIL]",
-        f"{long_text} 4111-1111-1111-1111": f"{long_text} [CARD]",
+        f"{long_text} 4111-1111-1111-1111": f"{redacted} [CARD]",
     }
     rows = [*enumerate([*changes, *ODD_TEXTS]), (1, "jo@x.org"), (1, "another text")]
     masked = sanitise(documents(spark, [*rows, (None, "jo@x.org")]), Policy(names=["ada byron"]))
@@ -123,9 +128,14 @@ def test_the_sample_has_its_identifiers_found_and_clean_documents_left_alone(spa
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
 def test_texts_are_rewritten_alike_in_place_and_by_a_join(spark, broadcast_bytes):
-    def corpus(surname, address, phone):
-        texts = [f"é {prose(n, 30)} {surname} {address} {prose(n + 9, 30)}" for n in range(4)]
-        texts += [*ODD_TEXTS, f"{prose(20, 30_000)} 🙂 {phone}"]
+    def corpus(surname, address, phone, near=str):
+        texts = []
+        for n in range(4):
+            *start, before = prose(n, 30).split(" ", 21)
+            after, *end = prose(n + 9, 30).rsplit(" ", 20)
+            texts.append(" ".join(["é", *start, near(before), surname, address, near(after), *end]))
+        *start, before = prose(20, 30_000).split(" ", 29_991)
+        texts += [*ODD_TEXTS, " ".join([*start, near(f"{before} 🙂"), phone])]
         return [*enumerate(texts), (0, texts[0]), (1, "another text with this id")]
 
     # The person and their details are made up.
@@ -133,11 +143,41 @@ def test_texts_are_rewritten_alike_in_place_and_by_a_join(spark, broadcast_bytes
     table = documents(spark, [*rows, (None, "no id")])
     masked = sanitise(table, broadcast_bytes=broadcast_bytes)
     assert masked.dtypes == table.dtypes
-    assert_rows(masked.select("doc_id", "text"), corpus("[REDACTED]", "[EMAIL]", "[PHONE]"))
+    near = partial(redact_unique, texts=[text for _, text in set(rows)])
+    assert_rows(masked.select("doc_id", "text"), corpus("[REDACTED]", "[EMAIL]", "[PHONE]", near))
 
 
 def test_bytes_that_are_not_utf8_do_not_shift_a_span(spark):
     # A made-up address after deliberately broken bytes.
     text = "concat(string(unhex('80FF')), ' zw@clinic.example end') AS text"
     masked = sanitise(spark.range(1).selectExpr("id AS doc_id", text))
-    assert_rows(masked, [(0, "\ufffd\ufffd [EMAIL] end")])
+    assert_rows(masked, [(0, "[REDACTED] [EMAIL] [REDACTED]")])
+    common = (1, "\ufffd\ufffd end")
+    table = spark.range(1).selectExpr("id AS doc_id", text)
+    masked = sanitise(table.union(literal_table(spark, [common], "doc_id long, text string")))
+    assert_rows(masked, [(0, "\ufffd\ufffd [EMAIL] end"), common])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_a_term_with_few_contexts_is_masked_only_where_its_entity_is(spark, broadcast_bytes):
+    signature = "write to Quorn at q@firm.example or +1 555 010 0199"
+    changes = {
+        "write to Zwirn at jo@clinic.example": "write to [REDACTED] at [EMAIL]",
+        "Ulmau at 10.0.0.7": "[REDACTED] at [IP]",
+        "write to 10.0.0.7 or ULMAU": "write to [IP] or [REDACTED]",
+        signature: "write to [REDACTED] at [EMAIL] or [PHONE]",
+        "write to Quorn at other@firm.example": "write to Quorn at [EMAIL]",
+    }
+    texts = [*changes, *[signature] * 300, "ask Quorn", "write to or at " * 200, prose(1, 9000)]
+    masked = sanitise(documents(spark, enumerate(texts)), broadcast_bytes=broadcast_bytes)
+    expected = [(n, changes.get(text, text)) for n, text in enumerate(texts)]
+    assert_rows(masked.select("doc_id", "text"), expected)
+
+
+def test_a_term_has_one_span_for_each_place_in_a_text_that_mentions_its_entities(spark):
+    text = f"Zwirn jo@x.org al@x.org {'and ' * 5000}zwirn"
+    table = documents(spark, [(1, text), (1, text), (1, "Zwirn and")])
+    found = sensitive_spans(table, Policy(max_disclosure=0.8)).collect()
+    spans = [(0, 5, "term"), (6, 14, "email"), (15, 23, "email")]
+    spans.append((len(text) - 5, len(text), "term"))
+    assert sorted([span[:3] for span in row.spans] for row in found) == [[], spans]
