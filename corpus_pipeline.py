@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.errors import InputError
 from lapsewise.llm.decontamination import remove_contaminated
-from lapsewise.llm.language import count_contexts, keep_identified
+from lapsewise.llm.language import count_contexts, keep_identified, usual_costs
 from lapsewise.llm.packing import pack_pieces
 from lapsewise.llm.queries import CONTEXT_LENGTH, checksummed_pieces, read_documents
 from lapsewise.llm.sanitisation import sanitise
@@ -32,7 +32,7 @@ from lapsewise.sources.scratch import scratch_path, scratch_scope
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those clearly in none of them."""
-    return keep_identified(docs, count_contexts(docs))
+    return keep_identified(docs, count_contexts(docs), costs=usual_costs(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ exclusion). The counts are frozen after training, so a text's code length is a p
 bytes, and the language that needs the fewest bits wins.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,8 @@ MAX_ORDER = 6
 MAX_TRAINING_BYTES = 16 * MB
 BATCH_BYTES = 7 * MB
 BLOCK_BYTES = 2 * MB
+COST_MARGIN = 1.75
+CHANCE_BITS = 8.0
 
 _STEPS_PER_DOUBLING = 16
 # No UTF-8 text holds this byte, so it serves as the context of a text's first bytes.
@@ -76,9 +78,16 @@ def count_contexts(
     up to ``order``), ``gram`` (the context and the next byte, as a number) and its count ``n``.
     Repeated rows count each time. Nothing is pruned, so the sample's size is what bounds the model.
     """
+    _require_order(order)
+    return _count_contexts(training_sample(labelled, max_training_bytes), order)
+
+
+def _require_order(order: int) -> None:
     if not 0 <= order <= MAX_ORDER:
         raise InputError(f"order must be between 0 and {MAX_ORDER}")
 
+
+def _count_contexts(sample: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
             for lang in batch["lang"].unique():
@@ -89,8 +98,7 @@ def count_contexts(
                     yield pa.record_batch(rows).filter(grams.to_numpy() & 0xFF != _START)
 
     return (
-        training_sample(labelled, max_training_bytes)
-        .mapInArrow(count, "lang string, gram long, n long")
+        sample.mapInArrow(count, "lang string, gram long, n long")
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
         .groupBy("lang", "depth", F.expr("gram & (shiftleft(256L, 8 * depth) - 1)").alias("gram"))
         .agg(F.sum("n").alias("n"))
@@ -160,6 +168,40 @@ def _code_lengths(trees: Collection[ContextTree], order: int, texts: list[bytes]
     return bits
 
 
+def usual_costs(
+    labelled: DataFrame, order: int = 3, max_training_bytes: int = MAX_TRAINING_BYTES
+) -> dict[str, float]:
+    """For each language, the upper quartile of the bits per byte that its unseen texts need.
+
+    The :func:`training_sample` is halved by a hash of the text, so that copies stay together, and
+    each distinct text is coded with the tree of the other half. A language whose texts all fall in
+    one half cannot be measured, and is left out. A higher quantile would follow labelled junk.
+    """
+    _require_order(order)
+    sample = store(training_sample(labelled, max_training_bytes))
+    sample = sample.withColumn("hash", F.xxhash64("text"))
+    halves = sample.selectExpr("concat(hash & 1, lang) AS lang", "text")
+    shared = labelled.sparkSession.sparkContext.broadcast(_count_contexts(halves, order).toArrow())
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, BATCH_BYTES):
+            for half in batch["other_half"].unique():
+                if nodes := shared.value.filter(pc.equal(shared.value["lang"], half)):
+                    own = batch.filter(pc.equal(batch["other_half"], half))
+                    bits = _code_lengths([ContextTree(nodes)], order, utf8(own["text"]))[:, 0]
+                    cost = bits / pc.binary_length(own["text"]).to_numpy()
+                    yield pa.record_batch({"lang": own["lang"], "hash": own["hash"], "cost": cost})
+
+    return dict(
+        sample.withColumn("other_half", F.expr("concat(~hash & 1, lang)"))
+        .mapInArrow(measure, "lang string, hash long, cost double")
+        .dropDuplicates(["lang", "hash"])
+        .groupBy("lang")
+        .agg(F.percentile("cost", 0.75))
+        .collect()
+    )
+
+
 def identify_languages(documents: DataFrame, model: DataFrame) -> DataFrame:
     """Predict each row's language from its whole text, with a model of :func:`count_contexts`.
 
@@ -168,13 +210,29 @@ def identify_languages(documents: DataFrame, model: DataFrame) -> DataFrame:
     unknown script scores near 0. Ties go to the first language by name. A text without a letter,
     and any text if the model is empty, is ``und`` with score 0 and null bits.
     """
+    return _predictions(documents, model, {}).drop("is_costly")
+
+
+def _is_costly(bits: np.ndarray, texts: pa.Array, usual: np.ndarray) -> np.ndarray:
+    """Whether each text needs far more bits than are ``usual`` per byte in its best language."""
+    n_bytes = pc.binary_length(texts).to_numpy()
+    usual_bits = usual[bits.argmin(axis=1)] * n_bytes
+    return bits.min(axis=1) > COST_MARGIN * usual_bits + CHANCE_BITS * np.sqrt(n_bytes)
+
+
+def _predictions(documents: DataFrame, model: DataFrame, costs: Mapping[str, float]) -> DataFrame:
     nodes = model.toArrow()
     names = sorted(nodes["lang"].unique().to_pylist())
     if not names:
         return texts_of(documents).selectExpr(
-            "doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score", "double(NULL) AS bits"
+            "doc_id",
+            f"'{UNDETERMINED}' AS lang_pred",
+            "0D AS score",
+            "double(NULL) AS bits",
+            "false AS is_costly",
         )
     order = pc.max(nodes["depth"]).as_py()
+    usual = np.array([costs.get(name, np.nan) for name in names])
     shared = documents.sparkSession.sparkContext.broadcast(
         [nodes.filter(pc.equal(nodes["lang"], name)).drop_columns("lang") for name in names]
     )
@@ -188,16 +246,23 @@ def identify_languages(documents: DataFrame, model: DataFrame) -> DataFrame:
             score = np.exp2(-np.logaddexp2.reduce(fewest[:, None] - rivals, axis=1))
             best = pa.array(names).take(bits.argmin(axis=1))
             has_letter = pc.match_substring_regex(batch["text"], r"\pL")
+            is_costly = _is_costly(bits, batch["text"], usual)
+            if is_costly.any():
+                suspects = utf8(batch["text"].filter(is_costly))
+                lowered = pa.array(text.decode(errors="replace").lower() for text in suspects)
+                lowered_bits = _code_lengths(trees, order, utf8(lowered))
+                is_costly[np.flatnonzero(is_costly)] = _is_costly(lowered_bits, lowered, usual)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
                     "score": pc.if_else(has_letter, score, 0.0),
                     "bits": pc.if_else(has_letter, fewest, None),
+                    "is_costly": is_costly,
                 }
             )
 
-    schema = "doc_id long, lang_pred string, score double, bits double"
+    schema = "doc_id long, lang_pred string, score double, bits double, is_costly boolean"
     return texts_of(documents).mapInArrow(predict, schema)
 
 
@@ -206,13 +271,20 @@ def keep_identified(
     model: DataFrame,
     min_score: float = 0.65,
     languages: Collection[str] | None = None,
+    costs: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """The documents that are clearly in one of ``languages``, by default in any learned one.
 
+    The score alone lets an unlearned language in a known script pass. Given the :func:`usual_costs`
+    of the model's training data, a text is also rejected if it needs over ``COST_MARGIN`` times the
+    bits usual for its language. Short texts vary more, so ``CHANCE_BITS`` times the square root of
+    the length in bytes is allowed on top. A text that meets this bound in lower case stays.
+
     Their columns are unchanged. If rows share an id and one of them is rejected, all are.
     """
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     if languages is not None:
         accepted &= F.col("lang_pred").isin(list(languages))
-    rejected = store(identify_languages(documents, model).where(~accepted).select("doc_id"))
+    predictions = _predictions(documents, model, costs or {})
+    rejected = store(predictions.where(~accepted | F.col("is_costly")).select("doc_id"))
     return filter_by_id(documents, rejected, "left_anti")

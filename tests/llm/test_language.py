@@ -14,6 +14,7 @@ from lapsewise.llm.language import (
     identify_languages,
     keep_identified,
     training_sample,
+    usual_costs,
 )
 from lapsewise.llm.queries import document_languages
 from tests.helpers import assert_rows
@@ -95,6 +96,18 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark):
     assert_rows(keep_identified(table, model, languages=["back"]), table.where("lang = 'back'"))
 
 
+def test_usual_costs_are_those_of_distinct_texts_under_the_other_half(spark):
+    table = labelled(spark, [*TRAINING, *[TRAINING[0]] * 3, (20, "abc", "single")])
+    rows = table.selectExpr("lang", "text", "xxhash64(text) & 1").collect()
+    costs = defaultdict(list)
+    for lang, text, half in set(rows):
+        if known := [other for own, other, side in rows if own == lang and side != half]:
+            costs[lang].append(literal_code_length(known, text, 3) / len(text.encode()))
+    expected = {lang: np.quantile(own, 0.75) for lang, own in costs.items()}
+    assert expected and usual_costs(table) == pytest.approx(expected)
+    assert usual_costs(table.where("false")) == {}
+
+
 def test_ties_go_to_the_first_name_and_without_training_nothing_is_identified(spark):
     twins = labelled(spark, [(1, "abc " * 50, "b"), (2, "abc " * 50, "a")])
     tied = identify_languages(twins, count_contexts(twins))

@@ -9,7 +9,7 @@ from lapsewise.llm.queries import default_tokenizer_file
 from lapsewise.llm.tables import store
 from lapsewise.sources.literals import literal_table
 from lapsewise.sources.parquet import write_table
-from tests.llm.corpus import documents, prose, redact_unique
+from tests.llm.corpus import documents, prose, read_rows, redact_unique
 
 MORE_COLUMNS = ", lang string, source string, n_chars long"
 QUESTION = prose(50, 14)
@@ -52,6 +52,20 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
 
+def test_an_unlearned_language_in_a_known_script_is_dropped(spark, sample_dir):
+    rows = read_rows(sample_dir, "documents", "doc_id", "text", "lang")
+    unlearned = {doc_id for doc_id, _, lang in rows if lang == "fr"}
+    # Very short texts may stay, and so may document 39, nearly half of which is English.
+    unclear = {39} | {doc_id for doc_id, text, _ in rows if len(text) < 100}
+    rows = [(doc_id, text, None if doc_id in unlearned else lang) for doc_id, text, lang in rows]
+    # A third of the other documents are unlabelled too, so the model has not seen them.
+    rows = [(doc_id, text, lang if doc_id % 3 else None) for doc_id, text, lang in rows]
+    docs = documents(spark, rows, ", lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample_dir).select("doc_id").collect()
+    dropped = {doc_id for doc_id, _, _ in rows} - {row.doc_id for row in kept}
+    assert unlearned - unclear and unlearned - unclear <= dropped <= unlearned
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
