@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapsewise.errors import InputError
 from lapsewise.llm.tables import or_empty, store, store_and_measure
 from lapsewise.operators.columns import require_columns
+from lapsewise.operators.joins import lookup
 from lapsewise.sources.scratch import scratch_path, scratch_scope
 
 TURNS_PER_BLOCK = 4096
@@ -104,23 +105,29 @@ class ReplyTrees:
         """Take flat rows of conv_id, turn, role and text as trees without forks.
 
         Every row with a conv_id is a message, repeated ones too, and replies to the row before it.
-        Rows are ordered by turn with nulls last, and ties by role, the start of their text and then
-        its hash. Long conversations are numbered in blocks of turns.
+        Rows are ordered by turn with nulls last, and ties by role and then by their whole text,
+        which only tied rows take along. Long conversations are numbered in blocks of turns.
         """
         columns = ["conv_id", "turn", "role", "text"]
         require_columns(turns, columns, "The table of turns")
         turns = _with_content(turns.select(columns).dropna(subset="conv_id"), "turn")
         block = F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(2**63 - 1))
-        keys = turns.withColumns({"block": block, "text": F.substring("text", 1, 16)})
+        keys, slot = turns.withColumn("block", block), ["conv_id", "turn", "role"]
+        ties, n_ties = store_and_measure(
+            keys.groupBy(*slot).agg((F.count("*") > 1).alias("is_tied")).where("is_tied"),
+            F.count("*"),
+        )
+        marked = lookup(keys, ties, slot) if n_ties else keys.withColumn("is_tied", F.lit(False))
         blocks_so_far = Window.partitionBy("conv_id").orderBy("block")
         block_starts = (
             keys.groupBy("conv_id", "block")
             .count()
             .withColumn("before", F.sum("count").over(blocks_so_far) - F.col("count"))
         )
-        in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text", "content")
+        in_block = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
         links = store(
-            keys.withColumn("place", F.row_number().over(in_block) - 1)
+            marked.withColumn("text", F.when(F.col("is_tied"), F.col("text")))
+            .withColumn("place", F.row_number().over(in_block) - 1)
             .join(block_starts, ["conv_id", "block"])
             .selectExpr(
                 "conv_id",

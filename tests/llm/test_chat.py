@@ -88,6 +88,15 @@ def test_any_text_and_role_survive_a_round_trip_in_parts(spark, monkeypatch):
     assert_rows(audit_conversations(formatted), [(7, 1, *digests(turns), len(whole))])
 
 
+def test_rows_that_tie_on_turn_and_role_are_ordered_by_their_whole_text(spark):
+    tied = [("assistant", f"Thank you for asking, the answer is {n}") for n in (1, 2, 2, 3, 4, 5)]
+    rows = [(1, turn, *each) for turn in (1, None) for each in tied]
+    rows += [(1, 0, "user", "Why?"), (1, 1, "user", "And?")]
+    turns = [("user", "Why?"), *tied, ("user", "And?"), *tied]
+    audit = audit_flat_conversations(table(spark, rows[::-1], TURNS))
+    assert_rows(audit.drop("formatted_chars"), [(1, *digests(turns))])
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_flat_conversations(table(spark, [], TURNS)).isEmpty()
 
