@@ -30,7 +30,7 @@ def open_drop_folders(root: SharedPath) -> tuple[DataFrame, CsvFiles]:
     so that empty folders are seen.
     """
     spark = root.spark
-    lines = read_lines(spark.read, root)
+    lines = read_lines(root)
     files = literal_table(spark, zip(lines.inputFiles()), "file string").select(*locate(root))
     folders = literal_table(spark, zip(root.folder_names()), "folder string")
     listing = files.unionByName(folders, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """Ingest order files, and match orders with their payments, as they arrive."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ class IngestOrderFiles(StreamJob):
                 self._table.append(batch, with_parsed_times(accepted(typed, "folder"), ORDER_TIMES))
             return True
 
-        stream = read_lines(file_reader(self.spark, **options), root, _ORDER_FILE)
+        stream = read_lines(root, _ORDER_FILE, partial(file_reader, **options))
         return self._start_batches(stream, store)
 
     def read(self) -> DataFrame:

@@ -12,6 +12,7 @@ from lapsewise.streaming.churn import ActivitySpells, ChurnLabels
 from lapsewise.streaming.cleaning import CleanCustomers, CleanPayments, DailyMissingProfile
 from lapsewise.streaming.job import read_inbox
 from lapsewise.streaming.orders import IngestOrderFiles, OrderPayments
+from tests.events import recorded_events, rows_read_by_tasks
 from tests.helpers import NAN, assert_matches_sql, assert_rows
 from tests.marketplace import (
     awkward_marketplace,
@@ -166,6 +167,23 @@ def test_each_order_file_is_ingested_once(spark, tmp_path):
     )
 
 
+def test_many_folders_are_watched_without_a_task_for_each(spark, tmp_path):
+    folders = 40 * spark.sparkContext.defaultParallelism
+    for number in range(folders):
+        (tmp_path / "drops" / str(number)).mkdir(parents=True)
+        (tmp_path / "drops" / str(number) / "orders.csv").write_text(f"order_id\no{number}\n")
+    job, settings = IngestOrderFiles(spark, tmp_path / "job", availableNow=True), spark.conf.getAll
+    with recorded_events(spark, tmp_path) as events:
+        query = job.start(tmp_path / "drops")
+        assert spark.streams.get(query.id)
+        query.awaitTermination()
+    assert max(map(len, rows_read_by_tasks(events))) <= folders / 4
+    assert spark.conf.getAll == settings
+    assert_rows(
+        job.read().select("folder", "order_id"), [(str(n), f"o{n}") for n in range(folders)]
+    )
+
+
 def test_files_that_were_written_long_before_they_arrive_are_read(spark, tmp_path):
     payments = CleanPayments(spark, tmp_path / "payments", availableNow=True)
     orders = IngestOrderFiles(spark, tmp_path / "orders", availableNow=True)
