@@ -23,6 +23,7 @@ from lapsewise.sources.drop_folders import (
 from lapsewise.sources.literals import literal_table
 from lapsewise.sources.parquet import ParquetFolder
 from lapsewise.sources.paths import SharedPath
+from lapsewise.sources.text_files import read_lines
 from tests import csv_rules
 from tests.events import recorded_events, rows_read_by_tasks
 from tests.helpers import assert_rows, lay_out
@@ -130,6 +131,17 @@ def test_one_long_content_is_spread_over_tasks_and_keeps_its_record_numbers(spar
     assert records.select(F.spark_partition_id()).distinct().count() > 2
 
 
+def test_small_files_share_tasks_unless_the_session_says_otherwise(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    lay_out(tmp_path, {f"{number}/a.csv": "n\n1\n" for number in range(100 * cores)})
+    session = spark.newSession()
+    lines = read_lines(SharedPath(session, tmp_path))
+    assert lines.rdd.getNumPartitions() <= cores
+    assert lines.count() == 200 * cores
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")
+    assert read_lines(SharedPath(session, tmp_path)).rdd.getNumPartitions() == 100 * cores
+
+
 def test_a_column_without_a_name_is_kept(spark, tmp_path):
     table = CsvFolder(spark, lay_out(tmp_path, {"a.csv": ",city\n0,rio\n"}))["a"].drop("row_no")
     assert table.first().asDict() == {"unnamed": 0, "city": "rio"}
