@@ -2,7 +2,8 @@
 
 Each order and review is added once, to the first snapshot that knows of it, and running totals over
 a person's months give the rest. So the cost does not grow with orders times months, and a window
-holds one row per month however much a person buys.
+holds one row per month however much a person buys. The months in which nothing is added repeat the
+month before, and are made only after all grouping and sorting by person.
 """
 
 from datetime import date
@@ -34,8 +35,8 @@ def _first_snapshot_after(time: Column) -> Column:
     return F.add_months(month_of(time), 1).alias(SNAPSHOT)
 
 
-def _monthly_additions(history: History, orders: DataFrame, idle_days: int) -> DataFrame:
-    """What each snapshot adds to a person's totals, if only that they are still active."""
+def _monthly_additions(history: History, orders: DataFrame) -> DataFrame:
+    """What a snapshot adds to a person's totals, for the snapshots that add anything."""
     purchases = orders.select(
         PERSON,
         _first_snapshot_after(F.col(PURCHASED)),
@@ -55,15 +56,8 @@ def _monthly_additions(history: History, orders: DataFrame, idle_days: int) -> D
         F.lit(1).alias("review_count"),
         F.col("review_score").cast("double").alias("score_sum"),
     )
-    last_active = F.greatest(SNAPSHOT, month_of(F.max(LAST_PURCHASE) + days(idle_days)))
-    following = F.sequence(SNAPSHOT, last_active, F.expr("INTERVAL 1 MONTH"))
-    still_active = (
-        purchases.groupBy(PERSON, SNAPSHOT)
-        .agg(following.alias("months"))
-        .select(PERSON, F.explode("months").alias(SNAPSHOT))
-    )
     return (
-        union_all([purchases, reviews, still_active])
+        union_all([purchases, reviews])
         .groupBy(PERSON, SNAPSHOT)
         .agg(
             F.min("first_purchase").alias("first_purchase"),
@@ -90,12 +84,16 @@ def monthly_snapshots(history: History, idle_days: int = IDLE_DAYS) -> DataFrame
         "next_purchase": F.min("first_purchase").over(
             later.rowsBetween(Window.unboundedPreceding, -1)
         ),
+        "unchanged_until": F.add_months(F.lead(SNAPSHOT).over(in_time_order), -1),
     }
+    last_month = F.least("unchanged_until", month_of(F.col(LAST_PURCHASE) + days(idle_days)))
+    months = F.sequence(SNAPSHOT, F.greatest(SNAPSHOT, last_month), F.expr("INTERVAL 1 MONTH"))
     horizon = cutoff + days(idle_days)
     stays_away = F.when(horizon <= as_of, 1 - flag(F.col("next_purchase") <= horizon))
     return (
-        _monthly_additions(history, orders.where(F.col(PERSON).isNotNull()), idle_days)
+        _monthly_additions(history, orders.where(F.col(PERSON).isNotNull()))
         .withColumns(running)
+        .withColumn(SNAPSHOT, F.explode(months))
         .where((cutoff <= as_of) & (F.col(LAST_PURCHASE) >= cutoff - days(idle_days)))
         .select(SNAPSHOT, PERSON, *feature_columns(cutoff), stays_away.alias("stays_away"))
         .drop(LABEL)

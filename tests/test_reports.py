@@ -5,12 +5,13 @@ from datetime import date, datetime
 import pytest
 
 from lapsewise.features.history import ExportHistory
-from lapsewise.features.snapshots import SnapshotTable
+from lapsewise.features.snapshots import SnapshotTable, monthly_snapshots
 from lapsewise.plans import analysis, features, quality
 from lapsewise.sources.literals import literal_table
 from lapsewise.sources.parquet import write_table
+from tests.events import recorded_events, rows_read_by_tasks
 from tests.helpers import NAN, assert_rows
-from tests.marketplace import exports, order, write_exports
+from tests.marketplace import customer, exports, order, time_text, write_exports
 
 # Ann left in January. Bob came back after 204 days, and his order is the latest. Cy is new.
 JAN_10, JAN_31, JUL_01, AUG_01 = (
@@ -161,3 +162,17 @@ def test_snapshots_know_only_the_past_and_one_month_can_be_redone(spark, shop_di
     table.redo(ExportHistory(exports(spark, **SHOP | {"raw_payments": []})), date(2023, 3, 15))
     assert_rows(table.read(), [*others, *snapshot(3, ann_paid=(None, None))])
     assert other_files and all(file.exists() for file in other_files)
+
+
+def test_months_without_a_purchase_or_review_are_not_shuffled(spark, tmp_path):
+    people = [f"p{number}" for number in range(100)]
+    orders = [order(who, who, time_text(400)) for who in people]
+    tables = exports(
+        spark,
+        raw_orders=[*orders, order("latest", "stranger", time_text(0))],
+        raw_customers=[customer(who, who) for who in people],
+    )
+    snapshots = monthly_snapshots(ExportHistory(tables))
+    with recorded_events(spark, tmp_path) as events:
+        assert len(snapshots.collect()) == 6 * len(people)
+    assert max(map(sum, rows_read_by_tasks(events))) < 2 * len(people)
