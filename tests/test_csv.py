@@ -111,6 +111,16 @@ def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp
     assert_rows(files.records.groupBy(is_right).count(), [(True, 20_000)])
 
 
+def test_records_of_one_line_are_numbered_without_being_shuffled(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "101"})
+    notes = {n: "a\n" * 150 if n % 10_000 == 0 else "a,b" for n in range(1, 30_001)}
+    content = "n,note\n" + "".join(f'{n},"{note}"\n' for n, note in notes.items())
+    with recorded_events(spark, tmp_path) as events:
+        table = CsvFolder(spark, lay_out(tmp_path / "in", {"big.csv": content}))["big"]
+    assert sum(map(sum, rows_read_by_tasks(events))) < len(notes) / 10
+    assert_rows(table, [(n, n, note) for n, note in notes.items()])
+
+
 @pytest.mark.parametrize("ending", ["", 'closed at last"\n'])
 def test_a_runaway_quote_is_reported_and_its_lines_are_not_gathered(
     spark, tmp_path, monkeypatch, ending
