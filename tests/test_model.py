@@ -104,6 +104,19 @@ def test_the_first_budget_of_trees_does_not_change_the_model(planted):
     assert_rows(small.score(rows), large.score(rows))
 
 
+def test_many_people_need_no_second_probe(spark, planted, monkeypatch):
+    rows, statistics = planted
+    people = rows.withColumn(PERSON, F.expr("explode(sequence(id * 300, id * 300 + 299))"))
+    model, sizes = Booster(rows, statistics).fit(1), []
+    falls_for_400_trees = [abs(size - 400) for size in range(1, 501)]
+    monkeypatch.setattr(Booster, "fit", lambda _, trees: sizes.append(trees) or model)
+    monkeypatch.setattr(
+        validation, "measure_losses", lambda *_: LossCurve(tuple(falls_for_400_trees[: sizes[-1]]))
+    )
+    validation.fit_on_people(people, statistics)
+    assert sizes[0] >= 400 + DEFAULT_SETTINGS.patience
+
+
 def test_the_trees_are_given_every_row_of_the_training_set_as_it_is(spark, sample_dir):
     rows = FeatureRows(ExportHistory.read(spark, sample_dir))
     examples = training_examples(rows.split_by_row(), rows.statistics).collect()
