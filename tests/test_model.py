@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from dataclasses import replace
 from itertools import permutations, product
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -104,6 +105,23 @@ def test_the_first_budget_of_trees_does_not_change_the_model(planted):
     assert_rows(small.score(rows), large.score(rows))
 
 
+def test_the_model_is_fitted_beside_its_probe_and_is_the_same(planted, monkeypatch):
+    rows, statistics = planted
+    people = rows.withColumn(PERSON, F.col("id").cast("string"))
+    settings = replace(SMALL, patience=1)
+    in_turn = validation.fit_on_people(people, statistics, settings, settings.max_trees)
+    both_started, fit = Barrier(2, timeout=60), Booster.fit
+
+    def fit_together(booster, trees):
+        both_started.wait()
+        return fit(booster, trees)
+
+    monkeypatch.setattr(Booster, "fit", fit_together)
+    beside = validation.fit_on_people(people, statistics, settings)
+    assert beside.tree_count == in_turn.tree_count
+    assert_rows(beside.score(rows), in_turn.score(rows))
+
+
 def test_many_people_need_no_second_probe(spark, planted, monkeypatch):
     rows, statistics = planted
     people = rows.withColumn(PERSON, F.expr("explode(sequence(id * 300, id * 300 + 299))"))
