@@ -364,6 +364,18 @@ def test_the_backtest_foresees_churn_better_than_chance(spark, sample_dir):
     assert area_under_roc(scores) > 0.55
 
 
+def test_the_first_probe_of_a_backtest_has_room_to_stop(spark, sample_dir, monkeypatch):
+    def stop(people, statistics, settings, first_budget):
+        assert first_budget > settings.patience
+        raise InterruptedError
+
+    monkeypatch.setattr(validation, "fit_on_people", stop)
+    with pytest.raises(InterruptedError):
+        models.backtest_churn_model(spark, sample_dir, BoostingSettings(patience=40))
+    budgets = [validation._backtest_budget(people, 20) for people in (100, 140_000, 1_400_000)]
+    assert budgets == [40, 45, 99]
+
+
 def delivery_of_people(numbers: range) -> dict[str, list[tuple]]:
     """People who churn if they pay little or give a bad score, which one split cannot express."""
     tables = {name: [] for name in RETRAINING_EXPORTS}
