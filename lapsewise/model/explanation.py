@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.model.churn_model import PROBABILITY, ChurnModel
+from lapsewise.operators.columns import column, require_columns
+from lapsewise.operators.joins import lookup
 from lapsewise.schema import INSTALLMENTS, ORDER_COUNT, REVIEW_SCORE, SPENDING
+from lapsewise.sources.scratch import materialize
 
 EFFECT_NAMES = {
     ORDER_COUNT: "orders_effect",
@@ -32,17 +35,25 @@ def explain_scores(model: ChurnModel, people: DataFrame) -> DataFrame:
     ``people`` has one distinct row per person. A feature that is switched off has its training
     mean, so the base is the answer for an average person, and the effects add up to the difference
     from it. The main reason is the feature with the greatest positive effect, the first by name in
-    a tie. Every subset of the features is scored in one pass, and folded back before the shuffle.
+    a tie. People with equal features share one explanation, which is worked out once.
     """
+    require_columns(people, model.features)
+    people = materialize(people)
+    profiles = people.select(*map(column, model.features)).distinct()
+    return lookup(people, materialize(_explain(model, profiles)), model.features)
+
+
+def _explain(model: ChurnModel, profiles: DataFrame) -> DataFrame:
+    """Score every subset of the features in one pass, and fold them back before the shuffle."""
     features, subsets = model.features, range(2 ** len(model.features))
     switched = {
         summary.feature: F.when(
-            F.col("subset").bitwiseAND(1 << number) > 0, F.col("person")[summary.feature]
+            F.col("subset").bitwiseAND(1 << number) > 0, F.col("profile")[summary.feature]
         ).otherwise(summary.mean_value)
         for number, summary in enumerate(model.statistics.summaries)
     }
-    variants = people.select(
-        F.struct("*").alias("person"), F.explode(F.lit(list(subsets))).alias("subset")
+    variants = profiles.select(
+        F.struct("*").alias("profile"), F.explode(F.lit(list(subsets))).alias("subset")
     ).withColumns(switched)
     answers = [
         F.max(F.when(F.col("subset") == subset, F.col(PROBABILITY))).alias(f"answer_{subset}")
@@ -59,10 +70,10 @@ def explain_scores(model: ChurnModel, people: DataFrame) -> DataFrame:
     )
     return (
         model.score(variants)
-        .groupBy("person")
+        .groupBy("profile")
         .agg(*answers)
         .select(
-            "person.*",
+            "profile.*",
             F.col(f"answer_{subsets[-1]}").alias(PROBABILITY),
             F.col("answer_0").alias("base_probability"),
             *(

@@ -27,9 +27,9 @@ from lapsewise.model.boosting import (
     measure_losses,
     training_examples,
 )
-from lapsewise.model.churn_model import preparation_stages
+from lapsewise.model.churn_model import ChurnModel, preparation_stages
 from lapsewise.model.evaluation import loss_of
-from lapsewise.model.explanation import EFFECT_NAMES
+from lapsewise.model.explanation import EFFECT_NAMES, explain_scores
 from lapsewise.model.retraining import RETRAINING_EXPORTS, retrain_on_deliveries
 from lapsewise.model.store import ModelStore
 from lapsewise.model.training import predict_test_rows
@@ -210,6 +210,18 @@ def test_effects_are_the_mean_changes_over_all_sequences_of_features(spark, samp
     assert list(effects.loc[place]) == pytest.approx(by_hand)
 
 
+def test_people_with_equal_features_are_explained_once(planted, monkeypatch):
+    rows, statistics = planted
+    model, score, scored = Booster(rows, statistics).fit(2), ChurnModel.score, []
+    people = rows.selectExpr("id", "double(id % 3 * 250) AS signal", "double(NULL) AS noise")
+    expected = model.score(people).drop("prediction")
+    monkeypatch.setattr(
+        ChurnModel, "score", lambda self, rows: scored.append(rows.count()) or score(self, rows)
+    )
+    assert_rows(explain_scores(model, people).select(expected.columns), expected)
+    assert scored == [3 * 2**2]
+
+
 def test_an_empty_class_and_an_absent_model_are_errors(spark, planted, tmp_path):
     rows, statistics = planted
     with pytest.raises(TrainingDataError, match="is_churned 1"):
