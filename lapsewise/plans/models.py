@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.cleaning.run import run_cleaning
 from lapsewise.features.customers import customer_features, customer_features_by_order
-from lapsewise.features.history import FEATURE_INPUTS, ExportHistory
+from lapsewise.features.history import FEATURE_INPUTS, ExportHistory, History
 from lapsewise.features.person_split import split_people
 from lapsewise.model import evaluation, validation
 from lapsewise.model.boosting import DEFAULT_SETTINGS, BoostingSettings
@@ -29,6 +29,12 @@ def _model_folder(spark: SparkSession, data_dir: str, model_path: str | None) ->
     return model_path or scratch_path(spark, f"model-{SharedPath(spark, data_dir).fingerprint()}")
 
 
+def _clean(spark: SparkSession, data_dir: str) -> SharedPath:
+    cleaned = scratch_path(spark)
+    run_cleaning(ParquetFolder(spark, data_dir), cleaned, FEATURE_INPUTS)
+    return cleaned
+
+
 def _train(
     spark: SparkSession,
     data_dir: str,
@@ -36,9 +42,7 @@ def _train(
     settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> ModelStore:
     with scratch_scope(spark):
-        cleaned = scratch_path(spark)
-        run_cleaning(ParquetFolder(spark, data_dir), cleaned, FEATURE_INPUTS)
-        return train_model(spark, cleaned, model_folder, settings)
+        return train_model(spark, _clean(spark, data_dir), model_folder, settings)
 
 
 def trained_store(spark: SparkSession, data_dir: str, model_path: str | None = None) -> ModelStore:
@@ -48,6 +52,21 @@ def trained_store(spark: SparkSession, data_dir: str, model_path: str | None = N
     return store if model_path or store.has_model() else _train(spark, data_dir, folder)
 
 
+def store_and_history(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> tuple[ModelStore, History]:
+    """The store of :func:`trained_store`, and the history of the exports to apply it to.
+
+    If the model has to be trained first, the exports are cleaned once for both.
+    """
+    folder = _model_folder(spark, data_dir, model_path)
+    store = ModelStore(spark, folder)
+    if model_path or store.has_model():
+        return store, ExportHistory.read(spark, data_dir)
+    cleaned = _clean(spark, data_dir)
+    return train_model(spark, cleaned, folder), History.read(spark, cleaned)
+
+
 def train_churn_model(
     spark: SparkSession,
     data_dir: str,
@@ -93,8 +112,7 @@ def score_with_saved_model(
     spark: SparkSession, data_dir: str, model_path: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Score every customer from raw features with the saved model, and store the scores."""
-    store = trained_store(spark, data_dir, model_path)
-    history = ExportHistory.read(spark, data_dir)
+    store, history = store_and_history(spark, data_dir, model_path)
     return score_customers(history, store, given_or_scratch(spark, output_dir))
 
 
@@ -102,8 +120,8 @@ def explain_churn_scores(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """Every person's score from the saved model, what each feature adds, and the main reason."""
-    model = trained_store(spark, data_dir, model_path).load()
-    people = customer_features(ExportHistory.read(spark, data_dir))
+    store, history = store_and_history(spark, data_dir, model_path)
+    model, people = store.load(), customer_features(history)
     return explain_scores(model, people.select(PERSON, *MODEL_FEATURES, LABEL))
 
 

@@ -322,6 +322,16 @@ def test_everybody_is_scored_alike_in_a_batch_and_in_a_stream(
     assert_rows(job.read(), scores.drop(*MODEL_FEATURES))
 
 
+def test_scoring_after_training_cleans_once_and_gives_the_same_scores(
+    spark, data_dir, model_path, monkeypatch
+):
+    expected = models.score_with_saved_model(spark, data_dir, model_path)
+    monkeypatch.setattr(ModelStore, "has_model", lambda _: False)
+    monkeypatch.setattr(models, "train_model", lambda *_: ModelStore(spark, model_path))
+    monkeypatch.setattr(ExportHistory, "read", lambda *_: pytest.fail("Cleaned a second time"))
+    assert_rows(models.score_with_saved_model(spark, data_dir), expected)
+
+
 def test_the_model_ranks_people_that_it_has_never_seen(spark, sample_dir, tmp_path):
     scores = models.train_by_person(spark, sample_dir, str(tmp_path), SMALL)
     test, test_people = scores.where("split = 'test'"), math.ceil(scores.count() / 5)
